@@ -1,0 +1,100 @@
+"""Reading a staging tree left by another writer, whose column types drift from file to file.
+
+No single schema can read such a tree, and ``ignoreCorruptFiles`` would silently drop every file of the other type. So
+tasks first check each file and report its schema. Spark then reads each group of like files natively, and the groups
+are cast to one schema.
+"""
+
+from __future__ import annotations
+
+import json
+import logging
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from aerolake import schemas
+from aerolake.functions.parsing import coerce, finite
+from aerolake.operators.joins import union_batches
+from aerolake.schemas import no_rows
+from aerolake.session import configure, materialize
+from aerolake.sources.files import Folder
+
+log = logging.getLogger(__name__)
+
+UNREADABLE_FILE = {"path": "string", "problem": "string"}
+
+
+class ForeignStaging(NamedTuple):
+    """The readable ``rows`` of a tree in the staging schema, and its ``unreadable`` files with their problems."""
+
+    rows: DataFrame
+    unreadable: DataFrame
+
+
+def read_foreign_staging(spark: SparkSession, location: str) -> ForeignStaging:
+    """Read every ``*.parquet`` file below ``location``. An absent or empty tree gives no rows."""
+    paths = _data_files(configure(spark), location)
+    if not paths:
+        return ForeignStaging(no_rows(spark, schemas.STATE), no_rows(spark, UNREADABLE_FILE))
+
+    files = spark.createDataFrame(pa.table({"path": paths})).repartition(spark.sparkContext.defaultParallelism)
+    checked = materialize(files.mapInPandas(_check_files, "path string, layout string, problem string"))
+    alike: dict[str | None, list[str]] = {}
+    for path, layout in checked.select("path", "layout").collect():
+        alike.setdefault(layout, []).append(path)
+    if broken := alike.pop(None, None):
+        log.warning("Skipping %d unreadable files below %s, such as %s", len(broken), location, broken[0])
+
+    groups = [_as_states(spark.read.option("recursiveFileLookup", True).parquet(*group)) for group in alike.values()]
+    rows = union_batches(no_rows(spark, schemas.STATE), *groups)
+    return ForeignStaging(rows, checked.where(F.col("layout").isNull()).select(*UNREADABLE_FILE))
+
+
+def _data_files(spark: SparkSession, location: str) -> list[str]:
+    if not Folder(spark, location).exists():
+        return []
+    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return listing.load(str(location)).inputFiles()
+
+
+def _check_files(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield pd.DataFrame([(path, *_check_file(path)) for path in frame["path"]], columns=["path", "layout", "problem"])
+
+
+def _check_file(uri: str) -> tuple[str | None, str | None]:
+    """A file's column layout, or what is wrong with it. All pages are decoded, as a sound footer proves little.
+
+    A file that cannot even be opened raises, so that an outage of the store fails the job instead of losing rows.
+    """
+    store, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    with store.open_input_file(path) as source:
+        try:
+            file = pq.ParquetFile(source)
+            file.scan_contents()
+        except (pa.ArrowInvalid, OSError) as error:
+            return None, str(error)
+        return json.dumps([(column.path, column.physical_type, str(column.logical_type)) for column in file.schema]), None
+
+
+def _as_states(rows: DataFrame) -> DataFrame:
+    """Cast like files to the staging columns. Without a ``seq``, the hash of the report serves as one."""
+    report = {name: _converted(rows.schema, name, kind) for name, kind in schemas.REPORT.items()}
+    seq = _converted(rows.schema, "seq", "bigint") if "seq" in rows.columns else F.xxhash64(*report.values())
+    return rows.select(seq.alias("seq"), *(value.alias(name) for name, value in report.items()))
+
+
+def _converted(found: StructType, name: str, kind: str) -> Column:
+    if name not in found.names:
+        return F.lit(None).cast(kind)
+    if found[name].dataType.simpleString() == kind:
+        return finite(F.col(name)) if kind == "double" else F.col(name)
+    return coerce(F.col(name).cast("string"), kind)
