@@ -1,6 +1,6 @@
 """Connected components, PageRank and hop counts over a table of ``source`` and ``target`` nodes.
 
-Each works by joins on a graph of any size and checkpoints every pass. Every pass costs several shuffles, however few
+Each works by joins on a graph of any size and saves every pass. Every pass costs several shuffles, however few
 the edges, so a graph that has been counted and found small is finished with NumPy inside tasks instead.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.operators.joins import union_batches
-from aerolake.session import materialize
+from aerolake.session import materialize, save_pass
 
 MAX_TASK_EDGES = 500_000
 
@@ -29,11 +29,11 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     edges = materialize(_undirected(edges))
     merges: list[DataFrame] = []
     while edges.count() > max_task_edges:
-        leaders = materialize(_leaders(edges, seed=len(merges)))
+        leaders = save_pass(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         for end in ("source", "target"):
             edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        edges = materialize(_undirected(edges))
+        edges = save_pass(_undirected(edges))
 
     kind = _node_type(edges)
     labels = edges.coalesce(1).mapInPandas(_label_components, f"node {kind}, component {kind}")
@@ -69,7 +69,7 @@ def page_rank(
         inflow = F.sum(F.col("share") * F.coalesce("visits", F.lit(1.0)))
         for _ in range(passes):
             sent = links.join(visits.toDF("source", "visits"), "source", "left")
-            visits = materialize(sent.groupBy(F.col("target").alias("node")).agg((1 + inflow).alias("visits")))
+            visits = save_pass(sent.groupBy(F.col("target").alias("node")).agg((1 + inflow).alias("visits")))
 
     visits = materialize(nodes.join(visits, "node", "left").fillna({"visits": 1.0}))
     total = visits.agg(F.sum("visits")).scalar()
@@ -87,7 +87,7 @@ def hop_counts(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFr
         onward = levels[-1].toDF("source", "via", "hops").join(edges.toDF("via", "target"), "via")
         reached = onward.select("source", "target").where("source <> target").distinct()
         new = reached.join(union_batches(*levels), ["source", "target"], "left_anti")
-        levels.append(materialize(new.withColumn("hops", F.lit(len(levels) + 1))))
+        levels.append(save_pass(new.withColumn("hops", F.lit(len(levels) + 1))))
     return union_batches(*levels)
 
 

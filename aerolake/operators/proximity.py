@@ -1,14 +1,17 @@
 """Counting each aircraft's neighbours in three dimensions.
 
 Aircraft that report the very same spot, such as a default position, are handled as one weighted spot. Spots meet only
-in adjacent cells of space and altitude, a crowded cell is split into shards, and matches are summed in the task that
-finds them. No pair is ever shuffled or stored.
+in adjacent cells of space and altitude. A crowded cell is cut into tiles of bounded size that spread over the cluster,
+and a tile's matches are summed as arrays inside its task, so a pair of aircraft never becomes a row.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,8 @@ from aerolake.operators.ranking import top_per_key
 from aerolake.session import materialize
 
 SPOT = ["latitude", "longitude", "baro_altitude"]
-SPOTS_PER_SHARD = 1000
+CELL = ["cell_x", "cell_y", "cell_z", "cell_altitude"]
+SPOTS_PER_SHARD = 500
 
 # Widens each reach beyond its rounding error.
 MARGIN = 1 + 1e-6
@@ -36,12 +40,12 @@ def count_neighbours(
         aircraft.groupBy(*SPOT)
         .agg(F.count("*").alias("weight"))
         .join(lowest_two.agg(F.min("icao24").alias("first"), F.max("icao24").alias("second")), SPOT)
-        .withColumns(unit_vector("latitude", "longitude"))
+        .withColumns(unit_vector("latitude", "longitude") | {"number": F.monotonically_increasing_id()})
     )
     companion = F.when(F.col("icao24") == F.col("first"), F.col("second")).otherwise(F.col("first"))
     nearest = F.least(F.when(F.col("weight") > 1, _contact(F.lit(0.0), companion)), "nearest_elsewhere")
-    surveyed = spots.join(_other_spots(spots, km, metres, spots_per_shard), "first", "left")
-    return aircraft.join(surveyed, SPOT).select(
+    counted = spots.join(_other_spots(spots, km, metres, spots_per_shard), "first", "left")
+    return aircraft.join(counted, SPOT).select(
         "icao24",
         (F.col("weight") - 1 + F.coalesce("elsewhere", F.lit(0))).alias("neighbours"),
         nearest["icao24"].alias("nearest_icao24"),
@@ -55,33 +59,78 @@ def _contact(km: Column, address: Column) -> Column:
 
 def _other_spots(spots: DataFrame, km: float, metres: float, spots_per_shard: int) -> DataFrame:
     """Per spot, named by its ``first`` aircraft: the aircraft at other spots in range, and the nearest one."""
-    chord = 2 * math.sin(km / EARTH_RADIUS_KM / 2) * MARGIN
-    reach = {"x": chord, "y": chord, "z": chord, "baro_altitude": max(metres, 1.0) * MARGIN}
-    cell = [f"cell_{axis}" for axis in reach]
+    chord = 2 * math.sin(km / EARTH_RADIUS_KM / 2)
+    reach = {"x": chord, "y": chord, "z": chord, "baro_altitude": max(metres, 1.0)}
 
     def index(axis: str, side: int) -> Column:
-        return F.floor((F.col(axis) + side * reach[axis]) / (2 * reach[axis]))
+        """Cells are twice the reach wide, so a spot reaches into two of them along each axis."""
+        return F.floor((F.col(axis) / (reach[axis] * MARGIN) + side) / 2)
 
-    residents = spots.withColumns({f"cell_{axis}": index(axis, 0) for axis in reach})
-    shards = residents.groupBy(*cell).agg(F.ceil(F.count("*") / spots_per_shard).alias("shards"))
-    residents = residents.join(shards, cell).select(
-        *cell, F.pmod(F.xxhash64("first"), F.col("shards")).alias("shard"), F.struct(*spots.columns).alias("other")
+    spots = spots.withColumn("spot", F.struct("first", "number", "weight", *reach))
+    residents, visitors = spots.withColumns({name: index(axis, 0) for name, axis in zip(CELL, reach)}), spots
+    for name, axis in zip(CELL, reach):
+        visitors = visitors.withColumn(name, F.explode(F.sequence(index(axis, -1), index(axis, 1))))
+
+    found = _tiles(visitors, residents, spots_per_shard).mapInArrow(
+        lambda batches: _search_tiles(batches, chord, metres), "first string, found bigint, chord double, nearest string"
     )
-    visitors = spots
-    for axis in reach:
-        visitors = visitors.withColumn(f"cell_{axis}", F.explode(F.sequence(index(axis, -1), index(axis, 1))))
-    visitors = visitors.join(shards, cell).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-
-    offsets = [F.col(axis) - F.col(f"other.{axis}") for axis in "xyz"]
-    distance = haversine_km("latitude", "longitude", "other.latitude", "other.longitude")
-    return (
-        visitors.join(residents.hint("merge"), [*cell, "shard"])
-        .where(F.abs(F.col("baro_altitude") - F.col("other.baro_altitude")) <= metres)
-        .where(sum(offset * offset for offset in offsets) <= chord**2)
-        .where((F.col("first") != F.col("other.first")) & (distance <= km))
-        .groupBy("first")
-        .agg(
-            F.sum("other.weight").alias("elsewhere"),
-            F.min(_contact(distance, F.col("other.first"))).alias("nearest_elsewhere"),
-        )
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.col("chord") / 2)
+    return found.groupBy("first").agg(
+        F.sum("found").alias("elsewhere"), F.min(_contact(distance, F.col("nearest"))).alias("nearest_elsewhere")
+    )
+
+
+def _tiles(visitors: DataFrame, residents: DataFrame, spots_per_shard: int) -> DataFrame:
+    """Rows of two bounded arrays, such that each visitor of a cell meets each of its residents in exactly one row."""
+    sides = {"visitors": visitors, "residents": residents}
+    visitor_shards, resident_shards = (
+        spots.groupBy(*CELL).agg(F.ceil(F.count("*") / spots_per_shard).alias(f"{side}_shards"))
+        for side, spots in sides.items()
     )
+    shards = materialize(visitor_shards.join(resident_shards, CELL))
+
+    def packed(side: str, other: str) -> DataFrame:
+        shard = F.pmod(F.xxhash64("first"), F.col(f"{side}_shards")).alias(f"{side}_shard")
+        return (
+            sides[side]
+            .join(shards, CELL)
+            .groupBy(*CELL, shard, f"{other}_shards")
+            .agg(F.sort_array(F.collect_list("spot")).alias(side))
+            .withColumn(f"{other}_shard", F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)))
+        )
+
+    tile = [*CELL, "visitors_shard", "residents_shard"]
+    return packed("visitors", "residents").join(packed("residents", "visitors").hint("merge"), tile).select(*sides)
+
+
+def _search_tiles(batches: Iterator[pa.RecordBatch], chord: float, metres: float) -> Iterator[pa.RecordBatch]:
+    """For each visitor with residents in range: their weight, and the nearest. Residents are in order of address."""
+    for batch in batches:
+        numbers, _, places, edges = _unpacked(batch["visitors"])
+        other_numbers, weights, other_places, other_edges = _unpacked(batch["residents"])
+        found, nearest, squared = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64), np.zeros(len(numbers))
+        for tile in range(batch.num_rows):
+            own, other = slice(*edges[tile : tile + 2]), slice(*other_edges[tile : tile + 2])
+            *offsets, climb = places[:, own, None] - other_places[:, None, other]
+            apart = sum(offset * offset for offset in offsets)
+            itself = numbers[own, None] == other_numbers[None, other]
+            in_range = (apart <= chord**2) & (np.abs(climb) <= metres) & ~itself
+            apart[~in_range] = np.inf
+            found[own], squared[own] = in_range @ weights[other], apart.min(axis=1)
+            nearest[own] = other.start + apart.argmin(axis=1)
+        hit = found > 0
+        yield pa.record_batch(
+            {
+                "first": batch["visitors"].flatten().field("first").filter(hit),
+                "found": found[hit],
+                "chord": np.sqrt(squared[hit]),
+                "nearest": batch["residents"].flatten().field("first").take(nearest[hit]),
+            }
+        )
+
+
+def _unpacked(arrays: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The spots of all arrays end to end, as numbers, weights and four rows of coordinates, and where each array starts."""
+    _, *fields = arrays.flatten().flatten()
+    number, weight, *coordinates = (field.to_numpy() for field in fields)
+    return number, weight, np.stack(coordinates), np.concatenate([[0], np.cumsum(arrays.value_lengths().to_numpy())])

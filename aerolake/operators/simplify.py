@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.geo import EARTH_RADIUS_KM, haversine_km, shorter_turn
 from aerolake.operators.joins import broadcast_if_small, union_batches
-from aerolake.session import materialize
+from aerolake.session import materialize, save_pass
 
-MAX_TASK_POINTS = 50_000
+# 24 MB of coordinates, or eleven days of one report a second without ever landing.
+MAX_TASK_POINTS = 1_000_000
 
 STRETCH = ["icao24", "run_start", "stretch_start"]
 POINT = ["time_position", "latitude", "longitude"]
@@ -27,16 +28,13 @@ KEPT_POINT = "icao24 string, run_start bigint, time_position bigint, latitude do
 
 def simplify_runs(points: DataFrame, tolerance_km: float, max_task_points: int = MAX_TASK_POINTS) -> DataFrame:
     """The points to keep of each run. ``points`` are labelled as by :meth:`sequences.Runs.label_points`."""
-    pending = points.select(
-        "icao24", "run_start", F.col("run_start").alias("stretch_start"), *POINT, F.col("run_points").alias("size")
-    )
-    fits, fitting = F.col("size") <= max(max_task_points, 2), []
-    while True:
-        pending = materialize(pending)
+    whole_runs = points.withColumns({"stretch_start": F.col("run_start"), "size": F.col("run_points")})
+    pending = materialize(whole_runs.select(*STRETCH, *POINT, "size"))
+    fits = F.col("size") <= max(max_task_points, 2)
+    fitting = [pending.where(fits)]
+    while pending.where(~fits).count():
+        pending = save_pass(_split_once(pending.where(~fits), tolerance_km))
         fitting.append(pending.where(fits))
-        if pending.where(~fits).count() == 0:
-            break
-        pending = _split_once(pending.where(~fits), tolerance_km)
 
     stretches = union_batches(*fitting).groupBy(*STRETCH)
     tracks = stretches.agg(F.sort_array(F.collect_list(F.struct(*POINT))).alias("points"))

@@ -22,7 +22,7 @@ CATCHMENT_BOX_DEGREES = 0.5
 CELL_DEGREES = 0.5
 
 # Cell sizes in degrees through which the search for the nearest airport narrows. Each divides the one before.
-NEAREST_CELL_DEGREES = (45.0, 9.0, 3.0)
+NEAREST_CELL_DEGREES = (45.0, 9.0, 1.5)
 
 # Widens every bound by far more than its rounding error, so that no candidate is lost at a cell's edge.
 SLACK = 1e-9

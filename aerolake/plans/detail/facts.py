@@ -33,12 +33,13 @@ def dedup_states(
         states = states.where(F.col("ingestion_ts") >= clock.instant(ingested_since))
     if happened_since is not None:
         states = states.where(clock.happened_since(happened_since))
-    return latest_per_key(states, FACT_KEY, [name for name in ARRIVAL_ORDER if name in states.columns])
+    # The time comes first because Spark sorts fastest when the first key column tells most rows apart.
+    return latest_per_key(states, ["time_position", "icao24"], _arrival_order(states))
 
 
 def dedup_with_copies(states: DataFrame) -> DataFrame:
     """Like :func:`dedup_states`, with the number of rows that each key had in ``copies``."""
-    order = [name for name in ARRIVAL_ORDER if name in states.columns]
+    order = _arrival_order(states)
     payload = [name for name in states.columns if name not in (*FACT_KEY, *order)]
     return (
         states.groupBy(*FACT_KEY)
@@ -48,6 +49,10 @@ def dedup_with_copies(states: DataFrame) -> DataFrame:
     )
 
 
+def _arrival_order(states: DataFrame) -> list[str]:
+    return [name for name in ARRIVAL_ORDER if name in states.columns]
+
+
 def enrich_states(states: DataFrame, regions: Regions) -> DataFrame:
     """Add ``airline_code`` and ``region``."""
     return states.withColumns({"airline_code": airline_code(), "region": classify_region(regions)})
@@ -116,6 +121,7 @@ class FactTable(UniqueTable):
         by_both_dates = Partitioning(
             {"event_date": "date", "ingestion_date": "date"},
             lambda: {"event_date": clock.event_date(), "ingestion_date": clock.date_of("ingestion_ts")},
+            cluster=clock.event_hour,
         )
         super().__init__(spark, location, schemas.FACT, FACT_KEY, by_both_dates)
 

@@ -149,7 +149,7 @@ class HistoryTable:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        by_state = Partitioning({"is_current": "boolean"}, dict)
+        by_state = Partitioning({"is_current": "boolean"})
         self.table = BatchTable(spark, location, STORED_VERSION, by_state, sort_by=["icao24", "valid_from"])
 
     def exists(self) -> bool:

@@ -42,4 +42,4 @@ class Quarantine(BatchTable):
     """Faulty messages, unchanged, in one folder per reason."""
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, REJECT, Partitioning({"reason": "string"}, dict))
+        super().__init__(spark, location, REJECT, Partitioning({"reason": "string"}))

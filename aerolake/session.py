@@ -81,6 +81,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_pass(rows: DataFrame) -> DataFrame:
+    """Write one pass of an iteration as a table in the shared folder, and read it back.
+
+    A checkpoint would not do here. It keeps the optimizer's size estimate, which every join multiplies, so that after
+    a dozen passes planning takes minutes. A written table has its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block that acts on them several times."""

@@ -44,13 +44,14 @@ class Batch(NamedTuple):
 
 
 class Partitioning(NamedTuple):
-    """The folder columns of a table, and how to derive them from its rows."""
+    """The folder columns of a table, how to derive them from its rows, and what keeps rows together within a folder."""
 
     schema: Schema
-    derive: Callable[[], Mapping[str, Column]]
+    derive: Callable[[], Mapping[str, Column]] = dict
+    cluster: Callable[[], Column] | None = None
 
 
-UNPARTITIONED = Partitioning({}, dict)
+UNPARTITIONED = Partitioning({})
 
 
 class BatchTable:
@@ -108,8 +109,10 @@ class BatchTable:
         Returns the batch, or None if there was nothing to publish. Rebalancing gives a small partition one file and
         spreads a large one over many tasks.
         """
-        rows = conform(rows, self.schema).withColumns(dict(self.partitioning.derive()))
-        return self.write_arranged(rows.hint("rebalance", *self.partitioning.schema), label, supersedes)
+        folders, derive, cluster = self.partitioning
+        extra = {"_cluster": cluster()} if cluster else {}
+        rows = conform(rows, self.schema).withColumns({**derive(), **extra})
+        return self.write_arranged(rows.hint("rebalance", *folders, *extra).drop(*extra), label, supersedes)
 
     def write_arranged(self, rows: DataFrame, label: str = "", supersedes: Sequence[str] = ()) -> Batch | None:
         """Like :meth:`append`, for rows that have their partition columns and are already spread over tasks."""

@@ -29,6 +29,8 @@ TABLES: dict[str, Schema] = {
     "region_boxes": schemas.REGION_BOX,
 }
 
+JSON_TABLES = ("feed_snapshots", "state_messages")
+
 
 def stream_files(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """The Parquet files that are or will be at ``location``, as a stream that starts with the oldest."""
@@ -45,11 +47,11 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """One of :data:`TABLES`."""
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
+        return self._spread(name, self._scan(name))
 
     def stream(self, name: str) -> DataFrame:
         """The same table as a stream. The braces make the path a pattern, which may also name a single file."""
-        return stream_files(self.spark, f"{self.folder}/{{{name}.parquet}}", TABLES[name])
+        return self._spread(name, stream_files(self.spark, f"{self.folder}/{{{name}.parquet}}", TABLES[name]))
 
     @property
     def states(self) -> DataFrame:
@@ -70,3 +72,11 @@ class Dataset:
     def regions(self) -> Regions:
         """The region boxes in order of priority."""
         return regions_from(self.table("region_boxes"))
+
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Parsing JSON costs far more than moving it, so a table with fewer files than cores is dealt out first."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if name in JSON_TABLES and len(self._scan(name).inputFiles()) < cores else rows

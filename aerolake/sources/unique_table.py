@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.clock import event_date
+from aerolake.functions.clock import event_date, event_hour
 from aerolake.operators.joins import unseen
 from aerolake.schemas import Schema
 from aerolake.session import cached
 from aerolake.sources.batch_table import Batch, BatchTable, Partitioning
 
-BY_EVENT_DATE = Partitioning({"event_date": "date"}, lambda: {"event_date": event_date()})
+BY_EVENT_DATE = Partitioning({"event_date": "date"}, lambda: {"event_date": event_date()}, cluster=event_hour)
 
 
 class UniqueTable(BatchTable):

@@ -37,7 +37,8 @@ class RevisedFigures(ABC):
     unit: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, location: str):
-        by_day = Partitioning({"day": "string"}, lambda: {"day": F.date_format(self.unit[0], "yyyyMMdd")})
+        time = F.col(self.unit[0])
+        by_day = Partitioning({"day": "string"}, lambda: {"day": F.date_format(time, "yyyyMMdd")}, cluster=lambda: time)
         self.parts = BatchTable(spark, f"{location}/parts", self.part, by_day)
         self.table = KeyedTable(spark, f"{location}/{self.layout.name}", self.layout)
 

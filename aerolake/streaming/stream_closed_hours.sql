@@ -1,7 +1,8 @@
--- uses: track_points, catchment_positions
+-- uses: enriched_reports, catchment_positions
 WITH timely AS (
-    SELECT * FROM track_points
-    WHERE event_time <= ingestion_ts + INTERVAL 1 MINUTE AND ingestion_ts < event_hour + INTERVAL 75 MINUTE
+    SELECT * FROM enriched_reports
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+      AND event_time <= ingestion_ts + INTERVAL 1 MINUTE AND ingestion_ts < event_hour + INTERVAL 75 MINUTE
 )
 SELECT airport_iata, airport_name, event_hour AS hour, count(DISTINCT icao24) AS unique_aircraft
 FROM timely JOIN catchment_positions USING (latitude, longitude)
