@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.operators.joins import union_batches
+from aerolake.operators.joins import is_small, union_batches
 from aerolake.session import materialize, save_pass
 
 MAX_TASK_EDGES = 500_000
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     """
     edges = materialize(_undirected(edges))
     merges: list[DataFrame] = []
-    while edges.count() > max_task_edges:
+    while not is_small(edges, max_task_edges):
         leaders = save_pass(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         for end in ("source", "target"):
@@ -61,7 +61,7 @@ def page_rank(
     links = materialize(edges.join(outflow, "source").select("source", "target", share))
     passes = math.ceil(math.log(tolerance) / math.log(damping))
 
-    if links.count() <= max_task_edges:
+    if is_small(links, max_task_edges):
         schema = f"node {_node_type(links)}, visits double"
         visits = links.coalesce(1).mapInPandas(lambda frames: _count_visits(frames, passes), schema)
     else:
@@ -79,7 +79,7 @@ def page_rank(
 def hop_counts(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """``source``, ``target`` and the fewest directed edges ``hops`` between them, for all distinct reachable pairs."""
     edges = materialize(edges.select("source", "target").where("source <> target").distinct())
-    if edges.count() <= max_task_edges:
+    if is_small(edges, max_task_edges):
         return _search_in_tasks(edges)
 
     levels = [edges.withColumn("hops", F.lit(1))]

@@ -1,4 +1,4 @@
-"""Joins whose strategy depends on a measured size."""
+"""Joins that broadcast only what has a measured or fixed size."""
 
 from __future__ import annotations
 
@@ -12,10 +12,13 @@ from aerolake.functions.columns import all_of
 
 MAX_BROADCAST_ROWS = 500_000
 
+# A Bloom filter of at most this many 64-bit words passes about 1% of foreign keys when it holds ten million.
+FILTER_WORDS = 2**21
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are few enough to send to every executor. It counts them, so they should be cheap to read."""
-    return rows.count() <= MAX_BROADCAST_ROWS
+
+def is_small(rows: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``rows`` are few enough to send to every executor, or at most ``max_rows``. Tasks stop at the bound."""
+    return rows.offset(MAX_BROADCAST_ROWS if max_rows is None else max_rows).isEmpty()
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -23,21 +26,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
 
 
-def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows that equal a row of ``keys`` in all its columns, or with ``left_anti`` the others. Null equals null."""
-    renamed = keys.withColumnsRenamed({name: f"_other_{name}" for name in keys.columns})
-    return rows.join(renamed, all_of(F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in keys.columns), how)
-
-
 def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a cached ``batch`` whose key is not in ``stored``. Null equals null.
+    """The rows of a cached ``batch`` whose key is not in ``stored``, which has the same key types. Null equals null.
 
-    A small batch is first looked up in the stored keys while they are scanned, so the large side is never shuffled.
+    The stored keys far outnumber the batch. A Bloom filter of the batch's keys therefore discards nearly all of them
+    as they are scanned, and only the rest are shuffled for the exact comparison.
     """
-    stored_keys = stored.select(*key)
-    if is_small(batch):
-        stored_keys = matching(stored_keys, F.broadcast(batch.select(*key)))
-    return matching(batch, stored_keys.distinct(), "left_anti")
+    code = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"pmod({code}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {start}) & 63))" for start in (40, 46, 52, 58)))
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+    likely = stored.select(*key).join(F.broadcast(bloom), passes, "left_semi").distinct()
+    same_key = all_of(F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key)
+    return batch.join(likely.toDF(*(f"_stored_{name}" for name in key)), same_key, "left_anti")
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

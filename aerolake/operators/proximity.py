@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
+from aerolake.functions.geo import EARTH_RADIUS_KM, unit_vector
 from aerolake.operators.ranking import top_per_key
 from aerolake.session import materialize
 

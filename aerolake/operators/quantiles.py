@@ -1,37 +1,57 @@
-"""Exact quantiles that never hold or sort a whole group in one place.
+"""Exact quantiles that never hold or sort a large group in one place.
 
-Spark's ``percentile`` keeps every distinct value of a group in one buffer. Here equal values are counted first. A
-histogram of those counts then tells which narrow bin holds the wanted place, and only that bin is put in order.
+Spark's ``percentile`` keeps every distinct value of a group in one buffer. Here equal values are counted first, which
+usually leaves few enough to put in order. While some group still has too many, its values are binned ever more finely,
+and each bin that holds none of the wanted places shrinks to one weighted value. That moves no wanted place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bins are 0.4% of their values wide. That gives under 400,000 bins for all doubles and about 2,000 for speeds.
-BINS_PER_LOG_UNIT = 256
+from aerolake.operators.joins import broadcast_if_small, is_small
+from aerolake.session import materialize, save_pass
 
+MAX_TASK_VALUES = 1_000_000
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+# Bins per unit of a value's logarithm, pass by pass. All doubles fill under 200,000 of the first bins, each bin has
+# 32,768 of the next, and one of the last has room for 131,072 doubles. So no distribution outlasts three passes.
+RESOLUTIONS = (2**6, 2**21, 2**36)
+
+
+def exact_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    max_task_values: int = MAX_TASK_VALUES,
+) -> DataFrame:
     """Linearly interpolated quantiles of the non-null, finite ``value`` per group of non-null ``keys``.
 
     Returns the keys, the number of values ``n`` and, for each name in ``quantiles``, a column of that name with the
     value at place ``q * (n - 1)`` and a column ``<name>_above`` with the number of values strictly greater.
     """
-    number = F.col(value).cast("double")
-    counts = (
-        rows.dropna(subset=[*keys, value])
-        .groupBy(*keys, number.alias("value"))
-        .agg(F.count("*").alias("copies"))
-        .withColumn("bin", _bin(F.col("value")))
-    )
-    in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
-    placed = counts.join(_bins_holding(counts, keys, list(quantiles.values())), [*keys, "bin"]).withColumn(
-        "through", F.col("before_bin") + F.sum("copies").over(in_bin)
-    )
+    return quantiles_of_counts(count_values(rows, keys, value), keys, quantiles, max_task_values)
+
+
+def count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct ``value`` of each group with its number of ``copies``, computed once."""
+    groups = rows.dropna(subset=[*keys, value]).groupBy(*keys, F.col(value).alias("value"))
+    return materialize(groups.agg(F.count("*").alias("copies")))
+
+
+def quantiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], max_task_values: int = MAX_TASK_VALUES
+) -> DataFrame:
+    """:func:`exact_quantiles`, from the result of :func:`count_values`."""
+    for resolution in RESOLUTIONS:
+        too_large = counts.groupBy(*keys).count().where(F.col("count") > max_task_values)
+        if is_small(counts, max_task_values) or too_large.isEmpty():
+            break
+        counts = save_pass(_shrink(counts, keys, quantiles.values(), resolution))
 
     neighbours, results = [], []
     for name, quantile in quantiles.items():
@@ -39,29 +59,29 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
         for side, index in (("low", F.floor(place)), ("high", F.ceil(place))):
             for part in ("value", "through"):
                 neighbours.append(F.max(F.when(_covers(index), F.col(part))).alias(f"{name}_{side}_{part}"))
-        low, high = F.col(f"{name}_low_value"), F.col(f"{name}_high_value")
+        low, high = (F.col(f"{name}_{side}_value").cast("double") for side in ("low", "high"))
         result = low + (place - F.floor(place)) * (high - low)
         not_above = F.when(result < high, F.col(f"{name}_low_through")).otherwise(F.col(f"{name}_high_through"))
         results += [result.alias(name), (F.col("n") - not_above).alias(f"{name}_above")]
-    return placed.groupBy(*keys, "n").agg(*neighbours).select(*keys, "n", *results)
+    return _in_order(counts, keys).groupBy(*keys, "n").agg(*neighbours).select(*keys, "n", *results)
 
 
-def _bins_holding(counts: DataFrame, keys: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
-    """Per group, the bins on either side of each wanted place, with the number of values before them."""
-    group = Window.partitionBy(*keys)
+def _shrink(counts: DataFrame, keys: Sequence[str], quantiles: Iterable[float], resolution: int) -> DataFrame:
+    """Keep the values of the bins on either side of each wanted place, and one row for each other bin."""
+    magnitude = F.coalesce(F.floor(F.log(F.abs("value")) * resolution), F.lit(0))
+    binned = counts.withColumn("bin", 3 * magnitude + F.signum("value").cast("int"))
+    totals = binned.groupBy(*keys, "bin").agg(F.max("value").alias("value"), F.sum("copies").alias("copies"))
     places = F.array(*(side(_place(quantile)) for quantile in quantiles for side in (F.floor, F.ceil)))
-    return (
-        counts.groupBy(*keys, "bin")
-        .agg(F.sum("copies").alias("copies"))
-        .withColumns({"n": F.sum("copies").over(group), "through": F.sum("copies").over(group.orderBy("bin"))})
-        .where(F.exists(places, _covers))
-        .select(*keys, "bin", "n", (F.col("through") - F.col("copies")).alias("before_bin"))
-    )
-
-
-def _bin(value: Column) -> Column:
-    """A bin number that never falls as the value rises, and needs no knowledge of the data's range."""
-    return F.coalesce(F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_LOG_UNIT), F.lit(0))
+    bins = materialize(_in_order(totals, keys).withColumn("wanted", F.exists(places, _covers)))
+    kept = binned.join(broadcast_if_small(bins.where("wanted").select(*keys, "bin")), [*keys, "bin"], "left_semi")
+    return kept.select(*counts.columns).unionByName(bins.where("NOT wanted").select(*counts.columns))
+
+
+def _in_order(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the group's size ``n``, and in ``through`` the number of its values up to and including each row's."""
+    rising = Window.partitionBy(*keys).orderBy("value")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns({"n": F.sum("copies").over(whole), "through": F.sum("copies").over(rising)})
 
 
 def _place(quantile: float) -> Column:

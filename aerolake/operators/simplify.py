@@ -32,7 +32,7 @@ def simplify_runs(points: DataFrame, tolerance_km: float, max_task_points: int =
     pending = materialize(whole_runs.select(*STRETCH, *POINT, "size"))
     fits = F.col("size") <= max(max_task_points, 2)
     fitting = [pending.where(fits)]
-    while pending.where(~fits).count():
+    while not pending.where(~fits).isEmpty():
         pending = save_pass(_split_once(pending.where(~fits), tolerance_km))
         fitting.append(pending.where(fits))
 

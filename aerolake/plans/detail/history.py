@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake import schemas
@@ -154,17 +154,16 @@ class HistoryTable:
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self.table.batches())
+        return self.table.last() is not None
 
     def read(self) -> DataFrame:
         """Every version."""
-        batches = self.table.batches()
-        newest = batches[-1].id if batches else None
-        return self.table.read(batches).where(~F.col("is_current") | (F.col("batch") == newest)).drop("batch")
+        return self._versions(self.table.batches())
 
     def open_versions(self) -> DataFrame:
         """The open versions, read from the last batch alone."""
-        return current_versions(self.table.read(self.table.batches()[-1:])).drop("batch")
+        last = self.table.last()
+        return current_versions(self._versions([last] if last else []))
 
     def initialize(self, versions: DataFrame) -> Batch | None:
         """Start the table with a history that was imported or rebuilt."""
@@ -175,3 +174,15 @@ class HistoryTable:
     def merge(self, reports: DataFrame, as_of: datetime, label: str = "") -> Batch | None:
         """Apply each aircraft's latest attributes among ``reports`` at ``as_of``."""
         return self.table.append(scd2_merge(self.open_versions(), latest_attributes(reports), as_of), label)
+
+    def compact(self) -> Batch | None:
+        """Rewrite the history as one batch, without the outdated sets of open versions. No merge may run meanwhile."""
+        gone = set(self.table.superseded_folders())
+        live = [batch for batch in self.table.batches() if batch.folder not in gone]
+        if len(live) < 2:
+            return None
+        return self.table.append(self._versions(live), supersedes=[batch.folder for batch in live])
+
+    def _versions(self, batches: list[Batch]) -> DataFrame:
+        newest = batches[-1].id if batches else None
+        return self.table.read(batches).where(~F.col("is_current") | (F.col("batch") == newest)).drop("batch")

@@ -46,8 +46,7 @@ def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the facts whose key the stored table lacks; return the whole table, marking the new rows."""
     data, table = Dataset(spark, data_dir), Lake.scratch(spark).facts
     table.append(facts.enrich_states(data.table("stored_facts"), data.regions))
-    staged = facts.enrich_states(facts.dedup_states(data.states), data.regions)
-    added = table.insert_new(staged.select(*schemas.FACT))
+    added = table.insert_new(facts.enrich_states(facts.dedup_states(data.states), data.regions))
     return table.read().select(*schemas.FACT, _written_by(added).alias("is_new"))
 
 

@@ -18,11 +18,24 @@ from aerolake.streaming.schedule import Schedule
 
 
 class Lake:
-    """All tables below one root, which may be any Hadoop URI. A table comes into being with its first write."""
-
-    def __init__(self, spark: SparkSession, root: str):
+    """All tables below one root, which may be any Hadoop URI. A table comes into being with its first write.
+
+    The ``staging``, ``detail`` and ``marts`` layers may each be given a location of their own, such as another bucket.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        staging: str | None = None,
+        detail: str | None = None,
+        marts: str | None = None,
+    ):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
+        self._staging = staging or f"{self.root}/staging"
+        self._detail = detail or f"{self.root}/detail"
+        self._marts = marts or f"{self.root}/marts"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -42,22 +55,27 @@ class Lake:
     @cached_property
     def staging(self) -> Staging:
         """Every landed report."""
-        return Staging(self.spark, f"{self.root}/staging")
+        return Staging(self.spark, self._staging)
 
     @cached_property
     def facts(self) -> FactTable:
         """One enriched report per aircraft and position time."""
-        return FactTable(self.spark, f"{self.root}/detail/flight_states_fact")
+        return FactTable(self.spark, f"{self._detail}/flight_states_fact")
 
     @cached_property
     def history(self) -> HistoryTable:
         """The callsigns and countries of every aircraft over time."""
-        return HistoryTable(self.spark, f"{self.root}/detail/aircraft_dim")
+        return HistoryTable(self.spark, f"{self._detail}/aircraft_dim")
 
     @cached_property
     def marts(self) -> MartStore:
         """The five marts."""
-        return MartStore(self.spark, f"{self.root}/marts")
+        return MartStore(self.spark, self._marts)
+
+    @property
+    def export_progress(self) -> str:
+        """Where the export to a database notes which batches it has sent."""
+        return f"{self.root}/checkpoints/export"
 
     def stream_folder(self, stream: str) -> str:
         """Where the stream of this name keeps its own tables."""

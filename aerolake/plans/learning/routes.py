@@ -36,10 +36,10 @@ def score_flights(facts: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per trip that was seen in the air, with its deviations, a ``score`` in spreads and a ``finding``.
 
     A route with fewer than five flights is compared with all routes of about its length; ``compared_with`` says which.
-    The shared address is many aircraft at once, so its supposed trips are no flights.
+    The shared address is many aircraft at once, so its supposed trips get a finding of their own.
     """
     columns = ["icao24", "time_position", "latitude", "longitude", "baro_altitude", "on_ground"]
-    points = materialize(track_points(facts).where(F.col("icao24") != SHARED_ADDRESS).select(*columns))
+    points = materialize(track_points(facts).select(*columns))
     sections = materialize(_sections(points, trips(points, airports), airports))
     routes = sections.groupBy(*ROUTE).agg(F.count_distinct("icao24", "departed").alias("route_flights"))
     own_profile = F.col("route_flights") >= MIN_ROUTE_FLIGHTS
@@ -73,7 +73,9 @@ def score_flights(facts: DataFrame, airports: DataFrame) -> DataFrame:
             "arrived": F.timestamp_seconds("arrived"),
             "compared_with": F.when(own_profile, "route").otherwise("similar_routes"),
             "score": worst["score"],
-            "finding": F.when(worst["score"] > UNUSUAL_SCORE, worst["name"]).otherwise("usual"),
+            "finding": F.when(F.col("icao24") == SHARED_ADDRESS, "shared_address")
+            .when(worst["score"] > UNUSUAL_SCORE, worst["name"])
+            .otherwise("usual"),
         }
     )
 

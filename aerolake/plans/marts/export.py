@@ -56,15 +56,17 @@ def export_marts(store: MartStore, database: Database, progress_location: str) -
     A mart with nothing new is skipped. Progress is saved per mart after its rows are in, so a failed export is sent
     again in full: like the marts themselves, the target should keep the greatest ``updated_at`` of each key.
     """
-    progress, exported = Folder(store.spark, progress_location), {}
-    for mart in MARTS:
+    progress = Folder(store.spark, progress_location)
+
+    def send(mart: Layout) -> int:
         done = max((int(path.split("/")[1]) for path in progress.glob(f"{mart.name}/[0-9]*")), default=0)
-        latest = max((batch.number for batch in store[mart].batches()), default=0)
-        exported[mart.name] = 0
-        if done < latest:
-            with cached(for_export(mart.newest(store[mart].read_after(done, latest)), mart)) as rows:
-                exported[mart.name] = rows.count()
-                if exported[mart.name]:
-                    database.append(mart, rows)
-            progress.create(f"{mart.name}/{latest}")
-    return exported
+        unsent = store[mart].batches(after=done)
+        if not unsent:
+            return 0
+        with cached(for_export(mart.newest(store[mart].read(unsent)), mart)) as rows:
+            if count := rows.count():
+                database.append(mart, rows)
+        progress.create(f"{mart.name}/{unsent[-1].number}")
+        return count
+
+    return {mart.name: send(mart) for mart in MARTS}

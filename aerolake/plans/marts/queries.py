@@ -116,7 +116,7 @@ def export_marts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
     else:
         in_memory = f"jdbc:derby:memory:marts_{uuid.uuid4().hex};create=true"
         database = export.Database(in_memory, text_type="varchar(32672)")
-    sent = export.export_marts(lake.marts, database, f"{lake.root}/exports/database")
+    sent = export.export_marts(lake.marts, database, lake.export_progress)
     arrived = {mart: database.read(spark, mart) for mart in MARTS if sent[mart.name]}
     return union_batches(
         *(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,26 +84,27 @@ ANOMALIES = Layout(
 
 MARTS = (FLIGHTS_CURRENT, AIRPORT_TRAFFIC, AIRLINE_STATS, REGION_TRAFFIC, ANOMALIES)
 
+Builders = dict[Layout, Callable[[], DataFrame]]
+"""For some of the marts, a function that gives the rows to write."""
+
 
 class MartStore:
     """The five marts below one folder. ``store[layout]`` is a mart's table; one never written is empty."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._tables = {mart: KeyedTable(spark, f"{location}/{mart.name}", mart) for mart in MARTS}
+        self.location = str(location).rstrip("/")
 
     def __getitem__(self, mart: Layout) -> KeyedTable:
-        return self._tables[mart]
+        return KeyedTable(self.spark, f"{self.location}/{mart.name}", mart)
 
-    def upsert(
-        self, rows: Mapping[Layout, DataFrame], labels: Mapping[Layout, str] | None = None
-    ) -> dict[Layout, Batch | None]:
-        """Write to several marts at once. A mart without rows gets no batch."""
+    def upsert(self, builders: Builders, labels: Mapping[Layout, str] | None = None) -> dict[Layout, Batch | None]:
+        """Build and write several marts side by side. A mart without rows gets no batch."""
 
         def write(mart: Layout) -> Batch | None:
-            return self[mart].append(rows[mart], (labels or {}).get(mart, ""))
+            return self[mart].append(builders[mart](), (labels or {}).get(mart, ""))
 
-        return dict(zip(rows, map_concurrently(self.spark, write, rows)))
+        return dict(zip(builders, map_concurrently(self.spark, write, builders)))
 
     def newest_run(self, mart: Layout) -> DataFrame:
         """A mart without the keys that earlier runs left behind, such as aircraft that are no longer heard."""

@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions import clock, text
 from aerolake.functions.clock import MICROSECOND, RECENT_WINDOW, REFRESH_INTERVAL
 from aerolake.functions.geo import has_position
-from aerolake.operators.quantiles import exact_quantiles
+from aerolake.functions.regions import Regions, classify_region
+from aerolake.operators.quantiles import count_values, quantiles_of_counts
 from aerolake.operators.sequences import with_previous
 from aerolake.schemas import FACT_KEY
-from aerolake.session import materialize
 
 
 def staging_quality(states: DataFrame) -> DataFrame:
@@ -36,19 +36,19 @@ def staging_quality(states: DataFrame) -> DataFrame:
 
 def ingestion_lag(states: DataFrame, late_after: timedelta = RECENT_WINDOW) -> DataFrame:
     """Per hour, how many seconds after their event the positions first arrived. It shows how long a stream must wait."""
-    lags = materialize(
+    arrivals = (
         states.where(clock.has_event_time() & F.col("ingestion_ts").isNotNull())
         .groupBy(*FACT_KEY)
         .agg(F.min("ingestion_ts").alias("ingestion_ts"))
         .select(clock.ingestion_hour(), (F.unix_seconds("ingestion_ts") - F.col("time_position")).alias("lag"))
     )
+    lags = count_values(arrivals, ["ingestion_hour"], "lag")
+    late = F.when(F.col("value") > late_after.total_seconds(), F.col("copies")).otherwise(0)
     counts = lags.groupBy("ingestion_hour").agg(
-        F.count("*").alias("positions"),
-        F.count_if(F.col("lag") > late_after.total_seconds()).alias("late_positions"),
-        F.max("lag").alias("max_lag"),
+        F.sum("copies").alias("positions"), F.sum(late).alias("late_positions"), F.max("value").alias("max_lag")
     )
     wanted = {"p50_lag": 0.5, "p95_lag": 0.95}
-    quantiles = exact_quantiles(lags, ["ingestion_hour"], "lag", wanted).select("ingestion_hour", *wanted)
+    quantiles = quantiles_of_counts(lags, ["ingestion_hour"], wanted).select("ingestion_hour", *wanted)
     return counts.join(quantiles, "ingestion_hour")
 
 
@@ -74,6 +74,28 @@ def feed_outages(states: DataFrame) -> DataFrame:
     )
 
 
+def position_blackouts(
+    states: DataFrame, regions: Regions, memory: timedelta = clock.HOUR, min_aircraft: int = 3
+) -> DataFrame:
+    """Per run and region: the aircraft newly heard, and how many of them came without any position.
+
+    Such aircraft slip into ``Other`` in the marts, which hides failed receivers and jammed satellite signals. Here
+    they stay in the region where they were last located, for as long as ``memory``. It is a ``blackout`` if they are
+    at least ``min_aircraft`` and the majority. An address has one row per run in the window, so at most 288 a day.
+    """
+    fix = F.when(has_position(), F.struct("ingestion_ts", "seq", classify_region(regions).alias("region")))
+    heard = states.dropna(subset="ingestion_ts").groupBy("icao24", clock.first_run().alias("run_at"))
+    unlocated = F.col("unlocated")
+    return (
+        heard.agg(F.max(fix).alias("fix"))
+        .withColumn("last_fix", F.max("fix").over(Window.partitionBy("icao24").orderBy("run_at")))
+        .where(F.col("last_fix.ingestion_ts") >= F.col("run_at") - memory)
+        .groupBy("run_at", "last_fix.region")
+        .agg(F.count("*").alias("aircraft"), F.count_if(F.col("fix").isNull()).alias("unlocated"))
+        .withColumn("blackout", (unlocated >= min_aircraft) & (2 * unlocated > F.col("aircraft")))
+    )
+
+
 def frequent_values(
     states: DataFrame, fields: Sequence[str] = ("icao24", "callsign", "origin_country"), one_in: int = 500
 ) -> DataFrame:

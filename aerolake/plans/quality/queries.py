@@ -24,6 +24,12 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_outages(Dataset(spark, data_dir).states)
 
 
+def position_blackouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and where aircraft were still heard but no longer located, by run and last known region."""
+    data = Dataset(spark, data_dir)
+    return feed.position_blackouts(data.states, data.regions)
+
+
 def frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses, callsigns and countries that hold an outsized share of the reports."""
     return feed.frequent_values(Dataset(spark, data_dir).states)

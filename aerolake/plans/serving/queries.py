@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 import pyarrow as pa
@@ -22,13 +22,12 @@ from aerolake.plans.marts.store import (
     ANOMALIES,
     FLIGHTS_CURRENT,
     REGION_TRAFFIC,
+    Builders,
     MartStore,
 )
 from aerolake.plans.serving import adhoc, dashboard, questions
 from aerolake.plans.serving.dashboard import ANOMALY_COUNT_LOOKBACK, ANOMALY_LIST_LOOKBACK, TOP_AIRPORTS_LOOKBACK
-from aerolake.session import map_concurrently
 from aerolake.sources.dataset import DEFAULT_AS_OF, Dataset
-from aerolake.sources.keyed_table import Layout
 
 # A tour of the SQL interface: two statements that are refused, one that fails and two that are answered.
 SAMPLE_STATEMENTS = (
@@ -219,8 +218,8 @@ def sql_domain_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(DISTANCES_BY_REGION_AND_AIRLINE, reports=data.states)
 
 
-def _stored(spark: SparkSession, builders: Mapping[Layout, Callable[[], DataFrame]]) -> MartStore:
-    """A new store with the given marts, which are built and written side by side."""
+def _stored(spark: SparkSession, builders: Builders) -> MartStore:
+    """A new store with the given marts."""
     marts = Lake.scratch(spark).marts
-    map_concurrently(spark, lambda mart: marts[mart].append(builders[mart]()), builders)
+    marts.upsert(builders)
     return marts

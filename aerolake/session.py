@@ -23,6 +23,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM's own upper-casing is faster, and ICU's tables take seconds to load on every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Keep stream state off the heap and upload only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -3,7 +3,7 @@
 Plain Parquet has no transactions. So each write goes to a new folder and counts only once its marker file exists::
 
     table/kind=append/batch=<id>/<partition folders>/part-*.parquet
-    table/_published/<number>.append.<id>.<rows>.<label>
+    table/_published/<thousand>/<number>.<kind>.<id>.<label>.<rows>
 
 A write that fails leaves a folder that no reader looks at, and a label that is already published is not written again.
 That makes retries and replayed micro-batches harmless, on object stores too. Nothing is ever deleted: a batch can only
@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,10 @@ from aerolake.sources.files import Folder
 MARKERS = "_published"
 SUPERSEDES = "_supersedes"
 APPEND, REPLACE = "append", "replace"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Writers and incremental readers list only the newest folders of markers, however old the table is.
+MARKERS_PER_FOLDER = 1000
 
 
 class Batch(NamedTuple):
@@ -34,8 +39,8 @@ class Batch(NamedTuple):
     number: int
     kind: str
     id: int
-    rows: int
     label: str
+    rows: int
 
     @property
     def folder(self) -> str:
@@ -44,7 +49,7 @@ class Batch(NamedTuple):
 
 
 class Partitioning(NamedTuple):
-    """The folder columns of a table, how to derive them from its rows, and what keeps rows together within a folder."""
+    """A table's folder columns, how to derive them from its rows, and what keeps rows together within a folder."""
 
     schema: Schema
     derive: Callable[[], Mapping[str, Column]] = dict
@@ -72,29 +77,51 @@ class BatchTable:
         self._sort_by = sort_by
         self._stored_schema = schema | partitioning.schema | {"batch": "bigint"}
 
-    def batches(self) -> list[Batch]:
-        """The published batches, oldest first. A table that does not exist yet has none."""
-        names = (marker.split("/")[1].split(".") for marker in self.folder.glob(f"{MARKERS}/[0-9]*"))
-        return sorted(Batch(int(n), kind, int(batch_id), int(rows), label) for n, kind, batch_id, rows, label in names)
+    def newest_first(self) -> Iterator[Batch]:
+        """The published batches, listed only as far back as the caller goes. A new table has none."""
+        given = set()
+        for folder in reversed(self.folder.glob(f"{MARKERS}/[0-9]*")):
+            for batch in sorted(map(_from_marker, self.folder.glob(f"{folder}/[0-9]*")), reverse=True):
+                if batch.id not in given:
+                    given.add(batch.id)
+                    yield batch
+
+    def last(self) -> Batch | None:
+        """The newest batch, if there is one."""
+        return next(self.newest_first(), None)
+
+    def batches(self, after: int = 0) -> list[Batch]:
+        """The batches numbered above ``after``, oldest first."""
+        return sorted(takewhile(lambda batch: batch.number > after, self.newest_first()))
+
+    def added_since(self, number: int) -> list[Batch]:
+        """What a job that has read up to batch ``number`` lacks. Only one that starts afresh needs the compactions."""
+        return [batch for batch in self.batches(after=number) if batch.kind == APPEND or not number]
 
     def labelled(self, label: str) -> Batch | None:
-        """The batch published under a label, if any."""
-        return next((batch for batch in self.batches() if batch.label == label), None) if label else None
+        """The batch with this label. A retry follows its first attempt closely, so the last thousand are searched."""
+        recent = islice(self.newest_first(), MARKERS_PER_FOLDER)
+        return next((batch for batch in recent if batch.label == label), None) if label else None
 
     def progress(self, source: str) -> int:
-        """The greatest ``n`` of any label ``<source>-<n>``, or 0: how far a job has got in the table that it reads."""
-        labels = (batch.label.rpartition("-") for batch in self.batches())
-        return max((int(number) for name, _, number in labels if name == source), default=0)
+        """The ``n`` of the newest label ``<source>-<n>``, or 0: how far a job has got in the table that it reads."""
+        labels = (batch.label.rpartition("-") for batch in self.newest_first())
+        return next((int(number) for name, _, number in labels if name == source), 0)
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
-        """The table's rows, or all that the given batches wrote. A damaged or missing file is an error."""
-        if batches is None:
-            return self.read_folders(self._live_folders(self.batches()))
-        return self.read_folders([batch.folder for batch in batches])
-
-    def read_after(self, after: int, through: int) -> DataFrame:
-        """The live rows of the batches in a range of numbers. After a compaction these include some older rows."""
-        return self.read_folders(self._live_folders([b for b in self.batches() if after < b.number <= through]))
+        """The rows of all batches or the given ones, less what they supersede. A damaged file is an error."""
+        batches = self.batches() if batches is None else batches
+        hidden = self._superseded_by(batches)
+        affected = set(map(_batch_folder, hidden))
+        folders = (self._leaves(batch, hidden) if batch.folder in affected else [batch.folder] for batch in batches)
+        return self.read_folders([folder for of_batch in folders for folder in of_batch])
+
+    def read_partitions(self, column: str, wanted: Callable[[str | None], bool]) -> DataFrame:
+        """The rows whose partition ``column``, as text, is ``wanted``. The other files are not even listed."""
+        partitions = self.partition_folders().items()
+        return self.read_folders(
+            [folder for name, folders in partitions if wanted(partition_value(name, column)) for folder in folders]
+        )
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some batch or partition folders."""
@@ -120,51 +147,76 @@ class BatchTable:
             raise ValueError(f"A batch label may hold only letters, digits, '_' and '-': {label!r}")
         if done := self.labelled(label):
             return done
-        batch_id = max([time.time_ns(), *(batch.id + 1 for batch in self.batches())])
-        batch = Batch(0, REPLACE if supersedes else APPEND, batch_id, 0, label)
+        last = self.last()
+        batch = Batch(0, REPLACE if supersedes else APPEND, max(time.time_ns(), last.id + 1 if last else 0), label, 0)
         columns = list(self.partitioning.schema)
         if order := [*columns, *self._sort_by]:
             rows = rows.sortWithinPartitions(*order)
         rows.write.partitionBy(*columns).parquet(self.folder / batch.folder)
 
         # Counting reads only the files' footers, and proves that all of them can be read before any is published.
-        written = self.read([batch]).count()
+        batch = batch._replace(rows=self.read_folders([batch.folder]).count())
         if supersedes:
-            self.folder.create(f"{batch.folder}/{SUPERSEDES}", "\n".join(supersedes))
-        elif not written:
-            return None
-        number = max((other.number for other in self.batches()), default=0) + 1
-        self.folder.create(f"{MARKERS}/{number:010d}.{batch.kind}.{batch.id}.{written}.{label}")
-        return batch._replace(number=number, rows=written)
+            self.folder.create(f"{SUPERSEDES}/{batch.id}", "\n".join(supersedes))
+        return self._publish(batch) if batch.rows or supersedes else None
+
+    def compact(self) -> Batch | None:
+        """Rewrite each partition that several batches have written to as one. Readers see the same rows."""
+        scattered = self.folders_to_rewrite(lambda name, folders: len(folders) > 1)
+        return self.append(self.read_folders(scattered), supersedes=scattered) if scattered else None
 
     def partition_folders(self, batches: Sequence[Batch] | None = None) -> dict[str, list[str]]:
         """The live folders of each partition, such as ``month=202402``, in all batches or the given ones."""
-        hidden = set(self.superseded_folders())
+        batches = self.batches() if batches is None else batches
+        hidden = self._superseded_by(batches)
         found: dict[str, list[str]] = {}
-        for batch in self.batches() if batches is None else batches:
+        for batch in batches:
             for folder in self._leaves(batch, hidden):
                 found.setdefault(folder.removeprefix(batch.folder).lstrip("/"), []).append(folder)
         return found
 
+    def folders_to_rewrite(self, chosen: Callable[[str, list[str]], bool]) -> list[str]:
+        """The folders of the ``chosen`` partitions. A batch with nothing else is named whole, to be listed no more."""
+        taken, staying = [], []
+        for name, folders in self.partition_folders().items():
+            (taken if chosen(name, folders) else staying).extend(folders)
+        still_needed = set(map(_batch_folder, staying))
+        return sorted({folder if _batch_folder(folder) in still_needed else _batch_folder(folder) for folder in taken})
+
     def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer use. They may be removed once older readers have finished."""
-        return self._superseded_by(self.batches())
-
-    def _superseded_by(self, batches: Sequence[Batch]) -> list[str]:
-        lists = (self.folder.read(f"{batch.folder}/{SUPERSEDES}") for batch in batches if batch.kind == REPLACE)
-        return [folder for text in lists for folder in text.split("\n")]
-
-    def _live_folders(self, batches: Sequence[Batch]) -> list[str]:
-        hidden = set(self._superseded_by(batches))
-        affected = {"/".join(folder.split("/")[:2]) for folder in hidden}
-        return [
-            folder
-            for batch in batches
-            for folder in (self._leaves(batch, hidden) if batch.folder in affected else [batch.folder])
-        ]
+        """The folders that readers no longer use. They may go once every job that follows the table is past them."""
+        return sorted(self._superseded_by(self.batches()))
+
+    def _publish(self, batch: Batch) -> Batch:
+        """Racing writers may take a number that a reader has just passed, so one that does not lead takes another."""
+        while True:
+            rival = next((other.number for other in self.newest_first() if other.id != batch.id), 0)
+            if batch.number > rival:
+                return batch
+            batch = batch._replace(number=rival + 1)
+            self.folder.create(f"{MARKERS}/{batch.number // MARKERS_PER_FOLDER:07d}/{'.'.join(map(str, batch))}")
+
+    def _superseded_by(self, batches: Sequence[Batch]) -> set[str]:
+        lists = (self.folder.read(f"{SUPERSEDES}/{batch.id}") for batch in batches if batch.kind == REPLACE)
+        return {folder for text in lists for folder in text.split("\n")}
 
     def _leaves(self, batch: Batch, hidden: set[str]) -> list[str]:
         if batch.folder in hidden:
             return []
         pattern = "/".join([batch.folder, *(f"{name}=*" for name in self.partitioning.schema)])
         return [folder for folder in self.folder.glob(pattern) if folder not in hidden]
+
+
+def partition_value(partition: str, column: str) -> str | None:
+    """The text of one column in a partition's name, such as ``202402`` in ``month=202402``."""
+    value = dict(part.split("=") for part in partition.split("/"))[column]
+    return None if value == NULL_PARTITION else value
+
+
+def _from_marker(path: str) -> Batch:
+    number, kind, batch_id, label, rows = path.rpartition("/")[2].split(".")
+    return Batch(int(number), kind, int(batch_id), label, int(rows))
+
+
+def _batch_folder(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])

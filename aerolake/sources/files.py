@@ -10,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._new_path(self.location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, relative: str) -> str:
@@ -21,10 +22,14 @@ class Folder:
         return self._fs.exists(self._new_path(self / relative))
 
     def glob(self, pattern: str) -> list[str]:
-        """The relative paths that match, in order."""
-        depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._new_path(self / pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        """The relative paths that match, in order. They cross from the JVM as one text, not in a call apiece."""
+        found = self._fs.globStatus(self._new_path(self / pattern))
+        if not found:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        root = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0] + "/"
+        return sorted(listed.removeprefix(root).split(f",{root}"))
 
     def create(self, relative: str, text: str = "") -> None:
         """Write a new small file. It is an error if it exists."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.clock import instant, month_of, utc
 from aerolake.operators.ranking import latest_per_key
 from aerolake.schemas import Schema
-from aerolake.sources.batch_table import UNPARTITIONED, Batch, BatchTable, Partitioning
+from aerolake.sources.batch_table import NULL_PARTITION, UNPARTITIONED, Batch, BatchTable, Partitioning
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,15 +56,10 @@ class KeyedTable(BatchTable):
 
     def compact(self) -> Batch | None:
         """Store one row per key. Only months that hold superseded rows are rewritten, and readers see no change."""
-        partitions = self.partition_folders()
-        partition = F.concat(F.lit("month="), "month") if self.layout.by_month else F.lit("")
-        repeated = (
-            self.read_folders([folder for folders in partitions.values() for folder in folders])
-            .groupBy(partition.alias("partition"), *self.layout.key)
-            .count()
-            .where(F.col("count") > 1)
-        )
-        stale = [folder for (name,) in repeated.select("partition").distinct().collect() for folder in partitions[name]]
+        partition = F.concat(F.lit("month="), F.coalesce("month", F.lit(NULL_PARTITION)))
+        keys = self.read().groupBy((partition if self.layout.by_month else F.lit("")).alias("part"), *self.layout.key)
+        repeated = {name for (name,) in keys.count().where("count > 1").select("part").distinct().collect()}
+        stale = self.folders_to_rewrite(lambda name, folders: name in repeated)
         if not stale:
             return None
         return self.append(self.layout.newest(self.read_folders(stale), with_internal=True), supersedes=stale)

@@ -1,4 +1,4 @@
-"""The airport and airline lists as headed UTF-8 CSV files."""
+"""The airport, airline and region lists as headed UTF-8 CSV files."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolake import schemas
 from aerolake.functions.parsing import finite
+from aerolake.functions.regions import Regions, regions_from
 from aerolake.schemas import Schema, ddl, no_rows
 from aerolake.sources.files import Folder
 
@@ -40,6 +41,13 @@ def read_airlines(spark: SparkSession, path: str) -> DataFrame:
     return _read_list(spark, path, schemas.AIRLINE)
 
 
+def read_regions(spark: SparkSession, path: str) -> Regions:
+    """Region boxes in order of priority. A missing file is an error, since regions are stored with the facts."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(path)
+    return regions_from(_read_list(spark, path, schemas.REGION_BOX))
+
+
 def write_list(rows: DataFrame, path: str) -> None:
     """Write a list in the form that the readers take."""
     rows.write.options(**CSV_FORMAT).csv(path)

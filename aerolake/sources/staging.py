@@ -10,7 +10,7 @@ from aerolake.functions.clock import partition_columns
 from aerolake.operators.joins import broadcast_if_small
 from aerolake.schemas import ddl
 from aerolake.session import materialize
-from aerolake.sources.batch_table import APPEND, REPLACE, Batch, BatchTable, Partitioning
+from aerolake.sources.batch_table import APPEND, Batch, BatchTable, Partitioning
 from aerolake.sources.dataset import MICRO_BATCH_BYTES
 
 # Reports are filed by the time of their poll, or by the broker's time where that is unreadable.
@@ -19,6 +19,7 @@ HOURLY = Partitioning(
     lambda: partition_columns(F.coalesce("ingestion_ts", "sent_at")),
 )
 
+LANDED = f"kind={APPEND}"
 COMPACTED_FILE_BYTES = 128 * 2**20
 
 
@@ -42,7 +43,7 @@ class Staging(BatchTable):
         """
         reader = self.spark.readStream.schema(ddl(self.schema))
         options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MICRO_BATCH_BYTES}
-        return reader.options(**options).parquet(self.folder / f"kind={APPEND}/batch=*")
+        return reader.options(**options).parquet(self.folder / f"{LANDED}/batch=*")
 
     def compact(self, file_bytes: int = COMPACTED_FILE_BYTES) -> Batch | None:
         """Rewrite each hour that has new files into few, keeping one of each row that landed twice.
@@ -50,12 +51,7 @@ class Staging(BatchTable):
         An hour gets one file per ``file_bytes`` and never more files than it had. Readers switch to the new files
         all at once, and rows that land meanwhile are left for the next compaction.
         """
-        pending = [
-            folder
-            for folders in self.partition_folders().values()
-            if len(folders) > 1 or not folders[0].startswith(f"kind={REPLACE}")
-            for folder in folders
-        ]
+        pending = self.folders_to_rewrite(lambda hour, folders: any(path.startswith(LANDED) for path in folders))
         if not pending:
             return None
         rows = self.read_folders(pending).withColumn("_hour", F.concat_ws("/", *HOURLY.schema))

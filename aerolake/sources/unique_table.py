@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerolake.functions.clock import event_date, event_hour
 from aerolake.operators.joins import unseen
-from aerolake.schemas import Schema
+from aerolake.schemas import Schema, conform
 from aerolake.session import cached
 from aerolake.sources.batch_table import Batch, BatchTable, Partitioning
 
@@ -35,16 +34,15 @@ class UniqueTable(BatchTable):
         """Append those of ``rows``, which hold each key once, whose key is not stored. Null equals null."""
         if done := self.labelled(label):
             return done
-        if not self.batches():
+        if self.last() is None:
             return self.append(rows, label)
-        with cached(rows):
-            return self.append(unseen(rows, self.days_of(rows), self.key), label)
+        with cached(conform(rows, self.schema)) as batch:
+            return self.append(unseen(batch, self.days_of(batch), self.key), label)
 
     def days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows with an event date that occurs in ``rows``, no date being one of them.
 
         The dates are listed here so that whole folders can be skipped. The range of event times bounds their number.
         """
-        dates = [row[0] for row in rows.select(event_date()).distinct().collect()]
-        touched = F.col("event_date").isin([date for date in dates if date is not None])
-        return self.read().where(touched | F.col("event_date").isNull() if None in dates else touched)
+        dates = {date for (date,) in rows.select(event_date().cast("string")).distinct().collect()}
+        return self.read_partitions("event_date", lambda date: date in dates)

@@ -40,22 +40,26 @@ class CurrentMarts:
     def apply(self, batch: DataFrame, label: str) -> None:
         """Move the window on and refresh the marts. A refresh replaces the one before if the clock has not moved."""
         done = self.windows.labelled(label)
-        last = [window for window in self.windows.batches() if done is None or window.number < done.number][-1:]
-        held = self.windows.read(last).select(*schemas.BARE_FACT)
+        earlier = (window for window in self.windows.newest_first() if done is None or window.number < done.number)
+        previous, outdated = next(earlier, None), next(earlier, None)
+        held = self.windows.read([previous] if previous else []).select(*schemas.BARE_FACT)
         reports = held.unionByName(batch.select(*schemas.BARE_FACT))
         as_of = greatest_time(reports, "ingestion_ts")
         if as_of is None:
             return
+        # The previous window stays until the next batch, because a replay of this one starts from it.
         facts = enrich_states(dedup_states(reports, ingested_since=as_of - RECENT_WINDOW), self.regions)
-        window = self.windows.read([self.windows.append(facts, label)]).drop("batch")
-        rows = current_marts(runs.recent_states(window, as_of), self.lake.history.open_versions(), self.airports)
-        replaced_label = last[0].label if last and greatest_time(held, "ingestion_ts") == as_of else ""
+        window = self.windows.read([self.windows.append(facts, label, [outdated.folder] if outdated else ())])
+        recent = runs.recent_states(window.drop("batch"), as_of)
+        builders = current_marts(recent, self.lake.history.open_versions(), self.airports)
+        replaced_label = previous.label if previous and greatest_time(held, "ingestion_ts") == as_of else ""
 
         def write(mart: Layout) -> None:
-            replaced = self.lake.marts[mart].labelled(replaced_label)
-            self.lake.marts[mart].append(rows[mart], label, supersedes=[replaced.folder] if replaced else ())
+            table = self.lake.marts[mart]
+            replaced = table.labelled(replaced_label)
+            table.append(builders[mart](), label, supersedes=[replaced.folder] if replaced else ())
 
-        map_concurrently(self.lake.spark, write, rows)
+        map_concurrently(self.lake.spark, write, builders)
 
     def read(self) -> DataFrame:
         """The aircraft of the last refresh, with the anomaly rules that picked them."""

@@ -22,7 +22,7 @@ from aerolake.operators.ranking import latest_per_key
 from aerolake.plans.detail.facts import enrich_states
 from aerolake.plans.marts import traffic
 from aerolake.schemas import Schema
-from aerolake.sources.batch_table import Batch, BatchTable, Partitioning
+from aerolake.sources.batch_table import Batch, BatchTable, Partitioning, partition_value
 from aerolake.sources.keyed_table import KeyedTable, Layout
 from aerolake.sources.unique_table import UniqueTable
 from aerolake.streaming.schedule import Schedule
@@ -67,10 +67,9 @@ class RevisedFigures(ABC):
         new = self.parts.read([added])
         if added.number == 1:
             return new
-        days = [partition.removeprefix("day=") for partition in self.parts.partition_folders([added])]
-        units = new.select(*self.unit).distinct()
-        earlier = self.parts.read_after(0, added.number - 1).where(F.col("day").isin(days))
-        return new.unionByName(earlier.join(broadcast_if_small(units), [*self.unit], "left_semi"))
+        days = {partition_value(partition, "day") for partition in self.parts.partition_folders([added])}
+        units = broadcast_if_small(new.select(*self.unit).distinct())
+        return self.parts.read_partitions("day", lambda day: day in days).join(units, [*self.unit], "left_semi")
 
 
 class AirportHours(RevisedFigures):
