@@ -1,9 +1,4 @@
--- uses: track_steps, positions_at_airports
-WITH changes AS (SELECT * FROM track_steps WHERE step_seconds <= 900 AND on_ground <> earlier.on_ground)
+-- uses: movements
 SELECT airport_iata, event_hour AS hour, count(*) FILTER (NOT landing) AS takeoffs, count(*) FILTER (landing) AS landings
-FROM (
-    SELECT latitude, longitude, event_hour, true AS landing FROM changes WHERE on_ground
-    UNION ALL
-    SELECT earlier.latitude, earlier.longitude, earlier.event_hour, false FROM changes WHERE NOT on_ground
-) JOIN positions_at_airports USING (latitude, longitude)
+FROM movements
 GROUP BY ALL

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.functions.clock import HOUR
 from aerolake.operators import spatial
-from aerolake.plans.airports import catchments, network
+from aerolake.plans.airports import catchments, ground, network
 from aerolake.plans.detail.facts import dedup_states
 from aerolake.session import scratch_folder
 from aerolake.sources.dataset import DEFAULT_AS_OF, Dataset
@@ -68,6 +68,18 @@ def airport_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.hourly_movements(dedup_states(data.states), data.airports)
 
 
+def airport_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long aircraft stay on the ground at each airport between landing and taking off again."""
+    data = Dataset(spark, data_dir)
+    return ground.turnaround_times(ground.stays(dedup_states(data.states), data.airports))
+
+
+def airport_ground_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most aircraft on the ground at once per airport and day, which tells how many stands it needs."""
+    data = Dataset(spark, data_dir)
+    return ground.daily_peaks(ground.stays(dedup_states(data.states), data.airports))
+
+
 def route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin and destination table."""
     return network.route_traffic(_trips(Dataset(spark, data_dir)))

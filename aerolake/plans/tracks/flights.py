@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.clock import event_date
-from aerolake.functions.geo import haversine_km
+from aerolake.functions.clock import date_of, event_date
+from aerolake.functions.geo import haversine_km, shorter_turn
 from aerolake.functions.regions import Regions, classify_region
+from aerolake.functions.text import airline_code
 from aerolake.operators.sequences import Measure, Runs, time_block, with_previous
 from aerolake.operators.simplify import simplify_runs
 from aerolake.operators.spatial import CATCHMENT_KM, with_nearest_airport
@@ -43,6 +44,50 @@ def flight_legs(facts: DataFrame) -> DataFrame:
     )
 
 
+def fleet_utilization(flown: DataFrame) -> DataFrame:
+    """How hard each airline works its aircraft, from :func:`flight_legs`. A flight counts on the day of its start."""
+    seconds = F.unix_seconds("ended_at") - F.unix_seconds("started_at")
+    return (
+        flown.groupBy(airline_code().alias("airline_code"), date_of("started_at").alias("date"))
+        .agg(
+            F.count_distinct("icao24").alias("aircraft"),
+            F.count("*").alias("flights"),
+            (F.sum(seconds) / 3600).alias("airborne_hours"),
+            F.sum("distance_km").alias("distance_km"),
+        )
+        .where(F.col("airline_code") != "")
+        .withColumn("hours_per_aircraft", F.col("airborne_hours") / F.col("aircraft"))
+    )
+
+
+def resample_tracks(facts: DataFrame, every_seconds: int = 60) -> DataFrame:
+    """Each aircraft's position at every multiple of ``every_seconds``, so that aircraft can be compared at one instant.
+
+    A tick is interpolated between the last point before it and the first at or after it, unless they are a long gap
+    apart. A step therefore gives a bounded number of rows, and ``step_seconds`` tells how far to trust them.
+    """
+    start, time = F.col("previous.time_position"), F.col("time_position")
+    first_tick = start - F.pmod(start, F.lit(every_seconds)) + every_seconds
+    progress = (F.col("tick") - start) / F.col("seconds")
+
+    def interpolated(name: str, change: Callable[[Column], Column] = lambda difference: difference) -> Column:
+        return F.col(f"previous.{name}") + progress * change(F.col(name) - F.col(f"previous.{name}"))
+
+    return (
+        steps(track_points(facts), ["latitude", "longitude", "baro_altitude"])
+        .where((F.col("seconds") <= MAX_GAP_SECONDS) & (first_tick <= time))
+        .withColumn("tick", F.explode(F.sequence(F.least(first_tick, time), time, F.lit(every_seconds))))
+        .select(
+            "icao24",
+            F.timestamp_seconds("tick").alias("tick"),
+            interpolated("latitude").alias("latitude"),
+            shorter_turn(interpolated("longitude", shorter_turn)).alias("longitude"),
+            interpolated("baro_altitude").alias("baro_altitude"),
+            F.col("seconds").alias("step_seconds"),
+        )
+    )
+
+
 def simplify_tracks(facts: DataFrame, tolerance_km: float = 2.0) -> DataFrame:
     """The points that are needed to replay each flight within ``tolerance_km``."""
     points = legs(facts.select("icao24", "time_position", "latitude", "longitude", "on_ground")).label_points()

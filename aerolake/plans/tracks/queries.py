@@ -14,6 +14,16 @@ def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.flight_legs(dedup_states(Dataset(spark, data_dir).states))
 
 
+def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's daily flights, hours in the air and distance, in all and per aircraft."""
+    return flights.fleet_utilization(flight_legs(spark, data_dir))
+
+
+def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft's interpolated position at every whole minute in which it was being followed."""
+    return flights.resample_tracks(dedup_states(Dataset(spark, data_dir).states))
+
+
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that are needed to replay each flight within two kilometres."""
     return flights.simplify_tracks(dedup_states(Dataset(spark, data_dir).states))

@@ -6,7 +6,7 @@ SELECT *, time_position - earlier.time_position AS step_seconds,
            AS h,
        2 * 6371 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END)) AS step_km
 FROM (
-    SELECT *, lag(struct_pack(seq, time_position, event_hour, latitude, longitude, on_ground, region))
+    SELECT *, lag(struct_pack(seq, time_position, event_hour, latitude, longitude, baro_altitude, on_ground, region))
                   OVER (PARTITION BY icao24 ORDER BY time_position) AS earlier
     FROM track_points
 )
