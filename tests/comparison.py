@@ -45,6 +45,11 @@ def records(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows(fetched(rows.select(*columns) if columns else rows))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``rows.explain("formatted")`` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns, types and rows, in any row order. Doubles may differ in their last digits."""
     actual, expected = (fetched(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
