@@ -38,7 +38,7 @@ from aerolake.sources.topics import Topic, open_topic
 from aerolake.streaming.closed_hours import emit_closed_hours
 from aerolake.streaming.contact import ContactPeriods
 from aerolake.streaming.current_marts import CurrentMarts
-from aerolake.streaming.detail import FirstArrivals, LatestPositions, maintain_detail
+from aerolake.streaming.detail import DetailTables, FirstArrivals, LatestPositions
 from aerolake.streaming.ingest import FLUSH_INTERVAL, alert_on_low_altitude, land_messages, publish_snapshots
 from aerolake.streaming.revised import AirlineDays, AirportHours, RegionWindows
 from aerolake.streaming.schedule import Schedule
@@ -194,7 +194,7 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     reports, folder = lake.staging.read_stream(), lake.stream_folder(args.stream)
     schedule = _schedule(lake, args, args.stream, REFRESH_INTERVAL)
     starters = {
-        "detail": lambda: maintain_detail(reports, lake, regions, schedule),
+        "detail": lambda: DetailTables(lake, regions).start(reports, schedule),
         "current-marts": lambda: CurrentMarts(lake, folder, airports, regions).start(reports, schedule),
         "first-arrivals": lambda: FirstArrivals(spark, folder).start(reports, schedule),
         "latest-positions": lambda: LatestPositions(spark, folder).start(reports, schedule),

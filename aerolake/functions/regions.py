@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -60,4 +61,5 @@ def classify_region(regions: Regions, latitude: str = "latitude", longitude: str
 
 
 def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A SQL literal. Braces are escaped too, or Spark would substitute variables in it."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"

@@ -124,6 +124,13 @@ class VisitorSketches(BatchTable):
         sketch = F.hll_sketch_agg(F.xxhash64("icao24"), SKETCH_BITS).alias("sketch")
         return self.append(visits.groupBy("airport_iata", "hour").agg(sketch))
 
+    def compact(self) -> Batch | None:
+        """Merge the sketches that several batches have added, so that each airport and hour has one again."""
+        scattered = self.folders_to_rewrite(lambda month, folders: len(folders) > 1)
+        hours = self.read_folders(scattered).groupBy("airport_iata", "hour")
+        merged = hours.agg(F.hll_union_agg("sketch").alias("sketch"))
+        return self.append(merged, supersedes=scattered) if scattered else None
+
     def daily_estimates(self) -> DataFrame:
         """The hours with traffic and the estimated aircraft per airport and date, and with a null date over all time."""
         hours = self.read().withColumn("date", clock.date_of("hour"))

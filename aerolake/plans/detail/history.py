@@ -165,11 +165,11 @@ class HistoryTable:
         last = self.table.last()
         return current_versions(self._versions([last] if last else []))
 
-    def initialize(self, versions: DataFrame) -> Batch | None:
-        """Start the table with a history that was imported or rebuilt."""
-        if self.exists():
+    def initialize(self, versions: DataFrame, label: str = "") -> Batch | None:
+        """Start the table with a history that was imported or rebuilt. Only a retry under one label may repeat this."""
+        if self.exists() and not self.table.labelled(label):
             raise ValueError(f"{self.table.folder.location} already holds a history")
-        return self.table.append(versions.withColumn("airline_code", airline_code()))
+        return self.table.append(versions.withColumn("airline_code", airline_code()), label)
 
     def merge(self, reports: DataFrame, as_of: datetime, label: str = "") -> Batch | None:
         """Apply each aircraft's latest attributes among ``reports`` at ``as_of``."""

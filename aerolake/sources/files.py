@@ -21,6 +21,10 @@ class Folder:
         """Whether the file or folder is there. A failure to find out is raised."""
         return self._fs.exists(self._new_path(self / relative))
 
+    def make(self) -> None:
+        """Create the folder itself if it is not there."""
+        self._fs.mkdirs(self._new_path(self.location))
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match, in order. They cross from the JVM as one text, not in a call apiece."""
         found = self._fs.globStatus(self._new_path(self / pattern))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -51,7 +52,7 @@ def read_foreign_files(spark: SparkSession, location: str, schema: Schema = sche
     # Only file names come back here, which Spark has to hold for any scan.
     alike: dict[str | None, list[str]] = {}
     for path, layout in checked.select("path", "layout").collect():
-        alike.setdefault(layout, []).append(unquote(path))
+        alike.setdefault(layout, []).append(_as_pattern(path))
     if broken := alike.pop(None, None):
         log.warning("Skipping %d unreadable files below %s, such as %s", len(broken), location, broken[0])
 
@@ -67,6 +68,11 @@ def _data_files(spark: SparkSession, location: str) -> list[str]:
     return listing.load(str(location)).inputFiles()
 
 
+def _as_pattern(uri: str) -> str:
+    """Spark's readers take patterns, so this gives the one that matches just this file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def _check_files(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         yield pd.DataFrame([(path, *_check_file(path)) for path in frame["path"]], columns=list(CHECKED_FILE))

@@ -71,7 +71,7 @@ class Staging(BatchTable):
         hour = F.to_timestamp(F.concat(*HOURLY.schema), "yyyyMMddHH").alias("ingestion_hour")
         return (
             self.read()
-            .select(*HOURLY.schema, "icao24", F.xxhash64("_metadata.file_path").alias("file"))
+            .select(*HOURLY.schema, "icao24", F.xxhash64(F.input_file_name()).alias("file"))
             .groupBy(*HOURLY.schema, "icao24", "file")
             .count()
             .groupBy(hour)

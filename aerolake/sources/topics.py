@@ -30,7 +30,8 @@ class FolderTopic:
         return configure(spark).read.schema(ddl(TOPIC_ROW)).parquet(self.location)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, from the earliest on a first start."""
+        """The messages as a stream, from the earliest on a first start. A consumer may start before any publisher."""
+        Folder(spark, self.location).make()
         return stream_files(spark, self.location, TOPIC_ROW)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:

@@ -33,21 +33,38 @@ LATEST_POSITIONS = Layout(
 )
 
 
-def maintain_detail(reports: DataFrame, lake: Lake, regions: Regions, schedule: Schedule) -> StreamingQuery:
-    """Apply each batch of staged reports to the fact table and the aircraft history.
+class DetailTables:
+    """Keeps the fact table and the aircraft history of a lake up to date. It takes the place of the detail job."""
 
-    A batch is merged as of its latest poll, but always after the last version opened, so versions follow each other
-    without gaps or overlaps even when batches arrive out of turn.
-    """
+    def __init__(self, lake: Lake, regions: Regions):
+        self.lake, self.regions = lake, regions
+
+    def start(self, reports: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Follow a stream of staged reports."""
+        return schedule.start_batches(reports, self.apply)
 
-    def apply(batch: DataFrame, label: str) -> None:
-        last_opened = greatest_time(lake.history.open_versions(), "valid_from")
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Apply one batch as of its latest poll, but always after the last version opened.
+
+        Versions therefore follow each other without gaps or overlaps even when batches arrive out of turn.
+        """
+        last_opened = greatest_time(self.lake.history.open_versions(), "valid_from")
         as_of = greatest_time(batch, "ingestion_ts") or EPOCH
         if last_opened is not None:
             as_of = max(as_of, last_opened + MICROSECOND)
-        apply_reports(lake, batch, as_of, regions, label)
+        apply_reports(self.lake, batch, as_of, self.regions, label)
 
-    return schedule.start_batches(reports, apply)
+    def read(self) -> DataFrame:
+        """Per aircraft: its numbers of facts and versions, and its open version's attributes."""
+        open_version = F.when(F.col("is_current"), F.struct("callsign", "origin_country", "airline_code"))
+        versions = self.lake.history.read().groupBy("icao24").agg(
+            F.count_if("is_current").alias("open_versions"),
+            F.max(open_version).alias("open"),
+            F.count("*").alias("versions"),
+        )
+        facts = self.lake.facts.read().groupBy("icao24").agg(F.count("*").alias("fact_rows"))
+        both = facts.join(versions, "icao24", "full")
+        return both.select("icao24", "fact_rows", "open_versions", "open.*", "versions")
 
 
 class FirstArrivals:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.plans.lake import Lake
@@ -15,7 +14,7 @@ from aerolake.sources.dataset import Dataset
 from aerolake.streaming.closed_hours import CLOSED_HOUR, emit_closed_hours
 from aerolake.streaming.contact import ContactPeriods
 from aerolake.streaming.current_marts import CurrentMarts
-from aerolake.streaming.detail import FirstArrivals, LatestPositions, maintain_detail
+from aerolake.streaming.detail import DetailTables, FirstArrivals, LatestPositions
 from aerolake.streaming.ingest import ALERT, alert_on_low_altitude
 from aerolake.streaming.revised import AirlineDays, AirportHours, RegionWindows
 from aerolake.streaming.schedule import Schedule
@@ -33,14 +32,8 @@ class ReportStream(Protocol):
 
 def stream_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact table and the aircraft history up to date; return what both hold for each aircraft."""
-    data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
-    maintain_detail(data.stream("flight_states"), lake, data.regions, lake.schedule("detail")).awaitTermination()
-    open_version = F.when(F.col("is_current"), F.struct("callsign", "origin_country", "airline_code"))
-    versions = lake.history.read().groupBy("icao24").agg(
-        F.count_if("is_current").alias("open_versions"), F.max(open_version).alias("open"), F.count("*").alias("versions")
-    )
-    facts = lake.facts.read().groupBy("icao24").agg(F.count("*").alias("fact_rows"))
-    return facts.join(versions, "icao24", "full").select("icao24", "fact_rows", "open_versions", "open.*", "versions")
+    data = Dataset(spark, data_dir)
+    return _caught_up(DetailTables(Lake.scratch(spark), data.regions), data)
 
 
 def stream_dedup_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ AIRPORTS = [
 ]
 AIRLINES = [("XAB", "Abé Air"), ("XAC", 'Air "C", Ltd'), ("XAD", "Abé Air"), ("IDL", "Idle Wings")]
 
-CALLSIGNS = ["XAB1", "XAB22", " xac3\t", " XAD4", "UNL5", "ΩRO6", "N123", "XA", "", "  ", None, "XAB" + "9" * 300]
+CALLSIGNS = ["XAB1", "XAB22", " xac3\t", "\xa0XAD4", "UNL5", "ΩRO6", "N123", "XA", "", "  ", None, "XAB" + "9" * 300]
 COUNTRIES = ["Freedonia", "Freedonia", "Sylvania", "", None]
 TIMES = [None, 0, -1, MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS + 1, epoch("11:00") * 1000, epoch("00:00", "2024-03-01")]
 POLLS = [None, *map(at, ("00:00", "10:45", "11:45", "11:44:59.999999", "11:50", "12:00", "12:00:00.000001", "12:02"))]
