@@ -20,7 +20,7 @@ from tests.comparison import fetched
 AIRLINE_CODES = {
     "XAB101": "XAB",
     " xab1 ": "XAB",
-    "\t XAB": "XAB",
+    "\t\xa0XAB": "XAB",
     "DABCD": "DAB",
     "ωro7": "ΩRO",
     "N123": "",
@@ -66,7 +66,7 @@ def test_airline_code(spark):
 
 
 def test_callsign_loses_only_outer_white_space(spark):
-    check(spark, "string", text.clean_callsign("a"), {"\tX B1  ": "X B1", "        ": "", None: None})
+    check(spark, "string", text.clean_callsign("a"), {"\tX B1\xa0 ": "X B1", "        ": "", None: None})
 
 
 def test_valid_address_is_six_lower_case_hex_digits(spark):
