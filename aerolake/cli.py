@@ -25,7 +25,7 @@ from aerolake.plans.detail import refresh as detail_job
 from aerolake.plans.ingest.snapshots import bootstrap_snapshots
 from aerolake.plans.lake import Lake
 from aerolake.plans.marts import refresh as mart_job
-from aerolake.plans.marts.export import Database, export_marts
+from aerolake.plans.marts.export import export_marts, open_target
 from aerolake.plans.marts.store import MartStore
 from aerolake.plans.serving import adhoc
 from aerolake.plans.serving.dashboard import refresh_dashboard
@@ -63,7 +63,7 @@ ARGUMENTS = {
     "snapshots": {"help": "the folder of landed polls"},
     "tree": {"help": "a folder of Parquet files with reports"},
     "history": {"help": "a folder of Parquet files with aircraft versions"},
-    "url": {"help": "the JDBC address of the database"},
+    "target": {"help": "the JDBC address of the database, or a folder for files that it loads"},
     "text": {"help": "one reading query in Spark SQL"},
     "stream": {"choices": STREAMS},
     "query": {"choices": list(QUERIES), "metavar": "query", "help": "a name that the command 'queries' lists"},
@@ -225,12 +225,12 @@ def sizes(spark: SparkSession, args: Namespace) -> None:
     _deliver(cycle.table_sizes(_lake(spark, args)))
 
 
-@command(*LAKE, "url", "--option", "--text-type")
+@command(*LAKE, "target", "--option", "--text-type")
 def export(spark: SparkSession, args: Namespace) -> None:
     """Send what is new in the marts to a database."""
     lake, options = _lake(spark, args), dict(option.split("=", 1) for option in args.option)
-    database = Database(args.url, options, text_type=args.text_type)
-    print(json.dumps(export_marts(lake.marts, database, lake.export_progress)))
+    target = open_target(args.target, options, args.text_type)
+    print(json.dumps(export_marts(lake.marts, target, lake.export_progress)))
 
 
 @command("marts", "--as-of", "--output")

@@ -1,47 +1,72 @@
 """Joining events to the version that was valid at their time.
 
-A join on the key alone would compare each event of a hot key with all its versions. Here the events' distinct
-(key, hour) slots are matched to versions first, and an event meets only the versions that can win in its own slot.
+A join on the key alone would compare each event of a hot key with all its versions. Here time is cut into slots, and
+an event meets only the versions that can win in its own slot: the latest one that spans it, and later ones that begin
+or end inside it. Slots are split until these are few, so the work stays linear however dense a key's history is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.operators.joins import broadcast_if_small
 from aerolake.operators.ranking import latest_per_key
+from aerolake.session import save_pass
 
-# Times are microseconds, so a slot of 2**32 lasts a little over an hour.
+# A slot lasts 2**bits microseconds: at first a little over an hour, and a sixteenth of that after each split.
 SLOT_BITS = 32
+SPLIT_BITS = 4
 
-# Grids of buckets with 2**level slots each. The coarsest bucket outlasts the range of timestamps.
+# Grids of buckets with 2**level of the first slots each. The coarsest bucket outlasts the range of timestamps.
 LEVELS = (0, 4, 8, 12, 16, 32)
 
+MAX_VERSIONS_PER_EVENT = 16
 
-def with_valid_version(events: DataFrame, versions: DataFrame, key: str, time: str, event_id: str) -> DataFrame:
+
+def with_valid_version(
+    events: DataFrame,
+    versions: DataFrame,
+    key: str,
+    time: str,
+    event_id: str,
+    max_versions_per_event: float = MAX_VERSIONS_PER_EVENT,
+) -> DataFrame:
     """One row per ``event_id``, with the columns of its key's version for which ``valid_from <= time < valid_to``.
 
     Where versions overlap, the latest ``valid_from`` wins. Where none holds the time, its columns are null.
     """
-    events = events.distinct().withColumn("_slot", _slot(F.unix_micros(time)))
-    slots = events.select(key, "_slot").dropna().distinct()
-    contenders = _contenders(slots, versions, key).withColumnsRenamed({key: "_key", "_slot": "_version_slot"})
+
+    def occupied_slots(bits: int) -> DataFrame:
+        return events.groupBy(key, _slot(time, bits).alias("_slot")).agg(F.count("*").alias("_events"))
+
+    bits, affordable = SLOT_BITS, max_versions_per_event * events.count()
+    contenders = save_pass(_not_hidden(_reaching(occupied_slots(bits), versions, key), key, bits))
+    while bits > 0 and (contenders.agg(F.sum("_events")).first()[0] or 0) > affordable:
+        bits -= SPLIT_BITS
+        parts = _split(contenders.drop("_events"), bits).join(occupied_slots(bits), [key, "_slot"])
+        contenders = save_pass(_not_hidden(parts, key, bits))
+
     holds = (
         (F.col(key) == F.col("_key"))
-        & (F.col("_slot") == F.col("_version_slot"))
+        & (_slot(time, bits) == F.col("_slot"))
         & (F.col("valid_from") <= F.col(time))
         & (F.col(time) < F.col("valid_to"))
     )
-    matched = events.join(contenders, holds, "left").drop("_key", "_slot", "_version_slot")
-    return latest_per_key(matched, [event_id], ["valid_from"])
+    matched = events.join(broadcast_if_small(contenders.withColumnRenamed(key, "_key")), holds, "left")
+    return latest_per_key(matched.drop("_key", "_slot", "_events"), [event_id], ["valid_from"])
 
 
-def _slot(micros: Column) -> Column:
-    return F.shiftright(micros, SLOT_BITS)
+def _slot(time: str, bits: int) -> Column:
+    return F.shiftright(F.unix_micros(time), bits)
 
 
-def _contenders(slots: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    """For each slot, the versions that reach into it and are not hidden there by a later one that spans it.
+def _slot_before(time: str, bits: int) -> Column:
+    return F.shiftright(F.unix_micros(time) - 1, bits)
+
+
+def _reaching(slots: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    """Each of the first slots with every version that reaches into it.
 
     A version is listed in the finest grid in which it touches at most two buckets, however long it lasts. A slot
     looks into its own bucket of every grid.
@@ -50,19 +75,33 @@ def _contenders(slots: DataFrame, versions: DataFrame, key: str) -> DataFrame:
     fitting = [F.when(F.shiftright(last, level) - F.shiftright(first, level) <= 1, level) for level in LEVELS]
     listed = (
         versions.where(F.col("valid_from") < F.col("valid_to"))
-        .withColumns({"_first": _slot(F.unix_micros("valid_from")), "_last": _slot(F.unix_micros("valid_to") - 1)})
+        .withColumns({"_first": _slot("valid_from", SLOT_BITS), "_last": _slot_before("valid_to", SLOT_BITS)})
         .withColumn("_level", F.coalesce(*fitting))
         .withColumn("_bucket", F.explode(F.expr("sequence(shiftright(_first, _level), shiftright(_last, _level))")))
     )
-    probes = slots.withColumn("_level", F.explode(F.lit(list(LEVELS)))).withColumn(
-        "_bucket", F.expr("shiftright(_slot, _level)")
-    )
-    spans_slot = (first < F.col("_slot")) & (F.col("_slot") < last)
-    latest_spanning = F.max(F.when(spans_slot, F.col("valid_from"))).over(Window.partitionBy(key, "_slot"))
+    probes = slots.withColumn("_level", F.explode(F.lit(list(LEVELS))))
     return (
-        probes.join(listed, [key, "_level", "_bucket"])
+        probes.withColumn("_bucket", F.expr("shiftright(_slot, _level)"))
+        .join(listed.hint("merge"), [key, "_level", "_bucket"])
         .where(F.col("_slot").between(first, last))
-        .withColumn("_hidden_before", latest_spanning)
-        .where(F.col("_hidden_before").isNull() | (F.col("valid_from") >= F.col("_hidden_before")))
-        .select("_slot", *versions.columns)
+        .select("_slot", "_events", *versions.columns)
+    )
+
+
+def _split(contenders: DataFrame, bits: int) -> DataFrame:
+    """Hand each version down to those parts of its slot that it reaches into."""
+    first_part = F.shiftleft("_slot", SPLIT_BITS)
+    first = F.greatest(first_part, _slot("valid_from", bits))
+    last = F.least(first_part + (2**SPLIT_BITS - 1), _slot_before("valid_to", bits))
+    return contenders.withColumn("_slot", F.explode(F.sequence(first, last)))
+
+
+def _not_hidden(reaching: DataFrame, key: str, bits: int) -> DataFrame:
+    """Drop the versions that lose throughout a slot to a later one that spans it."""
+    spans_slot = (_slot_before("valid_from", bits) < F.col("_slot")) & (F.col("_slot") < _slot("valid_to", bits))
+    spanning = reaching.groupBy(key, "_slot").agg(F.max(F.when(spans_slot, F.col("valid_from"))).alias("_spanned_from"))
+    return (
+        reaching.join(spanning.hint("merge"), [key, "_slot"])
+        .where(F.col("_spanned_from").isNull() | (F.col("valid_from") >= F.col("_spanned_from")))
+        .drop("_spanned_from")
     )

@@ -17,8 +17,8 @@ FILTER_WORDS = 2**21
 
 
 def is_small(rows: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``rows`` are few enough to send to every executor, or at most ``max_rows``. Tasks stop at the bound."""
-    return rows.offset(MAX_BROADCAST_ROWS if max_rows is None else max_rows).isEmpty()
+    """Whether ``rows`` are few enough to broadcast, or at most ``max_rows``. They should be cheap to count."""
+    return rows.count() <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aerolake.operators.joins import broadcast_if_small, is_small
 from aerolake.session import materialize, save_pass
 
-MAX_TASK_VALUES = 1_000_000
+MAX_TASK_VALUES = 100_000
 
 # Bins per unit of a value's logarithm, pass by pass. All doubles fill under 200,000 of the first bins, each bin has
 # 32,768 of the next, and one of the last has room for 131,072 doubles. So no distribution outlasts three passes.

@@ -1,4 +1,4 @@
-"""Loading mart rows into an outside analytical database over JDBC."""
+"""Loading mart rows into an outside analytical database, over JDBC or as files for it to load."""
 
 from __future__ import annotations
 
@@ -39,6 +39,29 @@ class Database:
         return spark.read.options(preferTimestampNTZ=True, **self.options).jdbc(self.url, mart.name)
 
 
+@dataclass(frozen=True)
+class LoadFolder:
+    """Parquet files, in one folder per mart, for a database that loads from storage. All tasks write at once."""
+
+    location: str
+
+    def append(self, mart: Layout, rows: DataFrame) -> None:
+        """Add files to the mart's folder."""
+        rows.write.mode("append").parquet(f"{self.location}/{mart.name}")
+
+    def read(self, spark: SparkSession, mart: Layout) -> DataFrame:
+        """The rows in the mart's folder."""
+        return spark.read.parquet(f"{self.location}/{mart.name}")
+
+
+Target = Database | LoadFolder
+
+
+def open_target(address: str, options: Mapping[str, str] | None = None, text_type: str | None = None) -> Target:
+    """``jdbc:...`` names a database, and any other address a folder."""
+    return Database(address, options or {}, text_type=text_type) if address.startswith("jdbc:") else LoadFolder(address)
+
+
 def for_export(rows: DataFrame, mart: Layout) -> DataFrame:
     """The mart's columns with times as zoneless whole UTC seconds and null text as empty text."""
 
@@ -50,8 +73,8 @@ def for_export(rows: DataFrame, mart: Layout) -> DataFrame:
     return rows.select(*(converted(name, kind).alias(name) for name, kind in mart.columns.items()))
 
 
-def export_marts(store: MartStore, database: Database, progress_location: str) -> dict[str, int]:
-    """Send the database the newest version of every key written since the last export. Returns the rows per mart.
+def export_marts(store: MartStore, target: Target, progress_location: str) -> dict[str, int]:
+    """Send the target the newest version of every key written since the last export. Returns the rows per mart.
 
     A mart with nothing new is skipped. Progress is saved per mart after its rows are in, so a failed export is sent
     again in full: like the marts themselves, the target should keep the greatest ``updated_at`` of each key.
@@ -65,7 +88,7 @@ def export_marts(store: MartStore, database: Database, progress_location: str) -
             return 0
         with cached(for_export(mart.newest(store[mart].read(unsent)), mart)) as rows:
             if count := rows.count():
-                database.append(mart, rows)
+                target.append(mart, rows)
         progress.create(f"{mart.name}/{unsent[-1].number}")
         return count
 

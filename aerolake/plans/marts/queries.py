@@ -27,11 +27,11 @@ from aerolake.plans.marts.store import (
     REGION_TRAFFIC,
     in_newest_run,
 )
-from aerolake.session import map_concurrently, materialize
+from aerolake.session import is_single_machine, map_concurrently, materialize
 from aerolake.sources.dataset import DEFAULT_AS_OF, Dataset
 from aerolake.sources.keyed_table import KeyedTable
 
-EXPORT_URL_SETTING = "spark.aerolake.export.url"
+EXPORT_TARGET_SETTING = "spark.aerolake.export.target"
 
 FINDING = ("seq", "icao24", "callsign", "anomaly_type", "detected_at", "latitude", "longitude")
 
@@ -107,17 +107,18 @@ def refresh_marts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
 def export_marts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Refresh the marts and load them into a database; return the rows sent and, read back, the rows that arrived.
 
-    The JDBC address is the setting ``spark.aerolake.export.url``. Without it the target is the in-memory database that
-    ships with Spark, which only its own process can see and which therefore serves only a single-machine session.
+    The setting ``spark.aerolake.export.target`` is a JDBC address or a folder for load files. Without it, a single
+    machine uses the in-memory database that ships with Spark. Executors could not see that, so a cluster uses a folder.
     """
     lake = _refreshed_lake(Dataset(spark, data_dir), as_of)
-    if url := spark.conf.get(EXPORT_URL_SETTING, None):
-        database = export.Database(url)
+    if address := spark.conf.get(EXPORT_TARGET_SETTING, None):
+        target = export.open_target(address)
+    elif is_single_machine(spark):
+        target = export.Database(f"jdbc:derby:memory:marts_{uuid.uuid4().hex};create=true", text_type="varchar(32672)")
     else:
-        in_memory = f"jdbc:derby:memory:marts_{uuid.uuid4().hex};create=true"
-        database = export.Database(in_memory, text_type="varchar(32672)")
-    sent = export.export_marts(lake.marts, database, lake.export_progress)
-    arrived = {mart: database.read(spark, mart) for mart in MARTS if sent[mart.name]}
+        target = export.LoadFolder(f"{lake.root}/load-files")
+    sent = export.export_marts(lake.marts, target, lake.export_progress)
+    arrived = {mart: target.read(spark, mart) for mart in MARTS if sent[mart.name]}
     return union_batches(
         *(
             _summary(

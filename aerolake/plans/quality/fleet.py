@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.clock import date_of
+from aerolake.functions.clock import HOUR, floor_time
 from aerolake.functions.text import SHARED_ADDRESS, comparable_callsign
 from aerolake.operators.graphs import connected_components
 from aerolake.operators.joins import broadcast_if_small
@@ -19,7 +19,7 @@ def audit_history(history: DataFrame) -> DataFrame:
     versions = history.select("icao24", "valid_from", "valid_to", "is_current", F.struct(*TRACKED).alias("attributes"))
     start, previous_end = F.col("valid_from"), F.col("previous.valid_to")
     return (
-        with_previous(versions, ["icao24"], "valid_from", date_of("valid_from"), ["valid_to", "attributes"])
+        with_previous(versions, ["icao24"], "valid_from", floor_time("valid_from", HOUR), ["valid_to", "attributes"])
         .groupBy("icao24")
         .agg(
             F.count("*").alias("versions"),

@@ -50,12 +50,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for this library. All its hours and dates are UTC, so the time zone is always set."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in PREFERRED_SETTINGS.items():
+    cores = spark.sparkContext.defaultParallelism
+    # Spark's fixed default of 200 is wasteful on one machine and would leave most of a large cluster idle.
+    partitions = {"spark.sql.shuffle.partitions": str(cores if is_single_machine(spark) else max(200, 4 * cores))}
+    for name, value in (PREFERRED_SETTINGS | partitions).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -64,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="aerolake-")
     if context.getCheckpointDir() is None:

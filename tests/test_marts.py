@@ -90,18 +90,19 @@ def test_incremental_refresh_gives_the_airport_counts_of_all_history(spark, lake
     assert set(refresh_marts(lake, data.airports, at("00:00", "2300-01-01")).values()) == {0}
 
 
-def test_export_sends_each_batch_once_with_whole_seconds_and_no_null_text(spark, lake):
-    database = export.Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", text_type="varchar(99)")
+@pytest.mark.parametrize("address", ["jdbc:derby:memory:{name};create=true", "{root}/load-files"])
+def test_export_sends_each_batch_once_with_whole_seconds_and_no_null_text(spark, lake, address):
+    target = export.open_target(address.format(name=uuid.uuid4().hex, root=lake.root), text_type="varchar(99)")
 
     def rows_sent() -> int:
-        return sum(export.export_marts(lake.marts, database, lake.export_progress).values())
+        return sum(export.export_marts(lake.marts, target, lake.export_progress).values())
 
     assert rows_sent() == 0
     for count, run_at in ((1, at("11:55:00.999")), (2, NOON)):
         lake.marts[AIRPORT_TRAFFIC].append(table(spark, AIRPORT_TRAFFIC.columns, [("HUB", None, NOON, count, run_at)]))
         assert rows_sent() == 1
     assert rows_sent() == 0
-    assert records(database.read(spark, AIRPORT_TRAFFIC), "airport_name", "unique_aircraft", "updated_at") == [
+    assert records(target.read(spark, AIRPORT_TRAFFIC), "airport_name", "unique_aircraft", "updated_at") == [
         ("", 1, shown("11:55")),
         ("", 2, shown("12:00")),
     ]

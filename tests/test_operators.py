@@ -91,7 +91,8 @@ def test_hot_key_is_reduced_before_the_shuffle(spark):
     assert "row_number(), 1, Partial" in physical_plan(latest_per_key(rows, ["key"], ["id"]))
 
 
-def test_event_gets_the_latest_version_that_holds_its_time(spark):
+@pytest.mark.parametrize("max_versions_per_event", [16, 0])
+def test_event_gets_the_latest_version_that_holds_its_time(spark, max_versions_per_event):
     random = Random(3)
     starts = random.sample(range(-3000, 3000), 60)
     spans = [(NOON + n * HOUR / 4, NOON + (n + random.choice([-1, 0, 1, 9, 70, 2000])) * HOUR / 4) for n in starts]
@@ -105,7 +106,7 @@ def test_event_gets_the_latest_version_that_holds_its_time(spark):
 
     facts = reports(spark, *events).select("seq", "icao24", "ingestion_ts")
     history = table(spark, schemas.AIRCRAFT_VERSION, versions)
-    joined = with_valid_version(facts.union(facts), history, "icao24", "ingestion_ts", "seq")
+    joined = with_valid_version(facts.union(facts), history, "icao24", "ingestion_ts", "seq", max_versions_per_event)
     assert records(joined, "seq", "valid_from") == [(seq, valid_from(**event)) for seq, event in enumerate(events, 1)]
 
 
