@@ -22,6 +22,7 @@ from aerolake.session import materialize
 SPOT = ["latitude", "longitude", "baro_altitude"]
 CELL = ["cell_x", "cell_y", "cell_z", "cell_altitude"]
 SPOTS_PER_SHARD = 500
+TILE_RESULT = "first string, found bigint, chord double, nearest string"
 
 # Widens each reach beyond its rounding error.
 MARGIN = 1 + 1e-6
@@ -71,9 +72,8 @@ def _other_spots(spots: DataFrame, km: float, metres: float, spots_per_shard: in
     for name, axis in zip(CELL, reach):
         visitors = visitors.withColumn(name, F.explode(F.sequence(index(axis, -1), index(axis, 1))))
 
-    found = _tiles(visitors, residents, spots_per_shard).mapInArrow(
-        lambda batches: _search_tiles(batches, chord, metres), "first string, found bigint, chord double, nearest string"
-    )
+    tiles = _tiles(visitors, residents, spots_per_shard)
+    found = tiles.mapInArrow(lambda batches: _search_tiles(batches, chord, metres), TILE_RESULT)
     distance = 2 * EARTH_RADIUS_KM * F.asin(F.col("chord") / 2)
     return found.groupBy("first").agg(
         F.sum("found").alias("elsewhere"), F.min(_contact(distance, F.col("nearest"))).alias("nearest_elsewhere")
@@ -108,7 +108,7 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], chord: float, metres: float
     for batch in batches:
         numbers, _, places, edges = _unpacked(batch["visitors"])
         other_numbers, weights, other_places, other_edges = _unpacked(batch["residents"])
-        found, nearest, squared = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64), np.zeros(len(numbers))
+        found, nearest, squared = (np.zeros(len(numbers), kind) for kind in (np.int64, np.int64, np.float64))
         for tile in range(batch.num_rows):
             own, other = slice(*edges[tile : tile + 2]), slice(*other_edges[tile : tile + 2])
             *offsets, climb = places[:, own, None] - other_places[:, None, other]
@@ -130,7 +130,7 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], chord: float, metres: float
 
 
 def _unpacked(arrays: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The spots of all arrays end to end, as numbers, weights and four rows of coordinates, and where each array starts."""
+    """The spots of all arrays end to end, as numbers, weights and coordinates, and where each array starts."""
     _, *fields = arrays.flatten().flatten()
     number, weight, *coordinates = (field.to_numpy() for field in fields)
     return number, weight, np.stack(coordinates), np.concatenate([[0], np.cumsum(arrays.value_lengths().to_numpy())])

@@ -132,7 +132,7 @@ class VisitorSketches(BatchTable):
         return self.append(merged, supersedes=scattered) if scattered else None
 
     def daily_estimates(self) -> DataFrame:
-        """The hours with traffic and the estimated aircraft per airport and date, and with a null date over all time."""
+        """The hours with traffic and the estimated aircraft per airport and date. A null date stands for all time."""
         hours = self.read().withColumn("date", clock.date_of("hour"))
         return hours.groupingSets([["airport_iata", "date"], ["airport_iata"]], "airport_iata", "date").agg(
             F.count_distinct("hour").alias("active_hours"),

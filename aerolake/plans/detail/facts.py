@@ -89,7 +89,7 @@ def backfill_facts(states: DataFrame) -> DataFrame:
 
 
 def reconcile_layers(states: DataFrame, stored_facts: DataFrame) -> DataFrame:
-    """Account for every staged row by ingestion hour: ``replayed``, ``superseded``, ``already_stored`` or ``appended``."""
+    """Count each ingestion hour's rows as ``replayed``, ``superseded``, ``already_stored`` or ``appended``."""
     copies = states.groupBy("seq", clock.ingestion_hour()).count()
     staged = copies.select("ingestion_hour", F.col("count").alias("rows"), F.lit(1).alias("reports"))
     # A key's fact is its report with the latest ingestion time, so that time alone gives the fact's hour.

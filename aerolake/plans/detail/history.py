@@ -36,7 +36,7 @@ def latest_attributes(reports: DataFrame) -> DataFrame:
 
     That report always wins its own key, so staged rows give the same result as the facts made from them.
     """
-    latest = latest_per_key(reports, ["icao24"], ["ingestion_ts", "seq"])
+    latest = latest_per_key(reports.where("icao24 IS NOT NULL"), ["icao24"], ["ingestion_ts", "seq"])
     return latest.select("icao24", *TRACKED, F.struct("ingestion_ts", "seq").alias("arrival"))
 
 

@@ -56,19 +56,18 @@ def refresh_detail(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
     refresh.import_detail(lake, data.table("stored_facts"), data.table("aircraft_dim"), data.regions)
     added = refresh.apply_reports(lake, data.states, as_of, data.regions)
 
-    fact_counts = {
-        "fact_rows": F.count("*"),
-        "facts_added": F.count_if(_written_by(added)),
-        "regions": F.count_distinct("region"),
-    }
-    version_counts = {"versions": F.count("*"), "open_versions": F.count_if("is_current")}
+    of_facts = lake.facts.read().groupBy("icao24").agg(
+        F.count("*").alias("fact_rows"),
+        F.count_if(_written_by(added)).alias("facts_added"),
+        F.count_distinct("region").alias("regions"),
+    )
     shown = F.struct(*history.TRACKED, "airline_code", "valid_from")
-    latest = F.max_by(shown, F.struct(_opened_at(as_of), "valid_from")).alias("latest")
-    of_facts = lake.facts.read().groupBy("icao24").agg(*(count.alias(name) for name, count in fact_counts.items()))
-    of_history = (
-        lake.history.read().groupBy("icao24").agg(latest, *(count.alias(name) for name, count in version_counts.items()))
+    of_history = lake.history.read().groupBy("icao24").agg(
+        F.count("*").alias("versions"),
+        F.count_if("is_current").alias("open_versions"),
+        F.max_by(shown, F.struct(_opened_at(as_of), "valid_from")).alias("latest"),
     )
-    return of_facts.join(of_history, "icao24", "full").select("icao24", *fact_counts, *version_counts, "latest.*").fillna(0)
+    return of_facts.join(of_history, "icao24", "full").select("*", "latest.*").drop("latest").fillna(0)
 
 
 def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

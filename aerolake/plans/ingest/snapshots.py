@@ -18,7 +18,7 @@ VECTOR_INDEX_BITS = 20
 
 
 def explode_states(snapshots: DataFrame) -> DataFrame:
-    """One row per state ``vector``, its slots still text. A body without an array of arrays in ``states`` gives none."""
+    """One row per state ``vector``, its slots still text. Only an array of arrays in ``states`` gives any."""
     vectors = F.when(_holds_vectors(), F.col("envelope.states"))
     return _with_envelope(snapshots).select(
         "snapshot_id", "fetched_at", F.posexplode(vectors).alias("vector_index", "vector")
@@ -68,7 +68,7 @@ def bootstrap_snapshots(snapshots: DataFrame, staging: Staging) -> Batch | None:
 
 
 def validate_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Per poll: whether it is ``ok``, has ``no_states`` or is ``unreadable``, and how its vectors fit the feed's shape."""
+    """Per poll: its status (``ok``, ``no_states`` or ``unreadable``) and how its vectors fit the feed's shape."""
     states, slots = F.col("envelope.states"), len(schemas.STATE_VECTOR)
     # A member of the wrong type is parsed as null too. Read as text, it is null only if there really is none.
     lacks_states = states.isNull() & parse_object("body", "states string")["states"].isNull()
@@ -85,7 +85,8 @@ def validate_snapshots(snapshots: DataFrame) -> DataFrame:
         "aircraft": F.array_distinct(F.array_compact(F.transform(states, lambda vector: F.get(vector, 0)))),
     }
     counts = [
-        F.when(_holds_vectors(), F.size(items)).otherwise(0).cast("bigint").alias(name) for name, items in counted.items()
+        F.when(_holds_vectors(), F.size(items)).otherwise(0).cast("bigint").alias(name)
+        for name, items in counted.items()
     ]
     return _with_envelope(snapshots).select("snapshot_id", "fetched_at", status.alias("status"), *counts)
 

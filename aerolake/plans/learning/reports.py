@@ -67,7 +67,9 @@ def classify_ground_state(facts: DataFrame, train_before: datetime) -> DataFrame
     if cells.select("label").distinct().count() < 2:
         scored = scored.limit(0).withColumn("ground_probability", F.lit(0.0))
     else:
-        tree = DecisionTreeClassifier(weightCol="count", maxDepth=4, maxBins=128, minWeightFractionPerNode=0.005, seed=1)
+        tree = DecisionTreeClassifier(
+            weightCol="count", maxDepth=4, maxBins=128, minWeightFractionPerNode=0.005, seed=1
+        )
         model = tree.fit(cells.withColumn("features", array_to_vector(F.array(*GROUND_INPUTS))))
         predicted = model.transform(scored.withColumn("features", array_to_vector(F.array(*inputs))))
         scored = predicted.withColumn("ground_probability", vector_to_array(F.col("probability"))[1])
@@ -86,18 +88,16 @@ def flight_phases(facts: DataFrame, phases: int = 5) -> DataFrame:
     moments = used.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in PHASE_MEASURES)).first()
     scaled = [(F.col(name) - (mean or 0.0)) / (spread or 1.0) for name, (mean, spread) in zip(PHASE_MEASURES, moments)]
 
-    distances = [
-        F.struct(sum(F.pow(value - at, 2) for value, at in zip(scaled, centre)).alias("distance"), F.lit(n).alias("group"))
-        for n, centre in enumerate(_centres(used, scaled, phases))
-    ]
-    grouped = used.withColumn("group", F.array_min(F.array(*distances))["group"])
+    centres = _centres(used, scaled, phases)
+    distances = F.array(*(sum(F.pow(value - at, 2) for value, at in zip(scaled, centre)) for centre in centres))
+    grouped = used.withColumn("group", F.array_position(distances, F.array_min(distances)))
     altitudes = grouped.groupBy("group").agg(F.avg("baro_altitude").alias("altitude")).collect()
     rising = [row.group for row in sorted(altitudes, key=lambda row: (row.altitude, row.group))] or [0]
     return grouped.withColumn("phase", (F.array_position(F.lit(rising), F.col("group")) - 1).cast("int")).drop("group")
 
 
 def _centres(used: DataFrame, scaled: list[Column], phases: int) -> list[list[float]]:
-    """The k-means centres. Facts that fill only a few cells are clustered as they are, since cells might hide groups."""
+    """The k-means centres. Facts that fill only a few cells are clustered as they are, lest cells hide groups."""
 
     def weighted_means(keys: list[Column]) -> DataFrame:
         means = F.array(*map(F.avg, scaled)).alias("point")

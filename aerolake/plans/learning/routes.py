@@ -1,9 +1,9 @@
 """Scoring whole flights against the usual path and height profile of their route.
 
 Each route is cut into sections along its great circle. In every section, a flight has a sideways offset, an altitude
-and a time spent there. The route's profile is the median and the interquartile spread of these over its flights, which
+and the time it lost. The route's profile is the median and the interquartile spread of these over its flights, which
 a few stray flights and wild fixes do not move. A diversion then shows in the offsets, an odd level in the altitudes,
-and holding as far too much time in one section.
+and holding as time that passes in one section without the progress that the flight's own speed would give.
 """
 
 from __future__ import annotations
@@ -23,22 +23,27 @@ SECTIONS = 10
 MIN_ROUTE_FLIGHTS = 5
 UNUSUAL_SCORE = 3.0
 
+# Lost time is measured where there are enough points for quartiles, from speeds in m/s that are not mere taxiing.
+MIN_SECTION_POINTS = 5
+MIN_FLYING_SPEED = 20
+
 FLIGHT = ["icao24", "departed", "arrived", *ROUTE]
 
 # Each measure's resolution, and the least spread assumed for it however alike the route's flights are.
-MEASURES = {"offset_km": (1, 8), "altitude": (25, 400), "dwell_seconds": (10, 120)}
+MEASURES = {"offset_km": (1, 8), "altitude": (25, 400), "lost_seconds": (10, 60)}
 
 # A normal distribution's interquartile range in standard deviations.
 QUARTILE_SPAN = 1.349
 
 
 def score_flights(facts: DataFrame, airports: DataFrame) -> DataFrame:
-    """One row per trip that was seen in the air, with its deviations, a ``score`` in spreads and a ``finding``.
+    """One row per trip that was seen on its way, with its deviations, a ``score`` in spreads and a ``finding``.
 
     A route with fewer than five flights is compared with all routes of about its length; ``compared_with`` says which.
-    The shared address is many aircraft at once, so its supposed trips get a finding of their own.
+    Two findings come before the worst deviation: the ``shared_address`` is many aircraft at once, and a ``stopover``
+    was seen taxiing on the way, where no airport is listed.
     """
-    columns = ["icao24", "time_position", "latitude", "longitude", "baro_altitude", "on_ground"]
+    columns = ["icao24", "time_position", "latitude", "longitude", "baro_altitude", "velocity", "on_ground"]
     points = materialize(track_points(facts).select(*columns))
     sections = materialize(_sections(points, trips(points, airports), airports))
     routes = sections.groupBy(*ROUTE).agg(F.count_distinct("icao24", "departed").alias("route_flights"))
@@ -58,11 +63,12 @@ def score_flights(facts: DataFrame, airports: DataFrame) -> DataFrame:
     scores = {
         "off_route": typical_spreads("offset_km"),
         "off_level": typical_spreads("altitude"),
-        "holding": F.greatest(F.max(deviation("dwell_seconds") / F.col("spread_dwell_seconds")), F.lit(0.0)),
+        "holding": F.greatest(F.max(deviation("lost_seconds") / F.col("spread_lost_seconds")), F.lit(0.0)),
     }
     worst = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in scores))
     flights = compared.groupBy(*FLIGHT, "route_flights").agg(
         F.sum("points").alias("points"),
+        F.sum("ground_points").alias("ground_points"),
         F.max(F.abs(deviation("offset_km"))).alias("max_offset_km"),
         F.max(F.abs(deviation("altitude"))).alias("max_altitude_gap"),
         *(score.alias(f"{name}_score") for name, score in scores.items()),
@@ -74,6 +80,7 @@ def score_flights(facts: DataFrame, airports: DataFrame) -> DataFrame:
             "compared_with": F.when(own_profile, "route").otherwise("similar_routes"),
             "score": worst["score"],
             "finding": F.when(F.col("icao24") == SHARED_ADDRESS, "shared_address")
+            .when(F.col("ground_points") > 0, "stopover")
             .when(worst["score"] > UNUSUAL_SCORE, worst["name"])
             .otherwise("usual"),
         }
@@ -114,26 +121,35 @@ def _sections(points: DataFrame, flights: DataFrame, airports: DataFrame) -> Dat
     aside = bearing(*origin, "latitude", "longitude") - F.col("course")
     along_km = EARTH_RADIUS_KM * F.atan2(F.sin(away) * F.cos(aside), F.cos(away))
     section = F.least(F.greatest(F.floor(SECTIONS * along_km / F.col("route_km")), F.lit(0)), F.lit(SECTIONS - 1))
+    speed = F.median(F.when(F.col("velocity") >= MIN_FLYING_SPEED, F.col("velocity")))
+    needed_seconds = F.when(F.count("*") >= MIN_SECTION_POINTS, 1000 * _span(along_km) / speed)
     measures = {
         "offset_km": F.median(EARTH_RADIUS_KM * F.asin(F.sin(away) * F.sin(aside))),
         "altitude": F.median(F.when(F.col("baro_altitude").between(-500, 20_000), F.col("baro_altitude"))),
-        # Twice the middle half of the times, so that one wild fix in another section does not look like a long stay.
-        "dwell_seconds": 2 * (F.percentile("time_position", 0.75) - F.percentile("time_position", 0.25)),
+        "lost_seconds": F.greatest(_span(F.col("time_position")) - needed_seconds, F.lit(0)),
+    }
+    route = {
+        "course": bearing(*origin, *destination),
+        "route_km": F.greatest(haversine_km(*origin, *destination), F.lit(1)),
     }
-    route = {"course": bearing(*origin, *destination), "route_km": F.greatest(haversine_km(*origin, *destination), F.lit(1))}
     return (
-        points.where(~F.col("on_ground"))
-        .withColumn("block", time_block())
+        points.withColumn("block", time_block())
         .join(blocks.withColumns(route).hint("merge"), ["icao24", "block"])
-        .where(F.col("time_position").between(F.col("departed"), F.col("arrived")))
+        .where("departed < time_position AND time_position < arrived")
         .groupBy(*FLIGHT, "route_km", section.alias("section"))
         .agg(
             F.count("*").alias("points"),
+            F.count_if(F.col("on_ground") & (F.col("velocity") < MIN_FLYING_SPEED)).alias("ground_points"),
             *((F.rint(measures[name] / step) * step).alias(name) for name, (step, _) in MEASURES.items()),
         )
     )
 
 
+def _span(value: Column) -> Column:
+    """Twice the middle half of a group's values: their range, as it would be without a wild one among them."""
+    return 2 * (F.percentile(value, 0.75) - F.percentile(value, 0.25))
+
+
 def _same_route() -> Column:
     return F.concat_ws(" to ", *ROUTE)
 

@@ -131,8 +131,10 @@ def export_marts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
     )
 
 
-def upsert_flights_current(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = FLIGHT_RUNS) -> DataFrame:
-    """Upsert several scheduled runs into the current-flights mart, telling aircraft still heard from those left behind."""
+def upsert_flights_current(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = FLIGHT_RUNS
+) -> DataFrame:
+    """Upsert several runs into the current-flights mart, telling aircraft still heard from those left behind."""
     lake, first = Lake.scratch(spark), min(run_times)
     facts = dedup_states(Dataset(spark, data_dir).states, ingested_since=first - RECENT_WINDOW)
     seen = runs.replay_recent(facts, first, max(run_times)).where(F.col("run_at").isin(*map(clock.instant, run_times)))

@@ -58,7 +58,7 @@ def count_visitors(visits: DataFrame) -> DataFrame:
 
 
 def with_airport_name(counts: DataFrame, airports: DataFrame) -> DataFrame:
-    """Put ``airport_name`` after ``airport_iata``. Names join the finished counts, so they pass through no large shuffle."""
+    """Put ``airport_name`` after ``airport_iata``. Names join the finished counts, so no large shuffle carries them."""
     names = airports.select(F.col("iata").alias("airport_iata"), F.col("name").alias("airport_name"))
     return names.join(counts, "airport_iata")
 

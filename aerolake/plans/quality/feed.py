@@ -35,7 +35,7 @@ def staging_quality(states: DataFrame) -> DataFrame:
 
 
 def ingestion_lag(states: DataFrame, late_after: timedelta = RECENT_WINDOW) -> DataFrame:
-    """Per hour, how many seconds after their event the positions first arrived. It shows how long a stream must wait."""
+    """Per hour, how many seconds after their event the positions first arrived, and so how long streams must wait."""
     arrivals = (
         states.where(clock.has_event_time() & F.col("ingestion_ts").isNotNull())
         .groupBy(*FACT_KEY)

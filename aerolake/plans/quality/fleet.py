@@ -15,7 +15,7 @@ from aerolake.session import materialize
 
 
 def audit_history(history: DataFrame) -> DataFrame:
-    """Per aircraft: its gaps, overlaps and needless versions. It is ``sound`` if seamless with exactly one open version."""
+    """Per aircraft: its gaps, overlaps and needless versions. It is ``sound`` if seamless with one open version."""
     versions = history.select("icao24", "valid_from", "valid_to", "is_current", F.struct(*TRACKED).alias("attributes"))
     start, previous_end = F.col("valid_from"), F.col("previous.valid_to")
     return (
@@ -52,6 +52,8 @@ def callsign_pools(sightings: DataFrame) -> DataFrame:
         .select("icao24", F.coalesce("component", "icao24").alias("component"), "owned")
     )
     pools = members.groupBy("component").agg(
-        F.min("icao24").alias("pool_icao24"), F.count("*").alias("pool_aircraft"), F.sum("owned").alias("pool_callsigns")
+        F.min("icao24").alias("pool_icao24"),
+        F.count("*").alias("pool_aircraft"),
+        F.sum("owned").alias("pool_callsigns"),
     )
     return members.join(broadcast_if_small(pools), "component").drop("component", "owned").fillna(0)

@@ -56,7 +56,7 @@ def read_only_query(spark: SparkSession, text: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, text: str, max_rows: int = MAX_ROWS) -> str:
-    """The first ``max_rows`` rows of a reading query as a JSON array, or ``{"error": ...}`` if it is refused or fails."""
+    """A reading query's first ``max_rows`` as a JSON array, or ``{"error": ...}`` if it is refused or fails."""
     try:
         rows = read_only_query(spark, text).limit(max_rows).select(json_object("*")).collect()
     except (PySparkException, Py4JJavaError) as error:

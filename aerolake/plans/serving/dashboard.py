@@ -47,7 +47,9 @@ def total_aircraft(region_mart: DataFrame, as_of: datetime) -> DataFrame:
     return sums.fillna(0)
 
 
-def recent_anomalies(anomaly_mart: DataFrame, as_of: datetime, lookback: timedelta = ANOMALY_COUNT_LOOKBACK) -> DataFrame:
+def recent_anomalies(
+    anomaly_mart: DataFrame, as_of: datetime, lookback: timedelta = ANOMALY_COUNT_LOOKBACK
+) -> DataFrame:
     """The anomalies detected within ``lookback``. A report is detected anew by each run that still sees it."""
     return ANOMALIES.newest(anomaly_mart, since=as_of - lookback).drop("updated_at")
 
@@ -60,7 +62,7 @@ def anomaly_count(anomaly_mart: DataFrame, as_of: datetime, lookback: timedelta
 def top_airports(
     airport_mart: DataFrame, as_of: datetime, lookback: timedelta = TOP_AIRPORTS_LOOKBACK, k: int = 15
 ) -> DataFrame:
-    """The busiest airports by ``aircraft_hours``, the sum of their counts in the hours that start within ``lookback``."""
+    """The busiest airports by ``aircraft_hours``, their counts summed over the hours begun within ``lookback``."""
     sums = (
         AIRPORT_TRAFFIC.newest(airport_mart, since=as_of - lookback)
         .groupBy("airport_iata", "airport_name")

@@ -69,7 +69,8 @@ def hourly_traffic(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
 
 def total_aircraft(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The aircraft in all regions after the last hour's runs, with and without counts that have gone stale."""
-    return dashboard.total_aircraft(staged.replayed_region_traffic(Dataset(spark, data_dir), as_of - HOUR, as_of), as_of)
+    mart = staged.replayed_region_traffic(Dataset(spark, data_dir), as_of - HOUR, as_of)
+    return dashboard.total_aircraft(mart, as_of)
 
 
 def region_ranking(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -108,7 +109,7 @@ def top_airlines(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Store the marts with their recent runs and answer all seven panels; return each one's size and a control total."""
+    """Store the marts with their recent runs and answer all seven panels; return their sizes and control totals."""
     data = Dataset(spark, data_dir)
     marts = _stored(
         spark,

@@ -16,7 +16,7 @@ from aerolake.plans.serving.dashboard import airlines_today, top_airlines
 
 
 def busiest_airport(airport_mart: DataFrame, as_of: datetime) -> DataFrame:
-    """The leading airport of the latest hour with traffic that began before ``as_of``; reports dated ahead don't decide."""
+    """The leading airport of the latest hour with traffic that began before ``as_of``."""
     begun = AIRPORT_TRAFFIC.newest(airport_mart).where(F.col("hour") < instant(as_of))
     return begun.orderBy(F.desc("hour"), F.desc("unique_aircraft"), "airport_iata").limit(1).drop("updated_at")
 

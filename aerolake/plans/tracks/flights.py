@@ -22,7 +22,7 @@ MAX_GAP_SECONDS = 15 * 60
 
 
 def steps(points: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Every point but an aircraft's first, with the ``carried`` columns of the ``previous`` one and the ``seconds`` since."""
+    """Every point but an aircraft's first, with the ``previous`` one's ``carried`` columns and the ``seconds``."""
     linked = with_previous(points, ["icao24"], "time_position", time_block(), carried)
     seconds = F.col("time_position") - F.col("previous.time_position")
     return linked.where(F.col("previous").isNotNull()).withColumn("seconds", seconds)
@@ -130,9 +130,8 @@ def region_crossings(facts: DataFrame, regions: Regions) -> DataFrame:
     return (
         steps(points, ["region"])
         .where((F.col("seconds") <= MAX_GAP_SECONDS) & (F.col("region") != F.col("previous.region")))
-        .groupBy(
-            event_date().alias("date"), F.col("previous.region").alias("from_region"), F.col("region").alias("to_region")
-        )
+        .withColumns({"date": event_date(), "from_region": F.col("previous.region"), "to_region": F.col("region")})
+        .groupBy("date", "from_region", "to_region")
         .agg(F.count("*").alias("crossings"), F.count_distinct("icao24").alias("aircraft"))
     )
 

@@ -42,7 +42,7 @@ def traffic_cube(enriched: DataFrame) -> DataFrame:
 
 
 def density_grid(facts: DataFrame) -> DataFrame:
-    """Airborne facts, aircraft and mean altitude per map cell of 4, 1 and 0.25 degrees, all rolled up from the finest."""
+    """Airborne facts, aircraft and mean altitude per map cell of 4, 1 and 0.25 degrees, rolled up from the finest."""
     finest = (
         facts.where(~F.col("on_ground") & has_position())
         .groupBy(*_cell(FINEST_CELLS_PER_DEGREE), "icao24")
@@ -60,9 +60,8 @@ def low_altitude_hotspots(facts: DataFrame, airports: DataFrame, min_reports: in
     """Connected areas of map cells with repeated low flying far from airports, each named by its lowest cell."""
     cell = F.struct(*_cell(HOTSPOT_CELLS_PER_DEGREE)).alias("cell")
     visits = materialize(low_and_remote(facts, airports).groupBy(cell, "icao24").agg(F.count("*").alias("reports")))
-    dense = materialize(
-        visits.groupBy("cell").agg(F.sum("reports").alias("reports")).where(F.col("reports") >= min_reports).select("cell")
-    )
+    per_cell = visits.groupBy("cell").agg(F.sum("reports").alias("reports"))
+    dense = materialize(per_cell.where(F.col("reports") >= min_reports).select("cell"))
 
     def node(north: int, east: int) -> Column:
         return F.shiftleft(F.col("cell.cell_y").cast("bigint") + north, 32) + F.col("cell.cell_x") + east

@@ -67,7 +67,7 @@ class Staging(BatchTable):
         return self.write_arranged(arranged.drop("_hour", "_files"), supersedes=pending)
 
     def inventory(self) -> DataFrame:
-        """Per folder, named by ``ingestion_hour``: its ``rows``, distinct ``aircraft`` and ``files`` as of this call."""
+        """Per ``ingestion_hour`` folder: its ``rows``, distinct ``aircraft`` and ``files`` as of this call."""
         hour = F.to_timestamp(F.concat(*HOURLY.schema), "yyyyMMddHH").alias("ingestion_hour")
         return (
             self.read()

@@ -77,7 +77,7 @@ def open_topic(address: str) -> Topic:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the columns that the Kafka sink takes."""
-    return messages.select(F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
+    return messages.selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

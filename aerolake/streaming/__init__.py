@@ -1 +1 @@
-"""Structured Streaming jobs. They share their rules with the batch jobs, resume from a checkpoint and survive replays."""
+"""Structured Streaming jobs. They share the batch jobs' rules, resume from a checkpoint and survive replays."""

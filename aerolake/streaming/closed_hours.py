@@ -26,7 +26,7 @@ def closed_hours(reports: DataFrame, airports: DataFrame, wait: timedelta = LATE
 
     A report counts if it was polled before then. Reports dated after their own poll are left out, since one of them
     would move the watermark days ahead and close every hour too early. The state is one row per open hour, airport and
-    aircraft, and it is released when the hour closes. For counts that lose no report, see :class:`revised.AirportHours`.
+    aircraft, and it is released when the hour closes. :class:`revised.AirportHours` loses no report.
     """
     polled = F.col("ingestion_ts")
     timely = (

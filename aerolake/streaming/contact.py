@@ -48,7 +48,7 @@ class ContactPeriods:
             F.count("*").alias("reports"),
         )
         stored = self._periods(PERIODS.newest(self.table.read(), since=earliest - RECENT_WINDOW, with_internal=True))
-        both = pieces.select(*PERIODS.columns, F.lit(True).alias("new")).unionByName(stored.withColumn("new", F.lit(False)))
+        both = pieces.selectExpr(*PERIODS.columns, "true AS new").unionByName(stored.selectExpr("*", "false AS new"))
         self.table.append(_changed_periods(both), label)
 
     def read(self) -> DataFrame:

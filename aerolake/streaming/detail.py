@@ -10,7 +10,8 @@ from aerolake import schemas
 from aerolake.functions.clock import EPOCH, MICROSECOND
 from aerolake.functions.regions import Regions
 from aerolake.operators.ranking import greatest_time
-from aerolake.plans.detail.facts import dedup_states
+from aerolake.plans.detail.facts import ARRIVAL_ORDER, dedup_states
+from aerolake.plans.detail.history import TRACKED
 from aerolake.plans.detail.refresh import apply_reports
 from aerolake.plans.lake import Lake
 from aerolake.sources.keyed_table import KeyedTable, Layout
@@ -41,7 +42,8 @@ class DetailTables:
 
     def start(self, reports: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of staged reports."""
-        return schedule.start_batches(reports, self.apply)
+        used = {*schemas.BARE_FACT, *TRACKED, *ARRIVAL_ORDER}
+        return schedule.start_batches(reports.select(*(name for name in reports.columns if name in used)), self.apply)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Apply one batch as of its latest poll, but always after the last version opened.
@@ -56,7 +58,7 @@ class DetailTables:
 
     def read(self) -> DataFrame:
         """Per aircraft: its numbers of facts and versions, and its open version's attributes."""
-        open_version = F.when(F.col("is_current"), F.struct("callsign", "origin_country", "airline_code"))
+        open_version = F.when(F.col("is_current"), F.struct(*TRACKED, "airline_code"))
         versions = self.lake.history.read().groupBy("icao24").agg(
             F.count_if("is_current").alias("open_versions"),
             F.max(open_version).alias("open"),

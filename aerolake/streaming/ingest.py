@@ -54,6 +54,6 @@ def alert_on_low_altitude(messages: DataFrame, airports: DataFrame, output: str,
 
     The stream keeps no state and shuffles nothing, so an alert follows its message within one trigger.
     """
-    reports = coerce_states(parse_messages(messages)).dropna(subset="icao24").fillna({"on_ground": False, "callsign": ""})
-    alerts = low_and_remote(reports, airports).select(*ALERT)
+    reports = coerce_states(parse_messages(messages)).dropna(subset="icao24")
+    alerts = low_and_remote(reports.fillna({"on_ground": False, "callsign": ""}), airports).select(*ALERT)
     return schedule.start(alerts.writeStream.format("parquet").option("path", output))

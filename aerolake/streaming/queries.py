@@ -88,7 +88,7 @@ def stream_low_altitude_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final airport counts of the hours that have closed. Those still waiting for late reports are not yet given."""
+    """The final airport counts of the hours that have closed. Those still waiting for late reports come later."""
     data, lake = Dataset(spark, data_dir), Lake.scratch(spark)
     output, schedule = lake.stream_folder("closed-hours"), lake.schedule("closed-hours")
     emit_closed_hours(data.stream("flight_states"), data.airports, output, schedule).awaitTermination()

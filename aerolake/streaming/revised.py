@@ -29,9 +29,10 @@ from aerolake.streaming.schedule import Schedule
 
 
 class RevisedFigures(ABC):
-    """A subclass names its result's ``layout``, the schema of a ``part``, and the ``unit`` that is combined again as
-    a whole, with its time column first."""
+    """A subclass names the ``inputs`` that it reads of a report, its result's ``layout``, the schema of a ``part``,
+    and the ``unit`` that is combined again as a whole, with its time column first."""
 
+    inputs = ("seq", "icao24", "time_position", "latitude", "longitude", "ingestion_ts")
     layout: Layout
     part: Schema
     unit: tuple[str, ...]
@@ -51,8 +52,8 @@ class RevisedFigures(ABC):
         """The result rows of some units, from all their parts."""
 
     def start(self, reports: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Follow a stream of staged reports."""
-        return schedule.start_batches(reports, self.apply)
+        """Follow a stream of staged reports. Columns are chosen here, since nothing inside a batch reaches the scan."""
+        return schedule.start_batches(reports.select(*self.inputs), self.apply)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch and publish the units that it touches. Applying a label again changes nothing."""
@@ -116,6 +117,7 @@ class AirportHours(RevisedFigures):
 class AirlineDays(RevisedFigures):
     """Each airline's figures per whole event day, including the last minutes that the daily mart never sees."""
 
+    inputs = ("seq", "icao24", "callsign", "time_position", "latitude", "longitude", "baro_altitude", "velocity")
     layout = Layout(
         "airline_days",
         {
@@ -185,9 +187,9 @@ class RegionWindows(RevisedFigures):
         self.regions = regions
 
     def reduce(self, batch: DataFrame, label: str) -> DataFrame:
-        """Only an aircraft's latest report of each five minutes can win a window, so only that is copied to all three."""
+        """Only an aircraft's latest report of each five minutes can win a window, so only that goes to all three."""
         slot = F.col("slot")
-        slotted = batch.dropna(subset="ingestion_ts").withColumn("slot", clock.floor_time("ingestion_ts", REFRESH_INTERVAL))
+        slotted = batch.withColumn("slot", clock.floor_time("ingestion_ts", REFRESH_INTERVAL)).dropna(subset="slot")
         ends = F.sequence(slot + REFRESH_INTERVAL, slot + RECENT_WINDOW, F.lit(REFRESH_INTERVAL))
         latest = latest_per_key(slotted, ["icao24", "slot"], self.order)
         return latest.withColumn("region", classify_region(self.regions)).withColumn("window_end", F.explode(ends))

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": java_options,
     }
     session = build_session("local[*]", settings)

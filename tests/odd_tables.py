@@ -137,8 +137,9 @@ def _noise(random: Random, address: str) -> dict:
 
 def _history(random: Random) -> list[tuple]:
     minutes = [at("09:00") + timedelta(minutes=number) for number in range(150)]
+    lengths = [timedelta(minutes=length) for length in (0.5, 1, 9)]
     shared = [
-        version(SHARED_ADDRESS, random.choice(CALLSIGNS[:3]), start, start + timedelta(minutes=random.choice([0.5, 1, 9])))
+        version(SHARED_ADDRESS, random.choice(CALLSIGNS[:3]), start, start + random.choice(lengths))
         for start in minutes
     ]
     return shared + [
@@ -163,7 +164,8 @@ def _messages(states: list[dict]) -> list[tuple]:
 
 def _snapshots(states: list[dict]) -> list[tuple]:
     vectors = [[row.get(name) for name in schemas.STATE_VECTOR] for row in states]
-    odd_vectors = [[], ["a00003", "        ", None, 1706788000.0], [*vectors[0][:12], [7, 9], 1.5, "0007", True, 2, "?"]]
+    overlong = [*vectors[0][:12], [7, 9], 1.5, "0007", True, 2, "?"]
+    odd_vectors = [[], ["a00003", "        ", None, 1706788000.0], overlong]
     polls = [vectors[start : start + 50] for start in range(0, len(vectors), 40)] + [odd_vectors]
     bodies = [json.dumps({"time": 0, "states": poll}) for poll in polls]
     bodies += [bodies[0], bodies[0][:-9], *ODD_DOCUMENTS, *ODD_ENVELOPES]

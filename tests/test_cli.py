@@ -64,7 +64,8 @@ def test_taking_over_and_maintaining_another_systems_tables(spark, run, folders,
     assert sizes["flight_states_fact"] == defined("append_facts", odd).num_rows
     assert sizes["aircraft_dim"] == defined("scd2_merge", odd).num_rows
     run("follow", "latest-positions", lake, *listed, "--once")
-    assert_same(LatestPositions(spark, lake / "streams/latest-positions").read(), defined("stream_latest_positions", odd))
+    followed = LatestPositions(spark, lake / "streams/latest-positions")
+    assert_same(followed.read(), defined("stream_latest_positions", odd))
 
 
 def test_bootstrap_reports_the_rows_that_it_loaded(run, folders, tmp_path):

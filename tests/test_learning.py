@@ -43,7 +43,8 @@ def test_ground_classifier_is_no_worse_than_a_speed_rule(spark, folder, facts):
     held_out = facts[facts.velocity.notna() & (facts.ingestion_ts >= MIDNIGHT)]
     scored = fetched(QUERIES["ground_state_classifier"](spark, folder)).to_pandas()
     assert sorted(scored.seq) == sorted(held_out.seq) and scored.ground_probability.between(0, 1).all()
-    assert (scored.predicted_ground == scored.on_ground).mean() >= ((held_out.velocity < 20) == held_out.on_ground).mean()
+    by_speed = (held_out.velocity < 20) == held_out.on_ground
+    assert (scored.predicted_ground == scored.on_ground).mean() >= by_speed.mean()
 
 
 def test_models_need_training_facts(spark):
@@ -82,7 +83,8 @@ def test_forecast_is_no_worse_than_a_fit_on_three_hours(spark, folder):
 
     actual = counts[:, 36:48].ravel()
     baseline = lagged(36, 48) @ np.linalg.lstsq(lagged(3, 36), counts[:, 3:36].ravel(), rcond=None)[0]
-    found = fetched(QUERIES["airport_traffic_forecast"](spark, folder)).to_pandas().sort_values(["airport_iata", "hour"])
+    found = fetched(QUERIES["airport_traffic_forecast"](spark, folder)).to_pandas()
+    found = found.sort_values(["airport_iata", "hour"])
     assert list(found.actual) == list(actual) and (found.forecast >= 0).all()
     assert np.linalg.norm(found.forecast - actual) <= np.linalg.norm(baseline - actual)
 

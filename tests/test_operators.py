@@ -76,7 +76,8 @@ def test_unseen_is_exact_even_when_its_filter_is_full(spark, monkeypatch, filter
     key = {"icao24": "string", "time_position": "bigint"}
     batch = [("a", time) for time in [None, *range(300)]] + [("b", None)]
     stored = [("a", time) for time in [None, None, *range(0, 900, 3)]] + [("A", 1)]
-    assert set(records(joins.unseen(table(spark, key, batch), table(spark, key, stored), [*key]))) == {*batch} - {*stored}
+    found = records(joins.unseen(table(spark, key, batch), table(spark, key, stored), [*key]))
+    assert found == [row for row in batch if row not in stored]
 
 
 def test_only_a_small_side_is_broadcast(spark, monkeypatch):

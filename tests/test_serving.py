@@ -49,8 +49,9 @@ def ask(spark, marts):
 
 
 def test_panels_answer_from_the_newest_versions(marts):
+    hours = {"05:00": 50, "06:00": 3, "11:00": 3, "12:00": 1}
     assert {panel: records(rows) for panel, rows in dashboard.refresh_dashboard(marts, NOON).items()} == {
-        "hourly_traffic": [(shown("05:00"), 50, 1), (shown("06:00"), 3, 2), (shown("11:00"), 3, 3), (shown("12:00"), 1, 4)],
+        "hourly_traffic": [(shown(hour), count, rank) for rank, (hour, count) in enumerate(hours.items(), 1)],
         "total_aircraft": [(7, 2)],
         "anomaly_count": [(0,)],
         "top_airports": [(1, "ADJ", "Adjoining", 3), (2, "HUB", "Hub", 3), (3, "FUT", "Dated ahead", 1)],
@@ -66,7 +67,8 @@ def test_questions_take_names_as_parameters(spark, marts):
     assert records(altitude, "airline_code", "has_data", "avg_altitude") == [("XAB", True, 100.5), ("XAD", False, None)]
     speeds = questions.compare_airline_speed(stats, airlines, NOON, ["Abé Air", 'Air "C", Ltd', "Nobody"])
     assert records(speeds, "airline_code", "speed_gap", "rank_no") == [("XAB", 48.5, 2), ("XAC", 0.0, 1)]
-    assert records(questions.busiest_airport(marts[AIRPORT_TRAFFIC].read(), NOON)) == [("HUB", "Hub", shown("11:00"), 3)]
+    busiest = questions.busiest_airport(marts[AIRPORT_TRAFFIC].read(), NOON)
+    assert records(busiest) == [("HUB", "Hub", shown("11:00"), 3)]
     over_europe = reports(spark, {}).selectExpr("*", "'Europe' AS region")
     assert records(questions.aircraft_in_region(over_europe, "Asia")) == [("Asia", 0, 0)]
 

@@ -21,7 +21,8 @@ from tests.comparison import records
 
 
 def test_airport_list_survives_a_round_trip(spark, tmp_path):
-    listed = table(spark, schemas.AIRPORT, [*odd_tables.AIRPORTS, ("#01", "", "two\r\nlines", 0.1 + 0.2, -1e-7, "null")])
+    awkward = ("#01", "", "two\r\nlines", 0.1 + 0.2, -1e-7, "null")
+    listed = table(spark, schemas.AIRPORT, [*odd_tables.AIRPORTS, awkward])
     lookups.write_list(listed, str(tmp_path / "airports"))
     assert records(lookups.read_airports(spark, tmp_path / "airports")) == records(listed.fillna(""))
 

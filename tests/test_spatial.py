@@ -47,7 +47,9 @@ def located(request, spark, monkeypatch):
 
 def test_catchment_is_the_circle_or_its_part_in_the_box(spark, located):
     circle = sorted((seq, code) for seq, kms in DISTANCES.items() for code, km in kms.items() if km <= 50)
-    boxed = [(seq, code) for seq, code in circle if all(abs(a - b) <= 0.5 for a, b in zip(POSITIONS[seq], PLACES[code]))]
+    boxed = [
+        (seq, code) for seq, code in circle if all(abs(a - b) <= 0.5 for a, b in zip(POSITIONS[seq], PLACES[code]))
+    ]
     assert (1, "HUB") in circle and (1, "HUB") not in boxed and (2, "HUB") in boxed
     listed = airports(spark, **PLACES)
     assert records(near_airports(located, listed, box_degrees=None), "seq", "airport_iata") == circle
