@@ -78,6 +78,7 @@ ARGUMENTS = {
     "--raw": {"action": "store_true", "help": "each file is one saved response instead of Parquet"},
     "--once": {"action": "store_true", "help": "work off the backlog and stop"},
     "--all-hours": {"action": "store_true", "help": "count every hour again, as after a change of airports"},
+    "--skip-detail": {"action": "store_true", "help": "leave the facts and history to the stream that keeps them"},
     "--max-rows": {"type": int, "default": adhoc.MAX_ROWS},
     "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a JDBC option of Spark"},
     "--text-type": {"help": "the database's type for text columns, if not the default of its dialect"},
@@ -207,10 +208,10 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     starters[args.stream]().awaitTermination()
 
 
-@command(*LAKE)
+@command(*LAKE, "--skip-detail")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge small files and drop superseded mart rows."""
-    print(json.dumps(cycle.compact_lake(_lake(spark, args))))
+    print(json.dumps(cycle.compact_lake(_lake(spark, args), detail=not args.skip_detail)))
 
 
 @command(*LAKE)

@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from aerolake.schemas import Schema, conform, ddl, no_rows
-from aerolake.session import configure
+from aerolake.session import configure, map_concurrently
 from aerolake.sources.files import Folder
 
 MARKERS = "_published"
@@ -76,6 +76,7 @@ class BatchTable:
         self.partitioning = partitioning
         self._sort_by = sort_by
         self._stored_schema = schema | partitioning.schema | {"batch": "bigint"}
+        self._listed: dict[str, list[str]] = {}
 
     def newest_first(self) -> Iterator[Batch]:
         """The published batches, listed only as far back as the caller goes. A new table has none."""
@@ -113,8 +114,8 @@ class BatchTable:
         batches = self.batches() if batches is None else batches
         hidden = self._superseded_by(batches)
         affected = set(map(_batch_folder, hidden))
-        folders = (self._leaves(batch, hidden) if batch.folder in affected else [batch.folder] for batch in batches)
-        return self.read_folders([folder for of_batch in folders for folder in of_batch])
+        whole = [batch.folder for batch in batches if batch.folder not in affected]
+        return self.read_folders(whole + self._leaves([batch for batch in batches if batch.folder in affected], hidden))
 
     def read_partitions(self, column: str, wanted: Callable[[str | None], bool]) -> DataFrame:
         """The rows whose partition ``column``, as text, is ``wanted``. The other files are not even listed."""
@@ -168,11 +169,9 @@ class BatchTable:
     def partition_folders(self, batches: Sequence[Batch] | None = None) -> dict[str, list[str]]:
         """The live folders of each partition, such as ``month=202402``, in all batches or the given ones."""
         batches = self.batches() if batches is None else batches
-        hidden = self._superseded_by(batches)
         found: dict[str, list[str]] = {}
-        for batch in batches:
-            for folder in self._leaves(batch, hidden):
-                found.setdefault(folder.removeprefix(batch.folder).lstrip("/"), []).append(folder)
+        for folder in self._leaves(batches, self._superseded_by(batches)):
+            found.setdefault(folder.removeprefix(_batch_folder(folder)).lstrip("/"), []).append(folder)
         return found
 
     def folders_to_rewrite(self, chosen: Callable[[str, list[str]], bool]) -> list[str]:
@@ -200,11 +199,13 @@ class BatchTable:
         lists = (self.folder.read(f"{SUPERSEDES}/{batch.id}") for batch in batches if batch.kind == REPLACE)
         return {folder for text in lists for folder in text.split("\n")}
 
-    def _leaves(self, batch: Batch, hidden: set[str]) -> list[str]:
-        if batch.folder in hidden:
-            return []
-        pattern = "/".join([batch.folder, *(f"{name}=*" for name in self.partitioning.schema)])
-        return [folder for folder in self.folder.glob(pattern) if folder not in hidden]
+    def _leaves(self, batches: Sequence[Batch], hidden: set[str]) -> list[str]:
+        """The batches' partition folders that are not hidden. A batch never changes, so it is listed only once."""
+        live = [batch.folder for batch in batches if batch.folder not in hidden]
+        new = [folder for folder in live if folder not in self._listed]
+        levels = "".join(f"/{name}=*" for name in self.partitioning.schema)
+        self._listed.update(zip(new, map_concurrently(self.spark, lambda path: self.folder.glob(path + levels), new)))
+        return [leaf for folder in live for leaf in self._listed[folder] if leaf not in hidden]
 
 
 def partition_value(partition: str, column: str) -> str | None:

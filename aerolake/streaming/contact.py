@@ -34,7 +34,7 @@ class ContactPeriods:
 
     def start(self, reports: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of staged reports."""
-        return schedule.start_batches(reports.select("icao24", "ingestion_ts").dropna(), self.apply)
+        return schedule.start_batches(reports.select("icao24", "ingestion_ts").dropna(), self.apply, [self.table])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Merge one batch and publish the periods that it changes. Applying a label again changes nothing."""

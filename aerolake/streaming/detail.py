@@ -43,7 +43,8 @@ class DetailTables:
     def start(self, reports: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of staged reports."""
         used = {*schemas.BARE_FACT, *TRACKED, *ARRIVAL_ORDER}
-        return schedule.start_batches(reports.select(*(name for name in reports.columns if name in used)), self.apply)
+        narrow = reports.select(*(name for name in reports.columns if name in used))
+        return schedule.start_batches(narrow, self.apply, [self.lake.facts, self.lake.history])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Apply one batch as of its latest poll, but always after the last version opened.
@@ -81,8 +82,11 @@ class FirstArrivals:
 
     def start(self, reports: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of staged reports."""
-        narrow = reports.select(*FIRST_ARRIVAL)
-        return schedule.start_batches(narrow, lambda batch, label: self.table.insert_new(dedup_states(batch), label))
+        return schedule.start_batches(reports.select(*FIRST_ARRIVAL), self.apply, [self.table])
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Pass on the positions of one batch that no earlier batch had."""
+        self.table.insert_new(dedup_states(batch), label)
 
     def read(self) -> DataFrame:
         """Everything passed on so far."""
@@ -100,11 +104,12 @@ class LatestPositions:
         order = ["time_position", "ingestion_ts", "seq"]
         rest = [name for name in LATEST_POSITIONS.columns if name not in ("icao24", *order)]
         latest = reports.groupBy("icao24").agg(F.max(F.struct(*order, *rest)).alias("latest"))
-        # A replayed batch must run again to restore its state, so it is not skipped by label. The upsert absorbs it.
-        return schedule.start_batches(
-            latest.select("icao24", "latest.*"), lambda changed, label: self.table.append(changed), "update"
-        )
+        return schedule.start_batches(latest.select("icao24", "latest.*"), self._publish, [self.table], "update")
 
     def read(self) -> DataFrame:
         """One row per aircraft ever heard."""
         return self.table.newest()
+
+    def _publish(self, changed: DataFrame, label: str) -> None:
+        """A replayed batch must run again to restore its state, so no label may skip it. The upsert absorbs it."""
+        self.table.append(changed)

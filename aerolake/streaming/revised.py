@@ -42,6 +42,7 @@ class RevisedFigures(ABC):
         by_day = Partitioning({"day": "string"}, lambda: {"day": F.date_format(time, "yyyyMMdd")}, cluster=lambda: time)
         self.parts = BatchTable(spark, f"{location}/parts", self.part, by_day)
         self.table = KeyedTable(spark, f"{location}/{self.layout.name}", self.layout)
+        self.own_tables = [self.parts, self.table]
 
     @abstractmethod
     def reduce(self, batch: DataFrame, label: str) -> DataFrame:
@@ -53,7 +54,7 @@ class RevisedFigures(ABC):
 
     def start(self, reports: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of staged reports. Columns are chosen here, since nothing inside a batch reaches the scan."""
-        return schedule.start_batches(reports.select(*self.inputs), self.apply)
+        return schedule.start_batches(reports.select(*self.inputs), self.apply, self.own_tables)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch and publish the units that it touches. Applying a label again changes nothing."""
@@ -152,6 +153,7 @@ class AirlineDays(RevisedFigures):
         counted = {name: schemas.FACT[name] for name in (*key, "airline_code", "region", "baro_altitude", "velocity")}
         # Sums cannot tell a report that landed twice, so the reports that are in them are kept too.
         self.counted = UniqueTable(spark, f"{location}/counted", counted, key)
+        self.own_tables.append(self.counted)
 
     def reduce(self, batch: DataFrame, label: str) -> DataFrame:
         reports = enrich_states(batch.where(clock.has_event_time()), self.regions).where(F.col("airline_code") != "")

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+class Compactable(Protocol):
+    """A table that can merge its batches."""
+
+    def compact(self) -> object:
+        """Do so without changing what readers see."""
+
+
 @dataclass(frozen=True)
 class Schedule:
-    """A stream runs a batch ``every`` so often until it is stopped, or without that, works off its backlog and ends."""
+    """A stream runs a batch ``every`` so often until it is stopped, or without that, works off its backlog and ends.
+
+    It compacts its own tables after every ``compact_after`` batches, which is daily at five minutes apiece.
+    """
 
     checkpoint: str
     every: timedelta | None = None
+    compact_after: int = 288
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream, or resume it from its checkpoint."""
@@ -25,7 +37,11 @@ class Schedule:
         return writer.trigger(processingTime=f"{self.every.total_seconds()} seconds").start()
 
     def start_batches(
-        self, stream: DataFrame, apply: Callable[[DataFrame, str], object], output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        apply: Callable[[DataFrame, str], object],
+        own_tables: Sequence[Compactable] = (),
+        output_mode: str = "append",
     ) -> StreamingQuery:
         """Call ``apply(batch, label)`` for every micro-batch.
 
@@ -34,6 +50,9 @@ class Schedule:
         """
 
         def labelled(batch: DataFrame, batch_id: int) -> None:
+            if batch_id and batch_id % self.compact_after == 0:
+                for table in own_tables:
+                    table.compact()
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             apply(batch, f"{stream_id}-{batch_id}")
 

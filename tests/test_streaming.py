@@ -1,4 +1,4 @@
-"""The streams under bad conditions: batches out of turn, a restart after each, and a crash that forces a replay."""
+"""The streams under bad conditions: batches out of turn, a restart and compaction after each, and a crash."""
 
 from __future__ import annotations
 
@@ -40,12 +40,12 @@ JOBS = {
 class CrashingSchedule(Schedule):
     """Fails after a batch has done all its writes, before Spark has noted it as done."""
 
-    def start_batches(self, stream, apply, output_mode="append"):
+    def start_batches(self, stream, apply, *options):
         def crash(batch, label):
             apply(batch, label)
             raise OSError("crash made by the test")
 
-        return super().start_batches(stream, crash, output_mode)
+        return super().start_batches(stream, crash, *options)
 
 
 @pytest.fixture(scope="module")
@@ -60,11 +60,12 @@ def drained(spark, folders, tmp_path_factory):
         stream, checkpoint = stream_files(spark, landing, schemas.STATE), f"{root}/{name}-progress"
         for part in range(3):
             pq.write_table(states.take(list(range(part, len(states), 3))), landing / f"{part}.parquet")
+            job = JOBS[name](lake, data)
             if part == 1:
                 with pytest.raises(StreamingQueryException, match="crash made by the test"):
-                    JOBS[name](lake, data).start(stream, CrashingSchedule(checkpoint)).awaitTermination()
+                    job.start(stream, CrashingSchedule(checkpoint, compact_after=1)).awaitTermination()
             else:
-                JOBS[name](lake, data).start(stream, Schedule(checkpoint)).awaitTermination()
+                job.start(stream, Schedule(checkpoint, compact_after=1)).awaitTermination()
         return JOBS[name](lake, data)
 
     with ThreadPoolExecutor(len(JOBS)) as pool:
