@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.columns import all_of
+from aerolake.operators.ranking import latest_per_key
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -26,20 +26,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
 
 
-def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a cached ``batch`` whose key is not in ``stored``, which has the same key types. Null equals null.
+def latest_unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The ``batch`` row that is greatest in ``order``, for each key that ``stored`` lacks. Null equals null.
 
-    The stored keys far outnumber the batch. A Bloom filter of the batch's keys therefore discards nearly all of them
-    as they are scanned, and only the rest are shuffled for the exact comparison.
+    The stored keys far outnumber the batch, so a Bloom filter of the batch's keys discards nearly all of them as they
+    are scanned. The rest enter the batch's own ranking and beat its rows there, which saves the shuffle of a join.
     """
-    code = f"xxhash64({', '.join(key)})"
+    stored_types = dict(stored.dtypes)
+    code = "xxhash64(" + ", ".join(f"CAST({name} AS {stored_types[name]})" for name in key) + ")"
     word = F.expr(f"pmod({code}, {FILTER_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {start}) & 63))" for start in (40, 46, 52, 58)))
     bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
-    likely = stored.select(*key).join(F.broadcast(bloom), passes, "left_semi").distinct()
-    same_key = all_of(F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key)
-    return batch.join(likely.toDF(*(f"_stored_{name}" for name in key)), same_key, "left_anti")
+    likely = stored.select(*key, F.lit(True).alias("_stored")).join(F.broadcast(bloom), passes, "left_semi")
+    winners = latest_per_key(union_batches(batch, likely), key, ["_stored", *order])
+    return winners.where(F.col("_stored").isNull()).drop("_stored")
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

@@ -12,14 +12,11 @@ from aerolake.functions import clock
 from aerolake.functions.geo import has_position
 from aerolake.functions.regions import Regions, classify_region
 from aerolake.functions.text import airline_code
-from aerolake.operators.ranking import latest_per_key
-from aerolake.schemas import FACT_KEY
+from aerolake.operators.ranking import latest_per_key, top_per_key
+from aerolake.schemas import FACT_KEY, arrival_order
 from aerolake.sources.batch_table import Partitioning
 from aerolake.sources.unique_table import UniqueTable
 
-# What makes a report the later one. Of polls made at the same instant, the one with the higher number is later.
-ARRIVAL_ORDER = ("ingestion_ts", "snapshot_id", "seq")
-
 
 def dedup_states(
     states: DataFrame, ingested_since: datetime | None = None, happened_since: datetime | None = None
@@ -33,13 +30,12 @@ def dedup_states(
         states = states.where(F.col("ingestion_ts") >= clock.instant(ingested_since))
     if happened_since is not None:
         states = states.where(clock.happened_since(happened_since))
-    # The time comes first because Spark sorts fastest when the first key column tells most rows apart.
-    return latest_per_key(states, ["time_position", "icao24"], _arrival_order(states))
+    return latest_per_key(states, FACT_KEY, arrival_order(states))
 
 
 def dedup_with_copies(states: DataFrame) -> DataFrame:
     """Like :func:`dedup_states`, with the number of rows that each key had in ``copies``."""
-    order = _arrival_order(states)
+    order = arrival_order(states)
     payload = [name for name in states.columns if name not in (*FACT_KEY, *order)]
     return (
         states.groupBy(*FACT_KEY)
@@ -49,10 +45,6 @@ def dedup_with_copies(states: DataFrame) -> DataFrame:
     )
 
 
-def _arrival_order(states: DataFrame) -> list[str]:
-    return [name for name in ARRIVAL_ORDER if name in states.columns]
-
-
 def enrich_states(states: DataFrame, regions: Regions) -> DataFrame:
     """Add ``airline_code`` and ``region``."""
     return states.withColumns({"airline_code": airline_code(), "region": classify_region(regions)})
@@ -64,28 +56,24 @@ def track_points(facts: DataFrame) -> DataFrame:
 
 
 def backfill_facts(states: DataFrame) -> DataFrame:
-    """The facts that scheduled runs would have stored, in one pass: the first run's latest report of each key.
-
-    ``run_at`` is that run, and ``ignored_later`` counts the key's distinct reports in later runs.
-    """
-    payload = [name for name in schemas.BARE_FACT if name not in (*FACT_KEY, *ARRIVAL_ORDER)]
-    per_run = (
-        states.select(*schemas.BARE_FACT)
-        .dropna(subset="ingestion_ts")
-        .distinct()
-        .groupBy(*FACT_KEY, clock.first_run().alias("run_at"))
-        .agg(F.max(F.struct("ingestion_ts", "seq", *payload)).alias("winner"), F.count("*").alias("reports"))
-    )
-    return (
-        per_run.groupBy(*FACT_KEY)
-        .agg(F.min(F.struct("run_at", "reports", "winner")).alias("first"), F.sum("reports").alias("reports"))
-        .select(
-            *FACT_KEY,
-            "first.winner.*",
-            "first.run_at",
-            (F.col("reports") - F.col("first.reports")).alias("ignored_later"),
-        )
+    """The facts that scheduled runs would have stored, in one pass: the first run's latest report of each key."""
+    order = [clock.first_run(), *map(F.desc, arrival_order(states))]
+    return top_per_key(states.dropna(subset="ingestion_ts"), FACT_KEY, order, 1).drop("rank_no")
+
+
+def with_ignored_reports(facts: DataFrame, states: DataFrame) -> DataFrame:
+    """Add to backfilled facts their ``run_at``, and in ``ignored_later`` their key's distinct reports in later runs."""
+    reports = states.dropna(subset="ingestion_ts").select(*FACT_KEY, "seq", clock.first_run().alias("run_at"))
+    later = (
+        reports.groupBy(*FACT_KEY, "run_at")
+        .agg(F.count_distinct("seq").alias("reports"))
+        .groupBy(*(F.col(name).alias(f"_{name}") for name in FACT_KEY))
+        .agg((F.sum("reports") - F.min_by("reports", "run_at")).alias("ignored_later"))
+        .where("ignored_later > 0")
     )
+    same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in FACT_KEY]
+    ignored = F.coalesce("ignored_later", F.lit(0)).alias("ignored_later")
+    return facts.join(later, same_key, "left").select(*facts.columns, clock.first_run().alias("run_at"), ignored)
 
 
 def reconcile_layers(states: DataFrame, stored_facts: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from aerolake import schemas
 from aerolake.functions import clock
 from aerolake.plans.detail import facts, history, refresh
 from aerolake.plans.lake import Lake
-from aerolake.session import materialize
 from aerolake.sources.batch_table import Batch
 from aerolake.sources.dataset import DEFAULT_AS_OF, Dataset
 
@@ -46,7 +45,7 @@ def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the facts whose key the stored table lacks; return the whole table, marking the new rows."""
     data, table = Dataset(spark, data_dir), Lake.scratch(spark).facts
     table.append(facts.enrich_states(data.table("stored_facts"), data.regions))
-    added = table.insert_new(facts.enrich_states(facts.dedup_states(data.states), data.regions))
+    added = table.insert_new(facts.enrich_states(data.states, data.regions))
     return table.read().select(*schemas.FACT, _written_by(added).alias("is_new"))
 
 
@@ -79,10 +78,9 @@ def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the fact table as five-minute runs would have left it; return each fact with its run."""
-    data = Dataset(spark, data_dir)
-    rebuilt = materialize(facts.enrich_states(facts.backfill_facts(data.states), data.regions))
-    Lake.scratch(spark).facts.append(rebuilt)
-    return rebuilt.select(*schemas.FACT, "run_at", "ignored_later")
+    data, table = Dataset(spark, data_dir), Lake.scratch(spark).facts
+    table.append(facts.enrich_states(facts.backfill_facts(data.states), data.regions))
+    return facts.with_ignored_reports(table.read().select(*schemas.FACT), data.states)
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from aerolake.functions.geo import has_position
 from aerolake.functions.numbers import round_half_even
 from aerolake.functions.parsing import json_object
+from aerolake.operators.joins import broadcast_if_small
 from aerolake.operators.quantiles import exact_quantiles
 from aerolake.operators.ranking import top_per_key
 from aerolake.operators.spatial import away_from_airports
 from aerolake.plans.marts.store import ANOMALIES
+from aerolake.session import materialize
 
 LOW_ALTITUDE_METRES = 500
 SPEED_QUANTILE = 0.95
@@ -53,9 +55,9 @@ def unusual_speed_anomalies(
     seen: DataFrame, quantile: float = SPEED_QUANTILE, fastest: int = FASTEST_REPORTED
 ) -> DataFrame:
     """Each run's ``fastest`` facts, as far as they are strictly above its threshold. Ties go to the lowest address."""
-    order = [F.desc("velocity"), F.col("icao24"), F.col("seq")]
-    leaders = top_per_key(seen.dropna(subset="velocity"), ["run_at"], order, fastest)
-    unusual = leaders.join(speed_thresholds(seen, quantile), "run_at").where(F.col("velocity") > F.col("p95_threshold"))
+    thresholds = broadcast_if_small(materialize(speed_thresholds(seen, quantile)))
+    above = seen.join(thresholds, "run_at").where(F.col("velocity") > F.col("p95_threshold"))
+    unusual = top_per_key(above, ["run_at"], [F.desc("velocity"), "icao24", "seq"], fastest)
     details = json_object("velocity", round_half_even("p95_threshold", 1).alias("p95_threshold"))
     return _as_findings(unusual, UNUSUAL_SPEED, details)
 

@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.parsing import json_object
 from aerolake.operators.joins import union_batches
-from aerolake.plans.marts.store import MARTS, MartStore
+from aerolake.plans.marts.store import FLIGHTS_CURRENT, MARTS, MartStore
 from aerolake.sources.keyed_table import Layout
 
 MAX_ROWS = 500
 
 
 def declare_marts(marts: MartStore, layouts: Iterable[Layout] = MARTS) -> None:
-    """Make marts queryable by name, showing the newest version of each row. Declare again to see later writes."""
+    """Make marts queryable by name, showing the newest version of each row. Declare again to see later writes.
+
+    ``flights_in_newest_run`` is the current-flights mart without the aircraft that earlier runs left behind.
+    """
     for mart in layouts:
         marts[mart].newest().createOrReplaceTempView(mart.name)
+        if mart is FLIGHTS_CURRENT:
+            marts.newest_run(mart).select(*mart.columns).createOrReplaceTempView("flights_in_newest_run")
 
 
 def list_tables(spark: SparkSession) -> DataFrame:

@@ -66,7 +66,11 @@ FACT: Schema = {name: kind for name, kind in BARE_FACT.items() if name != "inges
     "ingestion_ts": "timestamp",
 }
 
-FACT_KEY = ("icao24", "time_position")
+# The time comes first because Spark sorts fastest when the first key column tells most rows apart.
+FACT_KEY = ("time_position", "icao24")
+
+# What makes a report the later one. Of polls made at the same instant, the one with the higher number is later.
+ARRIVAL_ORDER = ("ingestion_ts", "snapshot_id", "seq")
 
 AIRCRAFT_VERSION: Schema = {
     "icao24": "string",
@@ -103,6 +107,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
+def arrival_order(reports: DataFrame) -> list[str]:
+    """Those columns of :data:`ARRIVAL_ORDER` that ``reports`` has."""
+    return [name for name in ARRIVAL_ORDER if name in reports.columns]
+
+
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the schema's columns, in its order and types. Absent columns are null."""
     present = set(rows.columns)
@@ -112,4 +121,4 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return conform(spark.range(0), schema).limit(0)
+    return conform(spark.range(1), schema).where("false")

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.functions.clock import event_date, event_hour
-from aerolake.operators.joins import unseen
-from aerolake.schemas import Schema, conform
-from aerolake.session import cached
+from aerolake.operators.joins import latest_unseen
+from aerolake.operators.ranking import latest_per_key
+from aerolake.schemas import Schema, arrival_order
 from aerolake.sources.batch_table import Batch, BatchTable, Partitioning
 
 BY_EVENT_DATE = Partitioning({"event_date": "date"}, lambda: {"event_date": event_date()}, cluster=event_hour)
@@ -31,13 +31,12 @@ class UniqueTable(BatchTable):
         self.key = key
 
     def insert_new(self, rows: DataFrame, label: str = "") -> Batch | None:
-        """Append those of ``rows``, which hold each key once, whose key is not stored. Null equals null."""
+        """Append, for each key that is not stored, the one of ``rows`` that arrived last. Null equals null."""
         if done := self.labelled(label):
             return done
         if self.last() is None:
-            return self.append(rows, label)
-        with cached(conform(rows, self.schema)) as batch:
-            return self.append(unseen(batch, self.days_of(batch), self.key), label)
+            return self.append(latest_per_key(rows, self.key, arrival_order(rows)), label)
+        return self.append(latest_unseen(rows, self.days_of(rows), self.key, arrival_order(rows)), label)
 
     def days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows with an event date that occurs in ``rows``, no date being one of them.

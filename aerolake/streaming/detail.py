@@ -10,7 +10,6 @@ from aerolake import schemas
 from aerolake.functions.clock import EPOCH, MICROSECOND
 from aerolake.functions.regions import Regions
 from aerolake.operators.ranking import greatest_time
-from aerolake.plans.detail.facts import ARRIVAL_ORDER, dedup_states
 from aerolake.plans.detail.history import TRACKED
 from aerolake.plans.detail.refresh import apply_reports
 from aerolake.plans.lake import Lake
@@ -21,7 +20,7 @@ from aerolake.streaming.schedule import Schedule
 POSITION = ("longitude", "latitude", "baro_altitude", "velocity")
 
 FIRST_ARRIVAL = {
-    name: schemas.STATE[name] for name in (*schemas.FACT_KEY, "seq", "callsign", *POSITION, "ingestion_ts")
+    name: schemas.STATE[name] for name in ("icao24", "time_position", "seq", "callsign", *POSITION, "ingestion_ts")
 }
 
 LATEST_POSITIONS = Layout(
@@ -42,7 +41,7 @@ class DetailTables:
 
     def start(self, reports: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of staged reports."""
-        used = {*schemas.BARE_FACT, *TRACKED, *ARRIVAL_ORDER}
+        used = {*schemas.BARE_FACT, *TRACKED, *schemas.ARRIVAL_ORDER}
         narrow = reports.select(*(name for name in reports.columns if name in used))
         return schedule.start_batches(narrow, self.apply, [self.lake.facts, self.lake.history])
 
@@ -82,11 +81,7 @@ class FirstArrivals:
 
     def start(self, reports: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of staged reports."""
-        return schedule.start_batches(reports.select(*FIRST_ARRIVAL), self.apply, [self.table])
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Pass on the positions of one batch that no earlier batch had."""
-        self.table.insert_new(dedup_states(batch), label)
+        return schedule.start_batches(reports.select(*FIRST_ARRIVAL), self.table.insert_new, [self.table])
 
     def read(self) -> DataFrame:
         """Everything passed on so far."""

@@ -157,7 +157,7 @@ class AirlineDays(RevisedFigures):
 
     def reduce(self, batch: DataFrame, label: str) -> DataFrame:
         reports = enrich_states(batch.where(clock.has_event_time()), self.regions).where(F.col("airline_code") != "")
-        added = self.counted.insert_new(reports.select(*self.counted.schema).distinct(), label)
+        added = self.counted.insert_new(reports.select(*self.counted.schema), label)
         return traffic.airline_parts(self.counted.read([added] if added else []), F.col("event_date").alias("date"))
 
     def combine(self, parts: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ ODD_MEMBERS = [
     {"ingestion_ts": "2024-02-30T00:00:00Z"},
     {"on_ground": None, "baro_altitude": "120", "latitude": 5, "longitude": 5, "unknown": [{"deep": 1}]},
 ]
-ODD_ENVELOPES = ['{"states": null}', '{"states": []}', '{"states": 7}', '{"states": [1]}', '{"states": [[], null]}']
+ODD_STATES = [None, [], 7, "", {}, [1], [["a1"], None], [["a1"], 5], [["a1"], ""], [{}, ["a1"]], [["a1", ["x"]]]]
+ODD_ENVELOPES = [json.dumps({"states": states, "time": 0}) for states in ODD_STATES] + ['{"states": [["a1"]]']
 
 
 def build(seed: int = 7) -> dict[str, list]:

@@ -43,7 +43,7 @@ def test_from_polls_to_dashboard_sql_and_database(run, folders, listed, tmp_path
 
     ranking = [row for row in run("dashboard", marts, *AT_NOON) if row.pop("panel") == "top_airports"]
     assert ranking == defined("snapshots_to_top_airports", odd).sort_by("rank_no").to_pylist() != []
-    count = "SELECT count(airline_code(callsign)) AS n FROM mart_flights_current"
+    count = "SELECT count(airline_code(callsign)) AS n FROM flights_in_newest_run"
     assert run("sql", marts, count) == [[{"n": written["mart_flights_current"]}]]
     assert "error" in run("sql", marts, "DROP VIEW mart_flights_current", status=1)[0]
 

@@ -73,11 +73,13 @@ def test_page_rank_handles_dead_ends_and_idle_nodes(spark, max_task_edges):
 @pytest.mark.parametrize("filter_words", [joins.FILTER_WORDS, 1])
 def test_unseen_is_exact_even_when_its_filter_is_full(spark, monkeypatch, filter_words):
     monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
-    key = {"icao24": "string", "time_position": "bigint"}
-    batch = [("a", time) for time in [None, *range(300)]] + [("b", None)]
+    keys = [("a", time) for time in [None, *range(300)]] + [("b", None)]
     stored = [("a", time) for time in [None, None, *range(0, 900, 3)]] + [("A", 1)]
-    found = records(joins.unseen(table(spark, key, batch), table(spark, key, stored), [*key]))
-    assert found == [row for row in batch if row not in stored]
+    twice = [(*key, seq) for key in keys for seq in (2, 1)]
+    batch = table(spark, {"icao24": "string", "time_position": "int", "seq": "int"}, twice)
+    known = table(spark, {"icao24": "string", "time_position": "bigint"}, stored)
+    found = joins.latest_unseen(batch, known, schemas.FACT_KEY, ["seq"])
+    assert records(found) == [(*key, 2) for key in keys if key not in stored]
 
 
 def test_only_a_small_side_is_broadcast(spark, monkeypatch):
@@ -87,6 +89,11 @@ def test_only_a_small_side_is_broadcast(spark, monkeypatch):
     assert "BroadcastHashJoin" not in physical_plan(large)
 
 
+def test_join_with_a_table_never_written_is_optimized_away(spark):
+    nothing = schemas.no_rows(spark, {"id": "bigint"})
+    assert "Join" not in physical_plan(nothing.join(spark.range(9), "id", "left"))
+
+
 def test_hot_key_is_reduced_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
     assert "row_number(), 1, Partial" in physical_plan(latest_per_key(rows, ["key"], ["id"]))
