@@ -1,7 +1,7 @@
 """Connected components, PageRank and hop counts over a table of ``source`` and ``target`` nodes.
 
-Each works by joins on a graph of any size and saves every pass. Every pass costs several shuffles, however few
-the edges, so a graph that has been counted and found small is finished with NumPy inside tasks instead.
+Each works by joins on a graph of any size and saves every pass. PageRank and hop counts need many passes however few
+the edges, so for a graph that has been counted and found small, such as that of air routes, they use NumPy in tasks.
 """
 
 from __future__ import annotations
@@ -23,20 +23,23 @@ MAX_TASK_EDGES = 500_000
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """``node`` and ``component``, which is one of its members, for every node with an edge to another node.
 
-    Every pass merges each node into the neighbour with the lowest hash. That shrinks the graph by a constant factor
-    even where it is one long chain (local contraction; Łącki, Mirrokni and Włodarczyk, 2018).
+    In every pass, each task finds the components within its own share of the edges and names each after the member
+    with the lowest hash. A node merges into the lowest leader that any task gave it, which shrinks the graph by a
+    constant factor even where it is one long chain (local contraction; Łącki, Mirrokni and Włodarczyk, 2018). Once
+    all tasks agree on every node, the leaders are the components.
     """
-    edges = materialize(_undirected(edges))
     merges: list[DataFrame] = []
-    while not is_small(edges, max_task_edges):
-        leaders = save_pass(_leaders(edges, seed=len(merges)))
+    while True:
+        edges = save_pass(_undirected(edges))
+        proposed = save_pass(_leaders(edges, len(merges), max_task_edges))
+        leaders = proposed.drop("agreed")
+        if proposed.where("NOT agreed").isEmpty():
+            break
         merges.append(leaders)
         for end in ("source", "target"):
             edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        edges = save_pass(_undirected(edges))
 
-    kind = _node_type(edges)
-    labels = edges.coalesce(1).mapInPandas(_label_components, f"node {kind}, component {kind}")
+    labels = leaders.toDF("node", "component")
     for leaders in reversed(merges):
         labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
@@ -100,16 +103,29 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where("source <> target").select(*ends).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("source", "target")
-    ]
-    return (
-        edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ranked).alias("best"))
-        .groupBy("node")
-        .agg(F.min("best")["node"].alias("leader"))
+def _leaders(edges: DataFrame, seed: int, max_task_edges: int) -> DataFrame:
+    """For each ``node``, the lowest ``leader`` that a task gives it, and whether all tasks are ``agreed`` on that."""
+    kind = _node_type(edges)
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
+    proposals = ranked.mapInPandas(
+        lambda frames: map(_lowest_members, _shares(frames, max_task_edges)), f"node {kind}, leader {kind}, rank bigint"
     )
+    return proposals.groupBy("node").agg(
+        F.min_by("leader", "rank").alias("leader"), (F.min("leader") == F.max("leader")).alias("agreed")
+    )
+
+
+def _shares(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """A task's rows in frames of at most ``size``, which bounds its memory."""
+    held: list[pd.DataFrame] = []
+    for frame in frames:
+        held.append(frame)
+        while sum(map(len, held)) > size:
+            rows = pd.concat(held)
+            held = [rows[size:]]
+            yield rows[:size]
+    if held:
+        yield pd.concat(held)
 
 
 def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,15 +134,17 @@ def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return nodes, numbers[: len(edges)], numbers[len(edges) :]
 
 
-def _label_components(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    if parts := list(frames):
-        nodes, source, target = _numbered(pd.concat(parts))
-        root = np.arange(len(nodes))
-        while (root[source] != root[target]).any():
-            np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+def _lowest_members(edges: pd.DataFrame) -> pd.DataFrame:
+    """For each node of some edges, the node of lowest rank that those edges connect it with."""
+    nodes, source, target = _numbered(edges)
+    root, rank = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    rank[source], rank[target] = edges["source_rank"], edges["target_rank"]
+    while (root[source] != root[target]).any():
+        np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
+        while (root[root] != root).any():
+            root = root[root]
+    lowest = pd.Series(rank).groupby(root).transform("idxmin").to_numpy()
+    return pd.DataFrame({"node": nodes, "leader": nodes[lowest], "rank": rank[lowest]})
 
 
 def _count_visits(frames: Iterator[pd.DataFrame], passes: int) -> Iterator[pd.DataFrame]:

@@ -44,7 +44,7 @@ def test_quantiles_are_exact(spark, max_task_values):
         assert (count, above) == (len(groups[name]), sum(value > p95 for value in groups[name]))
 
 
-@pytest.mark.parametrize("max_task_edges", [10**6, 0])
+@pytest.mark.parametrize("max_task_edges", [10**6, 1])
 def test_components_follow_chains_of_any_length(spark, max_task_edges):
     random = Random(2)
     chain, star = list(pairwise(range(40))), [(100, leaf) for leaf in range(101, 130)]
