@@ -17,15 +17,15 @@ from aerolake.operators.joins import broadcast_if_small
 from aerolake.operators.sequences import time_block
 from aerolake.plans.airports.network import ROUTE, trips
 from aerolake.plans.detail.facts import track_points
+from aerolake.plans.tracks.flights import MIN_FLYING_SPEED
 from aerolake.session import materialize
 
 SECTIONS = 10
 MIN_ROUTE_FLIGHTS = 5
 UNUSUAL_SCORE = 3.0
 
-# Lost time is measured where there are enough points for quartiles, from speeds in m/s that are not mere taxiing.
+# Lost time is measured where there are enough points for quartiles.
 MIN_SECTION_POINTS = 5
-MIN_FLYING_SPEED = 20
 
 FLIGHT = ["icao24", "departed", "arrived", *ROUTE]
 

@@ -83,7 +83,7 @@ def export_marts(store: MartStore, target: Target, progress_location: str) -> di
 
     def send(mart: Layout) -> int:
         done = max((int(path.split("/")[1]) for path in progress.glob(f"{mart.name}/[0-9]*")), default=0)
-        unsent = store[mart].batches(after=done)
+        unsent = store[mart].added_since(done)
         if not unsent:
             return 0
         with cached(for_export(mart.newest(store[mart].read(unsent)), mart)) as rows:

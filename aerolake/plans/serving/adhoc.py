@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
@@ -17,6 +18,8 @@ from aerolake.sources.keyed_table import Layout
 
 MAX_ROWS = 500
 
+RUNS_OUTSIDE_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
+
 
 def declare_marts(marts: MartStore, layouts: Iterable[Layout] = MARTS) -> None:
     """Make marts queryable by name, showing the newest version of each row. Declare again to see later writes.
@@ -50,21 +53,24 @@ def list_tables(spark: SparkSession) -> DataFrame:
 
 
 def read_only_query(spark: SparkSession, text: str) -> DataFrame:
-    """The result of ``text`` if it is one reading query; otherwise a ``ParseException``, and nothing has run.
+    """The result of ``text`` if it is one reading query. Anything else raises before any of it has run.
 
-    Looking at the first word is not enough, since ``WITH ... INSERT`` writes. Spark's own grammar for queries decides.
-    This guards against changes by mistake. It is no sandbox: a query can read and call all that its session can.
+    Looking at the first word is not enough, since ``WITH ... INSERT`` writes. Spark's own grammar for queries decides,
+    and queries that call programs or Java methods are refused too. A query can still read all that its session can.
     """
     query = text.strip().rstrip("; \t\r\n")
     spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
-    return spark.sql(query)
+    rows = spark.sql(query)
+    if RUNS_OUTSIDE_CODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
+        raise PermissionError("A query may not call programs or Java methods")
+    return rows
 
 
 def run_sql(spark: SparkSession, text: str, max_rows: int = MAX_ROWS) -> str:
     """A reading query's first ``max_rows`` as a JSON array, or ``{"error": ...}`` if it is refused or fails."""
     try:
         rows = read_only_query(spark, text).limit(max_rows).select(json_object("*")).collect()
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, PermissionError) as error:
         message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
         return json.dumps({"error": (message or type(error).__name__).strip().partition("\n")[0]})
     return "[" + ",".join(row[0] for row in rows) + "]"

@@ -16,10 +16,18 @@ from aerolake.operators.simplify import simplify_runs
 from aerolake.operators.spatial import CATCHMENT_KM, with_nearest_airport
 from aerolake.plans.detail.facts import track_points
 from aerolake.plans.marts.anomalies import flies_low
+from aerolake.session import materialize
 
 # Two points farther apart than this say nothing about what happened between them.
 MAX_GAP_SECONDS = 15 * 60
 
+# Speeds in m/s. Anything slower is taxiing, and nothing in the feed really flies faster.
+MIN_FLYING_SPEED = 20.0
+MAX_FLYING_SPEED = 500.0
+
+# Over a shorter step, an impossible speed may come from the coarse clock alone.
+MIN_JUMP_KM = 10.0
+
 
 def steps(points: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Every point but an aircraft's first, with the ``previous`` one's ``carried`` columns and the ``seconds``."""
@@ -107,7 +115,7 @@ def low_altitude_episodes(facts: DataFrame, airports: DataFrame) -> DataFrame:
     return episodes.select("icao24", *_period(), "points", "min_altitude", "first.latitude", "first.longitude")
 
 
-def position_jumps(facts: DataFrame, min_km: float = 10.0, min_speed: float = 500.0) -> DataFrame:
+def position_jumps(facts: DataFrame, min_km: float = MIN_JUMP_KM, min_speed: float = MAX_FLYING_SPEED) -> DataFrame:
     """The steps longer than ``min_km`` that imply more than ``min_speed`` m/s: bad fixes or a shared address."""
     return (
         steps(track_points(facts), ["latitude", "longitude"])
@@ -124,6 +132,30 @@ def position_jumps(facts: DataFrame, min_km: float = 10.0, min_speed: float = 50
     )
 
 
+def wild_positions(facts: DataFrame) -> DataFrame:
+    """The single fixes to drop from a track: it jumps to them and away again, but is sound without them.
+
+    That tells a bad fix from a shared address, whose points agree with none of their neighbours. ``error_km`` is the
+    distance to the nearer neighbour.
+    """
+
+    def jumps(earlier: Column, later: Column) -> Column:
+        reach_km = (later["time_position"] - earlier["time_position"]) * MAX_FLYING_SPEED / 1000
+        return _km_between(earlier, later) > F.greatest(reach_km, F.lit(MIN_JUMP_KM))
+
+    carried = ["latitude", "longitude", "seq"]
+    point = F.struct("time_position", *carried).alias("point")
+    linked = steps(track_points(facts), carried).select("icao24", "previous", point)
+    leaps = materialize(linked.where(jumps(F.col("previous"), F.col("point"))))
+    before, fix, after = F.col("before"), F.col("fix"), F.col("after")
+    return (
+        leaps.toDF("icao24", "before", "fix")
+        .join(leaps.toDF("icao24", "fix", "after").hint("merge"), ["icao24", "fix"])
+        .where(~jumps(before, after))
+        .select("icao24", "fix.*", F.least(_km_between(before, fix), _km_between(fix, after)).alias("error_km"))
+    )
+
+
 def region_crossings(facts: DataFrame, regions: Regions) -> DataFrame:
     """The daily flows from one region to another, dated by the point on the far side."""
     points = track_points(facts).withColumn("region", classify_region(regions))

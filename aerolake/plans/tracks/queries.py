@@ -40,6 +40,11 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.position_jumps(dedup_states(Dataset(spark, data_dir).states))
 
 
+def wild_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single bad fixes in otherwise sound tracks, which should be dropped before distances are measured."""
+    return flights.wild_positions(dedup_states(Dataset(spark, data_dir).states))
+
+
 def region_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily flows of aircraft from one world region to another."""
     data = Dataset(spark, data_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from aerolake.functions.regions import Regions, classify_region
 from aerolake.operators.graphs import connected_components
 from aerolake.operators.joins import broadcast_if_small
 from aerolake.operators.proximity import count_neighbours
+from aerolake.operators.spatial import away_from_airports
 from aerolake.plans.marts.anomalies import SPEED_QUANTILE, low_and_remote
+from aerolake.plans.tracks.flights import MIN_FLYING_SPEED
 from aerolake.session import materialize
 
 # The heat map's finest cells are a quarter of a degree wide, and each zoom level below is four times as coarse.
@@ -20,6 +24,10 @@ FINEST_ZOOM = 2
 FINEST_CELLS_PER_DEGREE = 4
 
 HOTSPOT_CELLS_PER_DEGREE = 8
+AIRFIELD_CELLS_PER_DEGREE = 32
+
+# No airfield on Earth lies lower or higher, in metres.
+FIELD_ELEVATIONS = (-500, 5000)
 
 # The estimated percentile is off by at most one part in this many of the ranks.
 PERCENTILE_ACCURACY = 2000
@@ -58,32 +66,35 @@ def density_grid(facts: DataFrame) -> DataFrame:
 
 def low_altitude_hotspots(facts: DataFrame, airports: DataFrame, min_reports: int = 3) -> DataFrame:
     """Connected areas of map cells with repeated low flying far from airports, each named by its lowest cell."""
-    cell = F.struct(*_cell(HOTSPOT_CELLS_PER_DEGREE)).alias("cell")
-    visits = materialize(low_and_remote(facts, airports).groupBy(cell, "icao24").agg(F.count("*").alias("reports")))
-    per_cell = visits.groupBy("cell").agg(F.sum("reports").alias("reports"))
-    dense = materialize(per_cell.where(F.col("reports") >= min_reports).select("cell"))
-
-    def node(north: int, east: int) -> Column:
-        return F.shiftleft(F.col("cell.cell_y").cast("bigint") + north, 32) + F.col("cell.cell_x") + east
-
-    # Links have no direction, so four of the eight neighbours suffice.
-    adjacent = F.explode(F.array(node(0, 1), node(1, -1), node(1, 0), node(1, 1)))
-    links = dense.select(node(0, 0).alias("source"), adjacent.alias("target")).join(
-        dense.select(node(0, 0).alias("target")), "target", "left_semi"
-    )
-    members = materialize(
-        dense.join(connected_components(links), node(0, 0) == F.col("node"), "left").select(
-            "cell", F.coalesce("component", node(0, 0)).alias("hotspot")
-        )
-    )
     return (
-        visits.join(broadcast_if_small(members), "cell")
-        .groupBy("hotspot")
+        _visits_to_dense_areas(low_and_remote(facts, airports), HOTSPOT_CELLS_PER_DEGREE, min_reports)
+        .groupBy("area")
         .agg(F.min("cell").alias("lowest"), F.count_distinct("cell").alias("cells"), *_reports_and_aircraft())
         .select("lowest.*", "cells", "reports", "aircraft")
     )
 
 
+def unlisted_airfields(
+    facts: DataFrame, airports: DataFrame, km: float = 10.0, min_reports: int = 3, min_aircraft: int = 2
+) -> DataFrame:
+    """The places at least ``km`` from any listed airport where aircraft taxi, with coordinates to add to the list.
+
+    Until they are listed, every approach to them is a low-altitude anomaly. Asking for several aircraft rules out one
+    faulty transponder, and the default position (0, 0) is no place at all.
+    """
+    taxiing = F.col("on_ground") & (F.col("velocity") < MIN_FLYING_SPEED) & has_position()
+    placed = facts.where(taxiing & ((F.col("latitude") != 0) | (F.col("longitude") != 0)))
+    elevation = F.when(F.col("baro_altitude").between(*FIELD_ELEVATIONS), F.col("baro_altitude"))
+    remote, means = away_from_airports(placed, airports, km), ("latitude", "longitude", "elevation")
+    return (
+        _visits_to_dense_areas(remote.withColumn("elevation", elevation), AIRFIELD_CELLS_PER_DEGREE, min_reports, means)
+        .groupBy("area")
+        .agg(*(combined_mean(name).alias(name) for name in means), *_reports_and_aircraft())
+        .where(F.col("aircraft") >= min_aircraft)
+        .drop("area")
+    )
+
+
 def nearby_traffic(positions: DataFrame, km: float = 10.0, metres: float = 300.0) -> DataFrame:
     """For each airborne aircraft with a complete position: how many others are close to it, and the closest."""
     airborne = positions.where(~F.col("on_ground") & has_position() & F.col("baro_altitude").isNotNull())
@@ -101,6 +112,28 @@ def approx_speed_threshold(states: DataFrame, regions: Regions, quantile: float
     )
 
 
+def _visits_to_dense_areas(
+    positions: DataFrame, cells_per_degree: int, min_reports: int, means: Sequence[str] = ()
+) -> DataFrame:
+    """Sums per aircraft and cell, for the cells with ``min_reports``. Those that touch in a chain share an ``area``."""
+    groups = positions.groupBy(F.struct(*_cell(cells_per_degree)).alias("cell"), "icao24")
+    visits = materialize(groups.agg(F.count("*").alias("reports"), *mean_parts(*means)))
+    per_cell = visits.groupBy("cell").agg(F.sum("reports").alias("reports"))
+    dense = materialize(per_cell.where(F.col("reports") >= min_reports).select("cell"))
+
+    def node(north: int, east: int) -> Column:
+        return F.shiftleft(F.col("cell.cell_y").cast("bigint") + north, 32) + F.col("cell.cell_x") + east
+
+    # Links have no direction, so four of the eight neighbours suffice.
+    adjacent = F.explode(F.array(node(0, 1), node(1, -1), node(1, 0), node(1, 1)))
+    links = dense.select(node(0, 0).alias("source"), adjacent.alias("target")).join(
+        dense.select(node(0, 0).alias("target")), "target", "left_semi"
+    )
+    labelled = dense.join(connected_components(links), node(0, 0) == F.col("node"), "left")
+    areas = materialize(labelled.select("cell", F.coalesce("component", node(0, 0)).alias("area")))
+    return visits.join(broadcast_if_small(areas), "cell")
+
+
 def _cell(per_degree: int) -> list[Column]:
     axes = {"cell_y": "latitude", "cell_x": "longitude"}
     return [F.floor(F.col(coordinate) * per_degree).cast("int").alias(axis) for axis, coordinate in axes.items()]

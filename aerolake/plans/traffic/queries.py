@@ -30,6 +30,12 @@ def low_altitude_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return airspace.low_altitude_hotspots(dedup_states(data.states), data.airports)
 
 
+def unlisted_airfields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinates and elevations of airfields that are in use but missing from the airport list."""
+    data = Dataset(spark, data_dir)
+    return airspace.unlisted_airfields(dedup_states(data.states), data.airports)
+
+
 def nearby_traffic(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """For each aircraft now in the air, the others within 10 km and 300 m of altitude."""
     return airspace.nearby_traffic(latest_positions(staged.recent(Dataset(spark, data_dir), as_of)))

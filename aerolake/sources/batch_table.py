@@ -47,6 +47,11 @@ class Batch(NamedTuple):
         """Its folder, relative to the table."""
         return f"kind={self.kind}/batch={self.id}"
 
+    @property
+    def is_compaction(self) -> bool:
+        """Whether it only rewrote rows. A job that replaces rows with others gives its write a label."""
+        return self.kind == REPLACE and not self.label
+
 
 class Partitioning(NamedTuple):
     """A table's folder columns, how to derive them from its rows, and what keeps rows together within a folder."""
@@ -97,7 +102,7 @@ class BatchTable:
 
     def added_since(self, number: int) -> list[Batch]:
         """What a job that has read up to batch ``number`` lacks. Only one that starts afresh needs the compactions."""
-        return [batch for batch in self.batches(after=number) if batch.kind == APPEND or not number]
+        return [batch for batch in self.batches(after=number) if not (number and batch.is_compaction)]
 
     def labelled(self, label: str) -> Batch | None:
         """The batch with this label. A retry follows its first attempt closely, so the last thousand are searched."""

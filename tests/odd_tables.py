@@ -38,6 +38,7 @@ TIMES = [None, 0, -1, MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS + 1, epoch("11:00") *
 POLLS = [None, *map(at, ("00:00", "10:45", "11:45", "11:44:59.999999", "11:50", "12:00", "12:00:00.000001", "12:02"))]
 PLACES = [(0.0, 0.0), (0.0, 0.0), (90.0, 0.0), (-90.0, 0.0), (-17.0, 180.0), (52.25, 30.5), (None, 9.0), (None, None)]
 ALTITUDES = [None, -50.0, 0.0, 0.25, 300.0, 300.0, 499.75, 500.0, 9000.0, 99999.0]
+TAXIING = {"on_ground": True, "velocity": 5.0}
 
 # Deliberately corrupted or unusual documents.
 ODD_DOCUMENTS = [None, "", " \n", "{", '{"icao24": "a0"} {}', "[1]", '"text"', "null", "<html>503</html>", "{}"]
@@ -64,8 +65,12 @@ def build(seed: int = 7) -> dict[str, list]:
         _noise(random, f"c{number:05x}") | {"latitude": 0.0, "longitude": 0.0, "ingestion_ts": at("11:58")}
         for number in range(30)
     ]
+    taxiing = [
+        _noise(random, f"e{number % 3:05x}") | {"latitude": -number / 300, "longitude": 20.0} | TAXIING
+        for number in range(30)
+    ]
     resent = [row | {"velocity": 99.0, "ingestion_ts": random.choice(POLLS)} for row in random.sample(flown, 80)]
-    states = [{"seq": seq} | row for seq, row in enumerate(flown + noise + parked + resent, start=-5)]
+    states = [{"seq": seq} | row for seq, row in enumerate(flown + noise + parked + taxiing + resent, start=-5)]
     stored = [row | {"seq": row["seq"] - 10_000, "velocity": 1.0} for row in random.sample(states, 300)]
     states += random.sample(states, 40) + [states[10]] * 150
     random.shuffle(states)

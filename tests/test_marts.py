@@ -101,7 +101,7 @@ def test_export_sends_each_batch_once_with_whole_seconds_and_no_null_text(spark,
     for count, run_at in ((1, at("11:55:00.999")), (2, NOON)):
         lake.marts[AIRPORT_TRAFFIC].append(table(spark, AIRPORT_TRAFFIC.columns, [("HUB", None, NOON, count, run_at)]))
         assert rows_sent() == 1
-    assert rows_sent() == 0
+    assert lake.marts[AIRPORT_TRAFFIC].compact() and rows_sent() == 0
     assert records(target.read(spark, AIRPORT_TRAFFIC), "airport_name", "unique_aircraft", "updated_at") == [
         ("", 1, shown("11:55")),
         ("", 2, shown("12:00")),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,12 @@ ROWS_WITHOUT_INPUT = {"list_tables": 36, "run_sql": 3}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def documented_columns(name: str) -> list[str]:
+    lines = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8").splitlines()
+    [entry] = [line for line in lines if line.startswith(f"| `{name}` |")]
+    return entry.split("|")[3].strip().split(", ")
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folders):
     """The rows and plan of every selected case. Their jobs are tiny, so several cases run at a time."""
@@ -39,6 +46,7 @@ def test_query_gives_what_its_sql_defines(outcomes, folders, name, tables):
     rows, plan = outcomes[name, tables].result()
     assert_same(rows, defined(name, folders[tables]))
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert rows.schema.names == documented_columns(name)
 
 
 @pytest.mark.parametrize("tables", ["empty"])
@@ -46,3 +54,4 @@ def test_query_gives_what_its_sql_defines(outcomes, folders, name, tables):
 def test_query_without_sql_copes_with_empty_tables(outcomes, name, tables):
     rows, _ = outcomes[name, tables].result()
     assert rows.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert rows.schema.names == documented_columns(name)

@@ -87,6 +87,9 @@ def test_sql_sees_one_row_per_key_up_to_the_limit(ask):
         "WITH t AS (SELECT 1 AS n) INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT * FROM t",
         "FROM mart_region_traffic_current INSERT OVERWRITE DIRECTORY '{folder}' USING parquet SELECT *",
         "EXECUTE IMMEDIATE 'DROP VIEW mart_region_traffic_current'",
+        "SELECT TRANSFORM(region) USING 'touch {folder}' FROM mart_region_traffic_current",
+        "WITH t AS (SELECT (SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'random')) AS n) SELECT * FROM t",
+        "SELECT 1 WHERE try_reflect('java.lang.Math', 'random') IS NOT NULL",
         "SET spark.sql.session.timeZone = CET",
         "SELECT nothing FROM nowhere",
         "SELECT raise_error(region) FROM mart_region_traffic_current",
