@@ -115,12 +115,6 @@ class FactTable(UniqueTable):
 
     def ingested_since(self, moment: datetime) -> DataFrame:
         """The facts polled at or after ``moment``."""
-        return self._days_since("ingestion_date", moment).where(F.col("ingestion_ts") >= clock.instant(moment))
-
-    def happened_since(self, moment: datetime) -> DataFrame:
-        """The facts whose event time is at or after ``moment``."""
-        return self._days_since("event_date", moment).where(clock.happened_since(moment))
-
-    def _days_since(self, column: str, moment: datetime) -> DataFrame:
         first = clock.utc(moment).date().isoformat()
-        return self.read_partitions(column, lambda date: date is not None and date >= first).select(*self.schema)
+        days = self.read_partitions("ingestion_date", lambda date: date is not None and date >= first)
+        return days.where(F.col("ingestion_ts") >= clock.instant(moment)).select(*self.schema)

@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 from aerolake.plans.detail.facts import FactTable
 from aerolake.plans.detail.history import HistoryTable
 from aerolake.plans.ingest.messages import Quarantine
+from aerolake.plans.marts import traffic
 from aerolake.plans.marts.store import MartStore
 from aerolake.session import configure, scratch_folder
+from aerolake.sources.parts_table import PartsTable
 from aerolake.sources.staging import Staging
 from aerolake.sources.topics import FolderTopic
 from aerolake.streaming.schedule import Schedule
@@ -72,6 +74,16 @@ class Lake:
         """The five marts."""
         return MartStore(self.spark, self._marts)
 
+    @cached_property
+    def airport_visitors(self) -> PartsTable:
+        """The aircraft behind each count of the airport mart."""
+        return PartsTable(self.spark, f"{self._marts}/parts/airport_visitors", traffic.VISITOR, traffic.AIRPORT_HOUR)
+
+    @cached_property
+    def airline_parts(self) -> PartsTable:
+        """The sums per aircraft behind each row of the airline mart."""
+        return PartsTable(self.spark, f"{self._marts}/parts/airlines", traffic.AIRLINE_PART, traffic.AIRLINE_DAY)
+
     @property
     def export_progress(self) -> str:
         """Where the export to a database notes which batches it has sent."""

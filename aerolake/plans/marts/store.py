@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,13 +98,10 @@ class MartStore:
     def __getitem__(self, mart: Layout) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.location}/{mart.name}", mart)
 
-    def upsert(self, builders: Builders, labels: Mapping[Layout, str] | None = None) -> dict[Layout, Batch | None]:
+    def upsert(self, builders: Builders) -> dict[Layout, Batch | None]:
         """Build and write several marts side by side. A mart without rows gets no batch."""
-
-        def write(mart: Layout) -> Batch | None:
-            return self[mart].append(builders[mart](), (labels or {}).get(mart, ""))
-
-        return dict(zip(builders, map_concurrently(self.spark, write, builders)))
+        batches = map_concurrently(self.spark, lambda mart: self[mart].append(builders[mart]()), builders)
+        return dict(zip(builders, batches))
 
     def newest_run(self, mart: Layout) -> DataFrame:
         """A mart without the keys that earlier runs left behind, such as aircraft that are no longer heard."""

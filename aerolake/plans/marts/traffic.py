@@ -14,6 +14,22 @@ from aerolake.operators.spatial import near_airports
 from aerolake.plans.detail.history import current_versions
 from aerolake.plans.marts.store import AIRLINE_STATS, FLIGHTS_CURRENT, REGION_TRAFFIC
 
+VISITOR = {"hour": "timestamp", "airport_iata": "string", "icao24": "string", "arrival": "timestamp"}
+AIRPORT_HOUR = ("hour", "airport_iata")
+
+AIRLINE_PART = {
+    "date": "date",
+    "airline_code": "string",
+    "icao24": "string",
+    "region": "string",
+    "reports": "bigint",
+    "baro_altitude_sum": "double",
+    "baro_altitude_count": "bigint",
+    "velocity_sum": "double",
+    "velocity_count": "bigint",
+}
+AIRLINE_DAY = ("date", "airline_code")
+
 
 def latest_positions(seen: DataFrame) -> DataFrame:
     """Per run and aircraft, the whole fact with the greatest position time, however implausible."""
@@ -46,6 +62,12 @@ def airport_visits(reports: DataFrame, airports: DataFrame) -> DataFrame:
     return near_airports(reports.where(clock.has_event_time()), airports).withColumn("hour", clock.event_hour())
 
 
+def airport_visitors(reports: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each aircraft once per airport and event hour, with the ``arrival`` of its first report there."""
+    visits = airport_visits(reports, airports)
+    return visits.groupBy(*AIRPORT_HOUR, "icao24").agg(F.min("ingestion_ts").alias("arrival"))
+
+
 def airport_traffic_hourly(facts: DataFrame, airports: DataFrame, as_of: datetime) -> DataFrame:
     """The distinct aircraft near each airport per event hour, at any altitude. Hours without traffic have no row."""
     counts = count_visitors(airport_visits(facts, airports))
@@ -91,6 +113,11 @@ def airline_measures() -> list[Column]:
 
 def airline_stats_daily(seen: DataFrame) -> DataFrame:
     """Each airline's figures for the day of the run."""
-    figures = airline_parts(seen, F.col("run_at")).groupBy("airline_code", "run_at").agg(*airline_measures())
+    return airline_stats_of_parts(airline_parts(seen, F.col("run_at")))
+
+
+def airline_stats_of_parts(parts: DataFrame) -> DataFrame:
+    """:func:`airline_stats_daily`, from the :func:`airline_parts` that each ``run_at`` sees."""
+    figures = parts.groupBy("airline_code", "run_at").agg(*airline_measures())
     stamped = figures.withColumns({"date": clock.date_of("run_at"), "updated_at": F.col("run_at")})
     return stamped.select(*AIRLINE_STATS.columns)

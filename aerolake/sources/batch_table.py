@@ -110,9 +110,9 @@ class BatchTable:
         return next((batch for batch in recent if batch.label == label), None) if label else None
 
     def progress(self, source: str) -> int:
-        """The ``n`` of the newest label ``<source>-<n>``, or 0: how far a job has got in the table that it reads."""
-        labels = (batch.label.rpartition("-") for batch in self.newest_first())
-        return next((int(number) for name, _, number in labels if name == source), 0)
+        """The ``n`` of the newest label ``<source>-...-<n>``, or 0: how far a job has read the table it follows."""
+        labels = (batch.label.split("-") for batch in self.newest_first())
+        return next((int(words[-1]) for words in labels if words[0] == source), 0)
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of all batches or the given ones, less what they supersede. A damaged file is an error."""
@@ -120,7 +120,8 @@ class BatchTable:
         hidden = self._superseded_by(batches)
         affected = set(map(_batch_folder, hidden))
         whole = [batch.folder for batch in batches if batch.folder not in affected]
-        return self.read_folders(whole + self._leaves([batch for batch in batches if batch.folder in affected], hidden))
+        partial = [batch for batch in batches if batch.folder in affected]
+        return self.read_folders(whole + self._leaves(partial, hidden))
 
     def read_partitions(self, column: str, wanted: Callable[[str | None], bool]) -> DataFrame:
         """The rows whose partition ``column``, as text, is ``wanted``. The other files are not even listed."""

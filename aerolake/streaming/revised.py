@@ -17,13 +17,12 @@ from aerolake import schemas
 from aerolake.functions import clock
 from aerolake.functions.clock import HOUR, RECENT_WINDOW, REFRESH_INTERVAL
 from aerolake.functions.regions import Regions, classify_region
-from aerolake.operators.joins import broadcast_if_small
 from aerolake.operators.ranking import latest_per_key
 from aerolake.plans.detail.facts import enrich_states
 from aerolake.plans.marts import traffic
 from aerolake.schemas import Schema
-from aerolake.sources.batch_table import Batch, BatchTable, Partitioning, partition_value
 from aerolake.sources.keyed_table import KeyedTable, Layout
+from aerolake.sources.parts_table import PartsTable
 from aerolake.sources.unique_table import UniqueTable
 from aerolake.streaming.schedule import Schedule
 
@@ -38,9 +37,7 @@ class RevisedFigures(ABC):
     unit: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, location: str):
-        time = F.col(self.unit[0])
-        by_day = Partitioning({"day": "string"}, lambda: {"day": F.date_format(time, "yyyyMMdd")}, cluster=lambda: time)
-        self.parts = BatchTable(spark, f"{location}/parts", self.part, by_day)
+        self.parts = PartsTable(spark, f"{location}/parts", self.part, self.unit)
         self.table = KeyedTable(spark, f"{location}/{self.layout.name}", self.layout)
         self.own_tables = [self.parts, self.table]
 
@@ -59,20 +56,12 @@ class RevisedFigures(ABC):
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch and publish the units that it touches. Applying a label again changes nothing."""
         if added := self.parts.append(self.reduce(batch, label), label):
-            self.table.append(self.combine(self._parts_of_units_in(added)), label)
+            self.table.append(self.combine(self.parts.of_units_in([added])), label)
 
     def read(self) -> DataFrame:
         """The current figures."""
         return self.table.newest()
 
-    def _parts_of_units_in(self, added: Batch) -> DataFrame:
-        new = self.parts.read([added])
-        if added.number == 1:
-            return new
-        days = {partition_value(partition, "day") for partition in self.parts.partition_folders([added])}
-        units = broadcast_if_small(new.select(*self.unit).distinct())
-        return self.parts.read_partitions("day", lambda day: day in days).join(units, [*self.unit], "left_semi")
-
 
 class AirportHours(RevisedFigures):
     """The distinct aircraft near each airport per event hour, and how many of them only late reports revealed.
@@ -94,16 +83,15 @@ class AirportHours(RevisedFigures):
         key=("airport_iata", "hour"),
         by_month="hour",
     )
-    part = {"hour": "timestamp", "airport_iata": "string", "icao24": "string", "arrival": "timestamp"}
-    unit = ("hour", "airport_iata")
+    part = traffic.VISITOR
+    unit = traffic.AIRPORT_HOUR
 
     def __init__(self, spark: SparkSession, location: str, airports: DataFrame):
         super().__init__(spark, location)
         self.airports = airports
 
     def reduce(self, batch: DataFrame, label: str) -> DataFrame:
-        visits = traffic.airport_visits(batch, self.airports)
-        return visits.groupBy(*self.unit, "icao24").agg(F.min("ingestion_ts").alias("arrival"))
+        return traffic.airport_visitors(batch, self.airports)
 
     def combine(self, parts: DataFrame) -> DataFrame:
         arrivals = parts.groupBy(*self.unit, "icao24").agg(F.min("arrival").alias("arrival"))
@@ -133,18 +121,8 @@ class AirlineDays(RevisedFigures):
         key=("airline_code", "date"),
         by_month="date",
     )
-    part = {
-        "date": "date",
-        "airline_code": "string",
-        "icao24": "string",
-        "region": "string",
-        "reports": "bigint",
-        "baro_altitude_sum": "double",
-        "baro_altitude_count": "bigint",
-        "velocity_sum": "double",
-        "velocity_count": "bigint",
-    }
-    unit = ("date", "airline_code")
+    part = traffic.AIRLINE_PART
+    unit = traffic.AIRLINE_DAY
 
     def __init__(self, spark: SparkSession, location: str, regions: Regions):
         super().__init__(spark, location)

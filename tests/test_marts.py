@@ -15,10 +15,11 @@ from aerolake.plans.cycle import compact_lake, run_cycle
 from aerolake.plans.detail.facts import enrich_states
 from aerolake.plans.marts import anomalies, export, queries, runs, traffic
 from aerolake.plans.marts.refresh import refresh_marts
-from aerolake.plans.marts.store import AIRPORT_TRAFFIC
+from aerolake.plans.marts.store import AIRLINE_STATS, AIRPORT_TRAFFIC
 from aerolake.sources.dataset import Dataset
+from aerolake.sources.keyed_table import KeyedTable
 from tests.builders import NOON, airports, at, epoch, reports, shown, table
-from tests.comparison import physical_plan, records
+from tests.comparison import assert_same, physical_plan, records
 
 
 def recent(spark, *changes: dict):
@@ -73,23 +74,33 @@ def test_run_is_skipped_until_both_detail_tables_exist(spark, lake):
     assert refresh_marts(lake, airports(spark), NOON) == {}
 
 
-def test_incremental_refresh_gives_the_airport_counts_of_all_history(spark, lake, folders):
+def test_incremental_refresh_equals_computing_from_all_facts(spark, lake, folders, monkeypatch):
     data, early = Dataset(spark, folders["odd"]), F.col("ingestion_ts") <= instant(at("11:30"))
     lake.staging.append(data.states.where(early))
     first = run_cycle(lake, data.airports, at("11:30"))
     lake.staging.append(data.states.where(~early))
     lake.staging.append(reports(spark, {"icao24": "late", "time_position": epoch("05:10")}, first_seq=10**6))
+    with monkeypatch.context() as parts_but_no_marts, pytest.raises(TypeError):
+        parts_but_no_marts.setattr(KeyedTable, "append", None)
+        run_cycle(lake, data.airports, NOON)
     compact_lake(lake)
     second = run_cycle(lake, data.airports, NOON)
-    compact_lake(lake)
 
-    counts = ("airport_iata", "airport_name", "hour", "unique_aircraft")
-    from_scratch = traffic.airport_traffic_hourly(lake.facts.read(), data.airports, NOON)
-    assert records(lake.marts[AIRPORT_TRAFFIC].read(), *counts) == records(from_scratch, *counts)
+    facts, counts = lake.facts.read(), ("airport_iata", "airport_name", "hour", "unique_aircraft")
+    all_hours = traffic.airport_traffic_hourly(facts, data.airports, NOON)
+    assert records(lake.marts[AIRPORT_TRAFFIC].newest(), *counts) == records(all_hours, *counts)
+    assert_same(lake.marts[AIRLINE_STATS].newest(), traffic.airline_stats_daily(runs.today_states(facts, NOON)))
     assert 0 < second[AIRPORT_TRAFFIC.name] < first[AIRPORT_TRAFFIC.name]
     assert set(refresh_marts(lake, data.airports, at("00:00", "2300-01-01")).values()) == {0}
 
 
+def test_all_hours_are_counted_again_for_a_changed_airport_list(spark, lake):
+    lake.staging.append(reports(spark, {}, {"icao24": "b"}, {"icao24": "c", "latitude": 10.0}))
+    run_cycle(lake, airports(spark, HUB=(52, 30)), at("13:00"))
+    refresh_marts(lake, airports(spark, HUB=(10, 30), NEW=(52, 30)), at("13:05"), all_hours=True)
+    assert records(lake.marts[AIRPORT_TRAFFIC].newest(), "airport_iata", "unique_aircraft") == [("HUB", 1), ("NEW", 2)]
+
+
 @pytest.mark.parametrize("address", ["jdbc:derby:memory:{name};create=true", "{root}/load-files"])
 def test_export_sends_each_batch_once_with_whole_seconds_and_no_null_text(spark, lake, address):
     target = export.open_target(address.format(name=uuid.uuid4().hex, root=lake.root), text_type="varchar(99)")

@@ -129,8 +129,8 @@ def test_stored_fact_wins_and_a_repeated_append_adds_nothing(spark, lake):
 def test_facts_of_other_days_are_not_even_listed(spark, lake):
     old = {"time_position": epoch("09:00", "2023-05-01"), "ingestion_ts": at("09:00", "2023-05-01")}
     lake.facts.append(reports(spark, old, {}))
-    for rows in (lake.facts.ingested_since(at("11:00")), lake.facts.happened_since(at("11:00"))):
-        assert len(rows.inputFiles()) == 1 and records(rows, "seq") == [(2,)]
+    recent = lake.facts.ingested_since(at("11:00"))
+    assert len(recent.inputFiles()) == 1 and records(recent, "seq") == [(2,)]
     assert len(lake.facts.days_of(reports(spark, old)).inputFiles()) == 1
 
 
