@@ -18,16 +18,24 @@ ISO_DATE_TIME = (
 
 
 def parse_object(text: ColumnOrName, members: str) -> Column:
-    """The given members of ``text`` as a struct, or null unless it is exactly one well-formed JSON object.
+    """``text`` as a struct of ``members``, or null unless it is exactly one well-formed JSON object that fits them.
 
-    ``from_json`` stops at the end of the first value and ignores what follows. The text is therefore parsed as the
-    first element of a pair. The second is a marker, which comes out intact only if nothing stood in between.
+    ``from_json`` ignores what follows the first value, and reads on after an error inside a member. The text is
+    therefore parsed in a list between two markers, and counts only if both come out intact and nothing was corrupt.
     """
     marker = _marker(text)
-    pair = F.concat(F.lit("["), column(text), F.lit(',{"_end":'), marker, F.lit("}]"))
-    parsed = F.from_json(pair, f"array<struct<{members}, _end string>>", STRICT_JSON)
-    intact = F.filter(F.array(parsed), lambda both: (F.size(both) == 2) & (F.get(both, 1)["_end"] == marker))
-    return F.get(F.get(intact, 0), 0)
+    edge = F.concat(F.lit('{"_edge":'), marker, F.lit("}"))
+    framed = F.concat(F.lit('{"items":['), edge, F.lit(","), column(text), F.lit(","), edge, F.lit("]}"))
+    schema = f"items array<struct<{members}, _edge string>>, corrupt string"
+    parsed = F.from_json(framed, schema, STRICT_JSON | {"columnNameOfCorruptRecord": "corrupt"})
+
+    def middle_item(frame: Column) -> Column:
+        items = frame["items"]
+        edges_intact = (F.get(items, 0)["_edge"] == marker) & (F.get(items, 2)["_edge"] == F.get(items, 0)["_edge"])
+        return F.when(frame["corrupt"].isNull() & (F.size(items) == 3) & edges_intact, F.get(items, 1))
+
+    # Passing the result through a lambda makes Spark parse the text once.
+    return F.get(F.transform(F.array(parsed), middle_item), 0)
 
 
 def is_json(text: ColumnOrName) -> Column:

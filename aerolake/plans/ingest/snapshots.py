@@ -70,11 +70,9 @@ def bootstrap_snapshots(snapshots: DataFrame, staging: Staging) -> Batch | None:
 def validate_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per poll: its status (``ok``, ``no_states`` or ``unreadable``) and how its vectors fit the feed's shape."""
     states, slots = F.col("envelope.states"), len(schemas.STATE_VECTOR)
-    # A member of the wrong type is parsed as null too. Read as text, it is null only if there really is none.
-    lacks_states = states.isNull() & parse_object("body", "states string")["states"].isNull()
     status = (
         F.when(F.col("envelope").isNull(), "unreadable")
-        .when(lacks_states | (F.size(states) == 0), "no_states")
+        .when(states.isNull() | (F.size(states) == 0), "no_states")
         .when(_holds_vectors(), "ok")
         .otherwise("unreadable")
     )

@@ -137,7 +137,7 @@ def test_text_is_coerced_or_becomes_null(spark, kind, cases):
 def test_document_must_be_exactly_one_json_object(spark):
     # The damaged documents are made up for the test.
     whole = {'{"n": 1}': "1", ' {"other": [], "n": "x"}\n': "x", "{}": "absent", '{"N": 1}': "absent"}
-    damaged = ['{"n": 1', '{"n": 1} x', '{"n": 1},{"n": 2}', '{"n": 1},{"_end": 0}]', "{'n': 1}", '{"n": NaN}']
+    damaged = ['{"n": 1', '{"n": 1} x', '{"n": 1},{"n": 2}', '{}],"items":[{},{}', "{'n': 1}", '{"n": NaN}']
     others = ['[{"n": 1}]', "null", "7", "", None]
     parsed = parsing.parse_object("a", "n string")
     member = F.when(parsed.isNotNull(), F.coalesce(parsed["n"], F.lit("absent")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,6 +70,49 @@ def test_message_is_rejected_for_its_first_fault(spark):
     assert records(found, "msg_offset", "reason", "dropped") == [(n, case[1], n < 5) for n, case in enumerate(cases)]
 
 
+def damaged_copies(document: dict) -> list[str]:
+    """The document cut off at every place, and with a few characters changed at random."""
+    random, text = Random(9), json.dumps(document)
+    copies = [text[:end] for end in range(len(text) + 1)]
+    for _ in range(3000):
+        changed = text
+        for _ in range(random.choice([1, 1, 2, 3])):
+            start = random.randrange(len(changed) + 1)
+            inserted = random.choice(["", "null", "[]", *'{}[]",:\\ \t\x000.e-/é'])
+            changed = changed[:start] + inserted + changed[start + random.choice([0, 1, 1, 4]) :]
+        copies.append(changed)
+    return copies
+
+
+def loaded(text: str) -> object:
+    try:
+        return json.loads(text)
+    except ValueError as error:
+        return error
+
+
+def test_damaged_messages_are_judged_as_a_strict_parser_would(spark):
+    def fault(text: str) -> str | None:
+        if isinstance(value := loaded(text), ValueError):
+            return "malformed" if text else "empty"
+        return None if isinstance(value, dict) else "not_object"
+
+    texts = damaged_copies(SOUND | {"velocity": -1.5e2, "unknown": [{"a": "b\n"}, None, True]})
+    dropped = messages.rejects(messages.parse_messages(topic(spark, *texts))).where("dropped")
+    assert dict(records(dropped, "msg_value", "reason")) == {text: fault(text) for text in texts if fault(text)}
+
+
+def test_damaged_polls_give_vectors_only_where_a_strict_parser_would(spark):
+    def vectors(text: str) -> int:
+        states = value.get("states") if isinstance(value := loaded(text), dict) else None
+        return len(states) if isinstance(states, list) and all(isinstance(item, list) for item in states) else 0
+
+    texts = damaged_copies({"time": 1, "states": [["a1", None, 2.5, [7]], [], ["a2"]], "more": {}})
+    checked = snapshots.validate_snapshots(table(spark, schemas.SNAPSHOT, [(n, NOON, t) for n, t in enumerate(texts)]))
+    found = {texts[number]: count for number, count in records(checked, "snapshot_id", "vectors")}
+    assert found == {text: vectors(text) for text in texts}
+
+
 def test_interrupted_batch_lands_exactly_once_beside_bootstrapped_rows(spark, lake, monkeypatch):
     def land():
         stream = lake.topic.read_stream(spark)
