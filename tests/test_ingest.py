@@ -91,7 +91,7 @@ def loaded(text: str) -> object:
         return error
 
 
-def test_damaged_messages_are_judged_as_a_strict_parser_would(spark):
+def test_damaged_messages_are_dropped_where_a_strict_parser_would(spark):
     def fault(text: str) -> str | None:
         if isinstance(value := loaded(text), ValueError):
             return "malformed" if text else "empty"
