@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.functions.columns import evaluated_once
 from aerolake.functions.geo import EARTH_RADIUS_KM, has_position, haversine_km, unit_vector, within_box
 from aerolake.operators.joins import broadcast_if_small, is_small
 from aerolake.session import materialize
@@ -22,7 +23,7 @@ CATCHMENT_BOX_DEGREES = 0.5
 CELL_DEGREES = 0.5
 
 # Cell sizes in degrees through which the search for the nearest airport narrows. Each divides the one before.
-NEAREST_CELL_DEGREES = (45.0, 9.0, 1.5)
+NEAREST_CELL_DEGREES = (45.0, 9.0, 3.0, 1.0)
 
 # Widens every bound by far more than its rounding error, so that no candidate is lost at a cell's edge.
 SLACK = 1e-9
@@ -78,7 +79,8 @@ def with_nearest_airport(
     cell = _cell(size) if where is None else F.when(where, _cell(size))
     return (
         positions.join(candidates, cell == F.col("_cell"), "left")
-        .select(*positions.columns, F.inline_outer(F.slice(F.sort_array(options), 1, 1)))
+        .withColumn("_nearest", evaluated_once(F.array_min(options)))
+        .select(*positions.columns, "_nearest.*")
     )
 
 

@@ -45,7 +45,7 @@ def score_flights(facts: DataFrame, airports: DataFrame) -> DataFrame:
     """
     columns = ["icao24", "time_position", "latitude", "longitude", "baro_altitude", "velocity", "on_ground"]
     points = materialize(track_points(facts).select(*columns))
-    sections = materialize(_sections(points, trips(points, airports), airports))
+    sections = materialize(_sections(_along_routes(points, trips(points, airports), airports)))
     routes = sections.groupBy(*ROUTE).agg(F.count_distinct("icao24", "departed").alias("route_flights"))
     own_profile = F.col("route_flights") >= MIN_ROUTE_FLIGHTS
     compared = (
@@ -104,8 +104,8 @@ def route_profiles(sections: DataFrame) -> DataFrame:
     return profiles
 
 
-def _sections(points: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """The measures of every flight in each section in which it was seen.
+def _along_routes(points: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """The points of every flight, with how far they lie along its route's great circle and how far beside it.
 
     Points find their flight through blocks of time. An aircraft's flights do not overlap and last from ten minutes to
     a day, so a block holds only a few of them and a flight only a bounded number of points.
@@ -119,15 +119,6 @@ def _sections(points: DataFrame, flights: DataFrame, airports: DataFrame) -> Dat
     origin, destination = ("origin.latitude", "origin.longitude"), ("destination.latitude", "destination.longitude")
     away = haversine_km(*origin, "latitude", "longitude") / EARTH_RADIUS_KM
     aside = bearing(*origin, "latitude", "longitude") - F.col("course")
-    along_km = EARTH_RADIUS_KM * F.atan2(F.sin(away) * F.cos(aside), F.cos(away))
-    section = F.least(F.greatest(F.floor(SECTIONS * along_km / F.col("route_km")), F.lit(0)), F.lit(SECTIONS - 1))
-    speed = F.median(F.when(F.col("velocity") >= MIN_FLYING_SPEED, F.col("velocity")))
-    needed_seconds = F.when(F.count("*") >= MIN_SECTION_POINTS, 1000 * _span(along_km) / speed)
-    measures = {
-        "offset_km": F.median(EARTH_RADIUS_KM * F.asin(F.sin(away) * F.sin(aside))),
-        "altitude": F.median(F.when(F.col("baro_altitude").between(-500, 20_000), F.col("baro_altitude"))),
-        "lost_seconds": F.greatest(_span(F.col("time_position")) - needed_seconds, F.lit(0)),
-    }
     route = {
         "course": bearing(*origin, *destination),
         "route_km": F.greatest(haversine_km(*origin, *destination), F.lit(1)),
@@ -136,18 +127,33 @@ def _sections(points: DataFrame, flights: DataFrame, airports: DataFrame) -> Dat
         points.withColumn("block", time_block())
         .join(blocks.withColumns(route).hint("merge"), ["icao24", "block"])
         .where("departed < time_position AND time_position < arrived")
-        .groupBy(*FLIGHT, "route_km", section.alias("section"))
-        .agg(
-            F.count("*").alias("points"),
-            F.count_if(F.col("on_ground") & (F.col("velocity") < MIN_FLYING_SPEED)).alias("ground_points"),
-            *((F.rint(measures[name] / step) * step).alias(name) for name, (step, _) in MEASURES.items()),
-        )
+        .withColumn("along_km", EARTH_RADIUS_KM * F.atan2(F.sin(away) * F.cos(aside), F.cos(away)))
+        .withColumn("offset_km", EARTH_RADIUS_KM * F.asin(F.sin(away) * F.sin(aside)))
+    )
+
+
+def _sections(placed: DataFrame) -> DataFrame:
+    """The measures of every flight in each section in which it was seen."""
+    reached = F.floor(SECTIONS * F.col("along_km") / F.col("route_km"))
+    section = F.least(F.greatest(reached, F.lit(0)), F.lit(SECTIONS - 1))
+    speed = F.median(F.when(F.col("velocity") >= MIN_FLYING_SPEED, F.col("velocity")))
+    needed_seconds = F.when(F.count("*") >= MIN_SECTION_POINTS, 1000 * _span("along_km") / speed)
+    measures = {
+        "offset_km": F.median("offset_km"),
+        "altitude": F.median(F.when(F.col("baro_altitude").between(-500, 20_000), F.col("baro_altitude"))),
+        "lost_seconds": F.greatest(_span("time_position") - needed_seconds, F.lit(0)),
+    }
+    return placed.groupBy(*FLIGHT, "route_km", section.alias("section")).agg(
+        F.count("*").alias("points"),
+        F.count_if(F.col("on_ground") & (F.col("velocity") < MIN_FLYING_SPEED)).alias("ground_points"),
+        *((F.rint(measures[name] / step) * step).alias(name) for name, (step, _) in MEASURES.items()),
     )
 
 
-def _span(value: Column) -> Column:
+def _span(name: str) -> Column:
     """Twice the middle half of a group's values: their range, as it would be without a wild one among them."""
-    return 2 * (F.percentile(value, 0.75) - F.percentile(value, 0.25))
+    quartiles = F.percentile(name, [0.25, 0.75])
+    return 2 * (quartiles[1] - quartiles[0])
 
 
 def _same_route() -> Column:

@@ -119,12 +119,15 @@ def test_planted_diversion_level_and_holding_are_found(spark):
     usual = [point for number in range(12) for point in flight(f"usual{number}")]
     usual[20] |= {"latitude": -80.0}
     planted = flight("diverted", north=1.5) + flight("low", altitude=3000) + flight("held", held=25)
-    facts = reports(spark, *usual, *planted, *flight(SHARED_ADDRESS))
+    landed = flight("landed")
+    landed[20] |= {"on_ground": True, "velocity": 4.0}
+    facts = reports(spark, *usual, *planted, *landed, *flight(SHARED_ADDRESS))
     scored = routes.score_flights(facts, airports(spark, WST=(0, 0), EST=(0, 10)))
     assert dict(records(scored, "icao24", "finding")) == {f"usual{number}": "usual" for number in range(12)} | {
         "diverted": "off_route",
         "low": "off_level",
         "held": "holding",
+        "landed": "stopover",
         SHARED_ADDRESS: "shared_address",
     }
 
