@@ -1,7 +1,7 @@
 """Connected components, PageRank and hop counts over a table of ``source`` and ``target`` nodes.
 
-Each works by joins on a graph of any size and saves every pass. PageRank and hop counts need many passes however few
-the edges, so for a graph that has been counted and found small, such as that of air routes, they use NumPy in tasks.
+Each runs in passes that it saves in the shared folder. Passes are costly, so where it helps, a task first gets as far
+as it can with NumPy on its own bounded share of the edges.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.operators.joins import is_small, union_batches
+from aerolake.operators.joins import is_small
 from aerolake.session import materialize, save_pass
 
 MAX_TASK_EDGES = 500_000
@@ -54,44 +54,54 @@ def page_rank(
     tolerance: float = 1e-13,
     max_task_edges: int = MAX_TASK_EDGES,
 ) -> DataFrame:
-    """The ``score`` of every ``node``: the share of steps that a walker along ``weight``-ed edges spends there.
+    """The ``score`` of every ``node``: the share of steps that a walker on the ``weight``-ed edges spends there.
 
-    Jumps land on all nodes alike, whether from a dead end or by chance. So the scores are in proportion to the
-    solution of ``visits = 1 + damping * inflow``, and one division at the end replaces a global sum in every pass.
+    Jumps land on all nodes alike, whether from a dead end or by chance. So the scores are in proportion to the visits
+    of one walker from each node until its first jump. The nodes are dealt into blocks of about ``max_task_edges``.
+    A task follows the walkers for as long as they stay in its block, and those who leave wait for the next pass.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     links = materialize(edges.join(outflow, "source").select("source", "target", share))
-    passes = math.ceil(math.log(tolerance) / math.log(damping))
-
-    if is_small(links, max_task_edges):
-        schema = f"node {_node_type(links)}, visits double"
-        visits = links.coalesce(1).mapInPandas(lambda frames: _count_visits(frames, passes), schema)
-    else:
-        visits = nodes.select("node", F.lit(1.0).alias("visits"))
-        inflow = F.sum(F.col("share") * F.coalesce("visits", F.lit(1.0)))
-        for _ in range(passes):
-            sent = links.join(visits.toDF("source", "visits"), "source", "left")
-            visits = save_pass(sent.groupBy(F.col("target").alias("node")).agg((1 + inflow).alias("visits")))
-
-    visits = materialize(nodes.join(visits, "node", "left").fillna({"visits": 1.0}))
-    total = visits.agg(F.sum("visits")).scalar()
-    return visits.withColumn("score", F.col("visits") / total).drop("visits")
-
-
-def hop_counts(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """``source``, ``target`` and the fewest directed edges ``hops`` between them, for all distinct reachable pairs."""
-    edges = materialize(edges.select("source", "target").where("source <> target").distinct())
-    if is_small(edges, max_task_edges):
-        return _search_in_tasks(edges)
-
-    levels = [edges.withColumn("hops", F.lit(1))]
-    while not levels[-1].isEmpty():
-        onward = levels[-1].toDF("source", "via", "hops").join(edges.toDF("via", "target"), "via")
-        reached = onward.select("source", "target").where("source <> target").distinct()
-        new = reached.join(union_batches(*levels), ["source", "target"], "left_anti")
-        levels.append(save_pass(new.withColumn("hops", F.lit(len(levels) + 1))))
-    return union_batches(*levels)
+    blocks = F.lit(links.count() // max_task_edges + 1)
+    links_by_block = links.groupBy(F.pmod(F.xxhash64("source"), blocks))
+    steps = math.ceil(math.log(tolerance) / math.log(damping))
+
+    walkers = nodes.selectExpr("node", "0D AS visits", "1D AS waiting")
+    sums = [F.sum(name).alias(name) for name in ("visits", "waiting")]
+    schema = f"node {_node_type(links)}, visits double, waiting double"
+    while True:
+        by_block = walkers.groupBy(F.pmod(F.xxhash64("node"), blocks)).cogroup(links_by_block)
+        moved = by_block.applyInPandas(lambda own, leaving: _walk(own, leaving, steps), schema)
+        walkers = save_pass(moved.groupBy("node").agg(*sums))
+        visits, waiting = walkers.agg(*sums).fillna(0).first()
+        if waiting <= tolerance * visits:
+            return walkers.select("node", (F.col("visits") / visits).alias("score"))
+
+
+def hop_counts(edges: DataFrame) -> DataFrame:
+    """``source``, ``target`` and the fewest directed edges ``hops`` between them, for all distinct reachable pairs.
+
+    The search goes out from all nodes at once. Each pass extends the farthest pairs by the shortest paths known so
+    far, which doubles its reach. Once those paths are too many to broadcast, it goes on with the stride that it has.
+    """
+    known = save_pass(edges.selectExpr("source", "target", "1 AS hops").where("source <> target").distinct())
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    onward, stride, reach = known.hint("merge"), 1, 1
+    while not (farthest := known.where(F.col("hops") == reach)).isEmpty():
+        if is_small(known):
+            onward, stride = F.broadcast(known), reach
+        # The join multiplies few rows into many, so they are spread first, in a way that lets each task sum up its own.
+        reached = (
+            farthest.toDF("source", "via", "hops")
+            .repartition(cores, "source")
+            .join(onward.toDF("via", "target", "more"), "via")
+            .selectExpr("source", "target", "hops + more AS hops")
+            .where("source <> target")
+        )
+        known = save_pass(known.unionByName(reached).groupBy("source", "target").agg(F.min("hops").alias("hops")))
+        reach += stride
+    return known
 
 
 def _node_type(edges: DataFrame) -> str:
@@ -147,31 +157,14 @@ def _lowest_members(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "leader": nodes[lowest], "rank": rank[lowest]})
 
 
-def _count_visits(frames: Iterator[pd.DataFrame], passes: int) -> Iterator[pd.DataFrame]:
-    if parts := list(frames):
-        links = pd.concat(parts)
-        nodes, source, target = _numbered(links)
-        share, visits = links["share"].to_numpy(), np.ones(len(nodes))
-        for _ in range(passes):
-            visits = 1 + np.bincount(target, share * visits[source], minlength=len(nodes))
-        yield pd.DataFrame({"node": nodes, "visits": visits})
-
-
-def _search_in_tasks(edges: DataFrame) -> DataFrame:
-    """Breadth-first searches over a small, broadcast graph, with the starting nodes spread over the cluster."""
-    context, kind = edges.sparkSession.sparkContext, _node_type(edges)
-    graph = context.broadcast(_numbered(edges.toArrow().to_pandas()))
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        nodes, source, target = graph.value
-        for frame in frames:
-            for start in frame["id"]:
-                hops = np.full(len(nodes), -1, dtype=np.int32)
-                frontier, level = np.array([start]), 0
-                while len(frontier):
-                    hops[frontier] = level
-                    frontier, level = target[(hops[source] == level) & (hops[target] < 0)], level + 1
-                yield pd.DataFrame({"source": nodes[start], "target": nodes[hops > 0], "hops": hops[hops > 0]})
-
-    starts = edges.sparkSession.range(len(graph.value[0]))
-    return starts.mapInPandas(search, f"source {kind}, target {kind}, hops int")
+def _walk(own: pd.DataFrame, links: pd.DataFrame, steps: int) -> pd.DataFrame:
+    """Move the walkers at a block's ``own`` nodes along its ``links``. Those who reach another block stay waiting."""
+    nodes = pd.Index(pd.concat([own["node"], links["target"]]).unique())
+    source, target = nodes.get_indexer(links["source"]), nodes.get_indexer(links["target"])
+    visits, waiting = (np.pad(own[name].to_numpy(), (0, len(nodes) - len(own))) for name in ("visits", "waiting"))
+    is_own, share = np.arange(len(nodes)) < len(own), links["share"].to_numpy()
+    for _ in range(steps):
+        moving = waiting * is_own
+        visits += moving
+        waiting = waiting - moving + np.bincount(target, share * moving[source], minlength=len(nodes))
+    return pd.DataFrame({"node": nodes, "visits": visits, "waiting": waiting})

@@ -24,9 +24,10 @@ CLOSED_HOUR = {"airport_iata": "string", "airport_name": "string", "hour": "time
 def closed_hours(reports: DataFrame, airports: DataFrame, wait: timedelta = LATE_REPORT_WAIT) -> DataFrame:
     """A stream of one row per airport and event hour, given once ``wait`` has passed since the hour's end.
 
-    A report counts if it was polled before then. Reports dated after their own poll are left out, since one of them
-    would move the watermark days ahead and close every hour too early. The state is one row per open hour, airport and
-    aircraft, and it is released when the hour closes. :class:`revised.AirportHours` loses no report.
+    A report counts if it was polled before then and reaches the stream before the hour has closed. Reports dated after
+    their own poll are left out, since one of them would move the watermark days ahead and close every hour too early.
+    The state is one row per open hour, airport and aircraft, and it is released when the hour closes. For counts that
+    lose no report, see :class:`revised.AirportHours`.
     """
     polled = F.col("ingestion_ts")
     timely = (

@@ -39,6 +39,13 @@ POLLS = [None, *map(at, ("00:00", "10:45", "11:45", "11:44:59.999999", "11:50",
 PLACES = [(0.0, 0.0), (0.0, 0.0), (90.0, 0.0), (-90.0, 0.0), (-17.0, 180.0), (52.25, 30.5), (None, 9.0), (None, None)]
 ALTITUDES = [None, -50.0, 0.0, 0.25, 300.0, 300.0, 499.75, 500.0, 9000.0, 99999.0]
 TAXIING = {"on_ground": True, "velocity": 5.0}
+EXTREMES = {
+    "icao24": ["\N{AIRPLANE DEPARTURE}", " a00001", "a/b=c"],
+    "callsign": ["\N{MATHEMATICAL BOLD CAPITAL A}BC1", "a\0b", "XAB\n"],
+    "time_position": [-(2**63), 2**63 - 1, 2**53 + 1, -MAX_EPOCH_SECONDS],
+    "longitude": [-180.0, 45.0],
+    "ingestion_ts": [at("23:59:59.5", "1969-12-31"), at("10:00", "1900-03-01")],
+}
 
 # Deliberately corrupted or unusual documents.
 ODD_DOCUMENTS = [None, "", " \n", "{", '{"icao24": "a0"} {}', "[1]", '"text"', "null", "<html>503</html>", "{}"]
@@ -74,8 +81,9 @@ def build(seed: int = 7) -> dict[str, list]:
     stored = [row | {"seq": row["seq"] - 10_000, "velocity": 1.0} for row in random.sample(states, 300)]
     states += random.sample(states, 40) + [states[10]] * 150
     random.shuffle(states)
+    extremes = [{name: value} for name, values in EXTREMES.items() for value in values]
     return {
-        "flight_states": states,
+        "flight_states": states + [flown[7 * n] | change | {"seq": 2**62 + n} for n, change in enumerate(extremes)],
         "stored_facts": stored + stored[:20],
         "aircraft_dim": _history(random),
         "state_messages": _messages(states[:300]),

@@ -56,13 +56,14 @@ def test_components_follow_chains_of_any_length(spark, max_task_edges):
     assert set(map(frozenset, found.values())) == expected
 
 
-@pytest.mark.parametrize("max_task_edges", [10**6, 0])
-def test_hop_counts_follow_the_direction_of_edges(spark, max_task_edges):
-    edges = [*pairwise(range(6)), (5, 2), (0, 3), (0, 3), (8, 9), (9, 9)]
-    assert records(graphs.hop_counts(table(spark, EDGE, edges), max_task_edges)) == brute_force.hops(edges)
+@pytest.mark.parametrize("max_broadcast_rows", [10**6, 25, 0])
+def test_hop_counts_follow_the_direction_of_edges(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    edges = [*pairwise(range(8)), (5, 2), (0, 3), (0, 3), (8, 9), (9, 9)]
+    assert records(graphs.hop_counts(table(spark, EDGE, edges))) == brute_force.hops(edges)
 
 
-@pytest.mark.parametrize("max_task_edges", [10**6, 0])
+@pytest.mark.parametrize("max_task_edges", [10**6, 1])
 def test_page_rank_handles_dead_ends_and_idle_nodes(spark, max_task_edges):
     weights = {(0, 1): 3, (0, 2): 1, (1, 0): 2, (1, 3): 1, (4, 0): 5}
     edges = table(spark, EDGE | {"weight": "bigint"}, [(*edge, weight) for edge, weight in weights.items()])
