@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,7 @@ from aerolake.catalog import QUERIES
 from aerolake.sources import lookups
 from aerolake.sources.dataset import Dataset
 from aerolake.streaming.detail import LatestPositions
+from tests.builders import reports
 from tests.comparison import assert_same, defined, evaluate
 
 AT_NOON = ("--as-of", "2024-02-01T12:00")
@@ -68,6 +70,22 @@ def test_taking_over_and_maintaining_another_systems_tables(spark, run, folders,
     assert_same(followed.read(), defined("stream_latest_positions", odd))
 
 
+def test_every_stream_can_follow_staging(spark, run, lake, listed):
+    run("follow", "detail", lake.root, *listed, "--once")
+    lake.staging.append(reports(spark, {}))
+    for stream in cli.STREAMS:
+        run("follow", stream, lake.root, *listed, "--once")
+    assert {path.name for path in Path(lake.root, "streams").iterdir()} == set(cli.STREAMS) - {"detail"}
+    [written] = run("refresh-marts", lake.root, *listed, *AT_NOON, "--all-hours")
+    assert list(written.values()) == [1, 3, 1, 1, 0]
+
+
+def test_alerts_come_from_the_given_topic(spark, run, folders, lake, listed):
+    Dataset(spark, folders["odd"]).table("state_messages").write.parquet(f"{lake.root}-topic")
+    run("alert", lake.root, *listed, "--topic", f"{lake.root}-topic", "--once")
+    assert_same(spark.read.parquet(lake.stream_folder("alerts")), defined("stream_low_altitude_alerts", folders["odd"]))
+
+
 def test_bootstrap_reports_the_rows_that_it_loaded(run, folders, tmp_path):
     loaded = run("bootstrap", f"{folders['odd']}/feed_snapshots.parquet", tmp_path)
     assert loaded == [{"rows_written": defined("decoded_reports", folders["odd"]).num_rows}]
