@@ -70,6 +70,18 @@ def test_message_is_rejected_for_its_first_fault(spark):
     assert records(found, "msg_offset", "reason", "dropped") == [(n, case[1], n < 5) for n, case in enumerate(cases)]
 
 
+def test_bad_value_costs_only_its_own_field(spark):
+    overflowing = '{"icao24": "a1", "velocity": 1e999, "time_position": 5}'
+    odd = [{"velocity": "NaN", "time_position": 5.9}, {"velocity": "2.5", "time_position": 10**30}, {"velocity": []}]
+    parsed = messages.parse_messages(topic(spark, overflowing, *(SOUND | members for members in odd)))
+    assert records(messages.coerce_states(parsed), "seq", "icao24", "velocity", "time_position") == [
+        (0, "a1", None, 5),
+        (1, "a1", None, 5),
+        (2, "a1", 2.5, None),
+        (3, "a1", None, None),
+    ]
+
+
 def damaged_copies(document: dict) -> list[str]:
     """The document cut off at every place, and with a few characters changed at random."""
     random, text = Random(9), json.dumps(document)
