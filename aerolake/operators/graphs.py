@@ -59,6 +59,7 @@ def page_rank(
     Jumps land on all nodes alike, whether from a dead end or by chance. So the scores are in proportion to the visits
     of one walker from each node until its first jump. The nodes are dealt into blocks of about ``max_task_edges``.
     A task follows the walkers for as long as they stay in its block, and those who leave wait for the next pass.
+    ``nodes`` must hold both ends of every edge.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
