@@ -25,6 +25,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM's own upper-casing is faster, and ICU's tables take seconds to load on every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A batch for a Python worker is held several times over outside the JVM's heap, so wide rows go in small ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Keep stream state off the heap and upload only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

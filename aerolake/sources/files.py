@@ -43,6 +43,12 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, relative: str, new_name: str) -> None:
+        """Give a file another name. It is an error if that is taken."""
+        old, new = self._new_path(self / relative), self._new_path(self / new_name)
+        if self._fs.exists(new) or not self._fs.rename(old, new):
+            raise OSError(f"Cannot rename {self / relative} to {new_name}")
+
     def read(self, relative: str) -> str:
         """The text of a small file."""
         stream = self._fs.open(self._new_path(self / relative))
