@@ -27,7 +27,7 @@ def build_directory(
 ) -> DataFrame:
     """The directory: for each occupied ``slot``, which is the first ``global_depth`` bits of a hash, its bucket.
 
-    A bucket is named by its ``depth`` and ``prefix``, and holds ``bytes``, of which its ``largest`` row has the most.
+    A bucket is named by its ``depth`` and ``prefix``, and holds ``bytes`` in ``rows``, the ``largest`` among them.
     ``size`` gives the bytes of a row, by default those of its ``text``. Empty slots are not stored.
     """
     if max_bytes < 1:
@@ -60,14 +60,15 @@ def assign_shards(
     row that does.
     """
     directory = build_directory(rows, max_bytes, key, size)
-    deepest, overflows = directory.agg(F.max("global_depth"), F.max("bytes") > max_bytes).first()
+    directory = directory.withColumn("overflows", (F.col("bytes") > max_bytes) & (F.col("rows") > 1))
+    deepest, overflows = directory.agg(F.max("global_depth"), F.max("overflows")).first()
     entry = unused_name(rows, "entry")
     bucket, row_bytes = F.col(entry), _bytes(size)
     entries = broadcast_if_small(directory.select(F.struct("*").alias(entry)))
     placed = rows.join(entries, _prefix(_hash(key), deepest or 0) == bucket["slot"])
 
     name = F.concat(F.lit("b"), F.lpad(F.bin(bucket["prefix"]), bucket["depth"], F.lit("0")))
-    fits = bucket["bytes"] <= max_bytes
+    fits = ~bucket["overflows"]
     assigned = placed.where(fits).withColumn("shard", name)
     if overflows:
         assigned = assigned.union(_paged(placed.where(~fits), name, row_bytes, bucket["largest"], max_bytes))
@@ -88,11 +89,12 @@ def _split(keys: DataFrame, deepest: int, max_bytes: int) -> DataFrame:
     """
     totals = [
         F.sum("bytes").alias("bytes"),
+        F.sum("rows").alias("rows"),
         F.max("largest").alias("largest"),
         F.min("lowest").alias("lowest"),
         F.max("highest").alias("highest"),
     ]
-    single = keys.withColumns({"largest": F.col("bytes"), "lowest": F.col("hash"), "highest": F.col("hash")})
+    single = keys.selectExpr("*", "1 AS rows", "bytes AS largest", "hash AS lowest", "hash AS highest")
     finest = single.groupBy(_prefix("hash", deepest).alias("finest")).agg(*totals)
     levels = finest.withColumn("depth", F.explode(F.sequence(F.lit(deepest - BITS_PER_PASS), F.lit(deepest))))
     tree = levels.groupBy("depth", F.expr(f"shiftright(finest, {deepest} - depth)").alias("prefix")).agg(*totals)
@@ -105,7 +107,7 @@ def _split(keys: DataFrame, deepest: int, max_bytes: int) -> DataFrame:
     return (
         tree.withColumns({"exists": parent_splits | (F.col("depth") == 0), "oversized": oversized})
         .where(F.col("exists") & (~F.col("oversized") | (F.col("depth") == deepest)))
-        .select("depth", "prefix", "bytes", "largest", "oversized")
+        .select("depth", "prefix", "bytes", "rows", "largest", "oversized")
     )
 
 
