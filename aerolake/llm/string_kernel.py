@@ -39,8 +39,8 @@ class SubsequenceKernel:
     Both ends of a word count as letters. The kernel is normalised: every word has likeness 1 to itself.
     """
 
-    lengths: tuple[int, ...] = (3, 4)
-    decay: float = 0.7
+    lengths: tuple[int, ...] = (3, 5)
+    decay: float = 0.8
     max_gaps: int = 2
 
     def features(self, words: pa.Array) -> Iterator[Features]:

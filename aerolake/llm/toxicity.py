@@ -56,23 +56,22 @@ class ToxicityModel:
         return batch_function(scores, "double")(_words(text_of(text)))
 
     def worst_word(self, text: ColumnOrName = "text") -> Column:
-        """The ``word`` that decides a text's score, in lower-case letters, and its ``margin``."""
-        return batch_function(self._worst_words, "word string, margin double")(_words(text_of(text)))
+        """The ``word`` that decides a text's score, in lower-case letters, and its ``margin``. Ties go by word."""
+        return batch_function(self._worst_words, "margin double, word string")(_words(text_of(text)))
 
     def _worst_words(self, texts: pa.ListArray) -> pa.StructArray:
         """Each distinct word of a batch passes through the kernel once."""
         spellings = pc.dictionary_encode(texts.flatten())
         distinct = pc.dictionary_encode(_letters(spellings.dictionary))
-        margins = self.machine.margins(distinct.dictionary)
-        by_margin = np.argsort(margins)
-        ranks = np.argsort(by_margin)[distinct.indices.to_numpy()][spellings.indices.to_numpy()]
+        margins = pa.array(self.machine.margins(distinct.dictionary))
+        judged = pa.StructArray.from_arrays([margins, distinct.dictionary], ["margin", "word"])
+        ascending = pc.sort_indices(judged, [("margin", "ascending"), ("word", "ascending")]).to_numpy()
+        ranks = np.argsort(ascending)[distinct.indices.to_numpy()][spellings.indices.to_numpy()]
 
         counts = pc.list_value_length(texts).to_numpy()
         worst = np.zeros(len(texts), np.int64)
-        worst[counts > 0] = by_margin[np.maximum.reduceat(ranks, offsets_of(counts[counts > 0])[:-1])]
-        found = pa.array(worst, mask=counts == 0)
-        margin = pa.array(margins).take(found).fill_null(self.machine.bias)
-        return pa.StructArray.from_arrays([distinct.dictionary.take(found), margin], ["word", "margin"])
+        worst[counts > 0] = ascending[np.maximum.reduceat(ranks, offsets_of(counts[counts > 0])[:-1])]
+        return judged.take(pa.array(worst, mask=counts == 0)).fill_null({"margin": self.machine.bias, "word": ""})
 
 
 def train_toxicity(
@@ -82,7 +81,7 @@ def train_toxicity(
     max_per_class: int = MAX_TEXTS_PER_CLASS,
     kernel: SubsequenceKernel = SubsequenceKernel(),
     landmarks: int = 600,
-    cost: float = 1.0,
+    cost: float = 3.0,
     rounds: int = 2,
 ) -> ToxicityModel:
     """Train on sentences, or on longer texts, whose ``label`` is 1 (toxic) or 0.
@@ -94,20 +93,23 @@ def train_toxicity(
     """
     texts = training_sample(labelled, text, label, max_per_class)
     sentences = save_pass(label_sentences(texts.select("text", F.col("label").cast("boolean").alias("toxic"))))
-    insults, harmless = _witnesses(sentences.select("toxic", "word", F.col("cue").alias("margin")))
+    insults, harmless = _witnesses(sentences.withColumnRenamed("cue", "margin"))
     if insults.empty or harmless.empty:
         return ToxicityModel(constant_machine(-1.0))
 
     def fit() -> ToxicityModel:
-        examples = pd.concat([insults, harmless])
+        examples = pd.concat([insults, _with_insertions(insults[: landmarks // 2]), harmless])
         chosen = pd.concat([insults["word"][: landmarks // 2], harmless["word"]]).unique()[:landmarks]
         costs = cost * examples["sentences"].to_numpy(float)
         words, toxic = pa.array(examples["word"]), examples["toxic"].to_numpy(bool)
         return ToxicityModel(train_machine(kernel, words, toxic, costs, pa.array(chosen)))
 
+    # A clean word keeps the highest margin that any round gave it, and with that its place among the landmarks.
+    harmless = harmless.assign(margin=-np.inf)
     for _ in range(rounds):
         insults, closest = _witnesses(with_fields(sentences, fit().worst_word("sentence")))
-        harmless = pd.concat([closest, harmless]).drop_duplicates("word")
+        known = pd.concat([closest, harmless]).groupby("word", as_index=False, sort=False).max()
+        harmless = known.sort_values("margin", ascending=False, kind="stable")
     return fit()
 
 
@@ -122,7 +124,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", thresh
 
 
 def label_sentences(texts: DataFrame) -> DataFrame:
-    """The distinct sentences of labelled texts: ``sentence``, ``toxic``, and the ``word`` with the strongest ``cue``.
+    """Each ``sentence`` of labelled texts with ``toxic``, its ``copies`` and its ``word`` of the strongest ``cue``.
 
     Every sentence of a clean text is clean. Of a toxic text, only those with its strongest cues are taken to be toxic,
     and the others are left out. A text of one sentence therefore keeps its label.
@@ -139,8 +141,8 @@ def label_sentences(texts: DataFrame) -> DataFrame:
         sentences.join(strongest, "key")
         .withColumn("needed", F.least(best_of_text, CUE_SHARE * best_of_text))
         .where("NOT toxic OR cue >= needed")
-        .select("sentence", "toxic", "word", "cue")
-        .distinct()
+        .groupBy("sentence", "toxic", "word", "cue")
+        .agg(F.count("*").alias("copies"))
     )
 
 
@@ -166,7 +168,7 @@ def _cues(sentences: DataFrame) -> DataFrame:
 
 def _witnesses(sentences: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The words that stand for most toxic sentences, and the words of highest margin that stand for clean ones."""
-    measures = [F.count("*").alias("sentences"), F.max("margin").alias("margin")]
+    measures = [F.sum("copies").alias("sentences"), F.max("margin").alias("margin")]
     words = save_pass(sentences.where("word <> ''").groupBy("toxic", "word").agg(*measures))
 
     def first(condition: str, order: str) -> pd.DataFrame:
@@ -175,6 +177,15 @@ def _witnesses(sentences: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     return first("toxic", "sentences"), first("NOT toxic", "margin")
 
 
+def _with_insertions(insults: pd.DataFrame) -> pd.DataFrame:
+    """Each insult with a foreign character at each inner place, so that the margin leaves room for such spellings.
+
+    All spellings of an insult together weigh half as much as it does.
+    """
+    spellings = insults["word"].map(lambda word: [f"{word[:at]}_{word[at:]}" for at in range(1, max(len(word), 2))])
+    return insults.assign(word=spellings, sentences=insults["sentences"] / spellings.map(len) / 2).explode("word")
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(SPELLED_WORD), 0)
 
