@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.columns import text_of
@@ -33,20 +33,24 @@ def training_sample(labelled: DataFrame, text: str, label: str, max_per_class: i
 def sample_per_class(rows: DataFrame, label: str, max_per_class: int) -> DataFrame:
     """The distinct rows of each class that have the lowest hashes, so that the choice depends on the rows alone.
 
-    Rows without a label are left out. Each task passes on only its own lowest hashes, and the rows themselves are
-    picked by a filter, so that a class of any size is never gathered in one place.
+    Rows without a label are left out. Hashes are uniform, so a class's size tells below which value about twice as many
+    lie as are wanted. Only those are ranked, and a class of any size is never gathered in one place.
     """
-    draw = F.xxhash64(*rows.columns)
-    rows = rows.where(F.col(label).isNotNull())
-    place = F.expr(f"row_number() OVER (PARTITION BY `{label}` ORDER BY draw)")
-    lowest = rows.select(label, draw.alias("draw")).distinct().withColumn("place", place)
-    limits = lowest.where(F.col("place") <= max_per_class).groupBy(label).max("draw").take(MAX_CLASSES + 1)
-    if len(limits) > MAX_CLASSES:
+
+    def per_class(values: list[tuple]) -> Column:
+        return F.create_map(*(F.lit(item) for pair in values for item in pair))[F.col(label)]
+
+    rows, draw = rows.dropna(subset=label), F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2**53
+    draws = rows.select(label, draw.alias("draw")).distinct()
+    sizes = draws.groupBy(label).count().take(MAX_CLASSES + 1)
+    if len(sizes) > MAX_CLASSES:
         raise ValueError(f"Column {label} has more than {MAX_CLASSES} classes")
-    if not limits:
-        return rows.limit(0)
-    highest = F.create_map(*(F.lit(value) for limit in limits for value in limit))
-    return rows.where(draw <= highest[F.col(label)]).distinct()
+    if all(size <= max_per_class for _, size in sizes):
+        return rows.distinct()
+    low = draws.where(F.col("draw") * per_class(sizes) <= 2 * max_per_class + 50)
+    ranked = low.withColumn("place", F.row_number().over(Window.partitionBy(label).orderBy("draw")))
+    limits = ranked.where(F.col("place") <= max_per_class).groupBy(label).max("draw").collect()
+    return rows.where(draw <= per_class(limits)).distinct()
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
