@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aerolake.plans.definitions import definition
-from aerolake.sources.dataset import TABLES
 
 
 def data_dir(name: str) -> str:
@@ -23,10 +22,8 @@ def evaluate(sql: str, folder: str) -> pa.Table:
     """The result of a statement over the input tables in ``folder``."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(folder) / f"{table}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return _zoneless(database.sql(sql).to_arrow_table())
 
 
