@@ -12,9 +12,6 @@ from aerolake.operators.ranking import latest_per_key
 
 MAX_BROADCAST_ROWS = 500_000
 
-# A Bloom filter of at most this many 64-bit words passes about 1% of foreign keys when it holds ten million.
-FILTER_WORDS = 2**21
-
 
 def is_small(rows: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``rows`` are few enough to broadcast, or at most ``max_rows``. They should be cheap to count."""
@@ -29,17 +26,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def latest_unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The ``batch`` row that is greatest in ``order``, for each key that ``stored`` lacks. Null equals null.
 
-    The stored keys far outnumber the batch, so a Bloom filter of the batch's keys discards nearly all of them as they
-    are scanned. The rest enter the batch's own ranking and beat its rows there, which saves the shuffle of a join.
+    Stored keys enter the batch's own ranking and beat its rows there, which saves the shuffle of a join. They far
+    outnumber a routine batch, so one that is small enough to broadcast first discards the others as they are scanned.
     """
-    stored_types = dict(stored.dtypes)
-    code = "xxhash64(" + ", ".join(f"CAST({name} AS {stored_types[name]})" for name in key) + ")"
-    word = F.expr(f"pmod({code}, {FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({code}, {start}) & 63))" for start in (40, 46, 52, 58)))
-    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
-    likely = stored.select(*key, F.lit(True).alias("_stored")).join(F.broadcast(bloom), passes, "left_semi")
-    winners = latest_per_key(union_batches(batch, likely), key, ["_stored", *order])
+    known = stored.select(*key, F.lit(True).alias("_stored"))
+    if is_small(batch):
+        wanted = F.broadcast(batch.select(*(F.col(name).alias(f"_{name}") for name in key)))
+        known = known.join(wanted, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key], "left_semi")
+    winners = latest_per_key(union_batches(batch, known), key, ["_stored", *order])
     return winners.where(F.col("_stored").isNull()).drop("_stored")
 
 

@@ -5,6 +5,9 @@ Plain Parquet has no transactions. So each write goes to a new folder and counts
     table/kind=append/batch=<id>/<partition folders>/part-*.parquet
     table/_published/<thousand>/<number>.<kind>.<id>.<label>.<rows>
 
+Two kinds of side file keep the cost of reading and writing from growing with the table's age. ``_labels/<label>/``
+points at a label's marker, and ``_live/<id>`` sums up the table as a superseding batch found it.
+
 A write that fails leaves a folder that no reader looks at, and a label that is already published is not written again.
 That makes retries and replayed micro-batches harmless, on object stores too. Nothing is ever deleted: a batch can only
 name the folders that it supersedes, which :meth:`BatchTable.superseded_folders` lists for the store's retention rules.
@@ -12,10 +15,11 @@ name the folders that it supersedes, which :meth:`BatchTable.superseded_folders`
 
 from __future__ import annotations
 
+import json
 import re
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import islice, takewhile
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +30,8 @@ from aerolake.sources.files import Folder
 
 MARKERS = "_published"
 SUPERSEDES = "_supersedes"
+LABELS = "_labels"
+SUMMARIES = "_live"
 APPEND, REPLACE = "append", "replace"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -47,12 +53,25 @@ class Batch(NamedTuple):
         """Its folder, relative to the table."""
         return f"kind={self.kind}/batch={self.id}"
 
+    @property
+    def marker(self) -> str:
+        """The file that publishes it, relative to the table."""
+        return f"{MARKERS}/{self.number // MARKERS_PER_FOLDER:07d}/{'.'.join(map(str, self))}"
+
     @property
     def is_compaction(self) -> bool:
         """Whether it only rewrote rows. A job that replaces rows with others gives its write a label."""
         return self.kind == REPLACE and not self.label
 
 
+class Contents(NamedTuple):
+    """The ``batches`` up to number ``through`` that still hold rows, and those of their folders that are ``hidden``."""
+
+    through: int
+    batches: list[Batch]
+    hidden: list[str]
+
+
 class Partitioning(NamedTuple):
     """A table's folder columns, how to derive them from its rows, and what keeps rows together within a folder."""
 
@@ -105,23 +124,43 @@ class BatchTable:
         return [batch for batch in self.batches(after=number) if not (number and batch.is_compaction)]
 
     def labelled(self, label: str) -> Batch | None:
-        """The batch with this label. A retry follows its first attempt closely, so the last thousand are searched."""
-        recent = islice(self.newest_first(), MARKERS_PER_FOLDER)
-        return next((batch for batch in recent if batch.label == label), None) if label else None
+        """The batch with this label, however old it is."""
+        attempts = sorted(map(_from_marker, self.folder.glob(f"{LABELS}/{label}/[0-9]*"))) if label else []
+        return next((batch for batch in reversed(attempts) if self.folder.exists(batch.marker)), None)
+
+    def last_label(self, source: str) -> list[str]:
+        """The words after the first of the newest label ``<source>-...``, in which a job notes how far it has come."""
+        labels = (batch.label.split("-") for batch in self.newest_first())
+        return next((words[1:] for words in labels if words[0] == source), [])
 
     def progress(self, source: str) -> int:
         """The ``n`` of the newest label ``<source>-...-<n>``, or 0: how far a job has read the table it follows."""
-        labels = (batch.label.split("-") for batch in self.newest_first())
-        return next((int(words[-1]) for words in labels if words[0] == source), 0)
+        return int((self.last_label(source) or [0])[-1])
+
+    def contents(self, batches: Sequence[Batch] | None = None) -> Contents:
+        """What is live of the given batches, or of the table: its latest summary and the batches since then."""
+        summary = None
+        if batches is None:
+            batches = []
+            for batch in self.newest_first():
+                if summary and batch.number <= summary.through:
+                    break
+                batches.append(batch)
+                if not summary and batch.kind == REPLACE:
+                    summary = Contents(*json.loads(self.folder.read(f"{SUMMARIES}/{batch.id}")))
+        summary = summary or Contents(0, [], [])
+        hidden = self._superseded_by(batches).union(summary.hidden)
+        known = [*(Batch(*fields) for fields in summary.batches), *batches]
+        live = {batch.folder: batch for batch in known if batch.folder not in hidden}
+        through = max((batch.number for batch in batches), default=0)
+        return Contents(through, sorted(live.values()), sorted(leaf for leaf in hidden if _batch_folder(leaf) in live))
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of all batches or the given ones, less what they supersede. A damaged file is an error."""
-        batches = self.batches() if batches is None else batches
-        hidden = self._superseded_by(batches)
+        _, live, hidden = self.contents(batches)
         affected = set(map(_batch_folder, hidden))
-        whole = [batch.folder for batch in batches if batch.folder not in affected]
-        partial = [batch for batch in batches if batch.folder in affected]
-        return self.read_folders(whole + self._leaves(partial, hidden))
+        whole = [batch.folder for batch in live if batch.folder not in affected]
+        return self.read_folders(whole + self._leaves([batch for batch in live if batch.folder in affected], hidden))
 
     def read_partitions(self, column: str, wanted: Callable[[str | None], bool]) -> DataFrame:
         """The rows whose partition ``column``, as text, is ``wanted``. The other files are not even listed."""
@@ -159,24 +198,27 @@ class BatchTable:
         columns = list(self.partitioning.schema)
         if order := [*columns, *self._sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*columns).parquet(self.folder / batch.folder)
+        written = self._write_folder(batch)
+        rows.write.partitionBy(*columns).parquet(self.folder / written)
 
         # Counting reads only the files' footers, and proves that all of them can be read before any is published.
-        batch = batch._replace(rows=self.read_folders([batch.folder]).count())
+        batch = batch._replace(rows=self.read_folders([written]).count())
         if supersedes:
             self.folder.create(f"{SUPERSEDES}/{batch.id}", "\n".join(supersedes))
+            self.folder.create(f"{SUMMARIES}/{batch.id}", json.dumps(self.contents()))
         return self._publish(batch) if batch.rows or supersedes else None
 
     def compact(self) -> Batch | None:
-        """Rewrite each partition that several batches have written to as one. Readers see the same rows."""
+        """Rewrite each partition that several batches have written to into few files. Readers see the same rows."""
         scattered = self.folders_to_rewrite(lambda name, folders: len(folders) > 1)
-        return self.append(self.read_folders(scattered), supersedes=scattered) if scattered else None
+        merged = self.read_folders(scattered).drop("batch").hint("rebalance", *self.partitioning.schema)
+        return self.write_arranged(merged, supersedes=scattered) if scattered else None
 
     def partition_folders(self, batches: Sequence[Batch] | None = None) -> dict[str, list[str]]:
         """The live folders of each partition, such as ``month=202402``, in all batches or the given ones."""
-        batches = self.batches() if batches is None else batches
+        _, live, hidden = self.contents(batches)
         found: dict[str, list[str]] = {}
-        for folder in self._leaves(batches, self._superseded_by(batches)):
+        for folder in self._leaves(live, hidden):
             found.setdefault(folder.removeprefix(_batch_folder(folder)).lstrip("/"), []).append(folder)
         return found
 
@@ -192,6 +234,9 @@ class BatchTable:
         """The folders that readers no longer use. They may go once every job that follows the table is past them."""
         return sorted(self._superseded_by(self.batches()))
 
+    def _write_folder(self, batch: Batch) -> str:
+        return batch.folder
+
     def _publish(self, batch: Batch) -> Batch:
         """Racing writers may take a number that a reader has just passed, so one that does not lead takes another."""
         while True:
@@ -199,15 +244,17 @@ class BatchTable:
             if batch.number > rival:
                 return batch
             batch = batch._replace(number=rival + 1)
-            self.folder.create(f"{MARKERS}/{batch.number // MARKERS_PER_FOLDER:07d}/{'.'.join(map(str, batch))}")
+            if batch.label:
+                self.folder.create(f"{LABELS}/{batch.label}/{batch.marker.rpartition('/')[2]}")
+            self.folder.create(batch.marker)
 
     def _superseded_by(self, batches: Sequence[Batch]) -> set[str]:
         lists = (self.folder.read(f"{SUPERSEDES}/{batch.id}") for batch in batches if batch.kind == REPLACE)
         return {folder for text in lists for folder in text.split("\n")}
 
-    def _leaves(self, batches: Sequence[Batch], hidden: set[str]) -> list[str]:
+    def _leaves(self, batches: Sequence[Batch], hidden: Sequence[str]) -> list[str]:
         """The batches' partition folders that are not hidden. A batch never changes, so it is listed only once."""
-        live = [batch.folder for batch in batches if batch.folder not in hidden]
+        live, hidden = [batch.folder for batch in batches], set(hidden)
         new = [folder for folder in live if folder not in self._listed]
         levels = "".join(f"/{name}=*" for name in self.partitioning.schema)
         self._listed.update(zip(new, map_concurrently(self.spark, lambda path: self.folder.glob(path + levels), new)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +18,11 @@ class Folder:
     def __truediv__(self, relative: str) -> str:
         return f"{self.location}/{relative}" if relative else self.location
 
+    @property
+    def uri(self) -> str:
+        """The location in full, which means the same in every session."""
+        return self._fs.makeQualified(self._new_path(self.location)).toString()
+
     def exists(self, relative: str = "") -> bool:
         """Whether the file or folder is there. A failure to find out is raised."""
         return self._fs.exists(self._new_path(self / relative))
@@ -44,10 +50,15 @@ class Folder:
             stream.close()
 
     def rename(self, relative: str, new_name: str) -> None:
-        """Give a file another name. It is an error if that is taken."""
+        """Give a file or folder a name that is not taken. It does no harm if another job has just done the same."""
         old, new = self._new_path(self / relative), self._new_path(self / new_name)
-        if self._fs.exists(new) or not self._fs.rename(old, new):
-            raise OSError(f"Cannot rename {self / relative} to {new_name}")
+        self._fs.mkdirs(new.getParent())
+        try:
+            if self._fs.exists(new) or not self._fs.rename(old, new):
+                raise OSError(f"Cannot rename {self / relative} to {new_name}")
+        except (OSError, Py4JJavaError):
+            if self._fs.exists(old) or not self._fs.exists(new):
+                raise
 
     def read(self, relative: str) -> str:
         """The text of a small file."""

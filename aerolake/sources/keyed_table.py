@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.clock import instant, month_of, utc
+from aerolake.operators.joins import union_batches
 from aerolake.operators.ranking import latest_per_key
-from aerolake.schemas import Schema
-from aerolake.sources.batch_table import NULL_PARTITION, UNPARTITIONED, Batch, BatchTable, Partitioning
+from aerolake.schemas import Schema, no_rows
+from aerolake.sources.batch_table import APPEND, NULL_PARTITION, SUPERSEDES, UNPARTITIONED, Batch, Partitioning
+from aerolake.sources.watched_table import WatchedTable
+
+# Null except in rows of :meth:`KeyedTable.revise`.
+REVISION = {"revision": "bigint", "retracted": "boolean"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -20,7 +25,7 @@ class Layout:
 
     Readers see ``columns``; the ``internal`` ones are stored but not shown. Rows are filed ``by_month`` of a time
     column, if one is named. The ``version`` columns, as far as rows have them, decide which row of a key is the
-    newest: by default its run, then its write, then its report.
+    newest: by default its run, then that run's revision, then its write, then its report.
     """
 
     name: str
@@ -28,7 +33,7 @@ class Layout:
     key: tuple[str, ...]
     by_month: str | None = None
     internal: Schema = field(default_factory=dict)
-    version: tuple[str, ...] = ("updated_at", "batch", "seq")
+    version: tuple[str, ...] = ("updated_at", "revision", "batch", "seq")
 
     def newest(self, versions: DataFrame, since: datetime | None = None, with_internal: bool = False) -> DataFrame:
         """One row per key. ``since`` keeps keys whose ``by_month`` column is no earlier, and skips older months."""
@@ -38,22 +43,56 @@ class Layout:
             if "month" in present:
                 versions = versions.where(F.col("month") >= f"{utc(since):%Y%m}")
         newest = latest_per_key(versions, self.key, [name for name in self.version if name in present])
+        if "retracted" in present:
+            newest = newest.where("retracted IS NOT TRUE")
         return newest.select(*self.columns, *(self.internal if with_internal else ()))
 
 
-class KeyedTable(BatchTable):
+class KeyedTable(WatchedTable):
     """:meth:`append` is the upsert: a newer row replaces that of its key, and keys that a batch lacks stay."""
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout):
         monthly = Partitioning({"month": "string"}, lambda: {"month": month_of(layout.by_month)})
         partitioning = monthly if layout.by_month else UNPARTITIONED
-        super().__init__(spark, location, layout.columns | layout.internal, partitioning, sort_by=layout.key)
+        super().__init__(spark, location, layout.columns | layout.internal | REVISION, partitioning, sort_by=layout.key)
         self.layout = layout
 
     def newest(self, since: datetime | None = None) -> DataFrame:
         """The table as readers see it."""
         return self.layout.newest(self.read(), since)
 
+    def revise(self, rows: DataFrame, run_at: datetime, revision: int, label: str = "") -> Batch | None:
+        """Put ``rows`` in the place of all that the run at ``run_at`` wrote. Its other keys are retracted."""
+        written = self.read().where(F.col("updated_at") == instant(run_at)).select(*self.layout.key, "updated_at")
+        retracted = written.distinct().join(rows, [*self.layout.key], "left_anti").withColumn("retracted", F.lit(True))
+        return self.append(union_batches(rows, retracted).withColumn("revision", F.lit(revision)), label)
+
+    def as_sql(self) -> str:
+        """A query for a view that gives :meth:`newest` as of each statement that uses it.
+
+        It lists the table's folder every time, but opens no batch that one in place has superseded. An empty batch 0
+        is written first, so that the columns are known before there are any rows.
+        """
+        seed = f"kind={APPEND}/batch=0" + "".join(f"/{name}=0" for name in self.partitioning.schema)
+        if not self.folder.exists(f"{SUPERSEDES}/0"):
+            no_rows(self.spark, self.schema).write.mode("append").parquet(self.folder / seed)
+            self.folder.create(f"{SUPERSEDES}/0")
+        location, layout = self.folder.uri.replace("`", "``"), self.layout
+        order = ", ".join(f"{name} DESC" for name in layout.version if name in self._stored_schema)
+        return f"""
+            WITH superseded AS (
+                SELECT collect_set(value) FROM text.`{location}/{SUPERSEDES}/*`
+                WHERE _metadata.file_name IN (SELECT string(batch) FROM parquet.`{location}` WHERE kind <> '{APPEND}')
+            )
+            SELECT {", ".join(layout.columns)}
+            FROM (
+                SELECT *, row_number() OVER (PARTITION BY {", ".join(layout.key)} ORDER BY {order}) AS rank_no
+                FROM parquet.`{location}`
+                WHERE NOT array_contains((SELECT * FROM superseded), concat('kind=', kind, '/batch=', batch))
+            )
+            WHERE rank_no = 1 AND retracted IS NOT TRUE
+        """
+
     def compact(self) -> Batch | None:
         """Store one row per key. Only months that hold superseded rows are rewritten, and readers see no change."""
         partition = F.concat(F.lit("month="), F.coalesce("month", F.lit(NULL_PARTITION)))

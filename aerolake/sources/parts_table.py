@@ -29,11 +29,20 @@ class PartsTable(BatchTable):
         super().__init__(spark, location, schema, by_day)
         self.unit = list(unit)
 
-    def follow(self, source: BatchTable, reduce: Callable[[DataFrame], DataFrame], afresh: bool = False) -> None:
-        """Add the parts of the ``source`` batches not yet taken in, or ``afresh`` replace all parts."""
-        replaced = [batch.folder for batch in self.batches()] if afresh else []
-        if added := source.added_since(0 if afresh else self.progress(SOURCE_LABEL)):
-            self.append(reduce(source.read(added)), f"{SOURCE_LABEL}-{len(replaced)}-{added[-1].number}", replaced)
+    def follow(
+        self, source: BatchTable, reduce: Callable[[DataFrame], DataFrame], rule: str = "", afresh: bool = False
+    ) -> None:
+        """Add the parts of the ``source`` batches not yet taken in.
+
+        ``rule`` is a word for all else that ``reduce`` depends on. If it has changed, or ``afresh``, all parts are
+        replaced in one step.
+        """
+        last_rule, _, taken = self.last_label(SOURCE_LABEL) or (rule, "", 0)
+        afresh = afresh or last_rule != rule
+        if added := source.added_since(0 if afresh else int(taken)):
+            through, live, _ = self.contents()
+            label = f"{SOURCE_LABEL}-{rule}-{through}-{added[-1].number}"
+            self.append(reduce(source.read(added)), label, [batch.folder for batch in live] if afresh else ())
 
     def since(self, moment: datetime) -> DataFrame:
         """The parts of a moment's day and all later days."""

@@ -10,8 +10,9 @@ from aerolake.functions.clock import partition_columns
 from aerolake.operators.joins import broadcast_if_small
 from aerolake.schemas import ddl
 from aerolake.session import materialize
-from aerolake.sources.batch_table import APPEND, Batch, BatchTable, Partitioning
+from aerolake.sources.batch_table import APPEND, Batch, Partitioning
 from aerolake.sources.dataset import MICRO_BATCH_BYTES
+from aerolake.sources.watched_table import WatchedTable
 
 # Reports are filed by the time of their poll, or by the broker's time where that is unreadable.
 HOURLY = Partitioning(
@@ -29,18 +30,14 @@ def staging_folder() -> Column:
     return F.when(F.col("year").isNotNull(), F.format_string(pattern, *HOURLY.schema)).alias("staging_folder")
 
 
-class Staging(BatchTable):
+class Staging(WatchedTable):
     """Streamed, bootstrapped and imported reports share this one table and schema."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, schemas.STAGED, HOURLY)
 
     def read_stream(self) -> DataFrame:
-        """The reports as they land. Compacted copies are not delivered again.
-
-        Files are picked up before their batch is published, so a write that failed at its very end and was repeated
-        is delivered twice, with the same ``seq`` values.
-        """
+        """The reports of each published batch, once. Compacted copies are not delivered again."""
         reader = self.spark.readStream.schema(ddl(self.schema))
         options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MICRO_BATCH_BYTES}
         return reader.options(**options).parquet(self.folder / f"{LANDED}/batch=*")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerolake.functions.clock import event_date, event_hour
+from aerolake.functions.clock import event_date, event_hour, has_event_time
 from aerolake.operators.joins import latest_unseen
 from aerolake.operators.ranking import latest_per_key
 from aerolake.schemas import Schema, arrival_order
@@ -14,10 +16,13 @@ from aerolake.sources.batch_table import Batch, BatchTable, Partitioning
 
 BY_EVENT_DATE = Partitioning({"event_date": "date"}, lambda: {"event_date": event_date()}, cluster=event_hour)
 
+# A filter of more ranges would cost the scan more than it saves. Merging the closest ones only widens what is read.
+MAX_TIME_RANGES = 64
+
 
 class UniqueTable(BatchTable):
-    """The key includes ``time_position`` and rows are filed by its date, so a batch is checked against only the
-    days that it touches, however long the history."""
+    """The key includes ``time_position`` and rows are filed by its date and sorted by it. So a batch is checked
+    against only the minutes that it touches, however long the history."""
 
     def __init__(
         self,
@@ -36,12 +41,29 @@ class UniqueTable(BatchTable):
             return done
         if self.last() is None:
             return self.append(latest_per_key(rows, self.key, arrival_order(rows)), label)
-        return self.append(latest_unseen(rows, self.days_of(rows), self.key, arrival_order(rows)), label)
+        return self.append(latest_unseen(rows, self.around(rows), self.key, arrival_order(rows)), label)
 
-    def days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with an event date that occurs in ``rows``, no date being one of them.
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose ``time_position`` may occur in ``rows``.
 
-        The dates are listed here so that whole folders can be skipped. The range of event times bounds their number.
+        Other days are not listed, and the filter on time reaches the scan. One row per touched hour comes back here,
+        with a bit for each of its minutes; the range of event times bounds their number.
         """
-        dates = {date for (date,) in rows.select(event_date().cast("string")).distinct().collect()}
-        return self.read_partitions("event_date", lambda date: date in dates)
+        hour = F.when(has_event_time(), F.floor(F.col("time_position") / 3600))
+        minutes = F.expr("bit_or(shiftleft(1L, int(pmod(time_position, 3600) div 60)))")
+        touched = rows.groupBy(event_date().cast("string"), hour).agg(minutes).collect()
+        dates = {date for date, _, _ in touched}
+        starts = [3600 * hour + 60 * n for date, hour, bits in touched if date for n in range(60) if bits >> n & 1]
+        timeless = F.lit(None in dates) & (F.col("time_position").isNull() | ~has_event_time())
+        return self.read_partitions("event_date", lambda date: date in dates).where(_in_minutes(starts) | timeless)
+
+
+def _in_minutes(starts: list[int]) -> Column:
+    """True at least where ``time_position`` lies in one of the minutes that begin at ``starts``."""
+    if not starts:
+        return F.lit(False)
+    ordered = np.sort(starts)
+    gaps = np.diff(ordered)
+    widest = np.sort(np.argsort(-gaps)[: MAX_TIME_RANGES - 1])
+    ranges = np.split(ordered, widest[gaps[widest] > 60] + 1)
+    return F.expr(" OR ".join(f"time_position >= {run[0]} AND time_position < {run[-1] + 60}" for run in ranges))
