@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake import schemas
-from aerolake.functions.clock import first_run, instant
+from aerolake.functions.clock import MICROSECOND, first_run, instant, utc
 from aerolake.functions.text import airline_code
 from aerolake.operators.intervals import with_valid_version
-from aerolake.operators.ranking import latest_per_key
+from aerolake.operators.ranking import greatest_time, latest_per_key
 from aerolake.schemas import conform
 from aerolake.sources.batch_table import Batch, BatchTable, Partitioning
 
@@ -158,7 +158,7 @@ class HistoryTable:
 
     def read(self) -> DataFrame:
         """Every version."""
-        return self._versions(self.table.batches())
+        return self._versions(self.table.contents().batches)
 
     def open_versions(self) -> DataFrame:
         """The open versions, read from the last batch alone."""
@@ -172,13 +172,18 @@ class HistoryTable:
         return self.table.append(versions.withColumn("airline_code", airline_code()), label)
 
     def merge(self, reports: DataFrame, as_of: datetime, label: str = "") -> Batch | None:
-        """Apply each aircraft's latest attributes among ``reports`` at ``as_of``."""
-        return self.table.append(scd2_merge(self.open_versions(), latest_attributes(reports), as_of), label)
+        """Apply each aircraft's latest attributes among ``reports`` at ``as_of``, but always after the merge before.
+
+        A run that is repeated with an earlier time therefore cannot close a version before it was opened.
+        """
+        current = self.open_versions()
+        if last_merged := greatest_time(current, "merged_at"):
+            as_of = max(utc(as_of), last_merged + MICROSECOND)
+        return self.table.append(scd2_merge(current, latest_attributes(reports), as_of), label)
 
     def compact(self) -> Batch | None:
         """Rewrite the history as one batch, without the outdated sets of open versions. No merge may run meanwhile."""
-        gone = set(self.table.superseded_folders())
-        live = [batch for batch in self.table.batches() if batch.folder not in gone]
+        live = self.table.contents().batches
         if len(live) < 2:
             return None
         return self.table.append(self._versions(live), supersedes=[batch.folder for batch in live])

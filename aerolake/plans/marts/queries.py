@@ -20,11 +20,10 @@ from aerolake.plans.lake import Lake
 from aerolake.plans.marts import anomalies, export, refresh, runs, staged, traffic
 from aerolake.plans.marts.store import (
     AIRLINE_STATS,
-    AIRPORT_TRAFFIC,
     ANOMALIES,
+    CONTROL_TOTALS,
     FLIGHTS_CURRENT,
     MARTS,
-    REGION_TRAFFIC,
     in_newest_run,
 )
 from aerolake.session import is_single_machine, map_concurrently, materialize
@@ -89,17 +88,10 @@ def speed_threshold_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_marts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Run the whole detail-to-marts job; return each stored mart's size, a control total and its latest run."""
     marts = _refreshed_lake(Dataset(spark, data_dir), as_of).marts
-    totals = {
-        FLIGHTS_CURRENT: F.count_if(F.col("origin_country") != ""),
-        AIRPORT_TRAFFIC: F.sum("unique_aircraft"),
-        AIRLINE_STATS: F.sum("flight_count"),
-        REGION_TRAFFIC: F.sum("aircraft_count"),
-        ANOMALIES: F.count_if(F.col("anomaly_type") == anomalies.LOW_ALTITUDE),
-    }
     return union_batches(
         *(
-            _summary(marts[mart].newest(), mart.name, {"total": F.coalesce(total, F.lit(0))})
-            for mart, total in totals.items()
+            _summary(marts[mart].newest(), mart.name, {"total": F.expr(f"coalesce({total}, 0)")})
+            for mart, total in CONTROL_TOTALS.items()
         )
     )
 

@@ -84,6 +84,15 @@ ANOMALIES = Layout(
 
 MARTS = (FLIGHTS_CURRENT, AIRPORT_TRAFFIC, AIRLINE_STATS, REGION_TRAFFIC, ANOMALIES)
 
+# For each mart, a figure in SQL by which two copies of it can be compared.
+CONTROL_TOTALS = {
+    FLIGHTS_CURRENT: "count_if(origin_country <> '')",
+    AIRPORT_TRAFFIC: "sum(unique_aircraft)",
+    AIRLINE_STATS: "sum(flight_count)",
+    REGION_TRAFFIC: "sum(aircraft_count)",
+    ANOMALIES: "count_if(anomaly_type = 'low_altitude')",
+}
+
 Builders = dict[Layout, Callable[[], DataFrame]]
 """For some of the marts, a function that gives the rows to write."""
 

@@ -49,17 +49,19 @@ class CurrentMarts:
             return
         # The previous window stays until the next batch, because a replay of this one starts from it.
         facts = enrich_states(dedup_states(reports, ingested_since=as_of - RECENT_WINDOW), self.regions)
-        window = self.windows.read([self.windows.append(facts, label, [outdated.folder] if outdated else ())])
-        recent = runs.recent_states(window.drop("batch"), as_of)
-        builders = current_marts(recent, self.lake.history.open_versions(), self.airports)
-        replaced_label = previous.label if previous and greatest_time(held, "ingestion_ts") == as_of else ""
+        window = self.windows.append(facts, label, [outdated.folder] if outdated else ())
+        recent = runs.recent_states(self.windows.read([window]).drop("batch"), as_of)
+        clock_stands = previous is not None and greatest_time(held, "ingestion_ts") == as_of
 
         def write(mart: Layout) -> None:
-            table = self.lake.marts[mart]
-            replaced = table.labelled(replaced_label)
-            table.append(builders[mart](), label, supersedes=[replaced.folder] if replaced else ())
+            table, rows = self.lake.marts[mart], builders[mart]()
+            if clock_stands:
+                table.revise(rows, as_of, window.id, label)
+            else:
+                table.append(rows, label)
 
-        map_concurrently(self.lake.spark, write, builders)
+        with current_marts(recent, self.lake.history.open_versions(), self.airports) as builders:
+            map_concurrently(self.lake.spark, write, builders)
 
     def read(self) -> DataFrame:
         """The aircraft of the last refresh, with the anomaly rules that picked them."""

@@ -11,7 +11,7 @@ from aerolake.functions.clock import EPOCH, MICROSECOND
 from aerolake.functions.regions import Regions
 from aerolake.operators.ranking import greatest_time
 from aerolake.plans.detail.history import TRACKED
-from aerolake.plans.detail.refresh import apply_reports
+from aerolake.plans.detail.refresh import apply_reports, detail_columns
 from aerolake.plans.lake import Lake
 from aerolake.sources.keyed_table import KeyedTable, Layout
 from aerolake.sources.unique_table import UniqueTable
@@ -41,9 +41,7 @@ class DetailTables:
 
     def start(self, reports: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of staged reports."""
-        used = {*schemas.BARE_FACT, *TRACKED, *schemas.ARRIVAL_ORDER}
-        narrow = reports.select(*(name for name in reports.columns if name in used))
-        return schedule.start_batches(narrow, self.apply, [self.lake.facts, self.lake.history])
+        return schedule.start_batches(detail_columns(reports), self.apply, [self.lake.facts, self.lake.history])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Apply one batch as of its latest poll, but always after the last version opened.

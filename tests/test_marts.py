@@ -14,7 +14,7 @@ from aerolake.functions.regions import WORLD_REGIONS
 from aerolake.plans.cycle import compact_lake, run_cycle
 from aerolake.plans.detail.facts import enrich_states
 from aerolake.plans.marts import anomalies, export, queries, runs, traffic
-from aerolake.plans.marts.refresh import refresh_marts
+from aerolake.plans.marts.refresh import audit_airport_mart, refresh_marts, revise_airport_hours
 from aerolake.plans.marts.store import AIRLINE_STATS, AIRPORT_TRAFFIC
 from aerolake.sources.dataset import Dataset
 from aerolake.sources.keyed_table import KeyedTable
@@ -94,11 +94,31 @@ def test_incremental_refresh_equals_computing_from_all_facts(spark, lake, folder
     assert set(refresh_marts(lake, data.airports, at("00:00", "2300-01-01")).values()) == {0}
 
 
-def test_all_hours_are_counted_again_for_a_changed_airport_list(spark, lake):
-    lake.staging.append(reports(spark, {}, {"icao24": "b"}, {"icao24": "c", "latitude": 10.0}))
-    run_cycle(lake, airports(spark, HUB=(52, 30)), at("13:00"))
-    refresh_marts(lake, airports(spark, HUB=(10, 30), NEW=(52, 30)), at("13:05"), all_hours=True)
-    assert records(lake.marts[AIRPORT_TRAFFIC].newest(), "airport_iata", "unique_aircraft") == [("HUB", 1), ("NEW", 2)]
+def test_changed_airport_list_revises_all_hours_by_itself_also_after_a_stop(spark, lake, monkeypatch):
+    lake.facts.append(reports(spark, {}, {"icao24": "b"}, {"icao24": "c", "latitude": 10.0}))
+    old, new = airports(spark, HUB=(52, 30), OLD=(10, 30)), airports(spark, HUB=(10, 30), NEW=(52, 30))
+    revise_airport_hours(lake, old, at("13:00"))
+    findings = [("HUB", "differs"), ("NEW", "missing"), ("OLD", "extra")]
+    assert records(audit_airport_mart(lake, new), "airport_iata", "status") == findings
+
+    with monkeypatch.context() as parts_but_no_mart, pytest.raises(TypeError):
+        parts_but_no_mart.setattr(KeyedTable, "append", None)
+        revise_airport_hours(lake, new, at("13:05"))
+    assert revise_airport_hours(lake, new, at("13:05")) and not revise_airport_hours(lake, new, at("13:10"))
+    counts = [("HUB", 1), ("NEW", 2), ("OLD", 1)]
+    assert records(lake.marts[AIRPORT_TRAFFIC].newest(), "airport_iata", "unique_aircraft") == counts
+    assert revise_airport_hours(lake, old, at("13:15")).rows == 2
+
+
+def test_run_with_an_earlier_time_damages_nothing(spark, lake):
+    listed = airports(spark, HUB=(52, 30))
+    lake.staging.append(reports(spark, {}))
+    run_cycle(lake, listed, at("12:05"))
+    lake.staging.append(reports(spark, {"callsign": "XAB2"}, {"icao24": "b"}, first_seq=2))
+    run_cycle(lake, listed, NOON)
+    assert records(lake.marts[AIRPORT_TRAFFIC].newest(), "unique_aircraft") == [(2,)]
+    assert records(lake.history.read().selectExpr("valid_from < valid_to")) == [(True,)] * 3
+    assert lake.facts.compact() and not revise_airport_hours(lake, listed, at("12:10"))
 
 
 @pytest.mark.parametrize("address", ["jdbc:derby:memory:{name};create=true", "{root}/load-files"])
