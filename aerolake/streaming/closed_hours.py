@@ -24,17 +24,22 @@ CLOSED_HOUR = {"airport_iata": "string", "airport_name": "string", "hour": "time
 def closed_hours(reports: DataFrame, airports: DataFrame, wait: timedelta = LATE_REPORT_WAIT) -> DataFrame:
     """A stream of one row per airport and event hour, given once ``wait`` has passed since the hour's end.
 
-    A report counts if it was polled before then and reaches the stream before the hour has closed. Reports dated after
-    their own poll are left out, since one of them would move the watermark days ahead and close every hour too early.
+    A report counts if it was polled before then and reaches the stream before the hour has closed. One without a time
+    of poll counts while its hour is open, but cannot close any. Reports dated after their own poll are left out, since
+    one of them would move the watermark days ahead. The observed metrics ``left_out`` count the reports by reason.
+
     The state is one row per open hour, airport and aircraft, and it is released when the hour closes. For counts that
     lose no report, see :class:`revised.AirportHours`.
     """
-    polled = F.col("ingestion_ts")
+    polled, points = F.col("ingestion_ts"), track_points(reports).withColumn("event_time", clock.event_time())
+    points = points.select("icao24", "latitude", "longitude", "time_position", "event_time", "ingestion_ts")
+    dated_ahead = F.col("event_time") > polled + CLOCK_TOLERANCE
+    too_late = polled >= clock.event_hour() + (clock.HOUR + wait)
     timely = (
-        track_points(reports)
-        .withColumn("event_time", clock.event_time())
-        .where((F.col("event_time") <= polled + CLOCK_TOLERANCE) & (polled < clock.event_hour() + (clock.HOUR + wait)))
+        points.observe("left_out", F.count_if(dated_ahead).alias("dated_ahead"), F.count_if(too_late).alias("too_late"))
+        .where(~dated_ahead & ~too_late)
         .withWatermark("event_time", f"{(wait + CLOCK_TOLERANCE).total_seconds()} seconds")
+        .union(points.where(polled.isNull()))
     )
     airport = ("airport_iata", "airport_name")
     visitors = near_airports(timely, airports).groupBy(F.window("event_time", "1 hour"), *airport, "icao24").count()

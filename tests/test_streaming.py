@@ -125,10 +125,14 @@ def test_report_out_of_turn_joins_two_contact_periods_across_a_month(spark, lake
     assert records(job.read()) == [("a00001", shown("23:45", january), shown("00:15"), 3, False)]
 
 
-def test_refresh_at_an_unchanged_clock_replaces_the_one_before(spark, lake):
+def test_refresh_at_an_unchanged_clock_replaces_the_one_before_even_if_compacted(spark, lake):
     job = CurrentMarts(lake, lake.stream_folder("now"), airports(spark), WORLD_REGIONS)
-    job.apply(reports(spark, {"baro_altitude": 100.0}), "first")
-    job.apply(reports(spark, {"latitude": None}, first_seq=2), "corrected")
+    earlier = {"time_position": epoch("11:54")}
+    job.apply(reports(spark, {"baro_altitude": 100.0}, earlier | {"baro_altitude": 100.0}), "first")
+    assert lake.marts[ANOMALIES].compact()
+    job.apply(reports(spark, {"latitude": None}, earlier, first_seq=3), "corrected")
+    assert records(job.read(), "seq", "low_altitude") == [(3, False)]
+    assert records(lake.marts[ANOMALIES].newest()) == [] and lake.marts[ANOMALIES].compact()
     assert records(lake.marts[REGION_TRAFFIC].newest(), "region", "updated_at") == [("Other", shown("11:55:05"))]
     assert records(lake.marts[ANOMALIES].newest()) == []
 
@@ -136,15 +140,16 @@ def test_refresh_at_an_unchanged_clock_replaces_the_one_before(spark, lake):
 def test_closed_hour_is_final_and_releases_its_state(spark, lake):
     output, listed = lake.stream_folder("closed"), airports(spark, HUB=(52, 30))
 
-    def arrive(*heard: tuple[str, str, str]):
-        rows = ({"icao24": name, "time_position": epoch(time), "ingestion_ts": at(poll)} for name, time, poll in heard)
+    def arrive(*heard: tuple[str, str, str | None]):
+        rows = ({"icao24": name, "time_position": epoch(time), "ingestion_ts": p and at(p)} for name, time, p in heard)
         lake.staging.append(reports(spark, *rows))
         running = emit_closed_hours(lake.staging.read_stream(), listed, output, lake.schedule("closed"))
         running.awaitTermination()
-        return running.lastProgress
-
-    arrive(("a", "09:30", "09:30"), ("b", "10:05", "10:05"), ("dated ahead", "23:00", "10:05"))
-    arrive(("late but in time", "09:59", "10:14"), ("b", "10:20", "10:20"))
-    progress = arrive(("too late", "09:40", "10:21"), ("c", "11:30", "11:30"))
-    assert records(spark.read.parquet(output), "hour", "unique_aircraft") == [(shown("09:00"), 2), (shown("10:00"), 1)]
-    assert sum(operator.numRowsTotal for operator in progress.stateOperators) == 1
+        return running.recentProgress
+
+    first = arrive(("a", "09:30", "09:30"), ("b", "10:05", "10:05"), ("ahead", "23:00", "10:05"), ("c", "11:40", None))
+    arrive(("late but in time", "09:59", "10:14"), ("undated", "09:10", None), ("b", "10:20", "10:20"))
+    last = arrive(("too late", "09:40", "10:21"), ("c", "11:30", "11:30"))
+    assert records(spark.read.parquet(output), "hour", "unique_aircraft") == [(shown("09:00"), 3), (shown("10:00"), 1)]
+    assert sum(operator.numRowsTotal for operator in last[-1].stateOperators) == 1
+    assert [tuple(progress[0].observedMetrics["left_out"]) for progress in (first, last)] == [(1, 0), (0, 1)]
