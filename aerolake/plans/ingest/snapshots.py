@@ -16,6 +16,9 @@ from aerolake.sources.staging import Staging
 # A report's ``seq`` is its snapshot's number followed by this many bits for its place in the snapshot.
 VECTOR_INDEX_BITS = 20
 
+# Offsets in a topic are never negative, so reports that bypass it are numbered below zero, in the same order.
+BOOTSTRAP_SEQ_START = -(2**63)
+
 
 def explode_states(snapshots: DataFrame) -> DataFrame:
     """One row per state ``vector``, its slots still text. Only an array of arrays in ``states`` gives any."""
@@ -45,7 +48,7 @@ def normalize_states(reports: DataFrame, ingestion_ts: Column) -> DataFrame:
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     """One typed report per state vector, repeats included, with its origin and a ``seq`` that follows from it."""
     reports = normalize_states(decode_state_vectors(explode_states(snapshots)), F.col("fetched_at"))
-    seq = F.shiftleft("snapshot_id", VECTOR_INDEX_BITS) + F.col("vector_index")
+    seq = F.shiftleft("snapshot_id", VECTOR_INDEX_BITS).bitwiseAND(2**63 - 1) + F.col("vector_index")
     return reports.select(seq.alias("seq"), *schemas.ORIGIN, *schemas.REPORT)
 
 
@@ -64,7 +67,8 @@ def to_messages(reports: DataFrame) -> DataFrame:
 def bootstrap_snapshots(snapshots: DataFrame, staging: Staging) -> Batch | None:
     """Load snapshots straight into staging. Those that are already there are skipped before they are parsed."""
     loaded = staging.read().select("snapshot_id").dropna().distinct()
-    return staging.append(decode_snapshots(snapshots.join(loaded, "snapshot_id", "left_anti")))
+    reports = decode_snapshots(snapshots.join(loaded, "snapshot_id", "left_anti"))
+    return staging.append(reports.withColumn("seq", F.col("seq") + BOOTSTRAP_SEQ_START))
 
 
 def validate_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -41,19 +41,28 @@ class ForeignFiles(NamedTuple):
     unreadable: DataFrame
 
 
-def read_foreign_files(spark: SparkSession, location: str, schema: Schema = schemas.STATE) -> ForeignFiles:
-    """Read every ``*.parquet`` file below ``location``, as staged reports by default. An absent tree gives no rows."""
+def read_foreign_files(
+    spark: SparkSession, location: str, schema: Schema = schemas.STATE, strict: bool = False
+) -> ForeignFiles:
+    """Read every ``*.parquet`` file below ``location``, as staged reports by default. An absent tree gives no rows.
+
+    Files that cannot be decoded are skipped with a warning, or if ``strict`` are an error.
+    """
     paths = _data_files(configure(spark), location)
     if not paths:
         return ForeignFiles(no_rows(spark, schema), no_rows(spark, UNREADABLE_FILE))
 
     files = spark.createDataFrame(pa.table({"path": paths})).repartition(spark.sparkContext.defaultParallelism)
     checked = materialize(files.mapInPandas(_check_files, schemas.ddl(CHECKED_FILE)))
-    # Only file names come back here, which Spark has to hold for any scan.
+    # Each layout comes back here once. Of a file only the name does, which Spark has to hold for any scan.
+    layout_id = F.xxhash64("layout")
+    layouts = dict(checked.select(layout_id, "layout").distinct().collect())
     alike: dict[str | None, list[str]] = {}
-    for path, layout in checked.select("path", "layout").collect():
-        alike.setdefault(layout, []).append(_as_pattern(path))
+    for path, layout in checked.select("path", layout_id).toLocalIterator():
+        alike.setdefault(layouts[layout], []).append(_as_pattern(path))
     if broken := alike.pop(None, None):
+        if strict:
+            raise ValueError(f"{len(broken)} files below {location} are unreadable, such as {broken[0]}")
         log.warning("Skipping %d unreadable files below %s, such as %s", len(broken), location, broken[0])
 
     groups = [_read_alike(spark, group, json.loads(layout), schema) for layout, group in alike.items()]
@@ -81,16 +90,22 @@ def _check_files(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _check_file(uri: str) -> tuple[str | None, str | None]:
     """A file's column types, or what is wrong with it. All pages are decoded, as a sound footer proves little.
 
-    A file that cannot even be opened raises, so that an outage of the store fails the job instead of losing rows.
+    The file is fetched first and decoded in memory. An outage of the store thus fails the job, and is never taken for
+    damage.
     """
+    content = _fetch(uri)
+    try:
+        file = pq.ParquetFile(content)
+        file.scan_contents()
+    except (pa.ArrowInvalid, OSError) as error:
+        return None, str(error)
+    return json.dumps({field.path: f"{field.physical_type} {field.logical_type}" for field in file.schema}), None
+
+
+def _fetch(uri: str) -> pa.BufferReader:
     store, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     with store.open_input_file(path) as source:
-        try:
-            file = pq.ParquetFile(source)
-            file.scan_contents()
-        except (pa.ArrowInvalid, OSError) as error:
-            return None, str(error)
-        return json.dumps({field.path: f"{field.physical_type} {field.logical_type}" for field in file.schema}), None
+        return pa.BufferReader(source.read_buffer())
 
 
 def _read_alike(spark: SparkSession, paths: list[str], layout: dict[str, str], schema: Schema) -> DataFrame:

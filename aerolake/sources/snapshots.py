@@ -14,14 +14,14 @@ def read_snapshots(spark: SparkSession, location: str, streaming: bool = False,
     """Snapshots as ``snapshot_id``, ``fetched_at`` and ``body``, in one batch or as they land.
 
     They come from Parquet files with these columns. With ``raw``, each file is one response as a poller saved it: its
-    name identifies the poll and its modification time dates it.
+    path identifies the poll and its modification time dates it.
     """
     configure(spark)
     reader = spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES) if streaming else spark.read
     if not raw:
         return reader.schema(schemas.ddl(schemas.SNAPSHOT)).parquet(str(location))
     return reader.text(str(location), wholetext=True).select(
-        F.xxhash64("_metadata.file_name").alias("snapshot_id"),
+        F.xxhash64("_metadata.file_path").alias("snapshot_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"),
     )

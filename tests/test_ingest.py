@@ -138,7 +138,8 @@ def test_interrupted_batch_lands_exactly_once_beside_bootstrapped_rows(spark, la
     topic(spark, SOUND | {"velocity": "fast"}, first_offset=12).write.mode("append").parquet(lake.topic.location)
     land()
     land()
-    assert records(lake.staging.read(), "seq", "ingestion_ts") == [(seq, shown("12:00")) for seq in (0, 10, 12)]
+    numbers = (snapshots.BOOTSTRAP_SEQ_START, 10, 12)
+    assert records(lake.staging.read(), "seq", "ingestion_ts") == [(seq, shown("12:00")) for seq in numbers]
     assert records(lake.quarantine.read(), "msg_offset", "reason") == [(11, "malformed")]
     assert len(lake.staging.batches()) == 3
 

@@ -11,8 +11,8 @@ import pytest
 
 from aerolake import schemas
 from aerolake.functions.regions import RegionBox
-from aerolake.plans.ingest.snapshots import decode_snapshots
-from aerolake.sources import lookups, topics
+from aerolake.plans.ingest.snapshots import bootstrap_snapshots, decode_snapshots
+from aerolake.sources import foreign_files, lookups, topics
 from aerolake.sources.foreign_files import read_foreign_files
 from aerolake.sources.snapshots import read_snapshots
 from tests import odd_tables
@@ -103,3 +103,27 @@ def test_kafka_records_of_different_partitions_stay_apart(spark):
     messages = topics.from_kafka_records(kafka)
     assert len(set(records(messages, "msg_offset"))) == 2
     assert records(topics.to_kafka_records(messages)) == [(None, "\ufffd".encode()), (b"a", "é".encode())]
+
+
+def test_strict_read_refuses_a_tree_with_a_broken_file(spark, tmp_path):
+    (tmp_path / "cut.parquet").write_bytes(b"PAR1")
+    with pytest.raises(ValueError, match="unreadable"):
+        read_foreign_files(spark, tmp_path, strict=True)
+
+
+def test_read_that_times_out_fails_the_job_instead_of_skipping_the_file(spark, tmp_path, monkeypatch):
+    def time_out(uri: str):
+        raise TimeoutError("timeout made by the test")
+
+    pq.write_table(pa.table({"icao24": ["a"]}), tmp_path / "sound.parquet")
+    monkeypatch.setattr(foreign_files, "_fetch", time_out)
+    with pytest.raises(Exception, match="timeout made by the test"):
+        read_foreign_files(spark, tmp_path)
+
+
+def test_raw_polls_with_one_name_in_two_folders_are_two_polls(spark, lake, tmp_path):
+    for day in ("monday", "tuesday"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "0001.json").write_text(json.dumps({"states": [[day]]}))
+        bootstrap_snapshots(read_snapshots(spark, tmp_path / day, raw=True), lake.staging)
+    assert records(lake.staging.read().selectExpr("icao24", "seq < 0")) == [("monday", True), ("tuesday", True)]
