@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,22 +14,36 @@ from pyspark.sql import functions as F
 from aerolake.functions.parsing import json_object
 from aerolake.operators.joins import union_batches
 from aerolake.plans.marts.store import FLIGHTS_CURRENT, MARTS, MartStore
+from aerolake.session import map_concurrently, scratch_folder
 from aerolake.sources.keyed_table import Layout
 
 MAX_ROWS = 500
 
+DATABASE = "flights"
+NEWEST_FLIGHTS = "flights_in_newest_run"
+VIEWS = (*(mart.name for mart in MARTS), NEWEST_FLIGHTS)
+
 RUNS_OUTSIDE_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
 
 
-def declare_marts(marts: MartStore, layouts: Iterable[Layout] = MARTS) -> None:
-    """Make marts queryable by name, showing the newest version of each row. Declare again to see later writes.
+def declare_marts(marts: MartStore, layouts: Iterable[Layout] = MARTS, database: str | None = None) -> None:
+    """Make marts queryable by name: in this session, or for all sessions as views of a ``database``.
 
+    Each statement sees the newest version of every row written before it. Declaring again changes no stored row.
     ``flights_in_newest_run`` is the current-flights mart without the aircraft that earlier runs left behind.
     """
-    for mart in layouts:
-        marts[mart].newest().createOrReplaceTempView(mart.name)
+    spark, layouts = marts.spark, list(layouts)
+    kind, prefix = ("VIEW", f"`{database}`.") if database else ("TEMPORARY VIEW", "")
+    if database:
+        # The database holds only views. Dropping it removes its folder, which must therefore not be the marts'.
+        folder = scratch_folder(spark, "database")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=folder)
+    for mart, query in zip(layouts, map_concurrently(spark, lambda mart: marts[mart].as_sql(), layouts)):
+        view = prefix + mart.name
+        spark.sql(f"CREATE OR REPLACE {kind} {view} AS {query}")
         if mart is FLIGHTS_CURRENT:
-            marts.newest_run(mart).select(*mart.columns).createOrReplaceTempView("flights_in_newest_run")
+            in_last_run = f"updated_at = (SELECT max(updated_at) FROM {view})"
+            spark.sql(f"CREATE OR REPLACE {kind} {prefix}{NEWEST_FLIGHTS} AS SELECT * FROM {view} WHERE {in_last_run}")
 
 
 def list_tables(spark: SparkSession) -> DataFrame:
@@ -52,14 +66,21 @@ def list_tables(spark: SparkSession) -> DataFrame:
     return union_batches(*map(described, MARTS))
 
 
-def read_only_query(spark: SparkSession, text: str) -> DataFrame:
-    """The result of ``text`` if it is one reading query. Anything else raises before any of it has run.
+def read_only_query(spark: SparkSession, text: str, database: str = DATABASE) -> DataFrame:
+    """The result of ``text`` if it is one query that reads only marts. Anything else raises before any of it has run.
 
-    Looking at the first word is not enough, since ``WITH ... INSERT`` writes. Spark's own grammar for queries decides,
-    and queries that call programs or Java methods are refused too. A query can still read all that its session can.
+    Looking at the first word is not enough, since ``WITH ... INSERT`` writes. Spark's own grammar for queries decides.
+    Files, other tables, variables, programs and Java methods are refused too.
     """
     query = text.strip().rstrip("; \t\r\n")
-    spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
+    if "${" in query:
+        raise PermissionError("A query may not use variables")
+    parsed = spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
+    for name in _table_names(json.loads(parsed.toJSON())):
+        # A plain name that the catalog does not know can only be one that the query itself defines.
+        is_own = re.fullmatch(r"\w+", name) and not spark.catalog.tableExists(f"`{name}`")
+        if not is_own and name.lower().removeprefix(f"{database}.") not in VIEWS:
+            raise PermissionError(f"A query may read only the marts, and not {name}")
     rows = spark.sql(query)
     if RUNS_OUTSIDE_CODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
         raise PermissionError("A query may not call programs or Java methods")
@@ -74,3 +95,17 @@ def run_sql(spark: SparkSession, text: str, max_rows: int = MAX_ROWS) -> str:
         message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
         return json.dumps({"error": (message or type(error).__name__).strip().partition("\n")[0]})
     return "[" + ",".join(row[0] for row in rows) + "]"
+
+
+def _table_names(node: object) -> Iterator[str]:
+    """The dotted names of the tables anywhere in the JSON form of a parsed query."""
+    if isinstance(node, dict):
+        kind = str(node.get("class")).rpartition(".")[2]
+        if kind == "PlanWithUnresolvedIdentifier":
+            raise PermissionError("A query may not compute the name of a table")
+        if kind == "UnresolvedRelation":
+            yield node["multipartIdentifier"][1:-1].replace(", ", ".")
+        node = list(node.values())
+    if isinstance(node, list):
+        for member in node:
+            yield from _table_names(member)

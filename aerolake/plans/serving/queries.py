@@ -27,6 +27,7 @@ from aerolake.plans.marts.store import (
 )
 from aerolake.plans.serving import adhoc, dashboard, questions
 from aerolake.plans.serving.dashboard import ANOMALY_COUNT_LOOKBACK, ANOMALY_LIST_LOOKBACK, TOP_AIRPORTS_LOOKBACK
+from aerolake.session import materialize
 from aerolake.sources.dataset import DEFAULT_AS_OF, Dataset
 
 # A tour of the SQL interface: two statements that are refused, one that fails and two that are answered.
@@ -145,7 +146,10 @@ def snapshots_to_top_airports(spark: SparkSession, data_dir: str, as_of: datetim
 
 def busiest_airport_now(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The airport with the most aircraft in the latest hour."""
-    return questions.busiest_airport(staged.airport_traffic(Dataset(spark, data_dir), as_of), as_of)
+    data, last_hour = Dataset(spark, data_dir), as_of.replace(minute=0, second=0, microsecond=0) - HOUR
+    lately = materialize(questions.busiest_airport(staged.airport_traffic(data, as_of, since=last_hour), as_of))
+    # All of history is read only after an hour without any traffic.
+    return questions.busiest_airport(staged.airport_traffic(data, as_of), as_of) if lately.isEmpty() else lately
 
 
 def aircraft_in_region(

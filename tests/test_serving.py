@@ -90,6 +90,16 @@ def test_sql_sees_one_row_per_key_up_to_the_limit(ask):
         "SELECT TRANSFORM(region) USING 'touch {folder}' FROM mart_region_traffic_current",
         "WITH t AS (SELECT (SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'random')) AS n) SELECT * FROM t",
         "SELECT 1 WHERE try_reflect('java.lang.Math', 'random') IS NOT NULL",
+        "SELECT * FROM text.`{file}`",
+        "WITH t AS (SELECT * FROM text.`{file}`) SELECT * FROM t",
+        "SELECT (SELECT max(value) FROM text.`{file}`)",
+        "SELECT CASE WHEN true THEN (WITH t AS (FROM text.`{file}`) SELECT max(value) FROM t) END",
+        "SELECT * FROM VALUES ((SELECT max(value) FROM text.`{file}`))",
+        "SELECT * FROM range(1), LATERAL (SELECT * FROM text.`{file}`)",
+        "SELECT * FROM IDENTIFIER('text.`' || '{file}`')",
+        "SELECT * FROM IDENTIFIER('text.`{file}`')",
+        "SELECT * FROM no_mart",
+        "SELECT '${{system:user.name}}'",
         "SET spark.sql.session.timeZone = CET",
         "SELECT nothing FROM nowhere",
         "SELECT raise_error(region) FROM mart_region_traffic_current",
@@ -97,10 +107,39 @@ def test_sql_sees_one_row_per_key_up_to_the_limit(ask):
     ],
 )
 def test_anything_but_a_sound_reading_query_gives_an_error_and_changes_nothing(spark, ask, tmp_path, text):
-    assert ask(text.format(folder=tmp_path / "written"))["error"]
+    (tmp_path / "private").write_text("made-up secret")
+    spark.range(1).createOrReplaceTempView("no_mart")
+    assert ask(text.format(folder=tmp_path / "written", file=tmp_path / "private"))["error"]
     assert spark.catalog.tableExists(REGION_TRAFFIC.name) and not (tmp_path / "written").exists()
 
 
+def test_database_shows_every_finished_write_of_any_session(spark, tmp_path, monkeypatch):
+    def counts() -> list[tuple]:
+        return records(adhoc.read_only_query(spark, f"SELECT aircraft_count FROM live.{REGION_TRAFFIC.name}", "live"))
+
+    def write(count: int) -> None:
+        writer.append(table(writer.spark, REGION_TRAFFIC.columns, [("Europe", count, NOON, NOON)]))
+
+    folder = tmp_path / "live marts"
+    writer = MartStore(spark.newSession(), folder)[REGION_TRAFFIC]
+    adhoc.declare_marts(MartStore(spark, folder), [REGION_TRAFFIC], "live")
+    assert counts() == []
+    write(1)
+    write(2)
+    with monkeypatch.context() as never_published, pytest.raises(TypeError):
+        never_published.setattr(writer, "_publish", None)
+        writer.compact()
+    assert counts() == [(2,)]
+
+    writer.compact()
+    for superseded in writer.superseded_folders():
+        next((folder / REGION_TRAFFIC.name / superseded).glob("part-*")).write_bytes(b"made-up damage")
+    write(3)
+    assert counts() == [(3,)]
+    adhoc.declare_marts(MartStore(spark, folder), [REGION_TRAFFIC], "live")
+    assert counts() == [(3,)]
+
+
 def test_sample_statements_are_refused_or_answered(spark, folders):
     answers = records(queries.run_sql(spark.newSession(), folders["sample"]))
     hours = defined("airport_traffic_hourly", folders["sample"]).to_pylist()
