@@ -1,12 +1,10 @@
 """Connected components, PageRank and hop counts over a table of ``source`` and ``target`` nodes.
 
-Each runs in passes that it saves in the shared folder. Passes are costly, so where it helps, a task first gets as far
-as it can with NumPy on its own bounded share of the edges.
+Each runs in passes that it saves in the shared folder, and in the same way at every size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,11 +12,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.operators.joins import is_small
-from aerolake.session import materialize, save_pass
+from aerolake.operators.joins import broadcast_if_small, union_batches
+from aerolake.session import save_pass
 
 MAX_TASK_EDGES = 500_000
 
+# A multiple of the lengths of short cycles, so that walkers caught in one are back in place after every pass.
+STEPS_PER_PASS = 12
+
 
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """``node`` and ``component``, which is one of its members, for every node with an edge to another node.
@@ -47,61 +48,53 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     return labels
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_task_edges: int = MAX_TASK_EDGES,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The ``score`` of every ``node``: the share of steps that a walker on the ``weight``-ed edges spends there.
 
     Jumps land on all nodes alike, whether from a dead end or by chance. So the scores are in proportion to the visits
-    of one walker from each node until its first jump. The nodes are dealt into blocks of about ``max_task_edges``.
-    A task follows the walkers for as long as they stay in its block, and those who leave wait for the next pass.
+    of one walker from each node until its first jump. Every step is a join with the edges and a sum per node. Once a
+    pass thins out the walkers by the same factor everywhere, their remaining visits are a geometric series.
     ``nodes`` must hold both ends of every edge.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = materialize(edges.join(outflow, "source").select("source", "target", share))
-    blocks = F.lit(links.count() // max_task_edges + 1)
-    links_by_block = links.groupBy(F.pmod(F.xxhash64("source"), blocks))
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
+    onward = edges.join(outflow, "source").select(F.col("source").alias("node"), "target", share)
+    # A link without a share keeps a node's own count of visits in place.
+    links = broadcast_if_small(save_pass(union_batches(onward, nodes.selectExpr("node", "node AS target"))))
+    visited = F.expr("sum(if(share IS NULL, visits + waiting, 0))").alias("visits")
+    arrived = F.expr("coalesce(sum(waiting * share), 0)").alias("waiting")
 
     walkers = nodes.selectExpr("node", "0D AS visits", "1D AS waiting")
-    sums = [F.sum(name).alias(name) for name in ("visits", "waiting")]
-    schema = f"node {_node_type(links)}, visits double, waiting double"
     while True:
-        by_block = walkers.groupBy(F.pmod(F.xxhash64("node"), blocks)).cogroup(links_by_block)
-        moved = by_block.applyInPandas(lambda own, leaving: _walk(own, leaving, steps), schema)
-        walkers = save_pass(moved.groupBy("node").agg(*sums))
-        visits, waiting = walkers.agg(*sums).fillna(0).first()
-        if waiting <= tolerance * visits:
-            return walkers.select("node", (F.col("visits") / visits).alias("score"))
+        before = walkers.toDF("node", "old_visits", "old_waiting")
+        for _ in range(STEPS_PER_PASS):
+            walkers = walkers.join(links, "node").groupBy(F.col("target").alias("node")).agg(visited, arrived)
+        walkers = save_pass(walkers)
+        both = walkers.join(before, "node")
+        factor = both.agg(F.try_divide(F.sum("waiting"), F.sum("old_waiting"))).first()[0] or 0.0
+        expected = F.col("visits") + (F.col("visits") - F.col("old_visits")) * (factor / (1 - factor))
+        unevenness = F.abs(F.col("waiting") - factor * F.col("old_waiting"))
+        total, error = both.agg(F.sum(expected).alias("total"), F.sum(unevenness).alias("error")).fillna(0).first()
+        if error <= tolerance * total:
+            return both.select("node", (expected / total).alias("score"))
 
 
 def hop_counts(edges: DataFrame) -> DataFrame:
     """``source``, ``target`` and the fewest directed edges ``hops`` between them, for all distinct reachable pairs.
 
-    The search goes out from all nodes at once. Each pass extends the farthest pairs by the shortest paths known so
-    far, which doubles its reach. Once those paths are too many to broadcast, it goes on with the stride that it has.
+    The search goes out from all nodes at once. A pass extends only the pairs that the last one found, by one edge, and
+    saves only those that are new.
     """
-    known = save_pass(edges.selectExpr("source", "target", "1 AS hops").where("source <> target").distinct())
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    onward, stride, reach = known.hint("merge"), 1, 1
-    while not (farthest := known.where(F.col("hops") == reach)).isEmpty():
-        if is_small(known):
-            onward, stride = F.broadcast(known), reach
-        # The join multiplies few rows into many, so they are spread first, in a way that lets each task sum up its own.
-        reached = (
-            farthest.toDF("source", "via", "hops")
-            .repartition(cores, "source")
-            .join(onward.toDF("via", "target", "more"), "via")
-            .selectExpr("source", "target", "hops + more AS hops")
-            .where("source <> target")
-        )
-        known = save_pass(known.unionByName(reached).groupBy("source", "target").agg(F.min("hops").alias("hops")))
-        reach += stride
+    frontier = save_pass(edges.select("source", "target").where("source <> target").distinct())
+    onward = broadcast_if_small(frontier.toDF("via", "target"))
+    known, hops = frontier.withColumn("hops", F.lit(1)), 1
+    while not frontier.isEmpty():
+        hops += 1
+        reached = frontier.toDF("source", "via").join(onward, "via").where("source <> target")
+        # Ranking the known pairs along with the new ones takes one shuffle where a join would take two.
+        pairs = union_batches(known, reached).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        frontier = save_pass(pairs.where("hops IS NULL").drop("hops"))
+        known = known.union(frontier.withColumn("hops", F.lit(hops)))
     return known
 
 
@@ -156,16 +149,3 @@ def _lowest_members(edges: pd.DataFrame) -> pd.DataFrame:
             root = root[root]
     lowest = pd.Series(rank).groupby(root).transform("idxmin").to_numpy()
     return pd.DataFrame({"node": nodes, "leader": nodes[lowest], "rank": rank[lowest]})
-
-
-def _walk(own: pd.DataFrame, links: pd.DataFrame, steps: int) -> pd.DataFrame:
-    """Move the walkers at a block's ``own`` nodes along its ``links``. Those who reach another block stay waiting."""
-    nodes = pd.Index(pd.concat([own["node"], links["target"]]).unique())
-    source, target = nodes.get_indexer(links["source"]), nodes.get_indexer(links["target"])
-    visits, waiting = (np.pad(own[name].to_numpy(), (0, len(nodes) - len(own))) for name in ("visits", "waiting"))
-    is_own, share = np.arange(len(nodes)) < len(own), links["share"].to_numpy()
-    for _ in range(steps):
-        moving = waiting * is_own
-        visits += moving
-        waiting = waiting - moving + np.bincount(target, share * moving[source], minlength=len(nodes))
-    return pd.DataFrame({"node": nodes, "visits": visits, "waiting": waiting})

@@ -56,24 +56,25 @@ def test_components_follow_chains_of_any_length(spark, max_task_edges):
     assert set(map(frozenset, found.values())) == expected
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [10**6, 25, 0])
+@pytest.mark.parametrize("max_broadcast_rows", [10**6, 0])
 def test_hop_counts_follow_the_direction_of_edges(spark, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     edges = [*pairwise(range(8)), (5, 2), (0, 3), (0, 3), (8, 9), (9, 9)]
     assert records(graphs.hop_counts(table(spark, EDGE, edges))) == brute_force.hops(edges)
 
 
-@pytest.mark.parametrize("max_task_edges", [10**6, 1])
-def test_page_rank_handles_dead_ends_and_idle_nodes(spark, max_task_edges):
-    weights = {(0, 1): 3, (0, 2): 1, (1, 0): 2, (1, 3): 1, (4, 0): 5}
+@pytest.mark.parametrize("max_broadcast_rows", [10**6, 0])
+def test_page_rank_handles_dead_ends_cycles_and_idle_nodes(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    weights = {(0, 1): 3, (0, 2): 1, (1, 0): 2, (1, 3): 1, (4, 0): 5, (4, 6): 1, (6, 7): 1, (7, 6): 1}
     edges = table(spark, EDGE | {"weight": "bigint"}, [(*edge, weight) for edge, weight in weights.items()])
-    scores = graphs.page_rank(spark.range(6).toDF("node"), edges, 0.2, 1e-5, max_task_edges)
-    assert dict(records(scores)) == pytest.approx(brute_force.page_rank(range(6), weights, 0.2), abs=1e-5)
+    scores = graphs.page_rank(spark.range(8).toDF("node"), edges)
+    assert dict(records(scores)) == pytest.approx(brute_force.page_rank(range(8), weights, 0.85), rel=1e-8)
 
 
-@pytest.mark.parametrize("filter_words", [joins.FILTER_WORDS, 1])
-def test_unseen_is_exact_even_when_its_filter_is_full(spark, monkeypatch, filter_words):
-    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+@pytest.mark.parametrize("max_broadcast_rows", [10**6, 0])
+def test_unseen_keys_are_found_with_or_without_a_broadcast(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     keys = [("a", time) for time in [None, *range(300)]] + [("b", None)]
     stored = [("a", time) for time in [None, None, *range(0, 900, 3)]] + [("A", 1)]
     twice = [(*key, seq) for key in keys for seq in (2, 1)]
