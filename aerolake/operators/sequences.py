@@ -85,12 +85,12 @@ class Runs:
         )
 
     def label_points(self) -> DataFrame:
-        """The points that are in a run, with its ``run_start`` and its number of points ``run_points``."""
+        """The points that are in a run, with its ``run_start``, ``run_end`` and number of points ``run_points``."""
         run = Window.partitionBy("icao24", "_lane", "run_start")
-        pieces = self._stitched_pieces({"points": Measure(F.sum, F.lit(1))}).select(
-            "icao24", "_piece", "run_start", F.sum("points").over(run).alias("run_points")
-        )
-        return self._members.join(pieces, ["icao24", "_piece"]).select(*self._columns, "run_start", "run_points")
+        pieces = self._stitched_pieces({"points": Measure(F.sum, F.lit(1))})
+        whole = {"run_end": F.max("_last.time_position").over(run), "run_points": F.sum("points").over(run)}
+        labels = pieces.withColumns(whole).select("icao24", "_piece", "run_start", *whole)
+        return self._members.join(labels, ["icao24", "_piece"]).select(*self._columns, "run_start", *whole)
 
     def _cut_into_pieces(self, points: DataFrame, member: Column) -> DataFrame:
         """The member points, each with the start of its piece: the part of its run that lies in its block."""

@@ -29,7 +29,7 @@ KEPT_POINT = "icao24 string, run_start bigint, time_position bigint, latitude do
 def simplify_runs(points: DataFrame, tolerance_km: float, max_task_points: int = MAX_TASK_POINTS) -> DataFrame:
     """The points to keep of each run. ``points`` are labelled as by :meth:`sequences.Runs.label_points`."""
     whole_runs = points.withColumns({"stretch_start": F.col("run_start"), "size": F.col("run_points")})
-    pending = materialize(whole_runs.select(*STRETCH, *POINT, "size"))
+    pending = save_pass(whole_runs.select(*STRETCH, *POINT, "size"))
     fits = F.col("size") <= max(max_task_points, 2)
     fitting = [pending.where(fits)]
     while not pending.where(~fits).isEmpty():

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.clock import event_date
-from aerolake.operators.ranking import top_per_key
+from aerolake.operators.quantiles import exact_quantiles
+from aerolake.operators.ranking import latest_per_key
 from aerolake.operators.sequences import time_block, with_previous
+from aerolake.operators.spatial import CATCHMENT_KM, with_nearest_airport
 from aerolake.plans.airports.network import movements
-from aerolake.session import materialize
+from aerolake.plans.detail.facts import track_points
+from aerolake.session import materialize, save_pass
 
 DAY_SECONDS = 24 * 3600
 
-# A shorter stay is a touch-and-go or a wrong ground flag. After a longer one, flights may have gone unseen.
-MIN_STAY_SECONDS = 10 * 60
-MAX_STAY_SECONDS = DAY_SECONDS
+# A shorter stay is a touch-and-go or a wrong ground flag.
+MIN_TURNAROUND_SECONDS = 10 * 60
 
 
 def stays(facts: DataFrame, airports: DataFrame) -> DataFrame:
@@ -28,43 +30,61 @@ def stays(facts: DataFrame, airports: DataFrame) -> DataFrame:
         with_previous(ordered.withColumn("turn", turn), ["icao24"], "turn", time_block(), carried)
         .where("previous.is_landing AND NOT is_landing AND previous.airport_iata = airport_iata")
         .selectExpr("icao24", "airport_iata", "previous.time_position AS landed", "time_position AS took_off")
-        .where((F.col("took_off") - F.col("landed")).between(MIN_STAY_SECONDS, MAX_STAY_SECONDS))
     )
 
 
 def turnaround_times(observed: DataFrame) -> DataFrame:
-    """The number of stays per airport, with the exact median and 90th percentile of their length.
-
-    Lengths are whole seconds within a day, so the percentiles' table of distinct values is bounded for any airport.
-    """
-    seconds = F.col("took_off") - F.col("landed")
-    return (
-        observed.groupBy("airport_iata")
-        .agg(F.count("*").alias("turnarounds"), F.percentile(seconds, [0.5, 0.9]).alias("seconds"))
-        .selectExpr("airport_iata", "turnarounds", "seconds[0] AS median_seconds", "seconds[1] AS p90_seconds")
+    """Per airport: its ``turnarounds`` with their exact median and 90th percentile, and its ``touch_and_goes``."""
+    lengths = materialize(observed.selectExpr("airport_iata", "took_off - landed AS seconds"))
+    is_turnaround = F.col("seconds") >= MIN_TURNAROUND_SECONDS
+    counts = lengths.groupBy("airport_iata").agg(
+        F.count_if(is_turnaround).alias("turnarounds"), F.count_if(~is_turnaround).alias("touch_and_goes")
     )
+    wanted = {"median_seconds": 0.5, "p90_seconds": 0.9}
+    quantiles = exact_quantiles(lengths.where(is_turnaround), ["airport_iata"], "seconds", wanted)
+    return counts.join(quantiles.select("airport_iata", *wanted), "airport_iata", "left")
 
 
-def daily_peaks(observed: DataFrame) -> DataFrame:
-    """Per airport and date: the most stays that overlap, and when that first happened. A stay excludes its end.
+def daily_peaks(facts: DataFrame, airports: DataFrame) -> DataFrame:
+    """The most aircraft on the ground at once, and when that first happened, per airport and date with any change.
 
-    Stays are cut at midnight and become a net change per second, so even a hub's running sum has at most 86,400 rows.
+    An aircraft is there from the first to the last of its successive ground points at an airport. Parked aircraft fall
+    silent, so one that is never heard again stays. ``confirmed_peak`` counts it only up to its last point.
+
+    The counts become a net change per second, so even a hub's running sum has at most 86,400 rows, on top of what the
+    days before left.
     """
-    days = F.sequence(F.floor(F.col("landed") / DAY_SECONDS), F.floor((F.col("took_off") - 1) / DAY_SECONDS))
-    midnight = F.col("day") * DAY_SECONDS
-    begins = F.struct(F.greatest("landed", midnight).alias("second"), F.lit(1).alias("change"))
-    ends = F.struct(F.least("took_off", midnight + DAY_SECONDS).alias("second"), F.lit(-1).alias("change"))
-    airport_day = ["airport_iata", "day"]
-    occupancy = (
-        observed.withColumn("day", F.explode(days))
-        .select(*airport_day, F.inline(F.array(begins, ends)))
-        .groupBy(*airport_day, "second")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("peak_aircraft", F.sum("change").over(Window.partitionBy(*airport_day).orderBy("second")))
-    )
-    return top_per_key(occupancy, airport_day, [F.desc("peak_aircraft"), "second"], 1).select(
-        "airport_iata",
-        event_date("second").alias("date"),
-        "peak_aircraft",
-        F.timestamp_seconds("second").alias("peak_at"),
+    counts, airport_day = ("present", "confirmed"), ["airport_iata", "midnight"]
+    sums = [F.sum(name).alias(name) for name in counts]
+    midnight = (F.col("second") - F.pmod("second", F.lit(DAY_SECONDS))).alias("midnight")
+    changes = save_pass(_comings_and_goings(facts, airports).groupBy("airport_iata", midnight, "second").agg(*sums))
+
+    days = Window.partitionBy("airport_iata").orderBy("midnight")
+    overnight = {name: F.sum(name).over(days) - F.col(name) for name in counts}
+    carried = changes.groupBy(*airport_day).agg(*sums).withColumns({"second": F.col("midnight"), **overnight})
+    so_far = Window.partitionBy(*airport_day).orderBy("second")
+    occupancy = changes.unionByName(carried).withColumns({name: F.sum(name).over(so_far) for name in counts})
+    return occupancy.groupBy("airport_iata", event_date("midnight").alias("date")).agg(
+        F.max("present").alias("peak_aircraft"),
+        F.timestamp_seconds(F.min_by("second", F.struct(-F.col("present"), "second"))).alias("peak_at"),
+        F.max("confirmed").alias("confirmed_peak"),
     )
+
+
+def _comings_and_goings(facts: DataFrame, airports: DataFrame) -> DataFrame:
+    """At which ``second`` an airport's counts of ``present`` and ``confirmed`` aircraft change, and by how much."""
+
+    def change(airport: str, second: Column, present: int, confirmed: int) -> list[Column]:
+        values = {"airport_iata": F.col(airport), "second": second, "present": present, "confirmed": confirmed}
+        return [F.lit(value).alias(name) for name, value in values.items()]
+
+    # A time of 0 comes from a clock that was never set, and would park its aircraft for decades.
+    dated = track_points(facts).where("time_position <> 0")
+    placed = with_nearest_airport(dated, airports, CATCHMENT_KM, where=F.col("on_ground"))
+    points, time = save_pass(placed.select("icao24", "time_position", "airport_iata")), F.col("time_position")
+    linked = with_previous(points, ["icao24"], "time_position", time_block(), ["airport_iata"])
+    comes = F.struct(*change("airport_iata", time, 1, 1))
+    goes = F.struct(*change("previous.airport_iata", F.col("previous.time_position") + 1, -1, -1))
+    moves = linked.where("airport_iata IS DISTINCT FROM previous.airport_iata").select(F.inline(F.array(comes, goes)))
+    silences = latest_per_key(points, ["icao24"], ["time_position"]).select(*change("airport_iata", time + 1, 0, -1))
+    return moves.unionByName(silences).dropna(subset="airport_iata")

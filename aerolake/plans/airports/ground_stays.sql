@@ -3,4 +3,3 @@ SELECT icao24, airport_iata, lag(time_position) OVER turns AS landed, time_posit
 FROM movements
 WINDOW turns AS (PARTITION BY icao24 ORDER BY time_position, landing DESC)
 QUALIFY NOT landing AND lag(landing) OVER turns AND airport_iata = lag(airport_iata) OVER turns
-    AND took_off - landed BETWEEN 600 AND 86400

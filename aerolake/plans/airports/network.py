@@ -19,7 +19,10 @@ ROUTE = ["origin_iata", "destination_iata"]
 
 
 def movements(facts: DataFrame, airports: DataFrame) -> DataFrame:
-    """One row per change between ground and air, at the time and nearest airport of its ground point."""
+    """One row per change between ground and air, at the time and nearest airport of its ground point.
+
+    ``seconds`` is the time between its two points.
+    """
     place = ["time_position", "latitude", "longitude"]
     changes = steps(track_points(facts), ["latitude", "longitude", "on_ground"]).where(
         (F.col("seconds") <= MAX_GAP_SECONDS) & (F.col("on_ground") != F.col("previous.on_ground"))
@@ -27,6 +30,7 @@ def movements(facts: DataFrame, airports: DataFrame) -> DataFrame:
     on_ground = changes.select(
         "icao24",
         F.col("on_ground").alias("is_landing"),
+        "seconds",
         *(F.when(F.col("on_ground"), F.col(name)).otherwise(F.col(f"previous.{name}")).alias(name) for name in place),
     )
     return with_nearest_airport(on_ground, airports, CATCHMENT_KM).dropna(subset="airport_iata")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.functions.clock import HOUR
 from aerolake.operators import spatial
-from aerolake.plans.airports import catchments, ground, network
+from aerolake.plans.airports import catchments, ground, holding, network
 from aerolake.plans.detail.facts import dedup_states
 from aerolake.session import scratch_folder
 from aerolake.sources.dataset import DEFAULT_AS_OF, Dataset
@@ -77,7 +77,13 @@ def airport_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_ground_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most aircraft on the ground at once per airport and day, which tells how many stands it needs."""
     data = Dataset(spark, data_dir)
-    return ground.daily_peaks(ground.stays(dedup_states(data.states), data.airports))
+    return ground.daily_peaks(dedup_states(data.states), data.airports)
+
+
+def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrivals that circled before they landed, and the time lost per airport and hour."""
+    data = Dataset(spark, data_dir)
+    return holding.holding_patterns(dedup_states(data.table("approach_states")), data.airports)
 
 
 def route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,25 +74,28 @@ def feed_outages(states: DataFrame) -> DataFrame:
     )
 
 
-def position_blackouts(
-    states: DataFrame, regions: Regions, memory: timedelta = clock.HOUR, min_aircraft: int = 3
-) -> DataFrame:
+def position_blackouts(states: DataFrame, regions: Regions, min_aircraft: int = 3) -> DataFrame:
     """Per run and region: the aircraft newly heard, and how many of them came without any position.
 
     Such aircraft slip into ``Other`` in the marts, which hides failed receivers and jammed satellite signals. Here
-    they stay in the region where they were last located, for as long as ``memory``. It is a ``blackout`` if they are
-    at least ``min_aircraft`` and the majority. An address has one row per run in the window, so at most 288 a day.
+    they stay in the region where they were last located, however long ago; ``oldest_fix`` tells when. It is a
+    ``blackout`` if they are at least ``min_aircraft`` and the majority. Aircraft that were never located have a null
+    region and make none. An address has one row per run in the window, so at most 288 a day.
     """
     fix = F.when(has_position(), F.struct("ingestion_ts", "seq", classify_region(regions).alias("region")))
     heard = states.dropna(subset="ingestion_ts").groupBy("icao24", clock.first_run().alias("run_at"))
     unlocated = F.col("unlocated")
+    blackout = F.col("region").isNotNull() & (unlocated >= min_aircraft) & (2 * unlocated > F.col("aircraft"))
     return (
         heard.agg(F.max(fix).alias("fix"))
         .withColumn("last_fix", F.max("fix").over(Window.partitionBy("icao24").orderBy("run_at")))
-        .where(F.col("last_fix.ingestion_ts") >= F.col("run_at") - memory)
         .groupBy("run_at", "last_fix.region")
-        .agg(F.count("*").alias("aircraft"), F.count_if(F.col("fix").isNull()).alias("unlocated"))
-        .withColumn("blackout", (unlocated >= min_aircraft) & (2 * unlocated > F.col("aircraft")))
+        .agg(
+            F.count("*").alias("aircraft"),
+            F.count_if(F.col("fix").isNull()).alias("unlocated"),
+            F.min("last_fix.ingestion_ts").alias("oldest_fix"),
+        )
+        .withColumn("blackout", blackout)
     )
 
 

@@ -7,16 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.clock import date_of, event_date
+from aerolake.functions.clock import event_date
 from aerolake.functions.geo import haversine_km, shorter_turn
 from aerolake.functions.regions import Regions, classify_region
-from aerolake.functions.text import airline_code
+from aerolake.functions.text import SHARED_ADDRESS, airline_code
 from aerolake.operators.sequences import Measure, Runs, time_block, with_previous
 from aerolake.operators.simplify import simplify_runs
 from aerolake.operators.spatial import CATCHMENT_KM, with_nearest_airport
 from aerolake.plans.detail.facts import track_points
 from aerolake.plans.marts.anomalies import flies_low
-from aerolake.session import materialize
+from aerolake.session import save_pass
 
 # Two points farther apart than this say nothing about what happened between them.
 MAX_GAP_SECONDS = 15 * 60
@@ -36,6 +36,17 @@ def steps(points: DataFrame, carried: Sequence[str]) -> DataFrame:
     return linked.where(F.col("previous").isNotNull()).withColumn("seconds", seconds)
 
 
+def is_jump(earlier: Column, later: Column) -> Column:
+    """True if no aircraft could fly from one point to the other. Each is a struct of time, latitude and longitude."""
+    reach_km = (later["time_position"] - earlier["time_position"]) * MAX_FLYING_SPEED / 1000
+    return km_between(earlier, later) > F.greatest(reach_km, F.lit(MIN_JUMP_KM))
+
+
+def km_between(earlier: Column, later: Column) -> Column:
+    """The distance between two structs with a latitude and a longitude."""
+    return haversine_km(earlier["latitude"], earlier["longitude"], later["latitude"], later["longitude"])
+
+
 def legs(facts: DataFrame) -> Runs:
     """The flights: maximal runs of airborne points without a long gap."""
     return Runs(track_points(facts), ~F.col("on_ground"), MAX_GAP_SECONDS)
@@ -43,55 +54,71 @@ def legs(facts: DataFrame) -> Runs:
 
 def flight_legs(facts: DataFrame) -> DataFrame:
     """One row per flight, with its times, the distance flown, its greatest altitude and its first real callsign."""
-    named = F.when(F.col("callsign") != "", F.struct("time_position", "callsign"))
-    measures = {"max_altitude": Measure(F.max, F.col("baro_altitude")), "named": Measure(F.min, named)}
+    measures = {"max_altitude": Measure(F.max, F.col("baro_altitude")), "named": _first_callsign()}
     return (
         legs(facts)
-        .summarize(measures, step_length=_km_between)
+        .summarize(measures, step_length=km_between)
         .select("icao24", *_period(), "points", F.col("length").alias("distance_km"), "max_altitude", "named.callsign")
     )
 
 
-def fleet_utilization(flown: DataFrame) -> DataFrame:
-    """How hard each airline works its aircraft, from :func:`flight_legs`. A flight counts on the day of its start."""
-    seconds = F.unix_seconds("ended_at") - F.unix_seconds("started_at")
-    return (
-        flown.groupBy(airline_code().alias("airline_code"), date_of("started_at").alias("date"))
-        .agg(
-            F.count_distinct("icao24").alias("aircraft"),
-            F.count("*").alias("flights"),
-            (F.sum(seconds) / 3600).alias("airborne_hours"),
-            F.sum("distance_km").alias("distance_km"),
-        )
-        .where(F.col("airline_code") != "")
-        .withColumn("hours_per_aircraft", F.col("airborne_hours") / F.col("aircraft"))
+def fleet_utilization(facts: DataFrame) -> DataFrame:
+    """How hard each airline works its aircraft. A flight counts on the day of its start, under its first callsign.
+
+    Jumps add no distance. The shared address is many aircraft at once, so its ``points`` have a row of their own each
+    day, without an airline or any other figure.
+    """
+    flown = legs(facts).summarize(
+        {"named": _first_callsign()}, lambda *ends: F.when(is_jump(*ends), 0.0).otherwise(km_between(*ends))
+    )
+    airline = F.when(F.col("icao24") != SHARED_ADDRESS, airline_code("named.callsign")).alias("airline_code")
+    days = flown.groupBy(airline, event_date("run_start").alias("date")).agg(
+        F.sum("points").alias("points"),
+        F.count_distinct("icao24").alias("aircraft"),
+        F.count("*").alias("flights"),
+        (F.sum(F.col("run_end") - F.col("run_start")) / 3600).alias("airborne_hours"),
+        F.sum("length").alias("distance_km"),
     )
+    totals = {"flights": "flights", "hours": "airborne_hours", "km": "distance_km"}
+    figures = {name: F.col(name) for name in ("aircraft", *totals.values())}
+    figures |= {f"{unit}_per_aircraft": F.col(name) / F.col("aircraft") for unit, name in totals.items()}
+    of_airlines = {name: F.when(F.col("airline_code").isNotNull(), figure) for name, figure in figures.items()}
+    return days.where(~F.col("airline_code").eqNullSafe("")).withColumns(of_airlines)
 
 
 def resample_tracks(facts: DataFrame, every_seconds: int = 60) -> DataFrame:
     """Each aircraft's position at every multiple of ``every_seconds``, so that aircraft can be compared at one instant.
 
-    A tick is interpolated between the last point before it and the first at or after it, unless they are a long gap
-    apart. A step therefore gives a bounded number of rows, and ``step_seconds`` tells how far to trust them.
+    A point that lies on a tick is given as it is. Other ticks are interpolated between the points around them, unless
+    those are a long gap or a jump apart, or belong to the shared address. A step therefore gives a bounded number of
+    rows. ``step_seconds`` tells how far to trust them, and is 0 for a measured one.
     """
+    place = ["latitude", "longitude"]
     start, time = F.col("previous.time_position"), F.col("time_position")
-    first_tick = start - F.pmod(start, F.lit(every_seconds)) + every_seconds
-    progress = (F.col("tick") - start) / F.col("seconds")
+    continuous = (
+        (time - start <= MAX_GAP_SECONDS)
+        & ~is_jump(F.col("previous"), F.struct("time_position", *place))
+        & (F.col("icao24") != SHARED_ADDRESS)
+    )
+    earliest = F.when(continuous, start + 1).otherwise(time)
+    measured = F.col("tick") == time
 
-    def interpolated(name: str, change: Callable[[Column], Column] = lambda difference: difference) -> Column:
-        return F.col(f"previous.{name}") + progress * change(F.col(name) - F.col(f"previous.{name}"))
+    def at_tick(name: str, wrap: Callable[[Column], Column] = lambda value: value) -> Column:
+        before, progress = F.col(f"previous.{name}"), (F.col("tick") - start) / (time - start)
+        return F.when(measured, F.col(name)).otherwise(wrap(before + progress * wrap(F.col(name) - before))).alias(name)
 
     return (
-        steps(track_points(facts), ["latitude", "longitude", "baro_altitude"])
-        .where((F.col("seconds") <= MAX_GAP_SECONDS) & (first_tick <= time))
-        .withColumn("tick", F.explode(F.sequence(F.least(first_tick, time), time, F.lit(every_seconds))))
+        with_previous(track_points(facts), ["icao24"], "time_position", time_block(), [*place, "baro_altitude"])
+        .withColumn("first_tick", earliest + F.pmod(-earliest, F.lit(every_seconds)))
+        .where(F.col("first_tick") <= time)
+        .withColumn("tick", F.explode(F.sequence(F.least("first_tick", time), time, F.lit(every_seconds))))
         .select(
             "icao24",
             F.timestamp_seconds("tick").alias("tick"),
-            interpolated("latitude").alias("latitude"),
-            shorter_turn(interpolated("longitude", shorter_turn)).alias("longitude"),
-            interpolated("baro_altitude").alias("baro_altitude"),
-            F.col("seconds").alias("step_seconds"),
+            at_tick("latitude"),
+            at_tick("longitude", shorter_turn),
+            at_tick("baro_altitude"),
+            F.when(measured, 0).otherwise(time - start).alias("step_seconds"),
         )
     )
 
@@ -135,24 +162,26 @@ def position_jumps(facts: DataFrame, min_km: float = MIN_JUMP_KM, min_speed: flo
 def wild_positions(facts: DataFrame) -> DataFrame:
     """The single fixes to drop from a track: it jumps to them and away again, but is sound without them.
 
-    That tells a bad fix from a shared address, whose points agree with none of their neighbours. ``error_km`` is the
-    distance to the nearer neighbour.
+    No other jump may lie within 15 minutes on either side. That tells a bad fix from two aircraft with one address,
+    whose track jumps back and forth. ``error_km`` is the distance to the nearer neighbour.
     """
-
-    def jumps(earlier: Column, later: Column) -> Column:
-        reach_km = (later["time_position"] - earlier["time_position"]) * MAX_FLYING_SPEED / 1000
-        return _km_between(earlier, later) > F.greatest(reach_km, F.lit(MIN_JUMP_KM))
-
     carried = ["latitude", "longitude", "seq"]
-    point = F.struct("time_position", *carried).alias("point")
-    linked = steps(track_points(facts), carried).select("icao24", "previous", point)
-    leaps = materialize(linked.where(jumps(F.col("previous"), F.col("point"))))
+    linked = steps(track_points(facts).where(F.col("icao24") != SHARED_ADDRESS), carried)
+    ends = [F.col("previous").alias("start"), F.struct("time_position", *carried).alias("end")]
+    jumps = linked.select("icao24", "time_position", *ends).where(is_jump(F.col("start"), F.col("end")))
+    follows_jump = F.col("start.time_position") - F.col("previous.time_position") <= MAX_GAP_SECONDS
+    jumps = with_previous(save_pass(jumps), ["icao24"], "time_position", time_block(), ["end"])
+    jumps = save_pass(jumps.withColumn("crowded", follows_jump.eqNullSafe(True)))
+
     before, fix, after = F.col("before"), F.col("fix"), F.col("after")
+    arrivals = jumps.where("NOT crowded").selectExpr("icao24", "start AS before", "end AS fix")
+    departures = jumps.selectExpr("icao24", "start AS fix", "end AS after")
+    followed = jumps.where("crowded").selectExpr("icao24", "previous.end AS after")
     return (
-        leaps.toDF("icao24", "before", "fix")
-        .join(leaps.toDF("icao24", "fix", "after").hint("merge"), ["icao24", "fix"])
-        .where(~jumps(before, after))
-        .select("icao24", "fix.*", F.least(_km_between(before, fix), _km_between(fix, after)).alias("error_km"))
+        arrivals.join(departures.hint("merge"), ["icao24", "fix"])
+        .join(followed.hint("merge"), ["icao24", "after"], "left_anti")
+        .where(~is_jump(before, after))
+        .select("icao24", "fix.*", F.least(km_between(before, fix), km_between(fix, after)).alias("error_km"))
     )
 
 
@@ -168,8 +197,8 @@ def region_crossings(facts: DataFrame, regions: Regions) -> DataFrame:
     )
 
 
-def _km_between(earlier: Column, later: Column) -> Column:
-    return haversine_km(earlier["latitude"], earlier["longitude"], later["latitude"], later["longitude"])
+def _first_callsign() -> Measure:
+    return Measure(F.min, F.when(F.col("callsign") != "", F.struct("time_position", "callsign")))
 
 
 def _period() -> tuple[Column, Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.plans.detail.facts import dedup_states
-from aerolake.plans.tracks import flights
+from aerolake.plans.tracks import emergencies, flights
 from aerolake.sources.dataset import Dataset
 
 
@@ -16,11 +16,11 @@ def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's daily flights, hours in the air and distance, in all and per aircraft."""
-    return flights.fleet_utilization(flight_legs(spark, data_dir))
+    return flights.fleet_utilization(dedup_states(Dataset(spark, data_dir).states))
 
 
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each aircraft's interpolated position at every whole minute in which it was being followed."""
+    """Each aircraft's measured or interpolated position at every whole minute in which it was being followed."""
     return flights.resample_tracks(dedup_states(Dataset(spark, data_dir).states))
 
 
@@ -49,3 +49,8 @@ def region_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily flows of aircraft from one world region to another."""
     data = Dataset(spark, data_dir)
     return flights.region_crossings(dedup_states(data.states), data.regions)
+
+
+def emergency_squawks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emergencies that arriving aircraft declared by transponder code, one row per episode."""
+    return emergencies.emergency_episodes(Dataset(spark, data_dir).table("approach_states"))

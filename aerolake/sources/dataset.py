@@ -22,6 +22,7 @@ TABLES: dict[str, Schema] = {
     "feed_snapshots": schemas.SNAPSHOT,
     "state_messages": schemas.MESSAGE,
     "flight_states": schemas.STATE,
+    "approach_states": schemas.STATE,
     "stored_facts": schemas.BARE_FACT,
     "aircraft_dim": schemas.AIRCRAFT_VERSION,
     "airports": schemas.AIRPORT,

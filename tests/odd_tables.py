@@ -33,6 +33,7 @@ AIRPORTS = [
 AIRLINES = [("XAB", "Abé Air"), ("XAC", 'Air "C", Ltd'), ("XAD", "Abé Air"), ("IDL", "Idle Wings")]
 
 CALLSIGNS = ["XAB1", "XAB22", " xac3\t", "\xa0XAD4", "UNL5", "ΩRO6", "N123", "XA", "", "  ", None, "XAB" + "9" * 300]
+SQUAWKS = ["7700", "7700", "7500", "7600", "7000", " 7700", None]
 COUNTRIES = ["Freedonia", "Freedonia", "Sylvania", "", None]
 TIMES = [None, 0, -1, MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS + 1, epoch("11:00") * 1000, epoch("00:00", "2024-03-01")]
 POLLS = [None, *map(at, ("00:00", "10:45", "11:45", "11:44:59.999999", "11:50", "12:00", "12:00:00.000001", "12:02"))]
@@ -84,6 +85,10 @@ def build(seed: int = 7) -> dict[str, list]:
     extremes = [{name: value} for name, values in EXTREMES.items() for value in values]
     return {
         "flight_states": states + [flown[7 * n] | change | {"seq": 2**62 + n} for n, change in enumerate(extremes)],
+        "approach_states": [
+            row | {"squawk": SQUAWKS[row["seq"] % len(SQUAWKS)], "true_track": row["seq"] * 97.5 % 360}
+            for row in states
+        ],
         "stored_facts": stored + stored[:20],
         "aircraft_dim": _history(random),
         "state_messages": _messages(states[:300]),
