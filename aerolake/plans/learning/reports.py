@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 from aerolake.functions.clock import instant
 from aerolake.functions.columns import all_of, present
 from aerolake.operators.quantiles import exact_quantiles
+from aerolake.operators.ranking import top_per_key
 from aerolake.plans.learning.regression import fit_least_squares
-from aerolake.session import materialize
+from aerolake.session import materialize, save_pass
 
 CEILING_METRES = 15_000
 
 # The altitudes at which the speed curve may bend: above the terminal area, and into the cruise levels.
 SPEED_CURVE_KNOTS = (3000, 9000)
 
-# Fewer facts come from too few flights to show a bend, and a straight line then predicts better.
-MIN_FACTS_FOR_CURVE = 5000
+# Few facts come from few flights, whose bends are chance. So the straight line counts as this many more facts.
+STRAIGHT_LINE_FACTS = 5000
 
 # The plausible range of each measure that tells flight phases apart.
 PHASE_MEASURES = {"baro_altitude": (0, CEILING_METRES), "velocity": (0, 340), "vertical_rate": (-50, 50)}
 CELLS_PER_DEVIATION = 8
-MIN_CELLS_PER_PHASE = 20
 
 # The ground classifier's inputs, each with its resolution and the range beyond which values are all alike to it.
 GROUND_INPUTS = {"velocity": (1, 0, 100), "baro_altitude": (100, -500, 5000), "vertical_rate": (1, -5, 5)}
@@ -36,16 +36,19 @@ GROUND_INPUTS = {"velocity": (1, 0, 100), "baro_altitude": (100, -500, 5000), "v
 def speed_residuals(facts: DataFrame, train_before: datetime) -> DataFrame:
     """Learn speed as a piecewise linear function of altitude, and score the facts ingested from ``train_before`` on.
 
-    A fact is ``unusual`` if it exceeds its expected speed by more than 95% of the scored facts do.
+    The curve's bends are shrunk towards a straight line, which the data outweigh as they grow. A fact is ``unusual``
+    if it exceeds its expected speed by more than 95% of the scored facts do.
     """
     altitude = F.col("baro_altitude")
     usable = ~F.col("on_ground") & present("velocity", "ingestion_ts") & altitude.between(0, CEILING_METRES)
     training, scored = _split(facts.where(usable), ["seq", "icao24", "baro_altitude", "velocity"], train_before)
 
     size = training.count()
-    knots = SPEED_CURVE_KNOTS if size >= MIN_FACTS_FOR_CURVE else ()
-    inputs = [altitude, *(F.greatest(altitude - knot, F.lit(0.0)) for knot in knots)]
-    expected = fit_least_squares(training, inputs, "velocity") if size else F.lit(0.0)
+    expected = F.lit(0.0)
+    if size:
+        bends = [F.greatest(altitude - knot, F.lit(0.0)) for knot in SPEED_CURVE_KNOTS]
+        line, curve = (fit_least_squares(training, inputs, "velocity") for inputs in ([altitude], [altitude, *bends]))
+        expected = line + (curve - line) * (size / (size + STRAIGHT_LINE_FACTS))
     scored = (scored if size else scored.limit(0)).withColumns(
         {"expected_velocity": expected, "residual": F.col("velocity") - expected}
     )
@@ -84,7 +87,7 @@ def flight_phases(facts: DataFrame, phases: int = 5) -> DataFrame:
     counts, but none is read again for each iteration. Each fact then takes the phase of its nearest centre.
     """
     plausible = all_of(F.col(name).between(*bounds) for name, bounds in PHASE_MEASURES.items())
-    used = materialize(facts.where(~F.col("on_ground") & plausible).select("seq", "icao24", *PHASE_MEASURES))
+    used = save_pass(facts.where(~F.col("on_ground") & plausible).select("seq", "icao24", *PHASE_MEASURES))
     moments = used.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in PHASE_MEASURES)).first()
     scaled = [(F.col(name) - (mean or 0.0)) / (spread or 1.0) for name, (mean, spread) in zip(PHASE_MEASURES, moments)]
 
@@ -97,25 +100,21 @@ def flight_phases(facts: DataFrame, phases: int = 5) -> DataFrame:
 
 
 def _centres(used: DataFrame, scaled: list[Column], phases: int) -> list[list[float]]:
-    """The k-means centres. Facts that fill only a few cells are clustered as they are, lest cells hide groups."""
-
-    def weighted_means(keys: list[Column]) -> DataFrame:
-        means = F.array(*map(F.avg, scaled)).alias("point")
-        return materialize(used.groupBy(*keys).agg(means, F.count("*").alias("weight")).select("point", "weight"))
-
-    points = weighted_means([F.floor(value * CELLS_PER_DEVIATION) for value in scaled])
-    if points.count() < phases * MIN_CELLS_PER_PHASE:
-        points = weighted_means(scaled)
-        if len(few := points.take(phases + 1)) <= phases:
-            return [row.point for row in few] or [[0.0] * len(scaled)]
-    features = points.withColumn("features", array_to_vector(F.col("point")))
+    """The k-means centres. With no more cells than phases there is nothing to cluster, and points serve as centres."""
+    cell = F.array(*(F.floor(value * CELLS_PER_DEVIATION) for value in scaled)).alias("cell")
+    means = [F.array(*map(F.avg, scaled)).alias("point"), F.count("*").alias("weight")]
+    cells = materialize(used.groupBy(cell).agg(*means))
+    if cells.count() <= phases:
+        points = top_per_key(used.select(cell, F.array(*scaled).alias("point")).distinct(), ["cell"], ["point"], phases)
+        return [row.point for row in points.orderBy("rank_no", "point").take(phases)] or [[0.0] * len(scaled)]
+    features = cells.withColumn("features", array_to_vector(F.col("point")))
     model = KMeans(k=phases, weightCol="weight", maxIter=50, tol=0.005, seed=1).fit(features)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def _split(facts: DataFrame, columns: list[str], train_before: datetime) -> tuple[DataFrame, DataFrame]:
     """The facts ingested before a moment and the others, deduplicated once for all passes over them."""
-    marked = materialize(facts.select(*columns, (F.col("ingestion_ts") < instant(train_before)).alias("training")))
+    marked = save_pass(facts.select(*columns, (F.col("ingestion_ts") < instant(train_before)).alias("training")))
     return marked.where("training").drop("training"), marked.where("NOT training").drop("training")
 
 

@@ -1,13 +1,16 @@
-"""Scoring whole flights against the usual path and height profile of their route.
+"""Scoring whole flights against the usual path, height and pace of their route.
 
 Each route is cut into sections along its great circle. In every section, a flight has a sideways offset, an altitude
-and the time it lost. The route's profile is the median and the interquartile spread of these over its flights, which
-a few stray flights and wild fixes do not move. A diversion then shows in the offsets, an odd level in the altitudes,
-and holding as time that passes in one section without the progress that the flight's own speed would give.
+and the time that it lost: what its steps there took beyond the time that its own speed needs for the way made good.
+
+A flight is compared with the *other* flights of its route. Their profile is blended with that of all routes of like
+length, and that with a fixed guess, so one formula serves a route with one flight and one with a million.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,42 +20,58 @@ from aerolake.operators.joins import broadcast_if_small
 from aerolake.operators.sequences import time_block
 from aerolake.plans.airports.network import ROUTE, trips
 from aerolake.plans.detail.facts import track_points
-from aerolake.plans.tracks.flights import MIN_FLYING_SPEED
-from aerolake.session import materialize
+from aerolake.plans.tracks.flights import MAX_GAP_SECONDS, MIN_FLYING_SPEED, is_jump, steps
+from aerolake.session import save_pass
 
-SECTIONS = 10
-MIN_ROUTE_FLIGHTS = 5
-UNUSUAL_SCORE = 3.0
 
-# Lost time is measured where there are enough points for quartiles.
-MIN_SECTION_POINTS = 5
+class Scale(NamedTuple):
+    """A measure's ``resolution``, its ``usual`` value and ``spread`` without any flights, and ``least_spread``."""
+
+    resolution: int
+    usual: float
+    spread: float
+    least_spread: float
 
-FLIGHT = ["icao24", "departed", "arrived", *ROUTE]
 
-# Each measure's resolution, and the least spread assumed for it however alike the route's flights are.
-MEASURES = {"offset_km": (1, 8), "altitude": (25, 400), "lost_seconds": (10, 60)}
+MEASURES = {
+    "offset_km": Scale(1, 0, 20, 8),
+    "altitude": Scale(25, 8000, 4000, 400),
+    "lost_seconds": Scale(10, 0, 60, 60),
+}
+
+SECTIONS = 10
+UNUSUAL_SCORE = 3.0
+
+# A wider profile weighs as this many flights in a narrower one.
+PRIOR_FLIGHTS = 2
 
 # A normal distribution's interquartile range in standard deviations.
 QUARTILE_SPAN = 1.349
 
+# A flight was following a route if it lay this close to its course a third of the way through.
+FOLLOWING_DEGREES = 3.0
+
+FLIGHT = ["icao24", "departed", "arrived", *ROUTE]
+
 
 def score_flights(facts: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per trip that was seen on its way, with its deviations, a ``score`` in spreads and a ``finding``.
 
-    A route with fewer than five flights is compared with all routes of about its length; ``compared_with`` says which.
-    Two findings come before the worst deviation: the ``shared_address`` is many aircraft at once, and a ``stopover``
-    was seen taxiing on the way, where no airport is listed.
+    The finding is the worst deviation beyond three spreads: ``off_route``, ``off_level`` or ``holding``. Three findings
+    come before it. The ``shared_address`` is many aircraft at once. A ``stopover`` was seen taxiing on the way, where
+    no airport is listed. A ``diversion`` strayed from the route that it ended on because it was following a busier
+    one, which led to ``intended_iata``.
     """
     columns = ["icao24", "time_position", "latitude", "longitude", "baro_altitude", "velocity", "on_ground"]
-    points = materialize(track_points(facts).select(*columns))
-    sections = materialize(_sections(_along_routes(points, trips(points, airports), airports)))
-    routes = sections.groupBy(*ROUTE).agg(F.count_distinct("icao24", "departed").alias("route_flights"))
-    own_profile = F.col("route_flights") >= MIN_ROUTE_FLIGHTS
-    compared = (
-        sections.join(broadcast_if_small(materialize(routes)), ROUTE)
-        .withColumn("peers", F.when(own_profile, _same_route()).otherwise(_similar_length()))
-        .join(broadcast_if_small(materialize(route_profiles(sections))), ["peers", "section"])
-    )
+    points = save_pass(track_points(facts).select(*columns))
+    sections = save_pass(_sections(_steps_of_flights(points, trips(points, airports), airports)))
+
+    guesses = {f"usual_{name}": F.lit(scale.usual) for name, scale in MEASURES.items()}
+    guesses |= {f"spread_{name}": F.lit(scale.spread) for name, scale in MEASURES.items()}
+    # Routes of one class differ in length by a factor of at most 1.4.
+    compared = sections.withColumns({"length_class": F.floor(2 * F.log2("route_km")), **guesses})
+    for peers in (["length_class"], ROUTE):
+        compared = save_pass(_narrowed_profile(compared, [*peers, "section"]))
 
     def deviation(name: str) -> Column:
         return F.col(name) - F.col(f"usual_{name}")
@@ -65,101 +84,141 @@ def score_flights(facts: DataFrame, airports: DataFrame) -> DataFrame:
         "off_level": typical_spreads("altitude"),
         "holding": F.greatest(F.max(deviation("lost_seconds") / F.col("spread_lost_seconds")), F.lit(0.0)),
     }
-    worst = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in scores))
-    flights = compared.groupBy(*FLIGHT, "route_flights").agg(
-        F.sum("points").alias("points"),
-        F.sum("ground_points").alias("ground_points"),
+    flights = compared.groupBy(*FLIGHT, "route_km", "course").agg(
+        *(F.sum(name).alias(name) for name in ("points", "ground_points", "lost_seconds")),
         F.max(F.abs(deviation("offset_km"))).alias("max_offset_km"),
         F.max(F.abs(deviation("altitude"))).alias("max_altitude_gap"),
         *(score.alias(f"{name}_score") for name, score in scores.items()),
+        F.min("early").alias("early"),
     )
-    return flights.withColumns(
+    worst = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in scores))
+    return _with_intention(save_pass(flights)).withColumns(
         {
             "departed": F.timestamp_seconds("departed"),
             "arrived": F.timestamp_seconds("arrived"),
-            "compared_with": F.when(own_profile, "route").otherwise("similar_routes"),
             "score": worst["score"],
             "finding": F.when(F.col("icao24") == SHARED_ADDRESS, "shared_address")
             .when(F.col("ground_points") > 0, "stopover")
+            .when(F.col("intended_iata").isNotNull(), "diversion")
             .when(worst["score"] > UNUSUAL_SCORE, worst["name"])
             .otherwise("usual"),
         }
     )
 
 
-def route_profiles(sections: DataFrame) -> DataFrame:
-    """The usual value and spread of each measure per section, for every route and every class of route length.
+def _narrowed_profile(sections: DataFrame, group: list[str]) -> DataFrame:
+    """Blend each section's ``usual_*`` and ``spread_*`` with the mean and variance of the others in its ``group``.
 
-    The measures have a fixed resolution and range, which bounds the memory of the exact percentiles.
+    A stray flight enters these as if it were only three quartile spreads from the median, so it hides no other. The
+    measures have a fixed resolution and range, which bounds the memory of the exact quartiles.
     """
-    profiles = (
-        sections.withColumn("peers", F.explode(F.array(_same_route(), _similar_length())))
-        .groupBy("peers", "section")
-        .agg(*(F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in MEASURES))
+
+    def with_figures(rows: DataFrame, figures: list[Column]) -> DataFrame:
+        return rows.join(broadcast_if_small(save_pass(rows.groupBy(*group).agg(*figures))), group)
+
+    taught = {name: F.when(F.col("icao24") != SHARED_ADDRESS, F.col(name)) for name in MEASURES}
+    rows = with_figures(sections, [F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q_{name}") for name, x in taught.items()])
+    clipped = {}
+    for name, scale in MEASURES.items():
+        low, median, high = (F.col(f"q_{name}")[place] for place in range(3))
+        leeway = UNUSUAL_SCORE * F.greatest((high - low) / QUARTILE_SPAN, F.lit(scale.least_spread))
+        within = F.least(F.greatest(name, median - leeway), median + leeway)
+        clipped[f"x_{name}"] = F.when(taught[name].isNotNull(), within)
+    moments = [F.array(F.count(x), F.sum(x), F.sum(F.pow(x, 2))).alias(f"sums_{x}") for x in clipped]
+    rows = with_figures(rows.withColumns(clipped), moments)
+
+    blended = {}
+    for name, scale in MEASURES.items():
+        own, sums = F.col(f"x_{name}"), F.col(f"sums_x_{name}")
+        others, total, squares = (F.zeroifnull(sums[power]) - F.zeroifnull(F.pow(own, power)) for power in range(3))
+        scatter = F.greatest(squares - total * total / F.greatest(others, F.lit(1)), F.lit(0))
+        variance = (scatter + PRIOR_FLIGHTS * F.pow(f"spread_{name}", 2)) / (others + PRIOR_FLIGHTS - F.sign(others))
+        blended[f"usual_{name}"] = (total + PRIOR_FLIGHTS * F.col(f"usual_{name}")) / (others + PRIOR_FLIGHTS)
+        blended[f"spread_{name}"] = F.greatest(F.sqrt(variance), F.lit(scale.least_spread))
+    return rows.withColumns(blended).select(*sections.columns)
+
+
+def _with_intention(flights: DataFrame) -> DataFrame:
+    """Add ``route_flights``, and for a flight off its own route the ``intended_iata`` of the one that it followed."""
+    routes = save_pass(flights.groupBy(*ROUTE, "route_km", "course").agg(F.count("*").alias("route_flights")))
+    flights = flights.join(broadcast_if_small(routes.select(*ROUTE, "route_flights")), ROUTE)
+    offered = routes.select("origin_iata", F.struct("route_flights", "destination_iata", "route_km", "course"))
+    followed = (
+        flights.where(F.col("off_route_score") > UNUSUAL_SCORE)
+        .join(broadcast_if_small(offered.toDF("origin_iata", "other")), "origin_iata")
+        .where("other.route_flights > route_flights AND other.route_km > early.km")
+        .where(_is_following(F.col("other.course")) & ~_is_following(F.col("course")))
+        .groupBy(*FLIGHT)
+        .agg(F.max("other")["destination_iata"].alias("intended_iata"))
     )
-    for name, (_, least_spread) in MEASURES.items():
-        quartiles = F.col(name)
-        spread = F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_SPAN, F.lit(least_spread))
-        profiles = profiles.withColumns({f"usual_{name}": quartiles[1], f"spread_{name}": spread}).drop(name)
-    return profiles
+    return flights.join(followed, FLIGHT, "left").drop("route_km", "course", "early")
+
 
+def _is_following(course: Column) -> Column:
+    return F.cos(F.col("early.bearing") - course) >= F.cos(F.radians(F.lit(FOLLOWING_DEGREES)))
 
-def _along_routes(points: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """The points of every flight, with how far they lie along its route's great circle and how far beside it.
+
+def _steps_of_flights(points: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """The points of every flight with their ``previous`` ones, and its route's ``origin``, ``course`` and ``route_km``.
 
     Points find their flight through blocks of time. An aircraft's flights do not overlap and last from ten minutes to
     a day, so a block holds only a few of them and a flight only a bounded number of points.
     """
     places = broadcast_if_small(airports.select("iata", F.struct("latitude", "longitude")))
+    ends = ("origin.latitude", "origin.longitude", "destination.latitude", "destination.longitude")
     blocks = (
         flights.join(places.toDF("origin_iata", "origin"), "origin_iata")
         .join(places.toDF("destination_iata", "destination"), "destination_iata")
+        .withColumns({"course": bearing(*ends), "route_km": F.greatest(haversine_km(*ends), F.lit(1))})
         .withColumn("block", F.explode(F.sequence(time_block("departed"), time_block("arrived"))))
     )
-    origin, destination = ("origin.latitude", "origin.longitude"), ("destination.latitude", "destination.longitude")
-    away = haversine_km(*origin, "latitude", "longitude") / EARTH_RADIUS_KM
-    aside = bearing(*origin, "latitude", "longitude") - F.col("course")
-    route = {
-        "course": bearing(*origin, *destination),
-        "route_km": F.greatest(haversine_km(*origin, *destination), F.lit(1)),
-    }
     return (
-        points.withColumn("block", time_block())
-        .join(blocks.withColumns(route).hint("merge"), ["icao24", "block"])
+        steps(points, ["latitude", "longitude", "velocity"])
+        .withColumn("block", time_block())
+        .join(blocks.drop("seconds").hint("merge"), ["icao24", "block"])
         .where("departed < time_position AND time_position < arrived")
-        .withColumn("along_km", EARTH_RADIUS_KM * F.atan2(F.sin(away) * F.cos(aside), F.cos(away)))
-        .withColumn("offset_km", EARTH_RADIUS_KM * F.asin(F.sin(away) * F.sin(aside)))
     )
 
 
-def _sections(placed: DataFrame) -> DataFrame:
-    """The measures of every flight in each section in which it was seen."""
-    reached = F.floor(SECTIONS * F.col("along_km") / F.col("route_km"))
+def _sections(flown: DataFrame) -> DataFrame:
+    """The measures of every flight in each section in which it was seen. Points reached by a jump measure nothing."""
+    point = F.struct("time_position", "latitude", "longitude")
+    placed = flown.withColumns(
+        {"here": _on_route(point), "before": _on_route(F.col("previous")), "sound": ~is_jump(F.col("previous"), point)}
+    )
+    reached = F.floor(SECTIONS * F.col("here.along") / F.col("route_km"))
     section = F.least(F.greatest(reached, F.lit(0)), F.lit(SECTIONS - 1))
-    speed = F.median(F.when(F.col("velocity") >= MIN_FLYING_SPEED, F.col("velocity")))
-    needed_seconds = F.when(F.count("*") >= MIN_SECTION_POINTS, 1000 * _span("along_km") / speed)
+
+    # The lower of a step's two speeds is safe from spikes. What happened in a long gap is unknown.
+    speed = F.least("velocity", "previous.velocity")
+    timed = F.col("sound") & (speed >= MIN_FLYING_SPEED) & (F.col("seconds") <= MAX_GAP_SECONDS)
+
+    def over_steps(value: Column) -> Column:
+        return F.sum(F.when(timed, value))
+
+    made_good = F.hypot(*(over_steps(F.col(f"here.{axis}") - F.col(f"before.{axis}")) for axis in ("along", "aside")))
+    wasted_share = 1 - 1000 * made_good / over_steps(speed * F.col("seconds"))
     measures = {
-        "offset_km": F.median("offset_km"),
+        "offset_km": F.median(F.when(F.col("sound"), F.col("here.aside"))),
         "altitude": F.median(F.when(F.col("baro_altitude").between(-500, 20_000), F.col("baro_altitude"))),
-        "lost_seconds": F.greatest(_span("time_position") - needed_seconds, F.lit(0)),
+        "lost_seconds": over_steps(F.col("seconds")) * F.greatest(wasted_share, F.lit(0)),
     }
-    return placed.groupBy(*FLIGHT, "route_km", section.alias("section")).agg(
+    from_a_third = F.abs(F.expr("3 * time_position - 2 * departed - arrived"))
+    return placed.groupBy(*FLIGHT, "route_km", "course", section.alias("section")).agg(
         F.count("*").alias("points"),
         F.count_if(F.col("on_ground") & (F.col("velocity") < MIN_FLYING_SPEED)).alias("ground_points"),
-        *((F.rint(measures[name] / step) * step).alias(name) for name, (step, _) in MEASURES.items()),
+        F.min(F.when(F.col("sound"), F.struct(from_a_third, "here.km", "here.bearing"))).alias("early"),
+        *((F.rint(measures[name] / step) * step).alias(name) for name, (step, *_) in MEASURES.items()),
     )
 
 
-def _span(name: str) -> Column:
-    """Twice the middle half of a group's values: their range, as it would be without a wild one among them."""
-    quartiles = F.percentile(name, [0.25, 0.75])
-    return 2 * (quartiles[1] - quartiles[0])
-
-
-def _same_route() -> Column:
-    return F.concat_ws(" to ", *ROUTE)
-
-
-def _similar_length() -> Column:
-    """Routes whose lengths are within a factor of about 1.4."""
-    return F.floor(2 * F.log2("route_km")).cast("string")
+def _on_route(point: Column) -> Column:
+    """A point's ``km`` and ``bearing`` from the origin, and how far it lies ``along`` the route and ``aside`` of it."""
+    ends = ("origin.latitude", "origin.longitude", point["latitude"], point["longitude"])
+    away, turn = haversine_km(*ends) / EARTH_RADIUS_KM, bearing(*ends) - F.col("course")
+    return F.struct(
+        haversine_km(*ends).alias("km"),
+        bearing(*ends).alias("bearing"),
+        (EARTH_RADIUS_KM * F.atan2(F.sin(away) * F.cos(turn), F.cos(away))).alias("along"),
+        (EARTH_RADIUS_KM * F.asin(F.sin(away) * F.sin(turn))).alias("aside"),
+    )

@@ -99,37 +99,45 @@ def test_forecast_never_sees_the_hour_that_it_predicts(spark):
     assert forecasts(0) == pytest.approx(forecasts(1000))
 
 
-def test_planted_diversion_level_and_holding_are_found(spark):
-    random = Random(8)
-
-    def flight(address: str, north: float = 0.0, altitude: float = 9000.0, held: int = 0) -> list[dict]:
-        path = [*range(38), *[37] * held, *range(38, 41)]
+@pytest.mark.parametrize("spacing_minutes", [1, 5])
+def test_planted_diversion_detour_level_and_holding_are_found(spark, spacing_minutes):
+    random, degrees_per_minute = Random(8), 0.125
+
+    def flight(address: str, courses: list[float], altitude: float = 9000.0) -> list[dict]:
+        """From 0, 0 along one course per minute, counted from east to north."""
+        turns = np.radians(courses)
+        north, east = (np.cumsum([0, *axis]) * degrees_per_minute for axis in (np.sin(turns), np.cos(turns)))
         return [
             {
                 "icao24": address,
-                "time_position": epoch("06:00") + 120 * number,
-                "latitude": north * (5 < step < 35) + random.gauss(0, 0.01),
-                "longitude": step / 4,
+                "time_position": epoch("06:00") + 60 * minute,
+                "latitude": north[minute] + random.gauss(0, 0.01),
+                "longitude": east[minute],
                 "baro_altitude": random.choice([None] + [altitude + random.gauss(0, 50)] * 9),
-                "on_ground": step in (0, 40),
+                "velocity": 232.0,
+                "on_ground": minute in (0, len(courses)),
             }
-            for number, step in enumerate(path)
+            for minute in range(0, len(courses) + 1, spacing_minutes)
         ]
 
-    usual = [point for number in range(12) for point in flight(f"usual{number}")]
-    usual[20] |= {"latitude": -80.0}
-    planted = flight("diverted", north=1.5) + flight("low", altitude=3000) + flight("held", held=25)
-    landed = flight("landed")
-    landed[20] |= {"on_ground": True, "velocity": 4.0}
-    facts = reports(spark, *usual, *planted, *landed, *flight(SHARED_ADDRESS))
-    scored = routes.score_flights(facts, airports(spark, WST=(0, 0), EST=(0, 10)))
-    assert dict(records(scored, "icao24", "finding")) == {f"usual{number}": "usual" for number in range(12)} | {
-        "diverted": "off_route",
-        "low": "off_level",
-        "held": "holding",
-        "landed": "stopover",
-        SHARED_ADDRESS: "shared_address",
+    direct = [0] * 80
+    flights = {f"usual{number}": flight(f"usual{number}", direct) for number in range(12)} | {
+        "usual but alone on its route": flight("alone", [-90] * 80),
+        "diversion": flight("diverted", [0] * 40 + [90] * 40),
+        "off_route": flight("detour", [60] * 20 + [0] * 60 + [-60] * 20),
+        "off_level": flight("low", direct, altitude=3000),
+        "holding": flight("held", [0] * 70 + [0, 90, 180, 270] * 5 + [0] * 10),
+        "stopover": flight("landed", direct),
+        "shared_address": flight(SHARED_ADDRESS, direct),
     }
+    flights["usual0"][8] |= {"latitude": -80.0}
+    flights["stopover"][8] |= {"on_ground": True, "velocity": 4.0}
+    facts = reports(spark, *(point for points in flights.values() for point in points))
+    scored = routes.score_flights(facts, airports(spark, WST=(0, 0), EST=(0, 10), NTH=(5, 5), STH=(-10, 0)))
+    assert records(scored, "icao24", "finding", "intended_iata") == sorted(
+        (points[0]["icao24"], "usual" if kind.startswith("usual") else kind, "EST" if kind == "diversion" else None)
+        for kind, points in flights.items()
+    )
 
 
 @pytest.mark.parametrize(
