@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from aerolake.plans import replays
 from aerolake.plans.airports import queries as airports
 from aerolake.plans.detail import queries as detail
 from aerolake.plans.ingest import queries as ingest
@@ -20,7 +21,7 @@ from aerolake.streaming import queries as streaming
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in (ingest, detail, marts, serving, streaming, airports, tracks, traffic, quality, learning)
+    for module in (ingest, detail, marts, replays, serving, streaming, airports, tracks, traffic, quality, learning)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake import schemas
 from aerolake.catalog import QUERIES
-from aerolake.functions.clock import REFRESH_INTERVAL, utc
+from aerolake.functions.clock import HOUR, REFRESH_INTERVAL, utc
 from aerolake.functions.parsing import json_object
 from aerolake.functions.regions import WORLD_REGIONS, Regions
 from aerolake.functions.sql import register_functions
 from aerolake.plans import cycle
 from aerolake.plans.detail import refresh as detail_job
+from aerolake.plans.detail import retention
 from aerolake.plans.ingest.snapshots import bootstrap_snapshots
 from aerolake.plans.lake import Lake
 from aerolake.plans.marts import refresh as mart_job
@@ -77,8 +78,9 @@ ARGUMENTS = {
     "--as-of": {"type": utc, "help": "the time of the run as ISO-8601, UTC without an offset (default: now)"},
     "--raw": {"action": "store_true", "help": "each file is one saved response instead of Parquet"},
     "--once": {"action": "store_true", "help": "work off the backlog and stop"},
-    "--all-hours": {"action": "store_true", "help": "count every hour again, as after a change of airports"},
+    "--all-hours": {"action": "store_true", "help": "count every hour of the airport mart again"},
     "--skip-detail": {"action": "store_true", "help": "leave the facts and history to the stream that keeps them"},
+    "--retention-hours": {"type": float, "default": retention.STAGING_RETENTION / HOUR},
     "--max-rows": {"type": int, "default": adhoc.MAX_ROWS},
     "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a JDBC option of Spark"},
     "--text-type": {"help": "the database's type for text columns, if not the default of its dialect"},
@@ -154,9 +156,9 @@ def import_staging(spark: SparkSession, args: Namespace) -> None:
 
 @command("tree", "history", *LAKE, "--regions")
 def import_detail(spark: SparkSession, args: Namespace) -> None:
-    """Take over the fact table and the aircraft history of another system."""
-    facts = read_foreign_files(spark, args.tree, schemas.BARE_FACT).rows
-    history = read_foreign_files(spark, args.history, schemas.AIRCRAFT_VERSION).rows
+    """Take over the fact table and the aircraft history of another system, if all its files are readable."""
+    facts = read_foreign_files(spark, args.tree, schemas.BARE_FACT, strict=True).rows
+    history = read_foreign_files(spark, args.history, schemas.AIRCRAFT_VERSION, strict=True).rows
     detail_job.import_detail(_lake(spark, args), facts, history, _regions(spark, args))
 
 
@@ -214,9 +216,23 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(cycle.compact_lake(_lake(spark, args), detail=not args.skip_detail)))
 
 
+@command(*LAKE, "--as-of", "--retention-hours")
+def expire_staging(spark: SparkSession, args: Namespace) -> None:
+    """Take old reports out of staging, as far as the fact table holds their keys."""
+    removed = retention.expire_staging(_lake(spark, args), _as_of(args), args.retention_hours * HOUR)
+    print(json.dumps({"rows_removed": removed}))
+
+
+@command(*LAKE, "--airports")
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """List the keys of the airport mart that are missing, extra or wrong against a count over all facts."""
+    compared = mart_job.audit_airport_mart(_lake(spark, args), lookups.read_airports(spark, args.airports))
+    _deliver(compared.where("status <> 'equal'"))
+
+
 @command(*LAKE)
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that compactions have replaced."""
+    """List the folders that compaction and expiry have replaced."""
     print(json.dumps(cycle.superseded_folders(_lake(spark, args))))
 
 
@@ -252,6 +268,7 @@ def tables(spark: SparkSession, args: Namespace) -> None:
 def sql(spark: SparkSession, args: Namespace) -> int:
     """Answer one reading query over the marts with its rows or an error."""
     adhoc.declare_marts(MartStore(spark, args.marts))
+    adhoc.declare_marts(MartStore(spark, args.marts), database=adhoc.DATABASE)
     register_functions(spark, _regions(spark, args))
     reply = adhoc.run_sql(spark, args.text, args.max_rows)
     print(reply)

@@ -15,7 +15,7 @@ DEFINED = [name for name in QUERIES if name in defined_names()]
 OTHERS = [name for name in QUERIES if name not in DEFINED]
 
 # Queries that describe the marts or report on statements, and so have rows without any input.
-ROWS_WITHOUT_INPUT = {"list_tables": 36, "run_sql": 3}
+ROWS_WITHOUT_INPUT = {"list_tables": 36, "run_sql": 3, "live_mart_database": 15}
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 

@@ -9,13 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from aerolake import schemas
+from aerolake.plans.detail.retention import expire_staging
 from aerolake.plans.marts.store import AIRPORT_TRAFFIC, REGION_TRAFFIC
-from aerolake.sources import batch_table
+from aerolake.sources import batch_table, unique_table
 from aerolake.sources.batch_table import BatchTable, Partitioning
 from aerolake.sources.files import Folder
 from aerolake.sources.staging import staging_folder
 from tests.builders import NOON, at, epoch, reports, shown, table
-from tests.comparison import records
+from tests.comparison import physical_plan, records
 
 NUMBER = {"id": "bigint"}
 
@@ -53,7 +54,7 @@ def test_failed_writes_stay_invisible(spark, numbers, monkeypatch):
 
 def test_label_is_written_once_and_records_progress(spark, numbers, monkeypatch):
     monkeypatch.setattr(batch_table, "MARKERS_PER_FOLDER", 2)
-    for number in (7, 8, 8, 11):
+    for number in (7, 8, 8, 11, 7):
         numbers.append(spark.range(number, number + 1), f"source-{number}")
     assert records(numbers.read(), "id") == [(7,), (8,), (11,)]
     assert (numbers.progress("source"), numbers.progress("other")) == (11, 0)
@@ -92,6 +93,50 @@ def test_compaction_rewrites_only_scattered_partitions_and_is_no_news(spark, num
     assert numbers.added_since(second.number) == [] and numbers.compact() is None
 
 
+def test_listing_a_compacted_table_costs_the_same_at_any_age(spark, numbers, monkeypatch):
+    monkeypatch.setattr(batch_table, "MARKERS_PER_FOLDER", 2)
+    calls, costs = [], []
+    for name in ("glob", "read"):
+        monkeypatch.setattr(Folder, name, lambda *args, real=getattr(Folder, name): calls.append(args) or real(*args))
+    numbers.append(spark.range(2))
+    for number in (3, 5, 7):
+        numbers.append(spark.range(number, number + 1))
+        numbers.compact()
+        calls.clear()
+        assert numbers.read().count() == (number + 3) // 2
+        costs.append(len(calls))
+    assert len(set(costs)) == 1
+
+
+def test_batch_that_lands_during_a_compaction_stays_visible(spark, numbers, monkeypatch):
+    publish = BatchTable._publish
+
+    def overtaken(table, batch):
+        monkeypatch.undo()
+        numbers.append(spark.range(4, 5))
+        return publish(table, batch)
+
+    for first in (0, 2):
+        numbers.append(spark.range(first, first + 2))
+    monkeypatch.setattr(BatchTable, "_publish", overtaken)
+    numbers.compact()
+    assert records(numbers.read(), "id") == [(number,) for number in range(5)]
+
+
+def test_stream_gets_each_published_batch_once_wherever_its_writer_stopped(spark, lake, monkeypatch):
+    stop_before_publishing(monkeypatch, lambda: lake.staging.append(reports(spark, {})))
+    lake.staging.append(reports(spark, {}))
+    with monkeypatch.context() as published_but_not_moved, pytest.raises(TypeError):
+        published_but_not_moved.setattr(Folder, "rename", None)
+        lake.staging.append(reports(spark, {}, first_seq=2), "again")
+    lake.staging.append(reports(spark, {}, first_seq=2), "again")
+
+    delivered = []
+    stream, schedule = lake.staging.read_stream(), lake.schedule("test")
+    schedule.start_batches(stream, lambda rows, _: delivered.extend(records(rows, "seq"))).awaitTermination()
+    assert delivered == records(lake.staging.read(), "seq") == [(1,), (2,)]
+
+
 def test_newest_run_wins_and_absent_keys_stay(spark, lake):
     def run(time: str, **counts: int):
         rows = [(region, count, at(time), at(time)) for region, count in counts.items()]
@@ -131,7 +176,35 @@ def test_facts_of_other_days_are_not_even_listed(spark, lake):
     lake.facts.append(reports(spark, old, {}))
     recent = lake.facts.ingested_since(at("11:00"))
     assert len(recent.inputFiles()) == 1 and records(recent, "seq") == [(2,)]
-    assert len(lake.facts.days_of(reports(spark, old)).inputFiles()) == 1
+    assert len(lake.facts.around(reports(spark, old)).inputFiles()) == 1
+
+
+@pytest.mark.parametrize("max_ranges", [64, 2])
+def test_append_reads_only_the_touched_minutes_and_stores_odd_times_once(spark, lake, monkeypatch, max_ranges):
+    monkeypatch.setattr(unique_table, "MAX_TIME_RANGES", max_ranges)
+    times = [None, -1, 0, epoch("03:00:59"), epoch("11:55"), epoch("11:55") * 1000, -(2**63)]
+    batch = reports(spark, *({"time_position": time} for time in times))
+    lake.facts.insert_new(reports(spark, {"time_position": epoch("13:00")}, first_seq=99))
+    assert lake.facts.insert_new(batch).rows == len(times) and lake.facts.insert_new(batch) is None
+    nearby = lake.facts.around(batch)
+    assert nearby.count() == len(times) and "GreaterThanOrEqual(time_position" in physical_plan(nearby)
+
+
+def test_expiry_takes_only_stored_reports_from_due_hours_and_survives_a_stop(spark, lake, monkeypatch):
+    def polled(time: str, **changes) -> dict:
+        return {"ingestion_ts": at(time, "2024-01-30")} | changes
+
+    going = [polled("09:00"), polled("11:59:59"), polled("11:00", time_position=None)]
+    staying = [polled("11:30", icao24="A00001"), polled("10:00", icao24="new"), polled("12:00"), {"ingestion_ts": None}]
+    lake.facts.append(reports(spark, {}, {}, {"time_position": None}))
+    lake.staging.append(reports(spark, *going, *staying))
+    stop_before_publishing(monkeypatch, lambda: expire_staging(lake, NOON))
+    assert lake.staging.read().count() == 7
+
+    assert expire_staging(lake, NOON) == 3 and expire_staging(lake, NOON) == 0
+    assert records(lake.staging.read(), "seq") == [(4,), (5,), (6,), (7,)]
+    assert [folder[-7:] for folder in lake.staging.superseded_folders()] == ["hour=09", "hour=11"]
+    assert lake.staging.added_since(1) == []
 
 
 def test_staging_compaction_drops_only_copies_and_survives_a_stop(spark, lake, monkeypatch):
