@@ -129,9 +129,9 @@ def label_sentences(texts: DataFrame) -> DataFrame:
     Every sentence of a clean text is clean. Of a toxic text, only those with its strongest cues are taken to be toxic,
     and the others are left out. A text of one sentence therefore keeps its label.
     """
-    split = texts.select(
-        "toxic", F.xxhash64("text").alias("text_id"), F.explode(F.split("text", SENTENCE_END)).alias("sentence")
-    )
+    # The id is taken in a step of its own. Otherwise every sentence would carry its whole text along.
+    numbered = texts.select("toxic", F.xxhash64("text").alias("text_id"), F.split("text", SENTENCE_END).alias("parts"))
+    split = numbered.select("toxic", "text_id", F.explode("parts").alias("sentence"))
     folded = batch_function(_letters_of_each, "array<string>")(_words(F.col("sentence")))
     sentences = save_pass(split.withColumns({"words": F.array_remove(folded, ""), "key": F.xxhash64("sentence")}))
     uses = sentences.select("key", F.explode("words").alias("word")).join(_cues(sentences), "word")
@@ -151,10 +151,13 @@ def _cues(sentences: DataFrame) -> DataFrame:
 
     A word counts once for each word that it follows, so that copies of a text and endless repeats add nothing.
     """
-    before = F.xxhash64(F.get("words", F.col("place") - 1))
-    uses = sentences.select("toxic", "words", F.posexplode("words").alias("place", "word"))
+
+    def in_context(word: Column, place: Column) -> Column:
+        return F.struct(word.alias("word"), F.xxhash64(F.get("words", place - 1)).alias("before"))
+
+    uses = sentences.select("toxic", F.inline(F.transform("words", in_context)))
     counted = [F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")]
-    words = save_pass(uses.select("toxic", "word", before).distinct().groupBy("word").agg(*counted))
+    words = save_pass(uses.distinct().groupBy("word").agg(*counted))
     in_toxic, in_clean = words.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
 
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
