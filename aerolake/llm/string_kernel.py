@@ -7,7 +7,7 @@ a match, so ``idxiot`` stays close to ``idiot``.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import combinations
 from typing import NamedTuple
 
@@ -23,6 +23,9 @@ BLOCK_LETTERS = 2**13
 # The lowest bits of a subsequence's hash hold its number of gaps while equal subsequences are brought together.
 GAP_BITS = 3
 
+# The bias is not learned, so that a word unlike all known ones always lies outside the margin, on the negative side.
+BIAS = -1.0
+
 
 class Features(NamedTuple):
     """Unit vectors of words in sparse form: the ``value`` of each ``subsequence`` hash that a ``word`` holds."""
@@ -96,12 +99,11 @@ class KernelMachine:
     """A trained machine. Its sum over landmarks is multiplied out into one weight for each of their subsequences."""
 
     kernel: SubsequenceKernel
-    weights: pd.Series
-    bias: float
+    weights: pd.Series = field(default_factory=lambda: pd.Series([], pd.Index([], np.uint64), float))
 
     def margins(self, words: pa.Array) -> np.ndarray:
         """Each word's signed distance from the boundary between the classes."""
-        result = np.full(len(words), self.bias)
+        result = np.full(len(words), BIAS)
         for word, subsequence, value in self.kernel.features(words):
             position = self.weights.index.get_indexer(subsequence)
             known = np.flatnonzero(position >= 0)
@@ -109,11 +111,6 @@ class KernelMachine:
         return result
 
 
-def constant_machine(margin: float) -> KernelMachine:
-    """A machine that gives every word the same margin."""
-    return KernelMachine(SubsequenceKernel(), pd.Series([], pd.Index([], np.uint64), float), margin)
-
-
 def train_machine(
     kernel: SubsequenceKernel, words: pa.Array, positive: np.ndarray, costs: np.ndarray, landmarks: pa.Array
 ) -> KernelMachine:
@@ -123,24 +120,23 @@ def train_machine(
     """
     strengths, directions = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
     whitening = directions[:, strengths > 1e-6] / np.sqrt(strengths[strengths > 1e-6])
-    inputs = np.column_stack([kernel.matrix(words, landmarks) @ whitening, np.ones(len(words))])
-    *slopes, bias = _linear_svm(inputs, np.where(positive, 1.0, -1.0), costs)
+    slopes = _linear_svm(kernel.matrix(words, landmarks) @ whitening, np.where(positive, 1.0, -1.0), costs)
     known = kernel.sorted_features(landmarks)
     weights = pd.Series(known.value * (whitening @ slopes)[known.word]).groupby(known.subsequence).sum()
-    return KernelMachine(kernel, weights, float(bias))
+    return KernelMachine(kernel, weights)
 
 
 def _linear_svm(inputs: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Minimise the squared norm plus the squared hinge loss by Newton steps (Keerthi and DeCoste, 2005)."""
 
     def loss(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(0, 1 - signs * (inputs @ weights)) ** 2
+        return weights @ weights + costs @ np.maximum(0, 1 - signs * (inputs @ weights + BIAS)) ** 2
 
     weights = np.zeros(inputs.shape[1])
     for _ in range(50):
-        inside = signs * (inputs @ weights) < 1
+        inside = signs * (inputs @ weights + BIAS) <= 1
         scaled = inputs[inside] * np.sqrt(costs[inside, None])
-        pull = scaled.T @ (signs * np.sqrt(costs))[inside]
+        pull = scaled.T @ ((signs - BIAS) * np.sqrt(costs))[inside]
         step = np.linalg.solve(scaled.T @ scaled + np.eye(len(weights)), pull) - weights
         while loss(weights + step) > loss(weights):
             step /= 2

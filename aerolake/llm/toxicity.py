@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.columns import ColumnOrName
 from aerolake.llm.batches import batch_function, offsets_of
 from aerolake.llm.columns import text_of, with_fields
-from aerolake.llm.string_kernel import KernelMachine, SubsequenceKernel, constant_machine, train_machine
+from aerolake.llm.string_kernel import BIAS, KernelMachine, SubsequenceKernel, train_machine
 from aerolake.llm.training import sigmoid, training_sample
 from aerolake.session import save_pass
 
@@ -71,7 +71,7 @@ class ToxicityModel:
         counts = pc.list_value_length(texts).to_numpy()
         worst = np.zeros(len(texts), np.int64)
         worst[counts > 0] = ascending[np.maximum.reduceat(ranks, offsets_of(counts[counts > 0])[:-1])]
-        return judged.take(pa.array(worst, mask=counts == 0)).fill_null({"margin": self.machine.bias, "word": ""})
+        return judged.take(pa.array(worst, mask=counts == 0)).fill_null({"margin": BIAS, "word": ""})
 
 
 def train_toxicity(
@@ -95,7 +95,7 @@ def train_toxicity(
     sentences = save_pass(label_sentences(texts.select("text", F.col("label").cast("boolean").alias("toxic"))))
     insults, harmless = _witnesses(sentences.withColumnRenamed("cue", "margin"))
     if insults.empty or harmless.empty:
-        return ToxicityModel(constant_machine(-1.0))
+        return ToxicityModel(KernelMachine(kernel))
 
     def fit() -> ToxicityModel:
         examples = pd.concat([insults, _with_insertions(insults[: landmarks // 2]), harmless])

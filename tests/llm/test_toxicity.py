@@ -93,6 +93,10 @@ def test_only_the_telling_sentences_of_a_toxic_text_are_labelled(spark):
     assert len(sentences) == 30 + 3 * 60
 
 
+def test_words_unlike_any_known_one_are_harmless(spark, model):
+    assert records(with_toxicity(documents(spark, ["привет", "漢字"]), model).selectExpr("score < 0.05")) == [(True,)] * 2
+
+
 def test_nothing_is_toxic_without_toxic_examples(spark):
     untaught = train_toxicity(table(spark, LABELLED, [(prose(1), 0)]))
     assert drop_toxic(documents(spark, ["dimwit"]), untaught).count() == 1
