@@ -1,11 +1,8 @@
-WITH RECURSIVE lowered AS (
-    SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-                                      '[^\x20\x09-\x0D]+') AS words
-    FROM documents
-), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM lowered
-    WHERE len(words) > 0
+-- uses: word_windows
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, translate(five, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS shingle
+    FROM word_windows
+    WHERE place = 1 OR place + 4 <= n_words
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (

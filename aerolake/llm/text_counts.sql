@@ -1,18 +1,14 @@
--- uses: document_words
-WITH windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
-           unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, len(words) - 3)]) AS five
-    FROM document_words
-), repeated AS (
-    SELECT doc_id, unnest(range(start, start + 5)) AS place
-    FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1)
+-- uses: word_windows
+WITH repeated AS (
+    SELECT doc_id, unnest(range(place, place + 5)) AS place
+    FROM (SELECT * FROM word_windows WHERE place + 4 <= n_words QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1)
 ), split AS (
     SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
-    FROM document_words
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 )
-SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+SELECT doc_id, len(regexp_extract_all(text, '[^\x20\x09-\x0D]+')) AS n_words,
+       length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
-       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       coalesce(covered, 0) AS n_repeat_words,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM split LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS covered FROM repeated GROUP BY doc_id) USING (doc_id)
