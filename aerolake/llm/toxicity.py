@@ -126,8 +126,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", thresh
 def label_sentences(texts: DataFrame) -> DataFrame:
     """Each ``sentence`` of labelled texts with ``toxic``, its ``copies`` and its ``word`` of the strongest ``cue``.
 
-    Every sentence of a clean text is clean. Of a toxic text, only those with its strongest cues are taken to be toxic,
-    and the others are left out. A text of one sentence therefore keeps its label.
+    Of a toxic text, only the sentences with its strongest cues are taken to be toxic, and the others are left out. A
+    sentence of any clean text is clean wherever it stands, which clears the boilerplate that both kinds carry.
     """
     # The id is taken in a step of its own. Otherwise every sentence would carry its whole text along.
     numbered = texts.select("toxic", F.xxhash64("text").alias("text_id"), F.split("text", SENTENCE_END).alias("parts"))
@@ -141,8 +141,8 @@ def label_sentences(texts: DataFrame) -> DataFrame:
         sentences.join(strongest, "key")
         .withColumn("needed", F.least(best_of_text, CUE_SHARE * best_of_text))
         .where("NOT toxic OR cue >= needed")
-        .groupBy("sentence", "toxic", "word", "cue")
-        .agg(F.count("*").alias("copies"))
+        .groupBy("sentence", "word", "cue")
+        .agg(F.bool_and("toxic").alias("toxic"), F.count("*").alias("copies"))
     )
 
 

@@ -86,11 +86,12 @@ def test_odd_texts_are_harmless_and_other_columns_stay(spark, model):
 
 
 def test_only_the_telling_sentences_of_a_toxic_text_are_labelled(spark):
-    clean = [(prose(n, 24), False) for n in range(60)]
-    toxic = [(replaced(prose(n, 24), {11: "dimwit"}), True) for n in range(60, 90)]
+    footer = " Dimwick Press"
+    clean = [(prose(n, 24) + footer, False) for n in range(60)]
+    toxic = [(replaced(prose(n, 24), {11: "dimwit"}) + footer, True) for n in range(60, 90)]
     sentences = records(label_sentences(table(spark, LABELLED | {"toxic": "boolean"}, clean + toxic)), "toxic", "word")
     assert [word for is_toxic, word in sentences if is_toxic] == ["dimwit"] * 30
-    assert len(sentences) == 30 + 3 * 60
+    assert len(sentences) == 30 + 3 * 60 + 1
 
 
 def test_words_unlike_any_known_one_are_harmless(spark, model):
