@@ -32,7 +32,6 @@ HEADER_LINES = {
     1: re.compile(_START + rb" (?P<length>\d{1,10})\r?\n"),
     2: re.compile(_START + rb" (?P<code>\d+|-) (?P<checksum>\S+) (?P<location>\S+) \d+ \S+ (?P<length>\d{1,10})\r?\n"),
 }
-MAX_LINE_BYTES = 2**20
 
 FILE_DESCRIPTION = "filedesc:"
 UNKNOWN_VALUES = ("", "-", "0", "0.0.0.0", "no-type")
@@ -109,7 +108,7 @@ def parse_arc(content: bytes | None) -> Iterator[ArcRecord | Damage]:
     """The records of a plain or gzipped file. After damage, reading goes on at the next sound header line."""
     stream, version, offset, in_damage = warc.open_archive(content), 1, 0, False
     try:
-        while line := stream.readline(MAX_LINE_BYTES):
+        while line := stream.readline():
             if line.strip():
                 found = _read_record(stream, line, offset, version)
                 if isinstance(found, ArcRecord) and found.record_type == "warcinfo":

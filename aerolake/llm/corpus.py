@@ -61,9 +61,9 @@ class Corpus:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def spread(self, name: str) -> DataFrame:
-        """The same for work that costs far more than moving the rows: fewer files than cores are dealt out first."""
+        """The same for work that costs far more than moving the rows: too few partitions are dealt out first."""
         rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
     def toxicity_model(self, usable: Column) -> toxicity.ToxicityModel:
         """A toxicity model from the labels that meet a condition."""
