@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all that
 its predecessor kept. All but the last return the columns that they were given. Null and empty texts go in the first
 stage, repeated rows in the third, and an empty table passes through all five.
+
+As a script, it takes the folder of the tables and a new folder for the result.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.llm.bpe import with_token_ids
@@ -14,7 +18,7 @@ from aerolake.llm.corpus import Corpus, balanced_mixture, default_vocabulary, fo
 from aerolake.llm.near_duplicates import drop_near_duplicates
 from aerolake.llm.quality_rules import keep_by_rules
 from aerolake.llm.toxicity import drop_toxic
-from aerolake.session import configure, save_pass
+from aerolake.session import build_session, configure, save_pass
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = save_pass(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
