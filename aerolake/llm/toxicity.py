@@ -7,6 +7,7 @@ which word is the insult; training finds that out (multiple-instance learning; A
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from aerolake.functions.columns import ColumnOrName
 from aerolake.llm.batches import batch_function, offsets_of
 from aerolake.llm.columns import text_of, with_fields
 from aerolake.llm.string_kernel import BIAS, KernelMachine, SubsequenceKernel, train_machine
-from aerolake.llm.training import sigmoid, training_sample
+from aerolake.llm.training import training_sample
 from aerolake.session import save_pass
 
 SENTENCE_END = r"[.!?]\s|\n"
@@ -30,6 +31,7 @@ SPELLED_WORD = r"(?:\p{L} ){2,31}\p{L}(?!\p{L})|\S{1,32}"
 
 MAX_TEXTS_PER_CLASS = 5_000
 MAX_WORDS_PER_ROUND = 3_000
+MAX_CUES = 20_000
 
 # A word on the edge of the margin scores 0.95 or 0.05.
 SCORE_SLOPE = 3.0
@@ -49,29 +51,11 @@ class ToxicityModel:
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """From 0 to 1; at least 0.5 means toxic. A text without letters scores like one of unknown words."""
-
-        def scores(texts: pa.ListArray) -> pa.Array:
-            return pa.array(sigmoid(SCORE_SLOPE * self._worst_words(texts).field("margin").to_numpy()))
-
-        return batch_function(scores, "double")(_words(text_of(text)))
+        return 1 / (1 + F.exp(-SCORE_SLOPE * self.worst_word(text)["margin"]))
 
     def worst_word(self, text: ColumnOrName = "text") -> Column:
         """The ``word`` that decides a text's score, in lower-case letters, and its ``margin``. Ties go by word."""
-        return batch_function(self._worst_words, "margin double, word string")(_words(text_of(text)))
-
-    def _worst_words(self, texts: pa.ListArray) -> pa.StructArray:
-        """Each distinct word of a batch passes through the kernel once."""
-        spellings = pc.dictionary_encode(texts.flatten())
-        distinct = pc.dictionary_encode(_letters(spellings.dictionary))
-        margins = pa.array(self.machine.margins(distinct.dictionary))
-        judged = pa.StructArray.from_arrays([margins, distinct.dictionary], ["margin", "word"])
-        ascending = pc.sort_indices(judged, [("margin", "ascending"), ("word", "ascending")]).to_numpy()
-        ranks = np.argsort(ascending)[distinct.indices.to_numpy()][spellings.indices.to_numpy()]
-
-        counts = pc.list_value_length(texts).to_numpy()
-        worst = np.zeros(len(texts), np.int64)
-        worst[counts > 0] = ascending[np.maximum.reduceat(ranks, offsets_of(counts[counts > 0])[:-1])]
-        return judged.take(pa.array(worst, mask=counts == 0)).fill_null({"margin": BIAS, "word": ""})
+        return _worst_word(text, self.machine.margins)
 
 
 def train_toxicity(
@@ -129,25 +113,23 @@ def label_sentences(texts: DataFrame) -> DataFrame:
     Of a toxic text, only the sentences with its strongest cues are taken to be toxic, and the others are left out. A
     sentence of any clean text is clean wherever it stands, which clears the boilerplate that both kinds carry.
     """
+    cues = _cues(texts)
     # The id is taken in a step of its own. Otherwise every sentence would carry its whole text along.
     numbered = texts.select("toxic", F.xxhash64("text").alias("text_id"), F.split("text", SENTENCE_END).alias("parts"))
-    split = numbered.select("toxic", "text_id", F.explode("parts").alias("sentence"))
-    folded = batch_function(_letters_of_each, "array<string>")(_words(F.col("sentence")))
-    sentences = save_pass(split.withColumns({"words": F.array_remove(folded, ""), "key": F.xxhash64("sentence")}))
-    uses = sentences.select("key", F.explode("words").alias("word")).join(_cues(sentences), "word")
-    strongest = uses.groupBy("key").agg(F.max(F.struct("cue", "word")).alias("best")).select("key", "best.*")
-    best_of_text = F.max("cue").over(Window.partitionBy("text_id"))
+    sentences = numbered.select("toxic", "text_id", F.explode("parts").alias("sentence"))
+    strongest = _worst_word("sentence", lambda words: cues.reindex(words.to_pylist(), fill_value=BIAS).to_numpy())
     return (
-        sentences.join(strongest, "key")
-        .withColumn("needed", F.least(best_of_text, CUE_SHARE * best_of_text))
-        .where("NOT toxic OR cue >= needed")
+        with_fields(sentences, strongest)
+        .withColumnRenamed("margin", "cue")
+        .withColumn("needed", CUE_SHARE * F.max("cue").over(Window.partitionBy("text_id")))
+        .where("NOT toxic OR cue > 0 AND cue >= needed")
         .groupBy("sentence", "word", "cue")
         .agg(F.bool_and("toxic").alias("toxic"), F.count("*").alias("copies"))
     )
 
 
-def _cues(sentences: DataFrame) -> DataFrame:
-    """Each ``word`` with its ``cue``: the log odds ratio of the run of its letters that leans most to toxic texts.
+def _cues(texts: DataFrame) -> pd.Series:
+    """The most suspect words' cues: the log odds ratio of their run of letters that leans most to toxic texts.
 
     A word counts once for each word that it follows, so that copies of a text and endless repeats add nothing.
     """
@@ -155,7 +137,8 @@ def _cues(sentences: DataFrame) -> DataFrame:
     def in_context(word: Column, place: Column) -> Column:
         return F.struct(word.alias("word"), F.xxhash64(F.get("words", place - 1)).alias("before"))
 
-    uses = sentences.select("toxic", F.inline(F.transform("words", in_context)))
+    folded = F.array_remove(batch_function(_letters_of_each, "array<string>")(_words("text")), "")
+    uses = texts.select("toxic", folded.alias("words")).select("toxic", F.inline(F.transform("words", in_context)))
     counted = [F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")]
     words = save_pass(uses.distinct().groupBy("word").agg(*counted))
     in_toxic, in_clean = words.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
@@ -166,7 +149,9 @@ def _cues(sentences: DataFrame) -> DataFrame:
     runs = words.withColumn("run", F.explode(F.array_distinct(F.flatten(of_word))))
     expected = F.sum("in_clean") * ((in_toxic or 1) / (in_clean or 1))
     odds = runs.groupBy("run").agg(F.log((F.sum("in_toxic") + CUE_SMOOTHING) / (expected + CUE_SMOOTHING)).alias("cue"))
-    return runs.join(odds, "run").groupBy("word").agg(F.max("cue").alias("cue"))
+    telling = F.broadcast(odds.orderBy(F.desc("cue"), "run").limit(MAX_CUES))
+    suspects = runs.join(telling, "run").groupBy("word").agg(F.max("cue").alias("cue"))
+    return pd.Series(dict(suspects.orderBy(F.desc("cue"), "word").take(MAX_CUES)), dtype=float)
 
 
 def _witnesses(sentences: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -189,8 +174,26 @@ def _with_insertions(insults: pd.DataFrame) -> pd.DataFrame:
     return insults.assign(word=spellings, sentences=insults["sentences"] / spellings.map(len) / 2).explode("word")
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(SPELLED_WORD), 0)
+def _worst_word(text: ColumnOrName, margins: Callable[[pa.Array], np.ndarray]) -> Column:
+    """The highest ``margin`` among a text's words, and that ``word``. Each distinct word of a batch is rated once."""
+
+    def worst_of_each(texts: pa.ListArray) -> pa.StructArray:
+        spellings = pc.dictionary_encode(texts.flatten())
+        distinct = pc.dictionary_encode(_letters(spellings.dictionary))
+        rated = pa.StructArray.from_arrays([margins(distinct.dictionary), distinct.dictionary], ["margin", "word"])
+        ascending = pc.sort_indices(rated, [("margin", "ascending"), ("word", "ascending")]).to_numpy()
+        ranks = np.argsort(ascending)[distinct.indices.to_numpy()][spellings.indices.to_numpy()]
+
+        counts = pc.list_value_length(texts).to_numpy()
+        worst = np.zeros(len(texts), np.int64)
+        worst[counts > 0] = ascending[np.maximum.reduceat(ranks, offsets_of(counts[counts > 0])[:-1])]
+        return rated.take(pa.array(worst, mask=counts == 0)).fill_null({"margin": BIAS, "word": ""})
+
+    return batch_function(worst_of_each, "margin double, word string")(_words(text))
+
+
+def _words(text: ColumnOrName) -> Column:
+    return F.regexp_extract_all(text_of(text), F.lit(SPELLED_WORD), 0)
 
 
 def _letters(words: pa.Array) -> pa.Array:
