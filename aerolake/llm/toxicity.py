@@ -39,8 +39,9 @@ SCORE_SLOPE = 3.0
 # The first guess at the insults rests on letter runs of these lengths, smoothed as if each class had used them 5 times.
 CUE_LENGTHS = (4, 6)
 CUE_SMOOTHING = 5.0
-# A sentence takes the toxic label of its text if its cue has at least this share of the text's strongest.
-CUE_SHARE = 0.6
+
+# A sentence takes the toxic label of its text if it has at least this share of the text's strongest evidence.
+EVIDENCE_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ def train_toxicity(
     """
     texts = training_sample(labelled, text, label, max_per_class)
     sentences = save_pass(label_sentences(texts.select("text", F.col("label").cast("boolean").alias("toxic"))))
-    insults, harmless = _witnesses(sentences.withColumnRenamed("cue", "margin"))
+    insults, harmless = _witnesses(sentences)
     if insults.empty or harmless.empty:
         return ToxicityModel(KernelMachine(kernel))
 
@@ -91,7 +92,7 @@ def train_toxicity(
     # A clean word keeps the highest margin that any round gave it, and with that its place among the landmarks.
     harmless = harmless.assign(margin=-np.inf)
     for _ in range(rounds):
-        insults, closest = _witnesses(with_fields(sentences, fit().worst_word("sentence")))
+        insults, closest = _witnesses(_without_bystanders(with_fields(sentences, fit().worst_word("sentence"))))
         known = pd.concat([closest, harmless]).groupby("word", as_index=False, sort=False).max()
         harmless = known.sort_values("margin", ascending=False, kind="stable")
     return fit()
@@ -108,24 +109,25 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", thresh
 
 
 def label_sentences(texts: DataFrame) -> DataFrame:
-    """Each ``sentence`` of labelled texts with ``toxic``, its ``copies`` and its ``word`` of the strongest ``cue``.
+    """Each ``sentence`` of labelled texts with ``toxic``, its ``copies``, and a first guess at its worst ``word``.
 
     Of a toxic text, only the sentences with its strongest cues are taken to be toxic, and the others are left out. A
     sentence of any clean text is clean wherever it stands, which clears the boilerplate that both kinds carry.
     """
-    cues = _cues(texts)
+    guesses = BIAS + _cues(texts)
     # The id is taken in a step of its own. Otherwise every sentence would carry its whole text along.
     numbered = texts.select("toxic", F.xxhash64("text").alias("text_id"), F.split("text", SENTENCE_END).alias("parts"))
     sentences = numbered.select("toxic", "text_id", F.explode("parts").alias("sentence"))
-    strongest = _worst_word("sentence", lambda words: cues.reindex(words.to_pylist(), fill_value=BIAS).to_numpy())
-    return (
-        with_fields(sentences, strongest)
-        .withColumnRenamed("margin", "cue")
-        .withColumn("needed", CUE_SHARE * F.max("cue").over(Window.partitionBy("text_id")))
-        .where("NOT toxic OR cue > 0 AND cue >= needed")
-        .groupBy("sentence", "word", "cue")
-        .agg(F.bool_and("toxic").alias("toxic"), F.count("*").alias("copies"))
-    )
+    guessed = _worst_word("sentence", lambda words: guesses.reindex(words.to_pylist(), fill_value=BIAS).to_numpy())
+    merged = [F.bool_and("toxic").alias("toxic"), F.count("*").alias("copies"), F.min("text_id").alias("text_id")]
+    return _without_bystanders(with_fields(sentences, guessed)).groupBy("sentence", "word", "margin").agg(*merged)
+
+
+def _without_bystanders(sentences: DataFrame) -> DataFrame:
+    """Leave out the doubtful sentences of a toxic text whose label another of its sentences explains far better."""
+    best = F.max("margin").over(Window.partitionBy("text_id"))
+    needed = F.least(BIAS + EVIDENCE_SHARE * (best - BIAS), F.lit(1.0))
+    return sentences.withColumn("needed", needed).where("NOT toxic OR margin > needed").drop("needed")
 
 
 def _cues(texts: DataFrame) -> pd.Series:
