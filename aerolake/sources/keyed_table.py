@@ -70,8 +70,8 @@ class KeyedTable(WatchedTable):
     def as_sql(self) -> str:
         """A query for a view that gives :meth:`newest` as of each statement that uses it.
 
-        It lists the table's folder every time, but opens no batch that one in place has superseded. An empty batch 0
-        is written first, so that the columns are known before there are any rows.
+        It lists the table's folder every time, but opens nothing that a batch in place has superseded. An empty batch
+        0 is written first, so that the columns are known before there are any rows.
         """
         seed = f"kind={APPEND}/batch=0" + "".join(f"/{name}=0" for name in self.partitioning.schema)
         if not self.folder.exists(f"{SUPERSEDES}/0"):
@@ -79,6 +79,8 @@ class KeyedTable(WatchedTable):
             self.folder.create(f"{SUPERSEDES}/0")
         location, layout = self.folder.uri.replace("`", "``"), self.layout
         order = ", ".join(f"{name} DESC" for name in layout.version if name in self._stored_schema)
+        batch = "concat('kind=', kind, '/batch=', batch)"
+        leaf = " || ".join([batch, *(f"'/{name}=' || {name}" for name in self.partitioning.schema)])
         return f"""
             WITH superseded AS (
                 SELECT collect_set(value) FROM text.`{location}/{SUPERSEDES}/*`
@@ -88,7 +90,7 @@ class KeyedTable(WatchedTable):
             FROM (
                 SELECT *, row_number() OVER (PARTITION BY {", ".join(layout.key)} ORDER BY {order}) AS rank_no
                 FROM parquet.`{location}`
-                WHERE NOT array_contains((SELECT * FROM superseded), concat('kind=', kind, '/batch=', batch))
+                WHERE NOT arrays_overlap((SELECT * FROM superseded), array_compact(array({batch}, {leaf})))
             )
             WHERE rank_no = 1 AND retracted IS NOT TRUE
         """
