@@ -3,6 +3,9 @@
 An ARC record is one header line and as many bytes as that line declares. The first record of a file describes the file
 and names the version, which decides the fields of every header line. WARC needs more: an identifier, a type, a zoned
 date and digests. These are derived from the record and its place, so a repeated task writes the same bytes.
+
+Null and empty files have no records, and payloads may be empty or of any size. A file that is given twice is converted
+twice, into equal records. An empty table gives an empty archive, and columns beside path and content are ignored.
 """
 
 from __future__ import annotations
@@ -82,8 +85,7 @@ def convert_arc(
 
     Of responses with equal payloads of at least ``min_revisit_bytes``, the first keeps its payload and the others
     become revisits of it. The first has the lowest ``precedence``, an expression over the columns of :data:`INDEX`
-    (by default the date), and then the lowest path and offset. Paths must be distinct. A null or empty file has no
-    records.
+    (by default the date), and then the lowest path and offset. A null path counts as an empty one.
 
     Returns the index: one row per record as the ARC file had it, and one with a ``problem`` per damaged stretch. The
     files are read twice, so that only this index is grouped, and never a payload.
@@ -207,11 +209,11 @@ def _capture(record: ArcRecord, original: dict | None) -> tuple[dict, bytes]:
     }
     if original is None:
         return headers, record.content
-    reference = {
+    revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": original["record_id"],
         "WARC-Refers-To-Target-URI": original["url"],
         "WARC-Refers-To-Date": original["date"],
     }
-    return headers | reference, head
+    return headers | revisit, head

@@ -3,6 +3,9 @@
 The usual encoder searches each word for its best pair, again and again. Here a task lays out the distinct pieces of its
 partition, a batch of bounded size at a time, and maps every mergeable pair to all its positions. The ranks that occur
 are then applied in ascending order, each to all its positions at once. Nothing is shuffled.
+
+Null and empty texts have no tokens, and no text or word is too long. Of overlapping equal pairs the leftmost merges.
+Repeated rows stay, an empty table gives an empty one, and only columns named like the added ones are replaced.
 """
 
 from __future__ import annotations

@@ -2,6 +2,9 @@
 
 One dictionary is built from text labelled good and one from text labelled bad. A text is shorter under the dictionary
 of the class that it resembles. The difference, normalised for length, is calibrated into a probability.
+
+Null and empty texts get the score of no difference, texts of any length are compressed whole, and repeated rows stay
+and score alike. An empty table gives an empty one. Other columns are kept, except that ``score`` is replaced.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@ Every window of 32 bytes is ranked by how rare its entropy is in the corpus. Win
 are a text's features, and they are the same wherever a passage stands. They fill a chain of small Bloom filters, which
 is the fingerprint, about a twelfth of the text in size. Two texts are alike if their filters share more bits than
 chance explains.
+
+Null and empty texts share one fingerprint, and a longer text has a longer chain. Of equally rare windows the leftmost
+wins. Repeated rows stay, an empty table gives an empty one, and of other columns only ``fingerprint`` is replaced.
 """
 
 from __future__ import annotations

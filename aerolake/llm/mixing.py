@@ -3,6 +3,9 @@
 A document adds its tokens to each domain in proportion to its posterior, so no domain can be scaled alone. Instead each
 document gets a *rate*, the number of times that it is expected to be used, and the rates are fitted by least squares so
 that the expected token totals meet the targets. Sources, whose membership is certain, can be given targets as well.
+
+Null and empty texts have no tokens and are left out of the mix. Texts of any length count in full, and so does each of
+several equal rows. An empty table gives an empty mix. Only columns named like the added ones are replaced.
 """
 
 from __future__ import annotations

@@ -7,6 +7,9 @@ components of the confirmed links.
 A band's bucket may hold a third of the corpus, so only small buckets are paired off. In a *crowded* one, each node is
 tried against a central member, which joins most of a family of copies at once. Whatever is still apart after that is
 searched exactly, by the rare shingles that any further link must share. Nothing is capped or dropped.
+
+Null and empty texts stand alone, texts of any length are compared whole, and a pair exactly at the threshold is linked.
+Repeated rows are one group. An empty table gives an empty one, and other columns may have any name.
 """
 
 from __future__ import annotations

@@ -1,6 +1,9 @@
 """Rule-based quality filtering: a table of thresholds compiled into one projection of built-in functions.
 
 The measures follow the published filters of web corpora (Rae and others, 2021). Nothing is shuffled and no Python runs.
+
+Null and empty texts count 0 in everything, texts of any length are read whole, and a value on a bound passes. Repeated
+rows stay, an empty table gives an empty one, and only columns named like the added ones are replaced.
 """
 
 from __future__ import annotations

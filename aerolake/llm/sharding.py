@@ -2,6 +2,9 @@
 
 A bucket holds the rows whose key hashes start with the same bits. One that is too large splits on the next bit, and the
 others stay as they are. So when a corpus grows, only the rows of overfull shards move. No Python runs in the tasks.
+
+Null and empty texts weigh nothing, a text above the limit is a shard of its own, and rows with equal or null keys stay
+together as far as they fit. An empty table has no shards. Other columns are kept, except that ``shard`` is replaced.
 """
 
 from __future__ import annotations
@@ -53,7 +56,9 @@ def build_directory(
 def assign_shards(
     rows: DataFrame, max_bytes: int = SHARD_BYTES, key: ColumnOrName = "doc_id", size: Column | None = None
 ) -> DataFrame:
-    """Add ``shard``: ``b`` and the bits of the row's bucket, such as ``b0110``. The rows themselves are not shuffled.
+    """Add ``shard``: ``b`` and the bits of the row's bucket, such as ``b0110``.
+
+    The rows themselves are shuffled only if the directory is too large to broadcast.
 
     A null size counts as 0, and a null key is a key like any other. No bit can part rows with the same key, so if they
     exceed the limit they fill overflow pages, such as ``b0110-3-0``. No shard exceeds ``max_bytes`` unless it is one

@@ -3,6 +3,9 @@
 A string-kernel support vector machine is trained on labelled sentences. A sentence is as toxic as its worst word, and a
 text as its worst sentence, so an insult cannot hide in a long text and harmless words never add up. Labels do not say
 which word is the insult; training finds that out (multiple-instance learning; Andrews and others, 2002).
+
+Null and empty texts are harmless, texts of any length are read whole, and repeated rows stay and score alike. An empty
+table gives an empty one. Other columns are kept whatever their names, except that ``score`` is replaced.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ SENTENCE_END = r"[.!?]\s|\n"
 SPELLED_WORD = r"(?:\p{L} ){2,31}\p{L}(?!\p{L})|\S{1,32}"
 
 MAX_TEXTS_PER_CLASS = 5_000
-MAX_WORDS_PER_ROUND = 3_000
+MAX_WORDS_PER_FIT = 3_000
 MAX_CUES = 20_000
 
 # A word on the edge of the margin scores 0.95 or 0.05.
@@ -67,12 +70,12 @@ def train_toxicity(
     kernel: SubsequenceKernel = SubsequenceKernel(),
     landmarks: int = 600,
     cost: float = 3.0,
-    rounds: int = 2,
+    refits: int = 2,
 ) -> ToxicityModel:
     """Train on sentences, or on longer texts, whose ``label`` is 1 (toxic) or 0.
 
-    At most ``max_per_class`` distinct texts of each class are used, and rows without a label are ignored. In each of
-    the ``rounds``, Spark finds the worst word of every sentence and counts those words. The machine is then fitted
+    At most ``max_per_class`` distinct texts of each class are used, and rows without a label are ignored. For each of
+    the ``refits``, Spark finds the worst word of every sentence and counts those words. The machine is then fitted
     anew to a bounded number of them: the likely insults, and the clean words that come closest to being taken for one.
     Without both classes there is nothing to learn, and no text is then toxic.
     """
@@ -89,9 +92,9 @@ def train_toxicity(
         words, toxic = pa.array(examples["word"]), examples["toxic"].to_numpy(bool)
         return ToxicityModel(train_machine(kernel, words, toxic, costs, pa.array(chosen)))
 
-    # A clean word keeps the highest margin that any round gave it, and with that its place among the landmarks.
+    # A clean word keeps the highest margin that any fit gave it, and with that its place among the landmarks.
     harmless = harmless.assign(margin=-np.inf)
-    for _ in range(rounds):
+    for _ in range(refits):
         insults, closest = _witnesses(_without_bystanders(with_fields(sentences, fit().worst_word("sentence"))))
         known = pd.concat([closest, harmless]).groupby("word", as_index=False, sort=False).max()
         harmless = known.sort_values("margin", ascending=False, kind="stable")
@@ -162,7 +165,7 @@ def _witnesses(sentences: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     words = save_pass(sentences.where("word <> ''").groupBy("toxic", "word").agg(*measures))
 
     def first(condition: str, order: str) -> pd.DataFrame:
-        return words.where(condition).orderBy(F.desc(order), "word").limit(MAX_WORDS_PER_ROUND).toPandas()
+        return words.where(condition).orderBy(F.desc(order), "word").limit(MAX_WORDS_PER_FIT).toPandas()
 
     return first("toxic", "sentences"), first("NOT toxic", "margin")
 

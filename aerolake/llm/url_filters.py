@@ -2,6 +2,9 @@
 
 An association rule is a combination of URL tokens, such as ``host:casino`` with ``path:bonus``, that is frequent among
 blocked URLs and nearly absent from the others. FP-growth finds the combinations.
+
+Null and empty URLs match nothing, URLs of any length are matched whole, and repeated rows stay and agree. An empty
+table gives no rules and no verdicts. Only columns named like the added ones are replaced.
 """
 
 from __future__ import annotations

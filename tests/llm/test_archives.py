@@ -91,6 +91,14 @@ def test_archive_has_one_gzip_member_per_record_and_is_reproducible(spark, tmp_p
     assert rest == b""
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_file_is_converted_as_often_as_it_is_given(spark, tmp_path, copies):
+    content = description(1) + record(1, "http://a.test/", HEAD + PAGE)
+    sources = spark.createDataFrame([(None, content, 7)] * copies, "path string, content binary, offset int")
+    found = converted(spark, tmp_path, sources)[1]
+    assert records(found, "record_type") == [("response",)] * copies + [("warcinfo",)] * copies
+
+
 def test_huge_payload_survives(spark, tmp_path):
     payload = PAGE * 60_000
     assert len(payload) > warc.MEMBER_BYTES

@@ -135,6 +135,12 @@ def test_each_pipeline_stage_takes_effect_and_keeps_its_columns(spark, corpora):
     assert ids["bpe_encoding"] == ids["mixing"] and docs.where("n_tokens = 0").isEmpty()
 
 
+def test_later_stages_cope_with_rows_that_the_first_would_drop(spark, corpora):
+    docs = Corpus(spark, corpora["odd"]).table("documents").where("doc_id IN (400, 401, 402)")
+    stages = (corpus_pipeline.deduplicate, corpus_pipeline.mix, corpus_pipeline.encode)
+    assert [stage(spark, docs.union(docs), corpora["odd"]).count() for stage in stages] == [3, 0, 6]
+
+
 def test_pipeline_passes_an_empty_corpus_through(spark, corpora):
     encoded = corpus_pipeline.run(spark, corpora["empty"])
     assert encoded.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens"] and encoded.isEmpty()
