@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all that
-its predecessor kept. All but the last return the columns that they were given. Null and empty texts go in the first
-stage, repeated rows in the third, and an empty table passes through all five.
+its predecessor kept. All but the last return the columns that they were given. Extra columns may have any name,
+texts any length, and an empty table passes through all five.
 
 As a script, it takes the folder of the tables and a new folder for the result.
 """
@@ -22,30 +22,36 @@ from aerolake.session import build_session, configure, save_pass
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule, as null and empty ones do. Repeated rows share their fate."""
     configure(spark)
     return keep_by_rules(docs)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic documents. The model learns from the folder's labels, less the fifth that is kept for testing it."""
+    """Drop toxic documents. Null and empty ones stay, and repeated rows share their fate.
+
+    The model learns from the folder's labels, less the fifth that is kept for testing it.
+    """
     return drop_toxic(docs, Corpus(spark, sf_dir).toxicity_model(fold(5) != 0))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
+    """Keep the document with the lowest id of each group of near duplicates, once. Wordless ones stand alone."""
     configure(spark)
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Balance languages and sources: documents of large ones are thinned out, and those of small ones repeated."""
+    """Balance languages and sources: documents of large ones are thinned out, and those of small ones repeated.
+
+    Wordless documents go. A null language is predicted like any other, and a null source counts as one more source.
+    """
     configure(spark)
     return balanced_mixture(docs).sample(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``token_ids`` and ``n_tokens`` in place of its text."""
+    """Give each row's ``token_ids`` and ``n_tokens`` in place of its text. A null or empty text has none."""
     configure(spark)
     return with_token_ids(docs, default_vocabulary()).drop("text")
 
