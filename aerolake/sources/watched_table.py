@@ -36,7 +36,7 @@ class WatchedTable(BatchTable):
     def _moved_into_place(self, batch: Batch) -> Batch:
         """An object store moves a folder file by file, so a move that was begun there is finished in the same way."""
         pending = self._write_folder(batch)
-        if not self.folder.exists(batch.folder):
+        if self.folder.exists(pending) and not self.folder.exists(batch.folder):
             self.folder.rename(pending, batch.folder)
         for file in self.folder.glob(pending + "/*" * len(self.partitioning.schema) + "/part-*"):
             self.folder.rename(file, batch.folder + file.removeprefix(pending))

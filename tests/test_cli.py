@@ -80,6 +80,15 @@ def test_every_stream_can_follow_staging(spark, run, lake, listed):
     assert list(written.values()) == [1, 3, 1, 1, 0]
 
 
+def test_expiry_and_audit_report_what_they_find(spark, run, lake, listed):
+    lake.staging.append(reports(spark, {}, {"icao24": "not yet a fact"}))
+    lake.facts.append(reports(spark, {}))
+    assert run("expire-staging", lake.root, *AT_NOON) == [{"rows_removed": 0}]
+    assert run("expire-staging", lake.root, *AT_NOON, "--retention-hours", "0") == [{"rows_removed": 1}]
+    assert [row["status"] for row in run("audit", lake.root, *listed)] == ["missing"] * 3
+    assert run("sql", lake.marts.location, "SELECT * FROM flights.mart_airport_traffic_hourly") == [[]]
+
+
 def test_alerts_come_from_the_given_topic(spark, run, folders, lake, listed):
     Dataset(spark, folders["odd"]).table("state_messages").write.parquet(f"{lake.root}-topic")
     run("alert", lake.root, *listed, "--topic", f"{lake.root}-topic", "--once")

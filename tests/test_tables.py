@@ -15,6 +15,7 @@ from aerolake.sources import batch_table, unique_table
 from aerolake.sources.batch_table import BatchTable, Partitioning
 from aerolake.sources.files import Folder
 from aerolake.sources.staging import staging_folder
+from aerolake.sources.watched_table import PENDING
 from tests.builders import NOON, at, epoch, reports, shown, table
 from tests.comparison import physical_plan, records
 
@@ -137,6 +138,20 @@ def test_stream_gets_each_published_batch_once_wherever_its_writer_stopped(spark
     assert delivered == records(lake.staging.read(), "seq") == [(1,), (2,)]
 
 
+def test_half_moved_batch_is_completed_by_the_next_reader(spark, lake):
+    batch = lake.staging.append(reports(spark, {}, {"ingestion_ts": at("09:00")}))
+    hour = "year=2024/month=02/day=01/hour=09"
+    lake.staging.folder.rename(f"{batch.folder}/{hour}", f"{PENDING}/batch={batch.id}/{hour}")
+    assert records(lake.staging.read(), "seq") == [(1,), (2,)]
+
+
+def test_label_is_remembered_after_its_superseded_folder_has_gone(spark, lake):
+    first = lake.staging.append(reports(spark, {}), "once")
+    lake.staging.compact()
+    lake.staging.folder.rename(first.folder, "_archived")
+    assert lake.staging.append(reports(spark, {}), "once") == first and lake.staging.read().count() == 1
+
+
 def test_newest_run_wins_and_absent_keys_stay(spark, lake):
     def run(time: str, **counts: int):
         rows = [(region, count, at(time), at(time)) for region, count in counts.items()]
