@@ -143,7 +143,8 @@ def test_laps_before_a_landing_are_holding_even_across_an_hour(spark):
         *arrival("flies on", two_laps, lands=False),
         *arrival(SHARED_ADDRESS, two_laps),
     ]
+    # Leaving its second lap, an aircraft flies the first side once more, which closes a last loop a minute later.
     assert records(holding_patterns(reports(spark, *flown), airports(spark, HUB=(0, 0)))) == [
-        ("one lap", shown("10:01"), "HUB", shown("10:00"), shown("09:55"), shown("09:59"), 240, 2, 720),
-        ("two laps", shown("10:05"), "HUB", shown("10:00"), shown("09:55"), shown("10:03"), 480, 2, 720),
+        ("one lap", shown("10:01"), "HUB", shown("10:00"), shown("09:55"), shown("09:59"), 240, 2, 780),
+        ("two laps", shown("10:05"), "HUB", shown("10:00"), shown("09:55"), shown("10:04"), 540, 2, 780),
     ]
