@@ -4,14 +4,17 @@ A string-kernel support vector machine is trained on labelled sentences. A sente
 text as its worst sentence, so an insult cannot hide in a long text and harmless words never add up. Labels do not say
 which word is the insult; training finds that out (multiple-instance learning; Andrews and others, 2002).
 
+Some insults have innocent uses too, and a long text is bound to hold one of those sooner or later. Where such an
+*ambiguous* word is all that speaks against a text, the score is the share of toxic ones among like training texts.
+
 Null and empty texts are harmless, texts of any length are read whole, and repeated rows stay and score alike. An empty
 table gives an empty one. Other columns are kept whatever their names, except that ``score`` is replaced.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,20 +24,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import ColumnOrName
-from aerolake.llm.batches import batch_function, offsets_of
-from aerolake.llm.columns import text_of, with_fields
+from aerolake.llm.batches import batch_function
+from aerolake.llm.columns import with_fields
+from aerolake.llm.spellings import Words, read_words, spellings
 from aerolake.llm.string_kernel import BIAS, KernelMachine, SubsequenceKernel, train_machine
-from aerolake.llm.training import training_sample
+from aerolake.llm.training import fit_sigmoid, sigmoid, training_sample
 from aerolake.session import save_pass
 
 SENTENCE_END = r"[.!?]\s|\n"
 
-# Three or more letters with spaces between them are one word. Text without spaces is read 32 characters at a time.
-SPELLED_WORD = r"(?:\p{L} ){2,31}\p{L}(?!\p{L})|\S{1,32}"
-
 MAX_TEXTS_PER_CLASS = 5_000
 MAX_WORDS_PER_FIT = 3_000
 MAX_CUES = 20_000
+MAX_FALSE_ALARMS = 300
 
 # A word on the edge of the margin scores 0.95 or 0.05.
 SCORE_SLOPE = 3.0
@@ -46,20 +48,53 @@ CUE_SMOOTHING = 5.0
 # A sentence takes the toxic label of its text if it has at least this share of the text's strongest evidence.
 EVIDENCE_SHARE = 0.6
 
+# The kernel value from which two words count as forms of one stem.
+KINDRED_LIKENESS = 0.3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained scorer. Its size is bounded by the number of landmarks, so it travels with the tasks."""
+    """A trained scorer. Its size is bounded by the number of landmarks, so it travels with the tasks.
+
+    The ``joinable`` insults are also found where spaces cut them into pieces. ``false_alarms`` are words that the
+    machine flags in clean training texts; they and their kin are ambiguous. ``lone_odds`` are the slope and intercept
+    of the log odds of a text with one ambiguous word and no other insult, in the log of its number of distinct words.
+    """
 
     machine: KernelMachine
+    joinable: tuple[str, ...] = ()
+    false_alarms: tuple[str, ...] = ()
+    lone_odds: tuple[float, float] = (0.0, 0.0)
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """From 0 to 1; at least 0.5 means toxic. A text without letters scores like one of unknown words."""
-        return 1 / (1 + F.exp(-SCORE_SLOPE * self.worst_word(text)["margin"]))
+        return batch_function(self._scores, "double")(spellings(text))
 
     def worst_word(self, text: ColumnOrName = "text") -> Column:
-        """The ``word`` that decides a text's score, in lower-case letters, and its ``margin``. Ties go by word."""
-        return _worst_word(text, self.machine.margins)
+        """A text's most suspect ``word``, in lower-case letters, and its ``margin``. Ties go by word."""
+        return _worst_word(text, self.machine.margins, self.joinable)
+
+    def is_ambiguous(self, words: pa.Array) -> np.ndarray:
+        """Whether each word is flagged, but akin to a false alarm and no more blatant than the worst of those."""
+        if not self.false_alarms:
+            return np.zeros(len(words), bool)
+        encoded, alarms = pc.dictionary_encode(words), pa.array(self.false_alarms)
+        margins = self.machine.margins(encoded.dictionary)
+        doubtful = (margins >= 0) & (margins <= self.machine.margins(alarms).max())
+        likeness = self.machine.kernel.matrix(encoded.dictionary.filter(doubtful), alarms)
+        doubtful[doubtful] = likeness.max(axis=1) >= KINDRED_LIKENESS
+        return doubtful[encoded.indices.to_numpy()]
+
+    def _scores(self, texts: pa.ListArray) -> pa.Array:
+        words = read_words(texts).rejoined(self.joinable)
+        margins = self.machine.margins(words.vocabulary)
+        worst = _worst_of_each(words, margins)
+        odds = SCORE_SLOPE * worst.field("margin").to_numpy()
+        for row in np.flatnonzero(self.is_ambiguous(worst.field("word"))):
+            own = words.distinct(row)
+            if np.count_nonzero(margins[own] >= 0) == 1:
+                odds[row] = np.polyval(self.lone_odds, np.log(len(own)))
+        return pa.array(sigmoid(odds))
 
 
 def train_toxicity(
@@ -80,7 +115,8 @@ def train_toxicity(
     Without both classes there is nothing to learn, and no text is then toxic.
     """
     texts = training_sample(labelled, text, label, max_per_class)
-    sentences = save_pass(label_sentences(texts.select("text", F.col("label").cast("boolean").alias("toxic"))))
+    texts = texts.select("text", F.col("label").cast("boolean").alias("toxic"))
+    sentences = save_pass(label_sentences(texts))
     insults, harmless = _witnesses(sentences)
     if insults.empty or harmless.empty:
         return ToxicityModel(KernelMachine(kernel))
@@ -98,7 +134,7 @@ def train_toxicity(
         insults, closest = _witnesses(_without_bystanders(with_fields(sentences, fit().worst_word("sentence"))))
         known = pd.concat([closest, harmless]).groupby("word", as_index=False, sort=False).max()
         harmless = known.sort_values("margin", ascending=False, kind="stable")
-    return fit()
+    return _tried_on(texts, fit().machine, pa.array(insults["word"][: landmarks // 2]))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -126,6 +162,40 @@ def label_sentences(texts: DataFrame) -> DataFrame:
     return _without_bystanders(with_fields(sentences, guessed)).groupBy("sentence", "word", "margin").agg(*merged)
 
 
+def _tried_on(texts: DataFrame, machine: KernelMachine, insults: pa.Array) -> ToxicityModel:
+    """Complete a model from what its machine makes of the whole training texts.
+
+    An insult is joinable if it lies outside the margin, is not ambiguous, and no clean text spells it across words.
+    """
+    clear = insults.filter(machine.margins(insults) >= 1).cast(pa.string())
+
+    def findings(batch: pa.ListArray) -> pa.StructArray:
+        words = read_words(batch)
+        joined, flagged = words.rejoined(clear.to_pylist()), machine.margins(words.vocabulary) >= 0
+
+        def of_text(row: int) -> tuple[int, list[str], list[str]]:
+            own, also_joined = words.distinct(row), joined.distinct(row)
+            lists = own[flagged[own]], also_joined[also_joined >= len(flagged)]
+            return len(own), *(joined.vocabulary.take(numbers).to_pylist() for numbers in lists)
+
+        fields = {"n_words": pa.int64(), "flagged": pa.list_(pa.string()), "joined": pa.list_(pa.string())}
+        return pa.array(map(of_text, range(len(batch))), pa.struct(fields))
+
+    examine = batch_function(findings, "n_words bigint, flagged array<string>, joined array<string>")
+    found = save_pass(with_fields(texts, examine(spellings("text"))).drop("text"))
+
+    def commonest_in_clean(kind: str, limit: int) -> tuple[str, ...]:
+        counts = found.where("NOT toxic").select(F.explode(kind).alias("word")).groupBy("word").count()
+        return tuple(word for word, _ in counts.orderBy(F.desc("count"), "word").take(limit))
+
+    model = ToxicityModel(machine, false_alarms=commonest_in_clean("flagged", MAX_FALSE_ALARMS))
+    joinable = set(clear.filter(~model.is_ambiguous(clear)).to_pylist()) - set(commonest_in_clean("joined", len(clear)))
+    lone = found.where("size(flagged) = 1").selectExpr("flagged[0] AS word", "n_words", "toxic").toArrow()
+    lone = lone.filter(model.is_ambiguous(lone["word"].combine_chunks())).to_pandas().sort_values(["n_words", "toxic"])
+    odds = fit_sigmoid(np.log(lone["n_words"].to_numpy(float)), lone["toxic"].to_numpy(bool))
+    return replace(model, joinable=tuple(sorted(joinable)), lone_odds=odds)
+
+
 def _without_bystanders(sentences: DataFrame) -> DataFrame:
     """Leave out the doubtful sentences of a toxic text whose label another of its sentences explains far better."""
     best = F.max("margin").over(Window.partitionBy("text_id"))
@@ -142,7 +212,7 @@ def _cues(texts: DataFrame) -> pd.Series:
     def in_context(word: Column, place: Column) -> Column:
         return F.struct(word.alias("word"), F.xxhash64(F.get("words", place - 1)).alias("before"))
 
-    folded = F.array_remove(batch_function(_letters_of_each, "array<string>")(_words("text")), "")
+    folded = F.array_remove(batch_function(_letters_of_each, "array<string>")(spellings("text")), "")
     uses = texts.select("toxic", folded.alias("words")).select("toxic", F.inline(F.transform("words", in_context)))
     counted = [F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")]
     words = save_pass(uses.distinct().groupBy("word").agg(*counted))
@@ -179,33 +249,25 @@ def _with_insertions(insults: pd.DataFrame) -> pd.DataFrame:
     return insults.assign(word=spellings, sentences=insults["sentences"] / spellings.map(len) / 2).explode("word")
 
 
-def _worst_word(text: ColumnOrName, margins: Callable[[pa.Array], np.ndarray]) -> Column:
+def _worst_word(text: ColumnOrName, margins: Callable[[pa.Array], np.ndarray], joinable: Sequence[str] = ()) -> Column:
     """The highest ``margin`` among a text's words, and that ``word``. Each distinct word of a batch is rated once."""
 
-    def worst_of_each(texts: pa.ListArray) -> pa.StructArray:
-        spellings = pc.dictionary_encode(texts.flatten())
-        distinct = pc.dictionary_encode(_letters(spellings.dictionary))
-        rated = pa.StructArray.from_arrays([margins(distinct.dictionary), distinct.dictionary], ["margin", "word"])
-        ascending = pc.sort_indices(rated, [("margin", "ascending"), ("word", "ascending")]).to_numpy()
-        ranks = np.argsort(ascending)[distinct.indices.to_numpy()][spellings.indices.to_numpy()]
-
-        counts = pc.list_value_length(texts).to_numpy()
-        worst = np.zeros(len(texts), np.int64)
-        worst[counts > 0] = ascending[np.maximum.reduceat(ranks, offsets_of(counts[counts > 0])[:-1])]
-        return rated.take(pa.array(worst, mask=counts == 0)).fill_null({"margin": BIAS, "word": ""})
-
-    return batch_function(worst_of_each, "margin double, word string")(_words(text))
-
+    def worst(texts: pa.ListArray) -> pa.StructArray:
+        words = read_words(texts).rejoined(joinable)
+        return _worst_of_each(words, margins(words.vocabulary))
 
-def _words(text: ColumnOrName) -> Column:
-    return F.regexp_extract_all(text_of(text), F.lit(SPELLED_WORD), 0)
+    return batch_function(worst, "margin double, word string")(spellings(text))
 
 
-def _letters(words: pa.Array) -> pa.Array:
-    """Case is ignored, and anything but a letter is a gap that costs nothing."""
-    return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", "")
+def _worst_of_each(words: Words, margins: np.ndarray) -> pa.StructArray:
+    rated = pa.StructArray.from_arrays([margins, words.vocabulary], ["margin", "word"])
+    ascending = pc.sort_indices(rated, [("margin", "ascending"), ("word", "ascending")]).to_numpy()
+    ranks, has_words = np.argsort(ascending)[words.numbers], np.diff(words.offsets) > 0
+    worst = np.zeros(len(has_words), np.int64)
+    worst[has_words] = ascending[np.maximum.reduceat(ranks, words.offsets[:-1][has_words])]
+    return rated.take(pa.array(worst, mask=~has_words)).fill_null({"margin": BIAS, "word": ""})
 
 
-def _letters_of_each(sentences: pa.ListArray) -> pa.ListArray:
-    offsets = offsets_of(pc.list_value_length(sentences).to_numpy())
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), _letters(sentences.flatten()))
+def _letters_of_each(texts: pa.ListArray) -> pa.ListArray:
+    words = read_words(texts)
+    return pa.ListArray.from_arrays(words.offsets.astype(np.int32), words.vocabulary.take(words.numbers))

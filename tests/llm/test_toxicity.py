@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from aerolake.llm.spellings import read_words
 from aerolake.llm.string_kernel import SubsequenceKernel, train_machine
 from aerolake.llm.toxicity import drop_toxic, label_sentences, train_toxicity, with_toxicity
 from tests.builders import table
@@ -62,12 +64,38 @@ def test_machine_with_all_words_as_landmarks_reaches_the_margin():
 
 def test_insults_are_found_despite_gaps_and_inserted_characters(spark, model):
     disguises = ["DIMWIT!", "d.i.m.w.i.t", "d i m w i t", "dim*wit", "numbskuuull", "bl0ckhead", "bloxckhexad"]
-    disguises += [f"{word[:at]}a{word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    disguises += [word[:at] + extra + word[at:] for word in INSULTS for at in range(1, len(word)) for extra in "a "]
+    disguises += ["Nu mb sk ull!", "block - head", "d . i . m . w . i . t", "dim-\nwit"]
     toxic = [replaced(prose(1000 + n), {30: word}) for n, word in enumerate(disguises)]
     scored = with_toxicity(documents(spark, toxic + [prose(n) for n in range(2000, 2040)]), model)
     assert [key for key, score in records(scored, "doc_id", "score") if score >= 0.5] == list(range(len(toxic)))
 
 
+def test_rejoining_equals_trying_every_run_of_words():
+    random, wholes = Random(0), ["abab", "aab", "bb", "ñab"]
+    texts = [random.choices(["a", "b", "ab", "ñ", "", "bb"], k=random.randrange(7)) for _ in range(300)]
+
+    def longest_from(text: list[str], start: int) -> str:
+        runs = ("".join(text[start:end]) for end in range(len(text), start + 1, -1))
+        return next((run for run in runs if text[start] and run in wholes), text[start])
+
+    words = read_words(pa.array(texts)).rejoined(wholes)
+    expected = [longest_from(text, start) for text in texts for start in range(len(text))]
+    assert words.vocabulary.take(words.numbers).to_pylist() == expected
+
+
+def test_word_with_innocent_uses_needs_company_or_a_short_text(spark):
+    clean = [(prose(n, 16), 0) for n in range(200)] + [(replaced(prose(200, 16), {3: "block head"}), 0)]
+    farming = [(replaced(prose(n, 400), {99: "donkey"}), 0) for n in range(201, 207)]
+    toxic = [(replaced(prose(n, 16), {n % 7: (*INSULTS, "donkey")[n % 4]}), 1) for n in range(300, 460)]
+    taught = train_toxicity(table(spark, LABELLED, clean + farming + toxic))
+    long, short = prose(1000, 500), prose(1001, 16)
+    staying = [f"{long} donkey", f"donkey {long} Donkey", f"{short} block head"]
+    going = [f"{short} donkey", f"{long} donkey dimxwit", f"{long} dimxwit", f"{long} numb skull", f"{long} blockhead"]
+    assert records(drop_toxic(documents(spark, staying + going), taught), "doc_id") == [(0,), (1,), (2,)]
+    assert drop_toxic(documents(spark, ODD_TEXTS), taught).count() == len(ODD_TEXTS)
+
+
 def test_insult_at_the_end_of_a_very_long_text_decides(spark, model):
     long = prose(1, 200_000)
     docs = documents(spark, [long, f"{long} Numb-skull"])
