@@ -5,17 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from aerolake.operators.ranking import latest_per_key
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 128 * 2**20
+
+# Spark gives every field of a row a slot of this size. Text and lists lie behind the slots.
+SLOT_BYTES = 8
 
 
 def is_small(rows: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``rows`` are few enough to broadcast, or at most ``max_rows``. They should be cheap to count."""
-    return rows.count() <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows)
+    """Whether ``rows`` are few enough to broadcast, or at most ``max_rows``, and light enough too.
+
+    One pass counts and weighs them, so they should be cheap to read.
+    """
+    count, size = rows.agg(F.count("*"), F.sum(_bytes(F.struct("*"), rows.schema))).first()
+    return count <= (MAX_BROADCAST_ROWS if max_rows is None else max_rows) and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -30,9 +39,10 @@ def latest_unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str], order
     outnumber a routine batch, so one that is small enough to broadcast first discards the others as they are scanned.
     """
     known = stored.select(*key, F.lit(True).alias("_stored"))
-    if is_small(batch):
-        wanted = F.broadcast(batch.select(*(F.col(name).alias(f"_{name}") for name in key)))
-        known = known.join(wanted, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key], "left_semi")
+    wanted = batch.select(*(F.col(name).alias(f"_{name}") for name in key))
+    if is_small(wanted):
+        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+        known = known.join(F.broadcast(wanted), same_key, "left_semi")
     winners = latest_per_key(union_batches(batch, known), key, ["_stored", *order])
     return winners.where(F.col("_stored").isNull()).drop("_stored")
 
@@ -40,3 +50,18 @@ def latest_unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str], order
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All rows of all batches, matched by column name. A column that a batch lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a broadcast table."""
+    slot = F.lit(SLOT_BYTES).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda total, item: total + _bytes(item, kind.elementType)), slot)
+    if isinstance(kind, MapType):
+        keys = _bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _bytes(F.map_values(value), ArrayType(kind.valueType))
+    return slot

@@ -91,6 +91,14 @@ def test_only_a_small_side_is_broadcast(spark, monkeypatch):
     assert "BroadcastHashJoin" not in physical_plan(large)
 
 
+@pytest.mark.parametrize("value", ["text", "binary(text)", "array(struct(id, text), NULL)", "map(id, text)"])
+def test_a_few_heavy_rows_are_not_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    texts = spark.range(3).selectExpr("id", "CASE id WHEN 1 THEN 'light' WHEN 2 THEN repeat('é', 500) END AS text")
+    rows = texts.selectExpr("id", f"if(id > 0, {value}, NULL) AS `a.b`")
+    assert joins.is_small(rows.where("id < 2")) and joins.is_small(rows.limit(0)) and not joins.is_small(rows)
+
+
 def test_join_with_a_table_never_written_is_optimized_away(spark):
     nothing = schemas.no_rows(spark, {"id": "bigint"})
     assert "Join" not in physical_plan(nothing.join(spark.range(9), "id", "left"))
