@@ -22,6 +22,12 @@ def time_block(epoch: str = "time_position") -> Column:
     return F.floor(F.col(epoch) / BLOCK_SECONDS)
 
 
+def blocks_within(seconds_before: int, seconds_after: int) -> Column:
+    """The blocks that the time around a point touches. A point that is lent to them all can be seen from each."""
+    ends = F.col("time_position") - seconds_before, F.col("time_position") + seconds_after
+    return F.sequence(*(F.floor(end / BLOCK_SECONDS) for end in ends))
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, block: Column, carried: Sequence[str]) -> DataFrame:
     """Add ``previous``: ``order`` and the ``carried`` columns of the key's preceding row, or null for its first.
 

@@ -6,20 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.clock import event_hour
-from aerolake.functions.text import SHARED_ADDRESS
-from aerolake.operators.sequences import BLOCK_SECONDS, time_block
-from aerolake.plans.airports.network import movements
-from aerolake.plans.detail.facts import track_points
-from aerolake.plans.tracks.flights import km_between, legs
-from aerolake.session import save_pass
+from aerolake.operators.sequences import blocks_within, time_block
+from aerolake.plans.airports.network import LEG, flights_and_landings
+from aerolake.plans.tracks.flights import km_between
 
 # A loop brings an aircraft back to nearly the same place, soon, after nearly a full turn one way.
 MAX_LOOP_SECONDS = 10 * 60
 MAX_LOOP_KM = 3.0
 MIN_LOOP_DEGREES = 300
 
-LEG = ["icao24", "run_end"]
-
 
 def holding_patterns(facts: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per landing whose flight had a loop, with the time that its loops cover, overlaps counted once.
@@ -27,13 +22,10 @@ def holding_patterns(facts: DataFrame, airports: DataFrame) -> DataFrame:
     ``hour_holds`` and ``hour_lost_seconds`` sum these up for the landing's airport and hour. The shared address has no
     track of its own and is left out.
     """
-    own = track_points(facts).where(F.col("icao24") != SHARED_ADDRESS)
-    points = save_pass(own.select("icao24", "time_position", "latitude", "longitude", "on_ground", "true_track"))
-    landings = movements(points, airports).where("is_landing").withColumn("run_end", F.expr("time_position - seconds"))
-
+    flown, landings = flights_and_landings(facts, airports, "true_track")
     earlier = Window.partitionBy(*LEG).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     added = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
-    loops = _loops(legs(points).label_points().dropna(subset="true_track")).withColumn("added", added)
+    loops = _loops(flown.dropna(subset="true_track")).withColumn("added", added)
     held = loops.groupBy(*LEG).agg(
         F.timestamp_seconds(F.min("start")).alias("started_at"),
         F.timestamp_seconds(F.max("end")).alias("ended_at"),
@@ -66,9 +58,8 @@ def _loops(track: DataFrame) -> DataFrame:
     def opens_loop(start: Column) -> Column:
         return (F.abs(turned - start["turned"]) >= MIN_LOOP_DEGREES) & (km_between(start, point) <= MAX_LOOP_KM)
 
-    blocks = F.sequence(time_block(), F.floor((time + MAX_LOOP_SECONDS) / BLOCK_SECONDS))
     return (
-        track.withColumn("block", F.explode(blocks))
+        track.withColumn("block", F.explode(blocks_within(0, MAX_LOOP_SECONDS)))
         .withColumn("turn", turn)
         .withColumn("turned", F.sum("turn").over(in_order))
         .withColumn("recent", F.collect_list(point).over(in_order.rangeBetween(-MAX_LOOP_SECONDS, -1)))

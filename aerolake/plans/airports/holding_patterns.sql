@@ -1,20 +1,9 @@
-WITH latest AS (
-    SELECT * FROM approach_states
-    QUALIFY row_number() OVER (PARTITION BY icao24, time_position ORDER BY ingestion_ts DESC NULLS LAST, seq DESC) = 1
-), points AS (
-    SELECT icao24, time_position AS second, latitude, longitude, on_ground, CAST(floor(true_track) AS BIGINT) AS course,
-           coalesce(NOT lag(on_ground) OVER track AND second - lag(time_position) OVER track <= 900, false) AS follows_flight
-    FROM latest
-    WHERE icao24 <> '000000' AND second BETWEEN -9223372036 AND 9223372036 AND latitude + longitude IS NOT NULL
-    WINDOW track AS (PARTITION BY icao24 ORDER BY time_position)
-), legs AS (
-    -- A landing's ground point gets the number of the leg before it.
-    SELECT *, count(*) FILTER (NOT follows_flight) OVER (PARTITION BY icao24 ORDER BY second) AS leg FROM points
-), turns AS (
+-- uses: approach_legs, approach_landings
+WITH turns AS (
     SELECT *, sum(turn) OVER (PARTITION BY icao24, leg ORDER BY second) AS turned
     FROM (
         SELECT *, coalesce(((course - lag(course) OVER (PARTITION BY icao24, leg ORDER BY second)) % 360 + 540) % 360 - 180, 0) AS turn
-        FROM legs WHERE NOT on_ground AND course IS NOT NULL
+        FROM approach_legs WHERE NOT on_ground AND course IS NOT NULL
     )
 ), looping AS (
     SELECT DISTINCT icao24, leg, unnest(range(a.second, b.second)) AS second
@@ -22,18 +11,11 @@ WITH latest AS (
     WHERE b.second - a.second BETWEEN 1 AND 600 AND abs(b.turned - a.turned) >= 300
       AND 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(a.latitude - b.latitude) / 2), 2)
           + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(a.longitude - b.longitude) / 2), 2)))) <= 3
-), landings AS (
-    SELECT icao24, leg, make_timestamp(1000000 * second) AS landed_at, iata AS airport_iata,
-           2 * 6371 * asin(sqrt(least(1, pow(sin(radians(a.latitude - p.latitude) / 2), 2)
-               + cos(radians(a.latitude)) * cos(radians(p.latitude)) * pow(sin(radians(a.longitude - p.longitude) / 2), 2)))) AS km
-    FROM legs p JOIN airports a ON p.latitude BETWEEN a.latitude - 1 AND a.latitude + 1
-    WHERE on_ground AND follows_flight AND km <= 50
-    QUALIFY row_number() OVER (PARTITION BY icao24, leg ORDER BY km, iata) = 1
 ), held AS (
     SELECT icao24, landed_at, airport_iata, date_trunc('hour', landed_at) AS hour,
            make_timestamp(1000000 * min(second)) AS started_at, make_timestamp(1000000 * (max(second) + 1)) AS ended_at,
            count(*) AS lost_seconds
-    FROM landings JOIN looping USING (icao24, leg)
+    FROM approach_landings JOIN looping USING (icao24, leg)
     GROUP BY ALL
 )
 SELECT *, count(*) OVER (PARTITION BY airport_iata, hour) AS hour_holds,

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.clock import event_hour
+from aerolake.functions.text import SHARED_ADDRESS
 from aerolake.operators.graphs import hop_counts, page_rank
 from aerolake.operators.spatial import CATCHMENT_KM, with_nearest_airport
 from aerolake.plans.detail.facts import track_points
-from aerolake.plans.tracks.flights import MAX_GAP_SECONDS, steps
-from aerolake.session import materialize
+from aerolake.plans.tracks.flights import MAX_GAP_SECONDS, legs, steps
+from aerolake.session import materialize, save_pass
 
 MIN_TRIP_SECONDS = 10 * 60
 MAX_TRIP_SECONDS = 24 * 3600
 
+LEG = ["icao24", "run_end"]
 ROUTE = ["origin_iata", "destination_iata"]
 
 
@@ -36,6 +38,17 @@ def movements(facts: DataFrame, airports: DataFrame) -> DataFrame:
     return with_nearest_airport(on_ground, airports, CATCHMENT_KM).dropna(subset="airport_iata")
 
 
+def flights_and_landings(facts: DataFrame, airports: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The airborne points with the given ``columns``, and the landings, both keyed by their flight's :data:`LEG`.
+
+    The shared address has no track of its own and is left out.
+    """
+    own = track_points(facts).where(F.col("icao24") != SHARED_ADDRESS)
+    points = save_pass(own.select("icao24", "time_position", "latitude", "longitude", "on_ground", *columns))
+    landings = movements(points, airports).where("is_landing").withColumn("run_end", F.expr("time_position - seconds"))
+    return legs(points).label_points(), landings
+
+
 def hourly_movements(facts: DataFrame, airports: DataFrame) -> DataFrame:
     """The take-offs and landings per airport and hour."""
     return (

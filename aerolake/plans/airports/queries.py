@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.functions.clock import HOUR
 from aerolake.operators import spatial
-from aerolake.plans.airports import catchments, ground, holding, network
+from aerolake.plans.airports import catchments, ground, holding, missed_approaches, network
 from aerolake.plans.detail.facts import dedup_states
 from aerolake.session import scratch_folder
 from aerolake.sources.dataset import DEFAULT_AS_OF, Dataset
@@ -86,6 +86,12 @@ def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return holding.holding_patterns(dedup_states(data.table("approach_states")), data.airports)
 
 
+def go_arounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approaches that were broken off close to the runway, per airport and hour, and where those flights ended."""
+    data = Dataset(spark, data_dir)
+    return missed_approaches.go_arounds(dedup_states(data.table("approach_states")), data.airports)
+
+
 def route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin and destination table."""
     return network.route_traffic(_trips(Dataset(spark, data_dir)))

@@ -10,6 +10,7 @@ from aerolake.functions.regions import WORLD_REGIONS
 from aerolake.functions.text import SHARED_ADDRESS
 from aerolake.plans.airports import ground
 from aerolake.plans.airports.holding import holding_patterns
+from aerolake.plans.airports.missed_approaches import go_arounds
 from aerolake.plans.quality.feed import position_blackouts
 from aerolake.plans.tracks import flights
 from aerolake.plans.tracks.emergencies import emergency_episodes
@@ -148,3 +149,36 @@ def test_laps_before_a_landing_are_holding_even_across_an_hour(spark):
         ("one lap", shown("10:01"), "HUB", shown("10:00"), shown("09:55"), shown("09:59"), 240, 2, 780),
         ("two laps", shown("10:05"), "HUB", shown("10:00"), shown("09:55"), shown("10:04"), 540, 2, 780),
     ]
+
+
+def test_only_a_true_dip_at_an_airport_is_a_go_around_even_across_an_hour(spark):
+    def flight(address: str, altitudes: list[int | None], **changes) -> list[dict]:
+        """A point every half minute over the hub. Altitude 0 is on the ground."""
+        place = {"icao24": address, "latitude": 0.0, "longitude": 0.0, "velocity": 70.0} | changes
+        return [
+            place | {"time_position": epoch("09:58:30") + 30 * n, "baro_altitude": metres, "on_ground": metres == 0}
+            for n, metres in enumerate(altitudes)
+        ]
+
+    dip, landing = [500, 400, 250, 100, 100, None, 400, 700, 700, 700], [500, 300, 100, 0]
+    diverted = flight("diverted", dip + landing)
+    diverted[-1] |= {"longitude": 0.3}
+    flown = [
+        *flight("twice", dip + dip + landing),
+        *diverted,
+        *flight("lost", dip, velocity=None),
+        *flight("direct", landing),
+        *flight("touch and go", [500, 400, 250, 100, 0, 100, 400, 700]),
+        *flight("low reading", [2000, 2000, 2000, 100, 2000, 2000]),
+        *flight("high reading", [500, 400, 250, 100, 100, 9000, 100]),
+        *flight("far away", dip, latitude=0.1),
+        *flight("fast", dip, velocity=200.0),
+        *flight(SHARED_ADDRESS, dip),
+    ]
+    hub_at_ten = "HUB", shown("10:00"), 100.0
+    assert records(go_arounds(reports(spark, *flown), airports(spark, HUB=(0, 0), ALT=(0, 0.3)))) == [
+        ("diverted", shown("10:00"), *hub_at_ten, "diverted", "ALT", 300, 4),
+        ("lost", shown("10:00"), *hub_at_ten, "unknown", None, None, 4),
+        ("twice", shown("10:00"), *hub_at_ten, "landed", "HUB", 600, 4),
+        ("twice", shown("10:05"), *hub_at_ten, "landed", "HUB", 300, 4),
+    ]
