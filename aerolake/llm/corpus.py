@@ -21,9 +21,6 @@ from aerolake.session import configure
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
-# The largest languages and sources get a target of their own. Smaller sources share one.
-MAX_NAMED_SHARES = 100
-
 
 def fold(folds: int) -> Column:
     """A document's fold, which depends on its id alone: the CRC-32 of the id as text, modulo ``folds``."""
@@ -39,14 +36,13 @@ def balanced_mixture(docs: DataFrame) -> Mixture:
     """A mix of the same size in which every language and source weighs as the square root of its documents.
 
     That is the usual way to keep large ones from drowning small ones. ``lang`` only trains the classifier, so
-    documents whose language is missing, wrong or mixed are counted by what they hold.
+    documents whose language is missing, wrong or mixed are counted by what they hold. There may be any number of
+    sources. More languages than the classifier can learn (``training.MAX_CLASSES``) raise a ``ValueError``.
     """
-    languages, sources = _largest(docs, "lang"), _largest(docs, "source")
-    tagged = docs.where(F.col("lang").isin(*languages))
-    labelled = labelled_texts(docs, tagged, "lang", domains.MAX_TEXTS_PER_DOMAIN)
-    sources[None] = docs.count() - sum(sources.values())
-    weights = ({name: math.sqrt(count) for name, count in counts.items()} for counts in (languages, sources))
-    return fit_mixture(docs, domains.train_domain_classifier(labelled, "lang"), *weights)
+    labelled = labelled_texts(docs, docs, "lang", domains.MAX_TEXTS_PER_DOMAIN)
+    languages = {name: math.sqrt(count) for name, count in docs.dropna(subset="lang").groupBy("lang").count().collect()}
+    sources = docs.groupBy("source").agg(F.sqrt(F.count("*")).alias("weight"))
+    return fit_mixture(docs, domains.train_domain_classifier(labelled, "lang"), languages, sources)
 
 
 class Corpus:
@@ -76,8 +72,3 @@ class Corpus:
         labels = self.table("labels").where(usable)
         labelled = labelled_texts(self.table("documents"), labels, "quality", compression_quality.MAX_TEXTS_PER_CLASS)
         return compression_quality.train_compression_model(labelled, good_share=labels.agg(F.avg("quality")).first()[0])
-
-
-def _largest(docs: DataFrame, column: str) -> dict[str | None, int]:
-    counts = docs.dropna(subset=column).groupBy(column).count()
-    return dict(counts.orderBy(F.desc("count"), column).take(MAX_NAMED_SHARES))

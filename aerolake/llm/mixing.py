@@ -3,6 +3,7 @@
 A document adds its tokens to each domain in proportion to its posterior, so no domain can be scaled alone. Instead each
 document gets a *rate*, the number of times that it is expected to be used, and the rates are fitted by least squares so
 that the expected token totals meet the targets. Sources, whose membership is certain, can be given targets as well.
+Their figures stay in a table, so there may be any number of them.
 
 Null and empty texts have no tokens and are left out of the mix. Texts of any length count in full, and so does each of
 several equal rows. An empty table gives an empty mix. Only columns named like the added ones are replaced.
@@ -12,18 +13,19 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.columns import evaluated_once
+from aerolake.functions.columns import ColumnOrName, column, evaluated_once
 from aerolake.llm.columns import unused_name, with_fields
 from aerolake.llm.domains import DomainClassifier
 from aerolake.llm.words import let
+from aerolake.operators.joins import broadcast_if_small, is_small, union_batches
 from aerolake.session import cached, save_pass
 
 log = logging.getLogger(__name__)
@@ -46,35 +48,48 @@ class Share(NamedTuple):
 class Rates:
     """Document rates, kept as the gradient steps that lead to them from a common ``start``.
 
-    A document's gradient is its membership times a vector that all documents share. Replaying those vectors gives any
-    document's rate, so no state per document is stored, joined or lost with an executor.
+    A document's gradient is its posterior times a vector that all documents share, plus a *shift* that those of its
+    source share. Replaying them gives any document's rate, so no state per document is stored or lost with an executor.
     """
 
     start: float
     limit: float
     steps: tuple[list[float], ...] = ()
 
-    def of(self, membership: Column) -> Column:
+    def of(self, posterior: Column, shifts: Column) -> Column:
         """The rate of a document. Every step is followed by a projection onto the range from 0 to ``limit``."""
 
-        def advance(rate: Column, step: Column) -> Column:
-            moved = F.aggregate(F.zip_with(membership, step, lambda a, b: a * b), rate, lambda total, x: total + x)
-            return F.least(F.greatest(moved, F.lit(0.0)), F.lit(self.limit))
+        def advance(rate: Column, move: Column) -> Column:
+            return F.least(F.greatest(rate + move, F.lit(0.0)), F.lit(self.limit))
 
-        steps = F.from_json(F.lit(json.dumps(self.steps)), "array<array<double>>")
-        return F.aggregate(steps, F.lit(float(self.start)), advance)
+        steps = _constant(self.steps, "array<array<double>>")
+        moves = F.zip_with(steps, shifts, lambda step, shift: _dot(posterior, step) + F.coalesce(shift, F.lit(0.0)))
+        return F.aggregate(moves, F.lit(float(self.start)), advance)
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, and the ``shares`` that say how well they meet each target."""
+    """Fitted rates, and how well they meet each target.
+
+    If sources have targets, ``sources`` holds each ``source`` with the figures of a :class:`Share` and its ``shifts``.
+    ``other_shifts`` are those of its null row, which stands for all sources that it does not name.
+    """
 
     classifier: DomainClassifier
-    sources: tuple[str, ...] | None
     rates: Rates
-    shares: tuple[Share, ...]
+    domain_shares: tuple[Share, ...]
     text: str
     source: str
+    sources: DataFrame | None = None
+    other_shifts: tuple[float, ...] = ()
+
+    @property
+    def shares(self) -> tuple[Share, ...]:
+        """The shares of all domains and sources. This collects ``sources``, so query that table if it is large."""
+        if self.sources is None:
+            return self.domain_shares
+        rows = self.sources.select("source", "available", "target", "expected").orderBy(F.asc_nulls_last("source"))
+        return (*self.domain_shares, *(Share("source", *row) for row in rows.collect()))
 
     def with_rates(self, docs: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
         """Add ``n_tokens``, the likeliest ``domain`` and its ``posterior``, the ``rate`` and the drawn ``copies``.
@@ -82,20 +97,32 @@ class Mixture:
         Tokens are words. A document without any has rate 0. ``copies`` is the rate rounded up or down by a hash of
         key, text and seed, so that a rerun draws the same and repeated rows agree. Tied domains go by name.
         """
-        classified = unused_name(docs, "classified")
-        rows = docs.withColumn(classified, self.classifier.classify(self.text))
-        return with_fields(rows, self._drawn(F.col(classified), key, seed)).drop(classified)
+        classified, fitted = unused_name(docs, "classified"), unused_name(docs, "fitted")
+        drawn = self._drawn(F.col(classified), F.col(fitted), key, seed)
+        return with_fields(self._prepared(docs, classified, fitted), drawn).drop(classified, fitted)
 
     def sample(self, docs: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
-        """The mixed corpus: each row as many times as :meth:`with_rates` draws it. Nothing is shuffled."""
-        classified, copy = unused_name(docs, "classified"), unused_name(docs, "copy")
-        copies = F.array_repeat(F.lit(0), self._drawn(F.col(classified), key, seed)["copies"])
-        rows = docs.withColumn(classified, self.classifier.classify(self.text))
-        return rows.withColumn(copy, F.explode(copies)).drop(classified, copy)
+        """The mixed corpus: each row as many times as :meth:`with_rates` draws it.
 
-    def _drawn(self, classified: Column, key: str, seed: int) -> Column:
+        Nothing is shuffled, unless the sources are too many to broadcast.
+        """
+        classified, fitted, copy = (unused_name(docs, name) for name in ("classified", "fitted", "copy"))
+        copies = F.array_repeat(F.lit(0), self._drawn(F.col(classified), F.col(fitted), key, seed)["copies"])
+        rows = self._prepared(docs, classified, fitted)
+        return rows.withColumn(copy, F.explode(copies)).drop(classified, fitted, copy)
+
+    def _prepared(self, docs: DataFrame, classified: str, fitted: str) -> DataFrame:
+        """Add the classifier's findings and the shifts of each document's source, under the given names."""
+        shifts = _constant(self.other_shifts)
+        if self.sources is not None:
+            named = broadcast_if_small(self.sources.select(F.struct("source", "shifts").alias(fitted)))
+            docs = docs.join(named, F.col(self.source).cast("string") == F.col(fitted)["source"], "left")
+            shifts = F.coalesce(F.col(fitted)["shifts"], shifts)
+        return docs.withColumns({classified: self.classifier.classify(self.text), fitted: shifts})
+
+    def _drawn(self, classified: Column, shifts: Column, key: str, seed: int) -> Column:
         tokens, posterior = classified["n_words"], classified["posterior"]
-        rate = F.when(tokens > 0, let(_membership(posterior, self.source, self.sources), self.rates.of)).otherwise(0.0)
+        rate = F.when(tokens > 0, let(posterior, lambda known: self.rates.of(known, shifts))).otherwise(0.0)
         chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, self.text), 11) / 2**53
         likeliest = F.array_position(posterior, F.array_max(posterior)).cast("int")
         known = [
@@ -110,7 +137,7 @@ def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str | None, float] | None = None,
+    source_weights: Mapping[str | None, float] | DataFrame | None = None,
     total_tokens: float | None = None,
     max_rate: float = MAX_RATE,
     tolerance: float = 1e-3,
@@ -120,79 +147,197 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates from 0 to ``max_rate`` over all of ``docs``, for a mix of ``total_tokens`` (by default as many as now).
 
-    Weights are relative. A domain without one gets none. Sources that ``source_weights`` does not name, null among
-    them, share the weight of its key ``None``. Weight given to a domain or source without tokens goes to the others,
-    and if no weight is left, present proportions stay. Fitting stops when every total is within ``tolerance`` of the
-    whole. Targets that cannot be met give the closest mix, and a warning.
+    Weights are relative. A domain without one gets none. ``source_weights`` may be a table of ``source`` and
+    ``weight``. Sources that it does not name, null among them, share the weight of its key ``None``. Weight given to a
+    domain or source without tokens goes to the others, and if no weight is left, present proportions stay. Fitting
+    stops when each domain's miss, and the misses of all sources together, are within ``tolerance`` of the whole.
+    Targets that cannot be met give the closest mix, and a warning.
     """
-    if any(weight < 0 for weight in [*domain_weights.values(), *(source_weights or {}).values()]):
+    weights = None if source_weights is None else _weight_table(docs.sparkSession, source_weights)
+    if min(domain_weights.values(), default=0) < 0 or not (weights is None or weights.where("weight < 0").isEmpty()):
         raise ValueError("Weights must not be negative")
-    sources = None if source_weights is None else tuple(sorted(source_weights.keys() - {None}))
-    facets = [("domain", classifier.domains, domain_weights)]
-    facets += [] if sources is None else [("source", (*sources, None), source_weights)]
-    labels = [(kind, name) for kind, names, _ in facets for name in names]
-
-    classified = docs.select(classifier.classify(text).alias("classified"), *([] if sources is None else [source]))
-    membership = _membership(F.col("classified.posterior"), source, sources).alias("membership")
-    profiles = save_pass(classified.groupBy(membership).agg(F.sum("classified.n_words").alias("tokens")))
-    with cached(profiles):
-        available = _totals(profiles, F.lit(1.0), len(labels))
-        present = available[: len(classifier.domains)].sum()
-        total = present if total_tokens is None else total_tokens
-        of_facets = zip(facets, np.split(available, [len(classifier.domains)]))
-        targets = total * np.concatenate([_proportions(*facet[1:], tokens) for facet, tokens in of_facets])
+
+    size = len(classifier.domains)
+    with cached(_profiles(docs, classifier.classify(text), source, weights)) as profiles:
+        available = np.array(profiles.select(_sums("tokens", "posterior", size)).first()[0])
+        present = available.sum()
+        total = float(present if total_tokens is None else total_tokens)
+        targets = total * _proportions(classifier.domains, domain_weights, available)
         start = Rates(min(total / present, max_rate) if present else 0.0, float(max_rate))
-        rates, expected = _descend(profiles, targets, start, tolerance * total, max_steps)
+        sources = None if weights is None else _source_targets(profiles, weights, total, start, size)
+        fit = _descend(profiles, sources, targets, start, tolerance * total, max_steps)
+
+    if fit.miss > tolerance * total:
+        log.warning("The mix misses a target by %.0f of %.0f tokens", fit.miss, total)
+    figures = zip(classifier.domains, available.tolist(), targets.tolist(), fit.expected.tolist())
+    mixture = Mixture(classifier, fit.rates, tuple(Share("domain", *row) for row in figures), text, source)
+    if fit.sources is None:
+        return mixture
+    sources = fit.sources.select("source", "available", "target", "expected", "shifts")
+    return replace(mixture, sources=sources, other_shifts=tuple(sources.where("source IS NULL").first()["shifts"]))
+
 
-    if np.abs(expected - targets).max() > tolerance * total:
-        log.warning("The mix misses a target by %.0f of %.0f tokens", np.abs(expected - targets).max(), total)
-    figures = zip(labels, available.tolist(), targets.tolist(), expected.tolist())
-    return Mixture(classifier, sources, rates, tuple(Share(*label, *rest) for label, *rest in figures), text, source)
+class _Fit(NamedTuple):
+    """Where some ``rates`` lead: the tokens ``expected`` per domain, those of the ``sources``, and the worst ``miss``.
+
+    ``owed`` is what the domains would gain if each source were scaled to its target. ``moved`` is how many tokens the
+    last step gave to sources or took from them.
+    """
+
+    rates: Rates
+    expected: np.ndarray
+    miss: float
+    sources: DataFrame | None = None
+    owed: np.ndarray | float = 0.0
+    moved: float = 0.0
+
+
+def _weight_table(spark: SparkSession, weights: Mapping[str | None, float] | DataFrame) -> DataFrame:
+    """One ``weight`` for each ``source``, and always one for null."""
+    if not isinstance(weights, DataFrame):
+        rows = [(name, float(weight)) for name, weight in weights.items()]
+        weights = spark.createDataFrame(rows, "source string, weight double")
+    given = weights.selectExpr("string(source) AS source", "double(weight) AS weight")
+    others = spark.sql("SELECT string(NULL) AS source, 0D AS weight")
+    return save_pass(given.union(others).groupBy("source").agg(F.sum("weight").alias("weight")))
+
+
+def _profiles(docs: DataFrame, classified: Column, source: str, weights: DataFrame | None) -> DataFrame:
+    """The ``tokens`` of each ``posterior`` in each ``source``, which is null unless the weights name it."""
+    name = F.lit(None) if weights is None else F.col(source)
+    rows = docs.select(name.cast("string").alias("source"), classified.alias("classified"))
+    profiles = rows.groupBy("source", F.col("classified.posterior").alias("posterior"))
+    profiles = profiles.agg(F.sum("classified.n_words").alias("tokens"))
+    if weights is None:
+        return save_pass(profiles)
+    named = broadcast_if_small(weights.select(F.col("source").alias("named")))
+    joined = profiles.join(named, F.col("source") == F.col("named"), "left")
+    return save_pass(joined.selectExpr("named AS source", "posterior", "tokens"))
+
+
+def _source_targets(profiles: DataFrame, weights: DataFrame, total: float, rates: Rates, size: int) -> DataFrame:
+    """Each source before the first step, with its ``mean`` posterior and its expected tokens ``by_domain``."""
+    measures = [F.expr("double(coalesce(sum(tokens), 0)) AS available"), F.expr("coalesce(max(weight), 0D) AS weight")]
+    rows = union_batches(profiles, weights).groupBy("source")
+    sources = save_pass(rows.agg(*measures, _sums("tokens", "posterior", size).alias("by_domain")))
+    available, usable = F.col("available"), F.expr("if(available > 0, weight, 0D)")
+    weight, tokens = sources.agg(F.sum(usable), F.sum(available)).first()
+    targets = sources.select(
+        "source",
+        "available",
+        (total * (usable / weight if weight else available / (tokens or 1))).alias("target"),
+        F.transform("by_domain", lambda part: part / F.greatest(available, F.lit(1.0))).alias("mean"),
+        _constant([]).alias("shifts"),
+        (available * float(rates.start)).alias("expected"),
+        F.transform("by_domain", lambda part: part * float(rates.start)).alias("by_domain"),
+    )
+    return targets.withColumn("before", F.col("expected"))
 
 
 def _descend(
-    profiles: DataFrame, targets: np.ndarray, rates: Rates, allowed_miss: float, max_steps: int
-) -> tuple[Rates, np.ndarray]:
-    """Projected gradient descent. Each step is one aggregation, which returns one sum per target.
+    profiles: DataFrame,
+    sources: DataFrame | None,
+    targets: np.ndarray,
+    rates: Rates,
+    allowed_miss: float,
+    max_steps: int,
+) -> _Fit:
+    """Projected gradient descent. Each step is one pass over the profiles, and only sums per domain are collected.
 
     Misses are weighted by the inverse of the memberships' second moments. That makes 1 the right step size, and without
     bounds the first step would be exact.
     """
-    entries = profiles.select("*", F.posexplode("membership").alias("row", "a")).where("a > 0")
-    products = entries.select("tokens", "row", "a", F.posexplode("membership").alias("column", "b")).where("b > 0")
-    moments = np.zeros((len(targets), len(targets)))
-    for row, column, value in products.groupBy("row", "column").agg(F.expr("sum(tokens * a * b)")).collect():
-        moments[row, column] = value
-    scale = np.sqrt(np.maximum(np.outer(moments.diagonal(), moments.diagonal()), 1e-12))
-    weighting = np.linalg.pinv(moments / scale, rcond=1e-4, hermitian=True) / scale
-
-    expected = _totals(profiles, F.lit(rates.start), len(targets))
-    while len(rates.steps) < max_steps and np.abs(targets - expected).max() > allowed_miss:
+    size, lacking = len(targets), F.col("target") - F.col("expected")
+    solve = _solver(profiles, sources, size)
+    longest = F.array_repeat(F.lit(0.0), max_steps).alias("shifts")
+    small = sources is not None and is_small(sources.select("source", longest))
+
+    def measure(rates: Rates, sources: DataFrame | None) -> _Fit:
+        if sources is None:
+            mixed = _mixed(profiles.withColumn("shifts", _constant([])), rates)
+            expected = np.array(mixed.select(_sums("tokens", "posterior", size)).first()[0])
+            return _Fit(rates, expected, np.abs(targets - expected).max())
+        per_domain = _sums(F.lit(1.0), "by_domain", size), _sums(lacking, "mean", size)
+        overall = F.sum(F.abs(lacking)), F.expr("sum(abs(expected - before))")
+        expected, owed, miss, moved = sources.agg(*per_domain, *overall).first()
+        miss = max(miss, np.abs(targets - expected).max())
+        return _Fit(rates, np.array(expected), miss, sources, np.array(owed), moved)
+
+    def shifted(sources: DataFrame, rates: Rates, correction: np.ndarray) -> DataFrame:
+        shift = lacking / F.greatest("available", F.lit(1.0)) + _dot(F.col("mean"), _constant(correction.tolist()))
+        shifts = F.array_append("shifts", F.round(shift, 8)).alias("shifts")
+        sources = sources.select("source", "available", "target", "mean", shifts, F.col("expected").alias("before"))
+        side = sources.select("source", "shifts").toDF("named", "shifts").hint("broadcast" if small else "merge")
+        mixed = _mixed(profiles.join(side, F.col("source").eqNullSafe(F.col("named"))), rates)
+        kept = [F.first(name, ignorenulls=True).alias(name) for name in sources.columns[1:]]
+        sums = [F.expr("coalesce(sum(tokens), 0D) AS expected"), _sums("tokens", "posterior", size).alias("by_domain")]
+        return save_pass(union_batches(mixed, sources).groupBy("source").agg(*kept, *sums))
+
+    fit = measure(rates, sources)
+    while len(rates.steps) < max_steps and fit.miss > allowed_miss:
+        step, correction = solve(targets - fit.expected - fit.owed)
         # Rounding keeps the order in which tasks finish their sums out of the result.
-        rates = replace(rates, steps=(*rates.steps, (weighting @ (targets - expected)).round(8).tolist()))
-        before, expected = expected, _totals(profiles, rates.of(F.col("membership")), len(targets))
-        if np.abs(expected - before).max() < allowed_miss / 100:
+        rates = replace(rates, steps=(*rates.steps, step.round(8).tolist()))
+        before, fit = fit, measure(rates, None if sources is None else shifted(fit.sources, rates, correction))
+        if max(np.abs(fit.expected - before.expected).max(), fit.moved) < allowed_miss / 100:
             break
-    return rates, expected
+    return fit
 
 
-def _totals(profiles: DataFrame, rate: Column, size: int) -> np.ndarray:
-    """The tokens that each target can expect at the given rates."""
-    weighted = profiles.select("membership", evaluated_once(F.col("tokens") * rate).alias("tokens"))
-    sums = weighted.selectExpr(*(f"coalesce(sum(tokens * membership[{place}]), 0D)" for place in range(size)))
-    return np.array(sums.first())
+def _solver(
+    profiles: DataFrame, sources: DataFrame | None, size: int
+) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """From the domains' misses that no source owes, to their step and the correction of the sources' shifts.
+
+    A document has one source, so the sources' block of the moments is diagonal and can be eliminated (the Schur
+    complement). What remains is how posteriors vary within sources, a matrix with one row per domain.
+    """
+    moments = _moments(profiles, "tokens", "posterior", size)
+    between = np.zeros((size, size)) if sources is None else _moments(sources, "available", "mean", size)
+    own = np.where(moments.diagonal() > 0, moments.diagonal(), 1.0)
+    spreads, directions = np.linalg.eigh((moments - between) / np.sqrt(np.outer(own, own)))
+    directions, varying = directions / np.sqrt(own)[:, None], spreads > 1e-4
+    free, tied, costs = directions[:, varying], directions[:, ~varying], np.diag(own) + between
+
+    def solve(misses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Where the source decides the domain, their targets can conflict. Both then bear a part of the miss.
+        conflict = tied @ np.linalg.solve(tied.T @ costs @ tied, tied.T @ misses)
+        step = free @ (free.T @ (misses - costs @ conflict) / spreads[varying])
+        return step, conflict - step
+
+    return solve
+
+
+def _moments(rows: DataFrame, weight: str, vector: str, size: int) -> np.ndarray:
+    """The weighted sum of each row's vector times its own transpose."""
+    entries = rows.select(weight, vector, F.posexplode(vector).alias("row", "a")).where("a > 0")
+    products = entries.select(weight, "row", "a", F.posexplode(vector).alias("column", "b")).where("b > 0")
+    moments = np.zeros((size, size))
+    for row, place, value in products.groupBy("row", "column").agg(F.expr(f"sum({weight} * a * b)")).collect():
+        moments[row, place] = value
+    return moments
+
+
+def _mixed(profiles: DataFrame, rates: Rates) -> DataFrame:
+    """Profiles with the ``tokens`` that they can expect, given the rates and their ``shifts``."""
+    tokens = F.col("tokens") * rates.of(F.col("posterior"), F.col("shifts"))
+    return profiles.select("source", "posterior", evaluated_once(tokens).alias("tokens"))
+
+
+def _sums(weight: ColumnOrName, vector: str, size: int) -> Column:
+    """The weighted sum of the rows' vectors."""
+    return F.array(*(F.coalesce(F.sum(column(weight) * F.col(vector)[place]), F.lit(0.0)) for place in range(size)))
+
+
+def _dot(first: Column, second: Column) -> Column:
+    return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+
+
+def _constant(values: Sequence, kind: str = "array<double>") -> Column:
+    return F.from_json(F.lit(json.dumps(values)), kind)
 
 
 def _proportions(names: Sequence[str | None], weights: Mapping, available: np.ndarray) -> np.ndarray:
     wanted = np.array([weights.get(name, 0.0) for name in names]) * (available > 0)
     wanted = wanted if wanted.any() else available
     return wanted / (wanted.sum() or 1)
-
-
-def _membership(posterior: Column, source: str, sources: Sequence[str] | None) -> Column:
-    """A document's part in each target: its posteriors, then 1 for its own source or for that of all unnamed ones."""
-    if sources is None:
-        return posterior
-    named = [F.col(source).cast("string").eqNullSafe(name) for name in sources]
-    is_other = ~F.coalesce(F.col(source).cast("string").isin(*sources), F.lit(False))
-    return F.concat(posterior, F.array(*named, is_other).cast("array<double>"))

@@ -7,13 +7,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from aerolake.llm.corpus import balanced_mixture
 from aerolake.llm.domains import train_domain_classifier
 from aerolake.llm.mixing import fit_mixture
+from aerolake.llm.training import MAX_CLASSES
+from aerolake.operators import joins
 from tests.builders import table
 from tests.comparison import physical_plan, records
 from tests.llm.samples import TEXT, assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
 EVEN = {"north": 1, "south": 1}
+TAGGED = TEXT | {"lang": "string", "source": "string"}
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +85,26 @@ def test_without_usable_weights_the_mix_stays_as_it_is(docs, classifier):
     assert fit_mixture(docs, classifier, {"unheard of": 1}, {}).rates.steps == ()
     with pytest.raises(ValueError, match="negative"):
         fit_mixture(docs, classifier, {"north": -1})
+
+
+@pytest.mark.parametrize("sizes", [[500] + [1] * 1000, [1, 2] * 600], ids=["one large", "all below the tolerance"])
+def test_each_of_many_sources_weighs_as_the_root_of_its_documents(spark, monkeypatch, sizes):
+    # The second case has more sources than this, and so takes the shuffled join.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1100)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    docs = table(spark, TAGGED, [(n, prose(n, 8), "north", f"site{owner}") for n, owner in enumerate(owners)])
+    rates = [rate for _, rate in records(balanced_mixture(docs).with_rates(docs), "doc_id", "rate")]
+    assert rates == pytest.approx((sum(sizes) / np.sqrt(sizes).sum() / np.sqrt(sizes))[owners])
+
+
+def test_every_language_gets_a_domain_or_the_mix_is_refused(spark):
+    docs = table(spark, TAGGED, [(n, f"word{n}", f"lang{n}", None) for n in range(MAX_CLASSES + 1)])
+    assert len(balanced_mixture(docs.where("doc_id < 105")).classifier.domains) == 105
+    with pytest.raises(ValueError, match="lang has more than"):
+        balanced_mixture(docs)
+
+
+def test_conflicting_domain_and_source_targets_meet_halfway(spark, classifier):
+    docs = table(spark, TAGGED, [(n, prose(n, 400, lang), lang, lang) for n, lang in enumerate(EVEN)])
+    mixture = fit_mixture(docs, classifier, EVEN, {"north": 3, "south": 1}, total_tokens=800)
+    assert [share.expected for share in mixture.shares] == pytest.approx([500, 300, 500, 300, 0], abs=1)
