@@ -1,7 +1,8 @@
 """Allowing and blocking URLs, by a hand-kept list and by association rules mined from labelled URLs.
 
 An association rule is a combination of URL tokens, such as ``host:casino`` with ``path:bonus``, that is frequent among
-blocked URLs and nearly absent from the others. FP-growth finds the combinations.
+blocked URLs and nearly absent from the others. FP-growth finds the combinations, except in URLs with many frequent
+tokens, where they are counted one length at a time.
 
 Null and empty URLs match nothing, URLs of any length are matched whole, and repeated rows stay and agree. An empty
 table gives no rules and no verdicts. Only columns named like the added ones are replaced.
@@ -9,6 +10,7 @@ table gives no rules and no verdicts. Only columns named like the added ones are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.columns import ColumnOrName
 from aerolake.llm.columns import text_of, unused_name, with_fields
 from aerolake.llm.words import ascii_lower, let
-from aerolake.operators.joins import broadcast_if_small
+from aerolake.operators.joins import broadcast_if_small, union_batches
 from aerolake.session import save_pass
 
 ALLOW, BLOCK = "allow", "block"
@@ -30,8 +32,8 @@ TOKEN = r"[\p{L}\p{N}]+"
 # Words that give away gambling, drug, adult and advertising sites, to start from where nobody has labelled URLs.
 SEED_WORDS = ("casino", "poker", "bets", "betting", "pills", "viagra", "adult", "porn", "xxx", "spam", "ads")
 
-# FP-growth lists every subset of a frequent combination, so a URL enters it with only its most telling tokens.
-TOKENS_MINED_PER_URL = 10
+# FP-growth lists every subset of a frequent combination, so longer baskets are counted instead. The rules are the same.
+MAX_FP_GROWTH_TOKENS = 10
 
 
 class ListRule(NamedTuple):
@@ -94,30 +96,55 @@ def mine_block_rules(
     """The shortest combinations of up to ``max_tokens`` ``tokens`` that mark a URL as blocked.
 
     A rule must occur in ``min_support`` of the blocked URLs and in at least ``min_urls``; its ``support`` is their
-    number. Its ``confidence`` is the share of blocked ones among all labelled URLs that it matches, counted over all
-    their tokens. A repeated URL counts once per label, and rows without a label are ignored. No labels give no rules.
+    number. Its ``confidence`` is the share of blocked ones among all labelled URLs that it matches. If that is not 1, it
+    must also exceed their share among all URLs, or the rule would tell nothing. A repeated URL counts once per label,
+    and rows without a label are ignored. No labels give no rules.
     """
     examples = labelled.select(F.col(url).alias("url"), F.col(label).cast("boolean").alias("blocked")).dropna()
     baskets = save_pass(examples.distinct().withColumn("basket", url_tokens("url")))
-    support = max(min_support, min_urls / max(min_urls, baskets.where("blocked").count(), 1))
+    n_blocked, n_sound = baskets.agg(F.count_if("blocked"), F.count_if(~F.col("blocked"))).first()
+    needed = max(min_urls, math.ceil(round(min_support * n_blocked, 6)), 1)
+    beats_chance = (F.col("sound") == 0) | (F.col("confidence") > n_blocked / max(n_blocked + n_sound, 1))
+    frequent, confident = F.col("support") >= needed, (F.col("confidence") >= min_confidence) & beats_chance
+    measures = [
+        F.count_if("blocked").alias("support"),
+        F.count_if(~F.col("blocked")).alias("sound"),
+        F.avg(F.col("blocked").cast("int")).alias("confidence"),
+    ]
 
     uses = baskets.select("url", "blocked", F.explode("basket").alias("token"))
-    tallies = save_pass(uses.groupBy("token").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("support")))
-    telling = tallies.where(F.col("support") >= min_urls).select("token", F.expr("urls / support").alias("dilution"))
-    best_first = F.sort_array(F.collect_list(F.struct("dilution", "token")))["token"]
-    mined = uses.where("blocked").join(broadcast_if_small(telling), "token").groupBy("url")
-    items = save_pass(mined.agg(F.slice(best_first, 1, TOKENS_MINED_PER_URL).alias("items")))
-
-    frequent = FPGrowth(minSupport=support).fit(items).freqItemsets if not items.isEmpty() else items
-    short = frequent.where(F.size("items") <= max_tokens).select(F.sort_array("items").alias("tokens"))
-    rarest = F.min_by("token", F.struct("urls", "token")).alias("anchor")
-    candidates = save_pass(
-        short.withColumn("token", F.explode("tokens")).join(tallies, "token").groupBy("tokens").agg(rarest)
-    )
-
-    measures = [F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")]
-    measured = _matches(baskets.select("basket", "blocked"), candidates).groupBy("tokens", "anchor").agg(*measures)
-    rules = save_pass(measured.where((F.col("confidence") >= min_confidence) & (F.col("support") >= min_urls)))
+    tallies = save_pass(uses.groupBy("token").agg(*measures).where(frequent))
+
+    def measured(combinations: DataFrame) -> DataFrame:
+        rarest = F.min_by("token", F.struct(F.expr("support + sound"), "token")).alias("anchor")
+        members = combinations.withColumn("token", F.explode("tokens")).join(tallies, "token")
+        candidates = save_pass(members.groupBy("tokens").agg(rarest, F.min("sound").alias("sound_alone")))
+        matched = _matches(baskets.select("basket", "blocked"), candidates)
+        return save_pass(matched.groupBy(*candidates.columns).agg(*measures).where(frequent))
+
+    # A token that is a rule by itself is part of no other shortest rule.
+    mined = uses.where("blocked").join(broadcast_if_small(tallies.where(~confident).select("token")), "token")
+    items = save_pass(mined.groupBy("url").agg(F.sort_array(F.collect_list("token")).alias("basket")).drop("url"))
+    is_short = F.size("basket") <= MAX_FP_GROWTH_TOKENS
+    n_short, n_long = items.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+    # What has this share of all baskets has it among the short or among the long ones (Savasere and others, 1995).
+    share = (needed - 0.5) / max(n_short + n_long, needed)
+
+    singles = tallies.withColumns({"tokens": F.array("token"), "anchor": F.col("token")})
+    found = [singles]
+    if n_short:
+        grown = FPGrowth(itemsCol="basket", minSupport=share).fit(items.where(is_short)).freqItemsets
+        grown = grown.where(F.size("items").between(2, max_tokens))
+        found.append(measured(grown.select(F.sort_array("items").alias("tokens"))))
+    if n_long:
+        long, stems = save_pass(items.where(~is_short).groupBy("basket").count()), singles
+        for _ in range(1, max_tokens):
+            found.append(measured(_extensions(long, stems.where(~confident), share * n_long)))
+            # If one of its tokens alone shuts out as many sound URLs, a rule that holds a combination can be shortened.
+            stems = found[-1].where("sound < sound_alone")
+
+    rules = union_batches(*found).where(confident).select("tokens", "anchor", "support", "confidence")
+    rules = save_pass(rules.distinct())
     implied = _matches(rules.select(F.col("tokens").alias("basket")), rules).where("tokens <> basket")
     return save_pass(rules.join(implied.select(F.col("basket").alias("tokens")), "tokens", "left_anti"))
 
@@ -147,6 +174,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: Sequence[ListRule] =
     return with_fields(joined, let(listed_verdict(url, listed), combined)).drop(match)
 
 
+def _extensions(baskets: DataFrame, stems: DataFrame, min_count: float) -> DataFrame:
+    """The ``tokens`` of a stem and one later token, where the baskets that hold them ``count`` at least so many."""
+    later = F.filter("basket", lambda token: token > F.element_at("tokens", -1))
+    held = _matches(baskets, stems.select("tokens", "anchor")).select("tokens", "count", F.explode(later).alias("next"))
+    counts = held.groupBy(F.array_append("tokens", F.col("next")).alias("tokens")).agg(F.sum("count").alias("urls"))
+    return counts.where(F.col("urls") >= min_count).select("tokens")
+
+
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``basket`` with each rule whose ``tokens`` it holds.
 

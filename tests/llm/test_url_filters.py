@@ -83,3 +83,23 @@ def test_many_tokens_shared_by_all_blocked_urls_do_not_explode(spark):
     pages = table(spark, LABELLED, rows)
     judged = judge_urls(pages, mine_block_rules(pages))
     assert set(records(judged, "blocked", "verdict")) == {(True, BLOCK), (False, ALLOW)}
+
+
+def test_tokens_that_tell_only_together_are_found_in_long_and_short_urls(spark):
+    random, rows, seen, blocked = Random(3), [], Counter(), Counter()
+    for number in range(500):
+        words = random.sample("abcdefg", 3)
+        is_blocked = {"a", "b"} <= set(words) or {"c", "d", "e"} <= set(words)
+        if random.random() < (0.7 if is_blocked else 0.1):
+            words += random.sample([f"tag{n}" for n in range(14)], 12)
+        rows.append((f"https://test/{'/'.join(words)}#{number}", is_blocked))
+        for size in (1, 2, 3):
+            held = list(combinations(sorted(["host:test", *(f"path:{word}" for word in words)]), size))
+            seen.update(held)
+            blocked.update(held if is_blocked else ())
+    needed = 0.1 * sum(is_blocked for _, is_blocked in rows)
+    confident = [tokens for tokens, count in blocked.items() if count >= needed and count >= 0.95 * seen[tokens]]
+    shortest = [tokens for tokens in confident if not any(set(other) < set(tokens) for other in confident)]
+    mined = mine_block_rules(table(spark, LABELLED, rows), min_support=0.1)
+    assert records(mined, "tokens", "support") == sorted((list(tokens), blocked[tokens]) for tokens in shortest)
+    assert {("path:a", "path:b"), ("path:c", "path:d", "path:e")} <= set(shortest)
