@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -12,29 +13,48 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import ColumnOrName
-from aerolake.llm.batches import offsets_of
+from aerolake.llm.batches import offsets_of, ranges
 from aerolake.llm.columns import text_of
 
-# Three or more letters with spaces between them are one word. Text without spaces is read 32 characters at a time.
-SPELLED_WORD = r"(?:\p{L} ){2,31}\p{L}(?!\p{L})|\S{1,32}"
+# A run is three or more letters with spaces between them, or any text without spaces.
+SPELLED_WORD = r"(?:\p{L} ){2,31}\p{L}(?!\p{L})|\S+"
+
+# A longer word is read in windows of this many letters, which overlap by at least half.
+WINDOW_LETTERS = 32
 
 # Enough for the longest word with a mark between every two of its letters.
 MAX_PIECES = 64
 
 
 class Words(NamedTuple):
-    """The words of a batch of texts, end to end, as ``numbers`` in a ``vocabulary``. ``offsets`` part the texts."""
+    """The words of a batch of texts, end to end, as ``numbers`` in a ``vocabulary``. ``offsets`` part the texts.
+
+    Each word comes from one of the ``runs``. It ``is_part`` of that, or else a second reading of all its parts as one.
+    """
 
     vocabulary: pa.Array
     numbers: np.ndarray
     offsets: np.ndarray
+    runs: np.ndarray
+    is_part: np.ndarray
 
     def distinct(self, row: int) -> np.ndarray:
         """The numbers of the words that one text holds."""
         return np.unique(self.numbers[self.offsets[row] : self.offsets[row + 1]])
 
+    def flagged(self, row: int, margins: np.ndarray) -> np.ndarray:
+        """The numbers of one text's words whose margin is not negative. Two readings of a run are not two words."""
+        start, end = self.offsets[row : row + 2]
+        places = start + np.flatnonzero(margins[self.numbers[start:end]] >= 0)
+        found = []
+        for _, of_run in groupby(places, lambda place: self.runs[place]):
+            of_run = list(of_run)
+            parts = [place for place in of_run if self.is_part[place]]
+            found += parts if len(parts) > 1 else [max(of_run, key=lambda place: margins[self.numbers[place]])]
+        return np.unique(self.numbers[found])
+
     def rejoined(self, wholes: Sequence[str]) -> Words:
-        """Where successive words of a text spell one of ``wholes``, that takes the place of the first of them.
+        """Where successive parts of a text spell one of ``wholes``, that takes the place of the first of them.
 
         The wholes are added to the end of the vocabulary. Only runs that can still become one are followed.
         """
@@ -44,7 +64,7 @@ class Words(NamedTuple):
         def may_go_on(spelled: pa.Array) -> np.ndarray:
             return np.asarray(pc.is_in(spelled, beginnings), bool)
 
-        starts = np.flatnonzero(may_go_on(self.vocabulary)[self.numbers])
+        starts = np.flatnonzero(may_go_on(self.vocabulary)[self.numbers] & self.is_part)
         ends = self.offsets[np.searchsorted(self.offsets, starts, side="right")]
         spelled = self.vocabulary.take(self.numbers[starts])
         for step in range(1, MAX_PIECES):
@@ -52,21 +72,54 @@ class Words(NamedTuple):
             if not going.any():
                 break
             starts, ends = starts[going], ends[going]
-            following = self.vocabulary.take(self.numbers[starts + step])
+            following = pc.if_else(self.is_part[starts + step], self.vocabulary.take(self.numbers[starts + step]), "")
             spelled = pc.binary_join_element_wise(spelled.filter(going), following, "")
             found = pc.index_in(spelled, wholes).fill_null(-1).to_numpy()
             numbers[starts[found >= 0]] = len(self.vocabulary) + found[found >= 0]
-        return Words(pa.concat_arrays([self.vocabulary, wholes]), numbers, self.offsets)
+        return self._replace(vocabulary=pa.concat_arrays([self.vocabulary, wholes]), numbers=numbers)
 
 
 def spellings(text: ColumnOrName) -> Column:
-    """The words of a text as they are written. A null text has none."""
+    """The runs of a text as they are written. A null text has none."""
     return F.regexp_extract_all(text_of(text), F.lit(SPELLED_WORD), 0)
 
 
 def read_words(texts: pa.ListArray) -> Words:
-    """Read a batch of :func:`spellings`. Case is ignored, and anything but a letter is a gap that costs nothing."""
+    """Read a batch of :func:`spellings`. Case and digits are ignored.
+
+    Punctuation may part words or disguise one, so a run is read as its parts and then as all of them in one.
+    """
     written = pc.dictionary_encode(texts.flatten().cast(pa.string()))
-    meant = pc.dictionary_encode(pc.replace_substring_regex(pc.utf8_lower(written.dictionary), r"[^\pL\pM]+", ""))
-    numbers = meant.indices.to_numpy()[written.indices.to_numpy()]
-    return Words(meant.dictionary, numbers, offsets_of(pc.list_value_length(texts).to_numpy()))
+    readings, counts, is_part = _readings(written.dictionary)
+    meant, uses = pc.dictionary_encode(readings), written.indices.to_numpy()
+    sizes = counts[uses]
+    places = ranges(offsets_of(counts)[uses], sizes)
+    offsets = offsets_of(sizes)[offsets_of(pc.list_value_length(texts).to_numpy())]
+    runs = np.repeat(np.arange(len(uses), dtype=np.int32), sizes)
+    return Words(meant.dictionary, meant.indices.to_numpy()[places], offsets, runs, is_part[places])
+
+
+def _readings(runs: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of all runs end to end, how many each run has, and which are parts. No letters make an empty word."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(runs), r"\pN+", "")
+    spaced = pc.utf8_trim(pc.replace_substring_regex(plain, r"[^\pL\pM]+", " "), " ")
+    parts = pc.split_pattern(spaced, " ")
+    n_parts = pc.list_value_length(parts).to_numpy()
+    parted = np.flatnonzero(n_parts > 1)
+    words, origins = _windows(pa.concat_arrays([parts.flatten(), pc.replace_substring(spaced.take(parted), " ", "")]))
+    owners = np.concatenate([np.repeat(np.arange(len(runs)), n_parts), parted])[origins]
+    order = np.lexsort((origins, owners))
+    return words.take(order), np.bincount(owners), origins[order] < n_parts.sum()
+
+
+def _windows(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The short words and the windows of the long ones, each with the place of its word."""
+    is_long = pc.utf8_length(words).to_numpy() > WINDOW_LETTERS
+    windows, counts = [], []
+    for word in words.filter(is_long).to_pylist():
+        last = len(word) - WINDOW_LETTERS
+        starts = [*range(0, last, WINDOW_LETTERS // 2), last]
+        windows += [word[start : start + WINDOW_LETTERS] for start in starts]
+        counts.append(len(starts))
+    origins = np.concatenate([np.flatnonzero(~is_long), np.repeat(np.flatnonzero(is_long), np.array(counts, int))])
+    return pa.concat_arrays([words.filter(~is_long), pa.array(windows, pa.string())]), origins

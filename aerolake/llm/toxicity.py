@@ -91,9 +91,8 @@ class ToxicityModel:
         worst = _worst_of_each(words, margins)
         odds = SCORE_SLOPE * worst.field("margin").to_numpy()
         for row in np.flatnonzero(self.is_ambiguous(worst.field("word"))):
-            own = words.distinct(row)
-            if np.count_nonzero(margins[own] >= 0) == 1:
-                odds[row] = np.polyval(self.lone_odds, np.log(len(own)))
+            if len(words.flagged(row, margins)) == 1:
+                odds[row] = np.polyval(self.lone_odds, np.log(len(words.distinct(row))))
         return pa.array(sigmoid(odds))
 
 
@@ -171,11 +170,11 @@ def _tried_on(texts: DataFrame, machine: KernelMachine, insults: pa.Array) -> To
 
     def findings(batch: pa.ListArray) -> pa.StructArray:
         words = read_words(batch)
-        joined, flagged = words.rejoined(clear.to_pylist()), machine.margins(words.vocabulary) >= 0
+        joined, margins = words.rejoined(clear.to_pylist()), machine.margins(words.vocabulary)
 
         def of_text(row: int) -> tuple[int, list[str], list[str]]:
             own, also_joined = words.distinct(row), joined.distinct(row)
-            lists = own[flagged[own]], also_joined[also_joined >= len(flagged)]
+            lists = words.flagged(row, margins), also_joined[also_joined >= len(margins)]
             return len(own), *(joined.vocabulary.take(numbers).to_pylist() for numbers in lists)
 
         fields = {"n_words": pa.int64(), "flagged": pa.list_(pa.string()), "joined": pa.list_(pa.string())}

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from aerolake.llm.spellings import read_words
+from aerolake.llm.spellings import read_words, spellings
 from aerolake.llm.string_kernel import SubsequenceKernel, train_machine
 from aerolake.llm.toxicity import drop_toxic, label_sentences, train_toxicity, with_toxicity
 from tests.builders import table
@@ -71,6 +71,27 @@ def test_insults_are_found_despite_gaps_and_inserted_characters(spark, model):
     assert [key for key, score in records(scored, "doc_id", "score") if score >= 0.5] == list(range(len(toxic)))
 
 
+def test_insults_are_found_in_text_that_punctuation_joins(spark, model):
+    # The joined texts and their misspelled insults are made up for this test.
+    insults = ["dimwit", "bloxckhead", "numb*skull"]
+    texts = [replaced(prose(3000 + at, 16), {at: word}) for word in insults for at in range(2, 8)] + [prose(3100, 16)]
+    docs = documents(spark, [text.replace(" ", mark) for text in texts for mark in ",-/\u00a0"])
+    assert records(drop_toxic(docs, model), "doc_id") == [(72,), (73,), (74,), (75,)]
+
+
+def test_long_run_of_letters_is_read_in_overlapping_windows(spark):
+    docs = documents(spark, ["x" * at + "numbskull" + "y" * (90 - at) for at in range(91)])
+    words = read_words(docs.select(spellings("text")).toArrow().column(0).combine_chunks())
+    for row in range(91):
+        assert any("numbskull" in word for word in words.vocabulary.take(words.distinct(row)).to_pylist())
+
+
+def test_two_readings_of_a_run_count_as_one_flagged_word():
+    words = read_words(pa.array([["donkey's"], ["donkey,donkeys"], ["hay"]]))
+    margins = np.array([1.0 if "donkey" in word else -1.0 for word in words.vocabulary.to_pylist()])
+    assert [len(words.flagged(row, margins)) for row in range(3)] == [1, 2, 0]
+
+
 def test_rejoining_equals_trying_every_run_of_words():
     random, wholes = Random(0), ["abab", "aab", "bb", "ñab"]
     texts = [random.choices(["a", "b", "ab", "ñ", "", "bb"], k=random.randrange(7)) for _ in range(300)]
