@@ -29,6 +29,9 @@ MAX_TEXTS_PER_CLASS = 4_000
 PASSAGE_BYTES = 1024
 MAX_PASSAGES = 8192
 
+# Far into a frame, a text's own past takes the place of the dictionary. So each block of this size gets a new frame.
+BLOCK_BYTES = 2**14
+
 # One sampled text in so many is kept from the dictionaries, which would flatter it, and serves for calibration.
 CALIBRATION_EVERY = 4
 
@@ -46,7 +49,8 @@ class CompressionModel:
     def difference(self, text: ColumnOrName = "text") -> Column:
         """The bytes that the good dictionary saves over the bad one, divided by the root of the text's length.
 
-        Chance differences grow with that root, so the result is equally sure for short and long texts.
+        Chance differences grow with that root, so the result is equally sure for short and long texts. The savings are
+        summed over all blocks of a text, so its end counts as much as its beginning.
         """
         return batch_function(self._differences, "double")(bytes_of(text))
 
@@ -59,8 +63,12 @@ class CompressionModel:
             zstandard.ZstdCompressor(self.level, zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
             for content in (self.good, self.bad)
         )
-        saved = [(len(bad(text)) - len(good(text))) / (len(text) + 1) ** 0.5 for text in texts.to_pylist()]
-        return pa.array(saved, pa.float64())
+
+        def saved(text: bytes) -> int:
+            blocks = (text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES))
+            return sum(len(bad(block)) - len(good(block)) for block in blocks)
+
+        return pa.array([saved(text) / (len(text) + 1) ** 0.5 for text in texts.to_pylist()], pa.float64())
 
 
 def train_compression_model(

@@ -83,6 +83,16 @@ def test_compression_scores_part_held_out_texts_and_read_them_whole(spark):
     assert_clashing_columns_kept(scored)
 
 
+def test_long_mixed_text_is_judged_by_its_bulk_in_either_order(spark):
+    rows = [(prose(n), 1) for n in range(150)] + [(junk(n), 0) for n in range(150, 300)]
+    model = train_compression_model(table(spark, LABELLED, rows), dictionary_bytes=2**13)
+    pairs = [(prose(500, 20_000), junk(501, 140_000)), (junk(502, 20_000), prose(503, 140_000))]
+    texts = [text for little, bulk in pairs for text in (little + bulk, bulk + little)]
+    found = [value for _, value in records(documents(spark, texts).select("doc_id", model.difference()))]
+    assert list(np.sign(found)) == [-1, -1, 1, 1]
+    assert found[::2] == pytest.approx(found[1::2], rel=0.1)
+
+
 @pytest.mark.parametrize(("rows", "side"), [([], 0), ([(prose(1), 1)], 1), ([(junk(1), 0)], -1)], ids=range(3))
 def test_compression_model_without_both_classes_is_constant(spark, rows, side):
     model = train_compression_model(table(spark, LABELLED, rows))
