@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolake.plans.ingest.messages import Quarantine, coerce_states, parse_messages, rejects
 from aerolake.plans.ingest.snapshots import decode_snapshots, to_messages
 from aerolake.plans.marts.anomalies import low_and_remote
-from aerolake.session import cached
 from aerolake.sources.staging import Staging
 from aerolake.sources.topics import Topic
 from aerolake.streaming.schedule import Schedule
@@ -38,13 +37,17 @@ def publish_snapshots(snapshots: DataFrame, topic: Topic, schedule: Schedule) ->
 
 
 def land_messages(messages: DataFrame, staging: Staging, quarantine: Quarantine, schedule: Schedule) -> StreamingQuery:
-    """Land each well-formed message in staging exactly once, and put faulty ones in quarantine."""
+    """Land each well-formed message in staging exactly once, and put faulty ones in quarantine.
+
+    Each of the two writes reads and parses the batch itself, so the stream's progress counts its input rows twice.
+    Cached, a task's messages would be one block of text, many times the size of the files that they came from.
+    """
 
     def land(batch: DataFrame, label: str) -> None:
-        with cached(parse_messages(batch)) as parsed:
-            staging.append(coerce_states(parsed), label)
-            if faulty := quarantine.append(rejects(parsed), label):
-                log.warning("%d faulty messages are in %s", faulty.rows, quarantine.folder / faulty.folder)
+        parsed = parse_messages(batch)
+        staging.append(coerce_states(parsed), label)
+        if faulty := quarantine.append(rejects(parsed), label):
+            log.warning("%d faulty messages are in %s", faulty.rows, quarantine.folder / faulty.folder)
 
     return schedule.start_batches(messages, land)
 

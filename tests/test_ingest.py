@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -12,7 +13,8 @@ from pyspark.errors import StreamingQueryException
 from aerolake import schemas
 from aerolake.functions.clock import utc
 from aerolake.plans.ingest import messages, queries, snapshots
-from aerolake.streaming.ingest import FLUSH_INTERVAL, alert_on_low_altitude, land_messages
+from aerolake.sources.snapshots import read_snapshots
+from aerolake.streaming.ingest import FLUSH_INTERVAL, alert_on_low_altitude, land_messages, publish_snapshots
 from tests.builders import NOON, airports, shown, table
 from tests.comparison import assert_same, defined, fetched, records
 
@@ -144,6 +146,38 @@ def test_interrupted_batch_lands_exactly_once_beside_bootstrapped_rows(spark, la
     assert len(lake.staging.batches()) == 3
 
 
+def bytes_cached_by_landing(lake, monkeypatch) -> int:
+    """Land what is new in the topic; return the most that the executors held for it between a batch's two writes."""
+
+    def blocks() -> dict[int, int]:
+        stored = lake.spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in stored}
+
+    earlier, append, held = blocks(), lake.quarantine.append, []
+
+    def weigh_and_append(rows, label):
+        held.append(sum(size for rdd, size in blocks().items() if rdd not in earlier))
+        return append(rows, label)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lake.quarantine, "append", weigh_and_append)
+        stream = lake.topic.read_stream(lake.spark)
+        land_messages(stream, lake.staging, lake.quarantine, lake.schedule("land")).awaitTermination()
+    return max(held)
+
+
+def topic_bytes(lake) -> int:
+    return sum(file.stat().st_size for file in Path(lake.topic.location).glob("*.parquet"))
+
+
+def test_published_polls_land_without_swelling_on_the_executors(spark, lake, tmp_path, monkeypatch):
+    polls(spark, [[f"a{n}", *FULL[1:]] for n in range(5000)]).write.parquet(str(tmp_path / "polls"))
+    arriving = read_snapshots(spark, tmp_path / "polls", streaming=True)
+    publish_snapshots(arriving, lake.topic, lake.schedule("publish")).awaitTermination()
+    assert bytes_cached_by_landing(lake, monkeypatch) <= topic_bytes(lake)
+    assert records(lake.staging.read(), "vector_index", "icao24") == [(n, f"a{n}") for n in range(5000)]
+
+
 def test_continuous_consumer_keeps_landing_until_it_is_stopped(spark, lake):
     assert FLUSH_INTERVAL <= timedelta(seconds=30)
     topic(spark, SOUND).write.parquet(lake.topic.location)
