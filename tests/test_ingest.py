@@ -178,6 +178,17 @@ def test_published_polls_land_without_swelling_on_the_executors(spark, lake, tmp
     assert records(lake.staging.read(), "vector_index", "icao24") == [(n, f"a{n}") for n in range(5000)]
 
 
+def test_backlog_of_faulty_messages_lands_after_a_restart_without_swelling(spark, lake, monkeypatch):
+    topic(spark, SOUND).write.parquet(lake.topic.location)
+    stream = lake.topic.read_stream(spark)
+    land_messages(stream, lake.staging, lake.quarantine, lake.schedule("land")).awaitTermination()
+    undated = [json.dumps(dict.fromkeys(schemas.REPORT) | {"icao24": f"a{n}"}) for n in range(5000)]
+    topic(spark, *undated, first_offset=1).write.mode("append").parquet(lake.topic.location)
+    assert bytes_cached_by_landing(lake, monkeypatch) <= topic_bytes(lake)
+    assert records(lake.staging.read(), "seq") == [(n,) for n in range(5001)]
+    assert records(lake.quarantine.read(), "msg_offset", "msg_value") == list(enumerate(undated, 1))
+
+
 def test_continuous_consumer_keeps_landing_until_it_is_stopped(spark, lake):
     assert FLUSH_INTERVAL <= timedelta(seconds=30)
     topic(spark, SOUND).write.parquet(lake.topic.location)
