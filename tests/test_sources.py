@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aerolake import schemas
 from aerolake.functions.regions import RegionBox
 from aerolake.plans.ingest.snapshots import bootstrap_snapshots, decode_snapshots
-from aerolake.sources import foreign_files, lookups, topics
+from aerolake.sources import dataset, foreign_files, lookups, topics
 from aerolake.sources.foreign_files import read_foreign_files
 from aerolake.sources.snapshots import read_snapshots
 from tests import odd_tables
-from tests.builders import NOON, shown, table
+from tests.builders import NOON, arrow_table, shown, table
 from tests.comparison import records
 
 
@@ -127,3 +129,24 @@ def test_raw_polls_with_one_name_in_two_folders_are_two_polls(spark, lake, tmp_p
         (tmp_path / day / "0001.json").write_text(json.dumps({"states": [[day]]}))
         bootstrap_snapshots(read_snapshots(spark, tmp_path / day, raw=True), lake.staging)
     assert records(lake.staging.read().selectExpr("icao24", "seq < 0")) == [("monday", True), ("tuesday", True)]
+
+
+@pytest.mark.parametrize("streaming", [False, True])
+@pytest.mark.parametrize("path", ["state_messages.parquet", "state_messages.parquet/part-0.parquet"])
+def test_large_message_file_is_dealt_out_in_bounded_shares(spark, lake, tmp_path, monkeypatch, path, streaming):
+    shares, file = 4 * spark.sparkContext.defaultParallelism, tmp_path / path
+    offsets = range(100 * shares)
+    file.parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(schemas.MESSAGE, [(n, None, "{}", NOON) for n in offsets]), file)
+    monkeypatch.setattr(dataset, "SHARE_BYTES", file.stat().st_size // shares)
+    data, dealt = dataset.Dataset(spark, tmp_path), []
+
+    def note_tasks(messages, label=""):
+        dealt.extend(messages.select("msg_offset", F.spark_partition_id()).collect())
+
+    if streaming:
+        lake.schedule("deal").start_batches(data.stream("state_messages"), note_tasks).awaitTermination()
+    else:
+        note_tasks(data.table("state_messages"))
+    assert sorted(offset for offset, _ in dealt) == list(offsets)
+    assert max(Counter(task for _, task in dealt).values()) <= 100
